@@ -2,15 +2,16 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from caderneta.functions.dates import month_of
-from caderneta.functions.money import money
+from caderneta.functions.money import money_sum
 from caderneta.functions.parsing import try_amount, try_date, try_price, try_time, try_whole_number
 from caderneta.functions.text import phone_key
-from caderneta.models.marts import phone_totals
+from caderneta.models.marts import phone_totals, registration_counts
 from caderneta.models.staging import identified
-from caderneta.operators.frames import aggregate, select_once, side_by_side, union_all
+from caderneta.operators.frames import select_once, side_by_side, union_all
 from caderneta.operators.joins import lookup
 from caderneta.operators.lineage import materialize
 from caderneta.operators.similarity import nearest_names
@@ -26,8 +27,8 @@ SHARED_PHONE_SHARE = 0.0015
 _SKETCHED_PHONES = 10_000
 
 
-def _try_phone(text: str) -> str:
-    return f"nullif({phone_key(text)}, '')"
+def _try_phone(text: str) -> Column:
+    return F.nullif(phone_key(text), F.lit(""))
 
 
 # How each checked column is read; null means unreadable.
@@ -41,77 +42,79 @@ _READERS = {
 
 def cell_quality(read_raw: Callable[[str], DataFrame]) -> DataFrame:
     """Missing and unreadable cells in the keys, dates and amounts of the raw tables, in one pass each."""
-    reports = []
+    rows, reports = F.count("*"), []
     for table, readers in _READERS.items():
-        counts = ", ".join(
-            f"""struct('{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
-                count(*) - count({column}) AS null_count, count({column}) - count({read(column)}) AS invalid_count)"""
+        counts = [
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                rows.alias("row_count"),
+                (rows - F.count(column)).alias("null_count"),
+                (F.count(column) - F.count(read(column))).alias("invalid_count"),
+            )
             for column, read in readers.items()
-        )
-        reports.append(read_raw(table).selectExpr(f"array({counts}) AS counts").selectExpr("inline(counts)"))
+        ]
+        reports.append(read_raw(table).agg(F.array(*counts).alias("counts")).select(F.inline("counts")))
     return union_all(*reports)
 
 
 def inflation(valued_sales: DataFrame, clients: DataFrame) -> DataFrame:
     """Per month, the rows and revenue as sold, after pricing, and after pairing with registrations."""
-    sales = aggregate(
-        valued_sales,
-        ["cliente_id", f"{month_of('data_venda')} AS month_start"],
-        "count(*) AS raw_rows",
-        "sum(priced_rows) AS priced_rows",
-        "sum(priced_revenue) AS priced_revenue",
-    )
-    registered = aggregate(clients, ["cliente_id"], "count(*) AS registrations")
-    return aggregate(
-        sales.join(registered, "cliente_id", "left"),
-        ["month_start"],
-        "sum(raw_rows) AS raw_rows",
-        "sum(priced_rows) AS priced_rows",
-        f"{money('sum(priced_revenue)')} AS priced_revenue",
-        "sum(priced_rows * coalesce(registrations, 1)) AS mart_rows",
-        f"{money('sum(priced_revenue * coalesce(registrations, 1))')} AS mart_revenue",
-        f"{money('sum(IF(registrations IS NULL, priced_revenue, 0))')} AS unmatched_revenue",
+    rows, revenue, copies = F.col("priced_rows"), F.col("priced_revenue"), F.coalesce("registrations", F.lit(1))
+    return (
+        valued_sales.groupBy("cliente_id", month_of("data_venda").alias("month_start"))
+        .agg(F.count("*").alias("raw_rows"), F.sum(rows).alias("priced_rows"), F.sum(revenue).alias("priced_revenue"))
+        .join(registration_counts(clients), "cliente_id", "left")
+        .groupBy("month_start")
+        .agg(
+            F.sum("raw_rows").alias("raw_rows"),
+            F.sum(rows).alias("priced_rows"),
+            money_sum(revenue).alias("priced_revenue"),
+            F.sum(rows * copies).alias("mart_rows"),
+            money_sum(revenue * copies).alias("mart_revenue"),
+            money_sum(F.when(F.isnull("registrations"), revenue).otherwise(0)).alias("unmatched_revenue"),
+        )
     )
 
 
 def unregistered(priced_sales: DataFrame, clients: DataFrame) -> DataFrame:
     """Phones that buy but are not registered, with a registered phone that differs only in its prefix."""
-    registered = identified(clients).distinct()
-    strangers = phone_totals(priced_sales).where("cliente_id != ''").join(registered, "cliente_id", "left_anti")
-    local = f"IF(length(cliente_id) >= {LOCAL_PHONE_DIGITS}, right(cliente_id, {LOCAL_PHONE_DIGITS}), NULL) AS local"
-    suggestions = aggregate(registered, [local], "min(cliente_id) AS suggested_id")
-    return lookup(strangers.selectExpr("*", local), suggestions, ["local"], costly=True).drop("local")
+    phone, registered = F.col("cliente_id"), identified(clients).distinct()
+    strangers = phone_totals(priced_sales).where(phone != "").join(registered, "cliente_id", "left_anti")
+    local = F.when(F.length(phone) >= LOCAL_PHONE_DIGITS, F.right(phone, F.lit(LOCAL_PHONE_DIGITS))).alias("local")
+    suggestions = registered.groupBy(local).agg(F.min(phone).alias("suggested_id"))
+    return lookup(strangers.select("*", local), suggestions, ["local"], costly=True).drop("local")
 
 
 def unpriced(sales: DataFrame, prices: DataFrame) -> DataFrame:
     """Service names that are sold without a usable price, with the nearest name that has one."""
-    sold = aggregate(select_once(sales, "servico"), ["servico"], "count(*) AS qtd")
-    listed = aggregate(prices, ["servico"], "count(valor) AS prices")
-    names = materialize(side_by_side([sold, listed], ["servico"]).where("servico IS NOT NULL"))
-    missing = names.where("qtd IS NOT NULL AND coalesce(prices, 0) = 0").withColumnRenamed("servico", "text")
-    nearest = nearest_names(missing, names.where("prices > 0").selectExpr("servico AS name"), MAX_SPELLING_EDITS)
-    return missing.join(nearest, "text", "left").selectExpr(
-        "text AS servico",
-        "IF(prices IS NULL, 'not_listed', 'bad_price') AS reason",
+    sold = select_once(sales, "servico").groupBy("servico").agg(F.count("*").alias("qtd"))
+    listed = prices.groupBy("servico").agg(F.count("valor").alias("prices"))
+    names = materialize(side_by_side([sold, listed], ["servico"]).where(F.isnotnull("servico")))
+    is_priced = F.zeroifnull("prices") > 0
+    missing = names.where(F.isnotnull("qtd") & ~is_priced).withColumnRenamed("servico", "text")
+    nearest = nearest_names(missing, names.where(is_priced).withColumnRenamed("servico", "name"), MAX_SPELLING_EDITS)
+    return missing.join(nearest, "text", "left").select(
+        F.col("text").alias("servico"),
+        F.when(F.isnull("prices"), "not_listed").otherwise("bad_price").alias("reason"),
         "qtd",
-        "name AS suggestion",
+        F.col("name").alias("suggestion"),
         "edits",
     )
 
 
 def double_submissions(sales: DataFrame) -> DataFrame:
     """Sales that follow one of the same phone and service so closely that the form was likely sent twice."""
-    complete = identified(sales, "servico", "data_venda").where("servico IS NOT NULL AND data_venda IS NOT NULL")
+    complete = identified(sales, "servico", "data_venda").dropna()
     return close_followers(complete, ["cliente_id", "servico"], "data_venda", RESUBMIT_SECONDS)
 
 
 def shared_phones(sales: DataFrame, share: float = SHARED_PHONE_SHARE) -> DataFrame:
     """Phone keys with about ``share`` of the sales or more, from a sketch that needs no shuffle by phone."""
-    sketch = sales.selectExpr(
-        f"approx_top_k(cliente_id, {int(1 / share) + 1}, {_SKETCHED_PHONES}) AS frequent",
-        "count(cliente_id) AS total_rows",
-    )
+    phone = F.col("cliente_id")
+    frequent = F.call_function("approx_top_k", phone, F.lit(int(1 / share) + 1), F.lit(_SKETCHED_PHONES))
     return (
-        sketch.selectExpr("inline(frequent) AS (cliente_id, estimated_rows)", "total_rows")
-        .where(f"cliente_id IS NOT NULL AND estimated_rows >= {share} * total_rows")
+        sales.agg(frequent.alias("frequent"), F.count(phone).alias("total_rows"))
+        .select(F.inline("frequent").alias("cliente_id", "estimated_rows"), "total_rows")
+        .where(phone.isNotNull() & (F.col("estimated_rows") >= share * F.col("total_rows")))
     )

@@ -1,24 +1,28 @@
 """Making sense of repeated registrations: one phone over time, and one person under several phones."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caderneta.analytics.value import lifetime_spend
 from caderneta.functions.money import money_or_zero
 from caderneta.models.staging import identified
-from caderneta.operators.frames import aggregate, side_by_side
 from caderneta.operators.graphs import connected_components
 from caderneta.operators.joins import lookup
 from caderneta.operators.lineage import materialize
 from caderneta.operators.timelines import validity_periods
+from caderneta.session import run_together
 
 
 def versions(registrations: DataFrame) -> DataFrame:
     """The successive names and neighbourhoods of each phone, with the period in which each held."""
-    timed = identified(registrations, "signup_time", "nome", "bairro").where("signup_time IS NOT NULL")
-    states = aggregate(timed, ["cliente_id", "signup_time"], "max(struct(nome, bairro)) AS details")
-    return validity_periods(states, "cliente_id", "signup_time", "details").selectExpr(
-        "cliente_id", "version_no", "details.*", "valid_from", "valid_to"
+    states = (
+        identified(registrations, "signup_time", "nome", "bairro")
+        .where(F.isnotnull("signup_time"))
+        .groupBy("cliente_id", "signup_time")
+        .agg(F.max(F.struct("nome", "bairro")).alias("details"))
     )
+    periods = validity_periods(states, "cliente_id", "signup_time", "details")
+    return periods.select("cliente_id", "version_no", "details.*", "valid_from", "valid_to")
 
 
 def persons(clients: DataFrame, priced_sales: DataFrame) -> DataFrame:
@@ -26,22 +30,24 @@ def persons(clients: DataFrame, priced_sales: DataFrame) -> DataFrame:
 
     The phones of one name and birth date are linked to the lowest of them, not to each other.
     """
-    identity = ["nome", "data_nascimento"]
+    identity, phone = ["nome", "data_nascimento"], F.col("cliente_id")
     registered = materialize(identified(clients, *identity).distinct())
-    named = registered.where("nome != '' AND data_nascimento IS NOT NULL")
-    lowest = aggregate(named, identity, "min(cliente_id) AS other", "count(*) AS phones").where("phones > 1")
-    links = lookup(named, lowest, identity, "inner").where("cliente_id != other")
-    components = connected_components(links.selectExpr("cliente_id AS node", "other"))
-
-    parts = [
-        registered.selectExpr("cliente_id", "true AS is_registered"),
-        components.withColumnRenamed("node", "cliente_id"),
-        lifetime_spend(priced_sales),
-    ]
+    named = registered.where((F.col("nome") != "") & F.isnotnull("data_nascimento"))
+    shared = named.groupBy(*identity).agg(F.min(phone).alias("other"), F.count("*").alias("phones"))
+    links = lookup(named, shared.where(F.col("phones") > 1), identity, "inner").where(phone != F.col("other"))
+    components, spend = run_together(
+        clients.sparkSession,
+        lambda: connected_components(links.select(phone.alias("node"), "other")),
+        lambda: materialize(lifetime_spend(priced_sales)),
+    )
     phones = materialize(
-        side_by_side(parts, ["cliente_id"])
-        .where("is_registered")
-        .selectExpr("cliente_id", "coalesce(component, cliente_id) AS person_id", "spend")
+        registered.select(phone)
+        .distinct()
+        .join(components.withColumnRenamed("node", "cliente_id"), "cliente_id", "left")
+        .join(spend, "cliente_id", "left")
+        .select(phone, F.coalesce("component", phone).alias("person_id"), "spend")
+    )
+    totals = phones.groupBy("person_id").agg(
+        F.count("*").alias("phones"), money_or_zero(F.sum("spend")).alias("person_spend")
     )
-    totals = aggregate(phones, ["person_id"], "count(*) AS phones", f"{money_or_zero('sum(spend)')} AS person_spend")
-    return lookup(phones, totals, ["person_id"]).select("cliente_id", "person_id", "phones", "person_spend")
+    return lookup(phones, totals, ["person_id"]).select(phone, "person_id", "phones", "person_spend")

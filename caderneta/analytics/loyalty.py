@@ -2,13 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from caderneta.business import MISSING_AFTER_DAYS
-from caderneta.functions.dates import date_literal, date_of, days_before, month_of
-from caderneta.functions.money import money, ratio
+from caderneta.functions.columns import most_common
+from caderneta.functions.dates import date_literal, days_before, month_of
+from caderneta.functions.money import money_sum, ratio
 from caderneta.models.staging import identified
-from caderneta.operators.frames import aggregate, fill_calendar
+from caderneta.operators.frames import fill_calendar
 
 # HyperLogLog with 2^14 buckets has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -16,90 +18,101 @@ SKETCH_BITS = 14
 
 def purchases(sales: DataFrame, until: date, *columns: str) -> DataFrame:
     """``cliente_id``, ``day`` and ``columns`` of the identified sales dated up to ``until``."""
-    return identified(sales, f"{date_of('data_venda')} AS day", *columns).where(f"day <= {date_literal(until)}")
+    return identified(sales, F.to_date("data_venda").alias("day"), *columns).where(F.col("day") <= date_literal(until))
+
+
+def visit_days(priced_sales: DataFrame, until: date) -> DataFrame:
+    """One row per buyer and ``day`` up to ``until``, with its ``spend``. The calendar bounds a buyer's rows."""
+    bought = purchases(priced_sales, until, "valor_faturamento")
+    return bought.groupBy("cliente_id", "day").agg(F.sum("valor_faturamento").alias("spend"))
 
 
 def lapsed(clients: DataFrame, valued_sales: DataFrame, report_date: date) -> DataFrame:
     """Registered clients who have gone missing, with their spend and the service they bought most."""
-    services = aggregate(
-        identified(valued_sales, "data_venda", "servico", "priced_revenue"),
-        ["cliente_id", "servico"],
-        "count(*) AS qtd",
-        "sum(priced_revenue) AS spend",
-        f"max({date_of('data_venda')}) AS last_visit",
+    buyers = (
+        identified(valued_sales, "data_venda", "servico", "priced_revenue")
+        .groupBy("cliente_id", "servico")
+        .agg(F.count("*").alias("qtd"), F.sum("priced_revenue").alias("spend"), F.max("data_venda").alias("last_sale"))
+        .groupBy("cliente_id")
+        .agg(
+            F.to_date(F.max("last_sale")).alias("last_visit"),
+            days_before(F.max("last_sale"), report_date).alias("days_away"),
+            money_sum("spend").alias("spend"),
+            most_common("servico", "qtd").alias("usual_service"),
+        )
     )
-    buyers = aggregate(
-        services,
-        ["cliente_id"],
-        "max(last_visit) AS last_visit",
-        f"{days_before('max(last_visit)', report_date)} AS days_away",
-        f"{money('sum(spend)')} AS spend",
-        "min(IF(servico IS NULL, NULL, struct(-qtd, servico))).servico AS usual_service",
-    )
-    names = aggregate(identified(clients, "nome"), ["cliente_id"], "max(nome) AS nome")
-    return names.join(buyers.where(f"days_away > {MISSING_AFTER_DAYS}"), "cliente_id")
+    names = identified(clients, "nome").groupBy("cliente_id").agg(F.max("nome").alias("nome"))
+    return names.join(buyers.where(F.col("days_away") > MISSING_AFTER_DAYS), "cliente_id")
 
 
 def visit_rhythm(sales: DataFrame, report_date: date) -> DataFrame:
     """The gaps between each returning client's visit days, and when the next visit is due.
 
-    A client's set of days is bounded by the calendar, however many sales the phone has.
+    A client's distinct days are bounded by the calendar, however many sales the phone has.
     """
-    visits = aggregate(purchases(sales, report_date), ["cliente_id"], "sort_array(collect_set(day)) AS days")
-    gaps = visits.where("size(days) > 1").selectExpr(
-        "*", "sort_array(transform(slice(days, 2, size(days)), (day, before) -> datediff(day, days[before]))) AS gaps"
-    )
-    median = "(gaps[CAST((size(gaps) - 1) DIV 2 AS INT)] + gaps[CAST(size(gaps) DIV 2 AS INT)]) / 2D"
-    return gaps.selectExpr(
-        "cliente_id",
-        "CAST(size(days) AS BIGINT) AS visits",
-        f"{ratio('datediff(element_at(days, -1), days[0])', 'size(gaps)')} AS mean_gap",
-        f"{median} AS median_gap",
-        "CAST(element_at(gaps, -1) AS BIGINT) AS max_gap",
-        f"date_add(element_at(days, -1), CAST(ceil({median}) AS INT)) AS next_due",
+    median = F.median("gap")
+    return (
+        purchases(sales, report_date)
+        .distinct()
+        .withColumn("gap", F.datediff("day", F.lag("day").over(Window.partitionBy("cliente_id").orderBy("day"))))
+        .where(F.isnotnull("gap"))
+        .groupBy("cliente_id")
+        .agg(
+            (F.count("*") + 1).alias("visits"),
+            F.avg("gap").alias("mean_gap"),
+            median.alias("median_gap"),
+            F.max("gap").cast("long").alias("max_gap"),
+            F.date_add(F.max("day"), F.ceil(median).cast("int")).alias("next_due"),
+        )
     )
 
 
 def cohorts(priced_sales: DataFrame, report_date: date) -> DataFrame:
     """Active clients and revenue for every month since each cohort's month of first purchase."""
-    months = aggregate(
-        purchases(priced_sales, report_date, "valor_faturamento"),
-        ["cliente_id", f"{month_of('day')} AS month"],
-        "sum(valor_faturamento) AS revenue",
-    ).selectExpr("*", "min(month) OVER (PARTITION BY cliente_id) AS cohort_month")
-    activity = aggregate(months, ["cohort_month", "month"], "count(*) AS clients", "sum(revenue) AS revenue")
-
+    month, cohort, shown = F.col("month"), F.col("cohort_month"), F.col("shown")
+    activity = (
+        purchases(priced_sales, report_date, "valor_faturamento")
+        .groupBy("cliente_id", month_of("day").alias("month"))
+        .agg(F.sum("valor_faturamento").alias("revenue"))
+        .withColumn("cohort_month", F.min(month).over(Window.partitionBy("cliente_id")))
+        .groupBy(cohort, month)
+        .agg(F.count("*").alias("clients"), F.sum("revenue").alias("revenue"))
+    )
     # A cohort's first month knows its size and stands in for every later month, active or not.
-    first = "month = cohort_month"
-    every_month = f"sequence(month, {date_literal(report_date)}, INTERVAL 1 MONTH)"
-    grid = activity.selectExpr("*", f"explode(IF({first}, {every_month}, array(month))) AS shown")
-    size, active = f"sum(IF({first}, clients, 0))", "sum(IF(shown = month, clients, 0))"
-    age = "12 * (year(shown) - year(cohort_month)) + month(shown) - month(cohort_month)"
-    return aggregate(
-        grid,
-        ["cohort_month", f"{age} AS months_since"],
-        f"{size} AS cohort_size",
-        f"{active} AS active_clients",
-        f"{ratio(active, size)} AS retention",
-        f"{money('sum(IF(shown = month, revenue, 0))')} AS revenue",
+    last_shown = F.when(month == cohort, date_literal(report_date)).otherwise(month)
+    size = F.sum(F.when(month == cohort, F.col("clients")))
+    active = F.sum(F.when(shown == month, F.col("clients")).otherwise(0))
+    age = 12 * (F.year(shown) - F.year(cohort)) + F.month(shown) - F.month(cohort)
+    return (
+        activity.withColumn("shown", F.explode(F.sequence(month, last_shown, F.expr("INTERVAL 1 MONTH"))))
+        .groupBy(cohort, age.alias("months_since"))
+        .agg(
+            size.alias("cohort_size"),
+            active.alias("active_clients"),
+            ratio(active, size).alias("retention"),
+            money_sum(F.when(shown == month, F.col("revenue")).otherwise(0)).alias("revenue"),
+        )
     )
 
 
 def client_flow(sales: DataFrame, report_date: date) -> DataFrame:
     """Per month, the buyers who are new, retained from the month before, won back, or lost."""
-    active = purchases(sales, report_date).selectExpr("cliente_id", f"{month_of('day')} AS month_start").distinct()
-    steps = active.selectExpr("*", "lag(month_start) OVER (PARTITION BY cliente_id ORDER BY month_start) AS before")
-    months = aggregate(
-        steps,
-        ["month_start"],
-        "count(*) AS active_clients",
-        "count_if(before IS NULL) AS new_clients",
-        "count_if(add_months(before, 1) = month_start) AS retained_clients",
-        "count_if(add_months(before, 1) < month_start) AS returned_clients",
-    )
-    return fill_calendar(months, "month_start", report_date, "MONTH").selectExpr(
-        "*", "lag(active_clients, 1, 0) OVER (ORDER BY month_start) - retained_clients AS lost_clients"
+    month, expected = F.col("month_start"), F.col("expected")
+    months = (
+        purchases(sales, report_date)
+        .select("cliente_id", month_of("day").alias("month_start"))
+        .distinct()
+        .withColumn("expected", F.add_months(F.lag(month).over(Window.partitionBy("cliente_id").orderBy(month)), 1))
+        .groupBy(month)
+        .agg(
+            F.count("*").alias("active_clients"),
+            F.count_if(expected.isNull()).alias("new_clients"),
+            F.count_if(expected == month).alias("retained_clients"),
+            F.count_if(expected < month).alias("returned_clients"),
+        )
     )
+    lost = F.lag("active_clients", 1, 0).over(Window.orderBy(month)) - F.col("retained_clients")
+    return fill_calendar(months, "month_start", report_date, "MONTH").withColumn("lost_clients", lost)
 
 
 def active_client_estimates(sales: DataFrame, report_date: date) -> DataFrame:
@@ -107,12 +120,16 @@ def active_client_estimates(sales: DataFrame, report_date: date) -> DataFrame:
 
     Each day's buyers are sketched once. The rolling count merges sketches, not clients.
     """
-    sketches = aggregate(purchases(sales, report_date), ["day"], f"hll_sketch_agg(cliente_id, {SKETCH_BITS}) AS buyers")
-    covered = sketches.selectExpr("*", f"explode(sequence(day, date_add(day, {MISSING_AFTER_DAYS}))) AS on_date")
-    estimates = aggregate(
-        covered,
-        ["on_date"],
-        "max(IF(day = on_date, hll_sketch_estimate(buyers), 0)) AS day_clients",
-        "hll_sketch_estimate(hll_union_agg(buyers)) AS active_clients",
+    own_day = F.when(F.col("day") == F.col("on_date"), F.hll_sketch_estimate("buyers")).otherwise(0)
+    estimates = (
+        purchases(sales, report_date)
+        .groupBy("day")
+        .agg(F.hll_sketch_agg("cliente_id", SKETCH_BITS).alias("buyers"))
+        .withColumn("on_date", F.explode(F.sequence("day", F.date_add("day", MISSING_AFTER_DAYS))))
+        .groupBy("on_date")
+        .agg(
+            F.max(own_day).alias("day_clients"),
+            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("active_clients"),
+        )
     )
     return fill_calendar(estimates, "on_date", report_date)

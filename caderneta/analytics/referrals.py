@@ -1,70 +1,73 @@
 """The referral network: who brought whom, and what that is worth."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from caderneta.analytics.value import lifetime_spend
-from caderneta.functions.dates import date_of, month_of
+from caderneta.functions.dates import month_of
 from caderneta.functions.money import money, money_or_zero, ratio
 from caderneta.models.marts import phone_totals
 from caderneta.models.staging import identified
 from caderneta.operators.descendants import descendant_totals
-from caderneta.operators.frames import aggregate
 from caderneta.operators.graphs import page_rank, trace_roots
 from caderneta.operators.lineage import materialize
 
 INFLUENCE_ITERATIONS = 20
 INFLUENCE_DAMPING = 0.85
 
-_IS_REFERRAL = "tel_indicacao != '' AND tel_indicacao != cliente_id"
+
+def _referrer() -> Column:
+    """The referrer's phone key; null unless it has digits and is not the client's own."""
+    phone = F.col("tel_indicacao")
+    return F.when((phone != "") & (phone != F.col("cliente_id")), phone)
 
 
 def referral_links(clients: DataFrame) -> DataFrame:
     """Distinct pairs of a client (``node``) and another phone that referred it (``parent``)."""
-    return identified(clients, "tel_indicacao").where(_IS_REFERRAL).toDF("node", "parent").distinct()
+    pairs = identified(clients, "tel_indicacao").select(F.col("cliente_id").alias("node"), _referrer().alias("parent"))
+    return materialize(pairs.dropna().distinct())
 
 
 def chains(clients: DataFrame) -> DataFrame:
     """Each client's lowest referrer, and the phone at which following such referrers ends, if it does."""
-    lowest_referrer = f"min(IF({_IS_REFERRAL}, tel_indicacao, NULL)) AS parent"
-    parents = materialize(aggregate(identified(clients, "tel_indicacao"), ["cliente_id AS node"], lowest_referrer))
-    traced = trace_roots(parents.where("parent IS NOT NULL")).drop("opens_ring")
-    founders = parents.where("parent IS NULL").selectExpr("*", "node AS root", "0L AS depth")
-    return traced.unionByName(founders).selectExpr(
-        "node AS cliente_id", "parent AS parent_id", "root AS root_id", "depth", "root IS NULL AS is_circular"
-    )
+    phones = identified(clients, "tel_indicacao").groupBy(F.col("cliente_id").alias("node"))
+    parents = materialize(phones.agg(F.min(_referrer()).alias("parent")))
+    traced = trace_roots(parents.where(F.isnotnull("parent"))).drop("opens_ring")
+    founders = parents.where(F.isnull("parent")).withColumns({"root": F.col("node"), "depth": F.lit(0)})
+    everyone = traced.unionByName(founders).withColumn("is_circular", F.isnull("root"))
+    return everyone.withColumnsRenamed({"node": "cliente_id", "parent": "parent_id", "root": "root_id"})
 
 
 def downline_value(clients: DataFrame, priced_sales: DataFrame) -> DataFrame:
     """The clients and revenue that each referrer brought, directly or through further referrals."""
-    spend = lifetime_spend(priced_sales).toDF("node", "weight")
-    return descendant_totals(materialize(referral_links(clients)), spend).selectExpr(
-        "node AS telefone_padrinho",
-        "children AS direct_clients",
-        "descendants AS downline_clients",
+    return descendant_totals(referral_links(clients), lifetime_spend(priced_sales).toDF("node", "weight")).select(
+        F.col("node").alias("telefone_padrinho"),
+        F.col("children").alias("direct_clients"),
+        F.col("descendants").alias("downline_clients"),
         "levels",
-        f"{money('weight')} AS downline_revenue",
+        money("weight").alias("downline_revenue"),
     )
 
 
 def influence(clients: DataFrame) -> DataFrame:
     """PageRank from clients to their referrers, so that referrers of good referrers rank high."""
-    links = materialize(referral_links(clients).toDF("source", "target"))
+    links = referral_links(clients).toDF("source", "target")
     return page_rank(links, INFLUENCE_ITERATIONS, INFLUENCE_DAMPING).toDF("telefone", "direct_clients", "score")
 
 
 def referred_against_direct(registrations: DataFrame, priced_sales: DataFrame) -> DataFrame:
     """Buyers, repeat buyers and revenue of referred and other clients, by month of first registration."""
-    clients = aggregate(
-        identified(registrations, "tel_indicacao", "signup_time"),
-        ["cliente_id"],
-        f"{month_of('min(signup_time)')} AS signup_month",
-        f"count_if({_IS_REFERRAL}) > 0 AS is_referred",
+    return (
+        identified(registrations, "tel_indicacao", "signup_time")
+        .groupBy("cliente_id")
+        .agg(month_of(F.min("signup_time")).alias("signup_month"), (F.count(_referrer()) > 0).alias("is_referred"))
+        .join(phone_totals(priced_sales), "cliente_id", "left")
+        .groupBy("signup_month", "is_referred")
+        .agg(
+            F.count("*").alias("clients"),
+            F.count("qtd").alias("buyers"),
+            F.count_if(F.to_date("first_sale") < F.to_date("last_sale")).alias("repeat_buyers"),
+            money_or_zero(F.sum("revenue")).alias("revenue"),
+        )
+        .withColumn("revenue_per_client", ratio("revenue", "clients"))
     )
-    return aggregate(
-        clients.join(phone_totals(priced_sales), "cliente_id", "left"),
-        ["signup_month", "is_referred"],
-        "count(*) AS clients",
-        "count(qtd) AS buyers",
-        f"count_if({date_of('first_sale')} < {date_of('last_sale')}) AS repeat_buyers",
-        f"{money_or_zero('sum(revenue)')} AS revenue",
-    ).selectExpr("*", f"{ratio('revenue', 'clients')} AS revenue_per_client")

@@ -1,74 +1,85 @@
 """What is sold, when, where, with what else and at which price."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from caderneta.functions.dates import date_of, month_of, weekday_name
-from caderneta.functions.money import money, money_or_zero, ratio
-from caderneta.models.staging import SALE_COLUMNS, identified
+from caderneta.functions.dates import month_of, weekday_name
+from caderneta.functions.money import money, money_or_zero, money_sum, ratio
+from caderneta.models.staging import SALE_COLUMNS, identified, price_or_zero
 from caderneta.operators import baskets
-from caderneta.operators.frames import aggregate, select_once, union_all
-from caderneta.operators.joins import lookup
+from caderneta.operators.frames import select_once, single_row, union_all
+from caderneta.operators.joins import lookup, pair_up
 from caderneta.operators.lineage import materialize
 
+_DAY_HOURS = 24
+_WEEK_HOURS = 7 * _DAY_HOURS
+
 
 def rollup(priced_sales: DataFrame, clients: DataFrame) -> DataFrame:
     """Totals of the sale lines by month, neighbourhood and service (level 3) up to the grand total (0).
 
-    The lines are never listed. Sales are totalled per phone and multiplied by the phone's
-    registrations in each neighbourhood. Above the neighbourhoods a sale is distinct only once, so
+    The lines are never listed: a sale is weighed by its phone's registrations in each neighbourhood.
+    Nor are distinct sales counted by id. Above the neighbourhoods a sale must count only once, so
     there it counts with the first neighbourhood of its phone.
     """
-    sales = aggregate(
-        priced_sales,
-        ["cliente_id", f"{month_of('data_venda')} AS month_start", "servico"],
-        "count(*) AS qtd",
-        "sum(valor_faturamento) AS revenue",
-    )
-    homes = aggregate(clients, ["cliente_id", "bairro"], "count(*) AS registrations")
-    first_homes = aggregate(homes, ["cliente_id"], "min(bairro) AS first_home")
+    homes = clients.groupBy("cliente_id", "bairro").agg(F.count("*").alias("registrations"))
+    first_homes = homes.groupBy("cliente_id").agg(F.min("bairro").alias("first_home"))
     homes = materialize(lookup(homes, first_homes, ["cliente_id"], "inner"))
-    cells = aggregate(
-        lookup(sales, homes, ["cliente_id"], costly=True),
-        ["month_start", "bairro AS bairro_cliente", "servico"],
-        "sum(qtd * coalesce(registrations, 1)) AS lines",
-        "sum(revenue * coalesce(registrations, 1)) AS revenue",
-        "sum(qtd) AS sales",
-        "sum(IF(bairro <=> first_home, qtd, 0)) AS first_home_sales",
+    copies = F.coalesce("registrations", F.lit(1))
+    cells = (
+        pair_up(priced_sales, homes, ["cliente_id"])
+        .groupBy(month_of("data_venda").alias("month_start"), F.col("bairro").alias("bairro_cliente"), "servico")
+        .agg(
+            F.sum(copies).alias("lines"),
+            F.sum(F.col("valor_faturamento") * copies).alias("revenue"),
+            F.count("*").alias("sales"),
+            F.count_if(F.col("bairro").eqNullSafe(F.col("first_home"))).alias("first_home_sales"),
+        )
+    )
+    # The row without lines keeps the grand total when there are no sales.
+    no_lines = single_row(priced_sales.sparkSession).select(F.lit(0).alias("lines"))
+    distinct_sales = F.when(F.grouping("bairro_cliente") == 0, F.sum("sales")).otherwise(F.sum("first_home_sales"))
+    dimensions = ["month_start", "bairro_cliente", "servico"]
+    return (
+        union_all(cells, no_lines)
+        .rollup(*dimensions)
+        .agg(
+            (len(dimensions) - F.bit_count(F.grouping_id())).alias("level"),
+            F.sum("lines").alias("line_count"),
+            F.zeroifnull(distinct_sales).alias("distinct_sales"),
+            money_or_zero(F.sum("revenue")).alias("revenue"),
+        )
+        .where((F.col("line_count") > 0) | (F.col("level") == 0))
+        .select("level", *dimensions, "line_count", "distinct_sales", "revenue")
     )
-    # The row of zeros keeps the grand total when there are no sales.
-    return priced_sales.sparkSession.sql(
-        f"""
-        SELECT 3 - bit_count(grouping_id()) AS level, month_start, bairro_cliente, servico,
-               sum(lines) AS line_count,
-               IF(grouping(bairro_cliente) = 0, sum(sales), sum(first_home_sales)) AS distinct_sales,
-               {money('sum(revenue)')} AS revenue
-        FROM (SELECT * FROM {{cells}} UNION ALL SELECT NULL, NULL, NULL, 0, 0, 0, 0)
-        GROUP BY ROLLUP (month_start, bairro_cliente, servico)
-        """,
-        cells=cells,
-    ).where("line_count > 0 OR level = 0")
 
 
 def hourly_demand(priced_sales: DataFrame) -> DataFrame:
     """Sales, revenue and distinct clients in each of the week's 168 hours."""
-    slot = "(dayofweek(data_venda) - 1) * 24 + hour(data_venda) AS slot"
-    dated = select_once(priced_sales, slot, "cliente_id", "valor_faturamento").where("slot IS NOT NULL")
-    per_phone = aggregate(dated, ["slot", "cliente_id"], "count(*) AS qtd", "sum(valor_faturamento) AS revenue")
-    every_slot = priced_sales.sparkSession.sql("SELECT explode(sequence(0, 7 * 24 - 1)) AS slot, 0L AS qtd")
-    slots = aggregate(
-        union_all(per_phone, every_slot),
-        ["slot"],
-        "sum(qtd) AS qtd",
-        f"{money_or_zero('sum(revenue)')} AS revenue",
-        "count_if(cliente_id != '') AS clients",
+    slot, hour_of_week = F.col("slot"), (F.dayofweek("data_venda") - 1) * _DAY_HOURS + F.hour("data_venda")
+    per_phone = (
+        select_once(priced_sales, hour_of_week.alias("slot"), "cliente_id", "valor_faturamento")
+        .where(slot.isNotNull())
+        .groupBy(slot, "cliente_id")
+        .agg(F.count("*").alias("qtd"), F.sum("valor_faturamento").alias("revenue"))
     )
-    return slots.selectExpr(
-        f"{weekday_name('CAST(slot DIV 24 AS INT) + 1')} AS dia_da_semana",
-        "CAST(slot % 24 AS BIGINT) AS hora_do_dia",
-        "qtd",
-        "revenue",
-        "clients",
-        f"{ratio('qtd', 'sum(qtd) OVER ()')} AS share",
+    every_slot = priced_sales.sparkSession.range(0, _WEEK_HOURS, numPartitions=1).toDF("slot")
+    return (
+        union_all(per_phone, every_slot)
+        .groupBy(slot)
+        .agg(
+            F.zeroifnull(F.sum("qtd")).alias("qtd"),
+            money_or_zero(F.sum("revenue")).alias("revenue"),
+            F.count_if(F.col("cliente_id") != "").alias("clients"),
+        )
+        .select(
+            weekday_name((slot / _DAY_HOURS).cast("int") + 1).alias("dia_da_semana"),
+            (slot % _DAY_HOURS).alias("hora_do_dia"),
+            "qtd",
+            "revenue",
+            "clients",
+            ratio("qtd", F.sum("qtd").over(Window.partitionBy())).alias("share"),
+        )
     )
 
 
@@ -78,49 +89,41 @@ def monthly_mix(priced_sales: DataFrame) -> DataFrame:
     Service names are free text, so a month may hold any number of them. Ranks and month totals are
     therefore computed over the month's distinct sale counts, which are few.
     """
-    named = select_once(priced_sales, f"{month_of('data_venda')} AS month_start", "servico", "valor_faturamento")
-    months = aggregate(
-        named.where("month_start IS NOT NULL AND servico IS NOT NULL"),
-        ["month_start", "servico"],
-        "count(*) AS qtd",
-        "sum(valor_faturamento) AS revenue",
+    month, revenue, tied = F.col("month_start"), F.col("revenue"), F.col("tied")
+    timeline, same_month = Window.partitionBy("servico").orderBy(month), Window.partitionBy(month)
+    month_before = F.when(F.add_months(F.lag(month).over(timeline), 1) == month, F.lag(revenue).over(timeline))
+    months = materialize(
+        select_once(priced_sales, month_of("data_venda").alias("month_start"), "servico", "valor_faturamento")
+        .dropna()
+        .groupBy(month, "servico")
+        .agg(F.count("*").alias("qtd"), money_sum("valor_faturamento").alias("revenue"))
+        .withColumn("revenue_change", money(revenue - F.zeroifnull(month_before)))
     )
-    timeline = "OVER (PARTITION BY servico ORDER BY month_start)"
-    before = f"IF(add_months(lag(month_start) {timeline}, 1) = month_start, lag(revenue) {timeline}, 0)"
-    months = materialize(months.selectExpr("*", f"revenue - {before} AS change"))
-    ranks = aggregate(months, ["month_start", "qtd"], "count(*) AS tied", "sum(revenue) AS revenue").selectExpr(
-        "month_start",
-        "qtd",
-        "sum(tied) OVER (PARTITION BY month_start ORDER BY qtd DESC) - tied + 1 AS sales_rank",
-        "sum(revenue) OVER (PARTITION BY month_start) AS month_revenue",
-    )
-    return lookup(months, ranks, ["month_start", "qtd"]).selectExpr(
-        "month_start",
-        "servico",
-        "qtd",
-        f"{money('revenue')} AS revenue",
-        f"{ratio('revenue', 'month_revenue')} AS revenue_share",
-        "sales_rank",
-        f"{money('change')} AS revenue_change",
+    ranks = (
+        months.groupBy(month, "qtd")
+        .agg(F.count("*").alias("tied"), F.sum(revenue).alias("revenue"))
+        .select(
+            month,
+            "qtd",
+            (F.sum(tied).over(same_month.orderBy(F.desc("qtd"))) - tied + 1).alias("sales_rank"),
+            F.sum(revenue).over(same_month).alias("month_revenue"),
+        )
     )
+    share = ratio(revenue, "month_revenue").alias("revenue_share")
+    ranked = lookup(months, ranks, ["month_start", "qtd"])
+    return ranked.select(month, "servico", "qtd", revenue, share, "sales_rank", "revenue_change")
 
 
 def bought_together(sales: DataFrame) -> DataFrame:
     """Services that one phone buys on the same day, with the lift of each pair over chance."""
-    items = identified(sales, f"{date_of('data_venda')} AS day", "servico AS item")
-    tiles = baskets.basket_tiles(items.where("day IS NOT NULL AND item != ''"), ["cliente_id", "day"])
+    items = identified(sales, F.to_date("data_venda").alias("day"), F.col("servico").alias("item"))
+    tiles = baskets.basket_tiles(items.where(F.isnotnull("day") & (F.col("item") != "")), ["cliente_id", "day"])
     singles = baskets.item_counts(tiles)
     pairs = baskets.pair_counts(tiles).toDF("servico_a", "servico_b", "baskets_both")
     for side in "ab":
         pairs = lookup(pairs, singles.toDF(f"servico_{side}", f"baskets_{side}"), [f"servico_{side}"], costly=True)
-    return pairs.withColumn("baskets", baskets.basket_count(tiles).scalar()).selectExpr(
-        "servico_a",
-        "servico_b",
-        "baskets_both",
-        "baskets_a",
-        "baskets_b",
-        "1D * baskets_both * baskets / (1D * baskets_a * baskets_b) AS lift",
-    )
+    lift = ratio("baskets_both", "baskets_a") * ratio(baskets.basket_count(tiles).scalar(), "baskets_b")
+    return pairs.select("servico_a", "servico_b", "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))
 
 
 def at_dated_price(sales: DataFrame, prices: DataFrame) -> DataFrame:
@@ -128,12 +131,13 @@ def at_dated_price(sales: DataFrame, prices: DataFrame) -> DataFrame:
 
     The prices of a service become periods that do not overlap, so a sale matches one at most.
     """
-    usable = prices.where("servico IS NOT NULL AND data_criacao IS NOT NULL AND valor IS NOT NULL")
-    periods = aggregate(usable, ["servico", "data_criacao AS price_date"], "max(valor) AS valor").selectExpr(
-        "*", "lead(price_date) OVER (PARTITION BY servico ORDER BY price_date) AS replaced_on"
-    )
-    day = date_of("data_venda")
-    valid = f"{day} >= price_date AND (replaced_on IS NULL OR {day} < replaced_on)"
-    return lookup(sales, periods, ["servico"], condition=valid).selectExpr(
-        *SALE_COLUMNS, "price_date", "coalesce(valor, 0.00) AS valor_faturamento"
+    periods = (
+        prices.dropna()
+        .groupBy("servico", F.col("data_criacao").alias("price_date"))
+        .agg(F.max("valor").alias("valor"))
+        .withColumn("replaced_on", F.lead("price_date").over(Window.partitionBy("servico").orderBy("price_date")))
     )
+    day = F.to_date("data_venda")
+    is_valid = (day >= F.col("price_date")) & (F.isnull("replaced_on") | (day < F.col("replaced_on")))
+    priced = lookup(sales, periods, ["servico"], condition=is_valid)
+    return priced.select(*SALE_COLUMNS, "price_date", price_or_zero("valor").alias("valor_faturamento"))

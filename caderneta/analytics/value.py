@@ -2,23 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from caderneta.analytics.loyalty import purchases
+from caderneta.analytics.loyalty import visit_days
 from caderneta.business import client_status
 from caderneta.functions.dates import days_before
-from caderneta.functions.money import money, ratio
+from caderneta.functions.money import money, money_sum, ratio
 from caderneta.models.staging import identified
-from caderneta.operators.frames import aggregate
 from caderneta.operators.lineage import materialize
 from caderneta.operators.ordering import running_total, top_rows
-from caderneta.report.leaders import VIP_COUNT, VIP_ORDER
+from caderneta.report.leaders import VIP_COUNT, vip_order
 
 SCORE_LEVELS = 5
 
-# What each score rates, written so that more is better.
-_SCORED = {"r_score": "-recency_days", "f_score": "visit_days", "m_score": "spend"}
-
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # A quantile's rank is off by at most one part in this many.
@@ -27,20 +24,20 @@ QUANTILE_ACCURACY = 2000
 
 def lifetime_spend(priced_sales: DataFrame) -> DataFrame:
     """The ``spend`` of every identified phone, registered or not."""
-    return aggregate(identified(priced_sales, "valor_faturamento"), ["cliente_id"], "sum(valor_faturamento) AS spend")
+    sales = identified(priced_sales, "valor_faturamento")
+    return sales.groupBy("cliente_id").agg(F.sum("valor_faturamento").alias("spend"))
 
 
 def buying_habits(priced_sales: DataFrame, report_date: date) -> DataFrame:
     """Each buyer's ``recency_days``, ``visit_days`` and ``spend`` up to the report date."""
-    days = aggregate(
-        purchases(priced_sales, report_date, "valor_faturamento"), ["cliente_id", "day"], "sum(valor_faturamento) AS spend"
-    )
-    return aggregate(
-        days,
-        ["cliente_id"],
-        f"{days_before('max(day)', report_date)} AS recency_days",
-        "count(*) AS visit_days",
-        f"{money('sum(spend)')} AS spend",
+    return (
+        visit_days(priced_sales, report_date)
+        .groupBy("cliente_id")
+        .agg(
+            days_before(F.max("day"), report_date).alias("recency_days"),
+            F.count("*").alias("visit_days"),
+            money_sum("spend").alias("spend"),
+        )
     )
 
 
@@ -51,53 +48,57 @@ def with_scores(habits: DataFrame) -> DataFrame:
     fifteen thresholds are collected; scoring is then a comparison per row.
     """
     habits = materialize(habits)
-    measures = ", ".join(f"{number}, {money(value)}" for number, value in enumerate(_SCORED.values()))
-    values = habits.selectExpr(f"stack({len(_SCORED)}, {measures}) AS (measure, value)")
-    counted = running_total(aggregate(values, ["measure", "value"], "count(*) AS buyers"), ["measure", "value"], "buyers")
+    # What each score rates, written so that more is better.
+    rated = {"r_score": -F.col("recency_days"), "f_score": F.col("visit_days"), "m_score": F.col("spend")}
+    values = habits.unpivot([], [money(value).alias(name) for name, value in rated.items()], "measure", "value")
+    counted = running_total(values.groupBy("measure", "value").count(), ["measure", "value"], "count")
     # Every measure counts all buyers once, so the running count passes through five steps per measure.
-    step = f"{SCORE_LEVELS * len(_SCORED)} * (running_total - buyers) DIV grand_total"
-    thresholds = aggregate(counted, ["measure", f"({step}) % {SCORE_LEVELS} + 1 AS score"], "min(value)").collect()
+    worse = F.col("running_total") - F.col("count")
+    step = F.call_function("div", SCORE_LEVELS * len(rated) * worse, F.col("grand_total"))
+    thresholds = sorted(counted.groupBy("measure", step % SCORE_LEVELS + 1).min("value").collect())
+
+    def score(name: str) -> Column:
+        reached = F.lit(1)
+        for measure, level, least in thresholds:
+            if measure == name:
+                reached = F.when(rated[name] >= least, level).otherwise(reached)
+        return reached
 
-    scores = []
-    for number, (name, value) in enumerate(_SCORED.items()):
-        reached = [f"IF({value} >= {least}BD, {score}, 1)" for measure, score, least in thresholds if measure == number]
-        scores.append(f"array_max(array({', '.join(['1', *reached])})) AS {name}")
-    return habits.selectExpr("*", *scores)
+    return habits.withColumns({name: score(name) for name in rated})
 
 
 def concentration(priced_sales: DataFrame) -> DataFrame:
     """All buyers from the most valuable down, with the running amount and share of revenue."""
-    return running_total(lifetime_spend(priced_sales), ["spend DESC", "cliente_id"], "spend").selectExpr(
+    return running_total(lifetime_spend(priced_sales), [F.desc("spend"), "cliente_id"], "spend").select(
         "cliente_id",
-        "position AS posicao",
-        f"{money('spend')} AS spend",
-        f"{money('running_total')} AS running_spend",
-        f"{ratio('running_total', 'grand_total')} AS running_share",
+        F.col("position").alias("posicao"),
+        money("spend").alias("spend"),
+        F.col("running_total").alias("running_spend"),
+        ratio("running_total", "grand_total").alias("running_share"),
     )
 
 
 def neighbourhood_vips(dashboard: DataFrame, count: int = VIP_COUNT) -> DataFrame:
     """Each neighbourhood's most valuable clients, with their status and share of its revenue."""
-    buyers = materialize(dashboard.where("bairro IS NOT NULL AND total_gasto_ltv IS NOT NULL"))
-    totals = aggregate(buyers, ["bairro"], "sum(total_gasto_ltv) AS total")
-    return top_rows(buyers, VIP_ORDER, count, within=["bairro"]).join(totals, "bairro").selectExpr(
+    buyers = materialize(dashboard.dropna(subset=["bairro", "total_gasto_ltv"]))
+    totals = buyers.groupBy("bairro").agg(F.sum("total_gasto_ltv").alias("total"))
+    best = top_rows(buyers, vip_order(), count, within=["bairro"])
+    return best.join(totals, "bairro").select(
         "bairro",
         "posicao",
         "cliente_id",
         "nome",
         "total_gasto_ltv",
-        f"{ratio('total_gasto_ltv', 'total')} AS share",
-        f"{client_status('dias_desde_ultima_visita')} AS status",
+        ratio("total_gasto_ltv", "total").alias("share"),
+        client_status(F.col("dias_desde_ultima_visita")).alias("status"),
     )
 
 
 def neighbourhood_quantiles(dashboard: DataFrame) -> DataFrame:
     """Approximate percentiles of lifetime value per neighbourhood, from mergeable summaries."""
-    levels = ", ".join(map(str, QUANTILES.values()))
-    summaries = aggregate(
-        dashboard.where("total_gasto_ltv IS NOT NULL"),
-        ["bairro"],
-        "count(*) AS clients",
-        f"percentile_approx(total_gasto_ltv, array({levels}), {QUANTILE_ACCURACY}) AS quantiles",
+    quantiles = F.percentile_approx("total_gasto_ltv", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    return (
+        dashboard.where(F.isnotnull("total_gasto_ltv"))
+        .groupBy("bairro")
+        .agg(F.count("*").alias("clients"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)))
     )
-    return summaries.selectExpr("bairro", "clients", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(QUANTILES)))

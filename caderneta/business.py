@@ -2,13 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # The day that a query describes when its caller names none. Scheduled jobs pass their own.
 DEFAULT_REPORT_DATE = date(2026, 6, 17)
 
 # A client who has stayed away for longer than this counts as missing.
 MISSING_AFTER_DAYS = 30
+MISSING, ACTIVE = "Sumido", "Ativo"
 
 BUSINESS = "empresa_id"
 
@@ -22,6 +24,6 @@ def business_key(frame: DataFrame) -> list[str]:
     return [BUSINESS] if BUSINESS in frame.columns else []
 
 
-def client_status(days_away: str) -> str:
-    """SQL for 'Sumido' (missing) or 'Ativo'. A client without a dated visit is not missing."""
-    return f"IF({days_away} > {MISSING_AFTER_DAYS}, 'Sumido', 'Ativo')"
+def client_status(days_away: Column) -> Column:
+    """Whether a client is missing or active. One without a dated visit is not missing."""
+    return F.when(days_away > MISSING_AFTER_DAYS, MISSING).otherwise(ACTIVE)

@@ -1,6 +1 @@
-"""Scalar building blocks.
-
-Each function takes Spark SQL expression text and returns Spark SQL expression text, for use in
-``selectExpr``, ``where`` and ``aggregate``. All of them run inside the JVM and none depends on
-the session's time zone.
-"""
+"""Column expressions. All of them run inside the JVM and none depends on the session's time zone."""

@@ -5,7 +5,11 @@ split a whole export that arrives as a single value. All repetitions in the patt
 possessive: matching never backtracks and needs no stack, however long a cell is.
 """
 
-from caderneta.functions.text import ascii_lower, literals
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from caderneta.functions.columns import ColumnOrName
+from caderneta.functions.text import ascii_lower
 
 # Cell texts that spreadsheets and data tools write for "no value".
 MISSING_VALUE_TOKENS = (
@@ -13,63 +17,69 @@ MISSING_VALUE_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# What a download starts with when it is a sign-in or error page.
+HTML_MARK = "<!DOCTYPE"
+
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_IGNORED = r"(?:\A\x{FEFF})?+(?:[ \t]*+\r?\n)*+(?![ \t]*+\z)"
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_IGNORED = rf"(?:{_BYTE_ORDER_MARK})?+(?:[ \t]*+\r?\n)*+(?![ \t]*+\z)"
 _RECORD = rf"\G{_IGNORED}({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
-def header_record(document: str) -> str:
+def header_record(document: ColumnOrName) -> Column:
     """The first record of a document as written; '' if it has none."""
-    return f"regexp_extract({document}, r'{_RECORD}', 1)"
+    return F.regexp_extract(document, _RECORD, 1)
 
 
-def data_records(document: str) -> str:
+def data_records(document: ColumnOrName) -> Column:
     """The records after the header as written, without line endings and blank lines."""
-    return f"slice(regexp_extract_all({document}, r'{_RECORD}', 1), 2, octet_length({document}))"
+    return F.slice(F.regexp_extract_all(document, F.lit(_RECORD), 1), 2, F.octet_length(document))
 
 
-def fields(record: str) -> str:
+def fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
-    quoted = f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
-    return f"""IF(contains({record}, '"'), {quoted}, split({record}, ',', -1))"""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
-def unquoted(field: str) -> str:
+def unquoted(field: Column) -> Column:
     """The text that a field stands for."""
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""IF(startswith({field}, '"') AND endswith({field}, '"'), {inner}, {field})"""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def cell(text: str) -> str:
+def cell(text: Column) -> Column:
     """Unquoted text as a cell value: null if it is a missing-value token."""
-    return f"IF({text} IN ({literals(MISSING_VALUE_TOKENS)}), NULL, {text})"
+    return F.when(~text.isin(*MISSING_VALUE_TOKENS), text)
 
 
-def column_names(header: str) -> str:
+def column_names(header: Column) -> Column:
     """The names in a header record, lower-cased for matching."""
-    return f"transform({fields(header)}, field -> {ascii_lower(unquoted('field'))})"
+    return F.transform(fields(header), lambda field: ascii_lower(unquoted(field)))
+
 
+def place_of(name: str, names: ColumnOrName) -> Column:
+    """The index of the first column of that name, for ``get``; out of range if there is none."""
+    return F.array_position(names, name).cast("int") - 1
 
-def header_flaw(header: str) -> str:
+
+def header_flaw(header: Column) -> Column:
     """Why a download cannot be loaded ('no_header' or 'html'); null if it can."""
-    return f"""CASE
-        WHEN coalesce({header}, '') = '' THEN 'no_header'
-        WHEN contains({fields(header)}[0], '<!DOCTYPE') THEN 'html'
-    END"""
+    return F.when(header.isNull() | (header == ""), "no_header").when(fields(header)[0].contains(HTML_MARK), "html")
 
 
-def is_blank(line: str) -> str:
-    """Whether a line holds nothing but spaces, tabs and line endings."""
-    return rf"({line} RLIKE r'^[ \t\r\n]*+\z')"
+def without_byte_order_mark(text: ColumnOrName) -> Column:
+    """Text without the mark that some programs put at the start of a UTF-8 file."""
+    return F.regexp_replace(text, _BYTE_ORDER_MARK, "")
 
 
-def without_carriage_return(text: str) -> str:
-    """Text that was cut at a line feed, without the first half of a CRLF ending."""
-    return rf"IF(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
+def is_blank(line: Column) -> Column:
+    """Whether a line holds nothing but spaces, tabs and line endings."""
+    return line.rlike(rf"^(?:{_BYTE_ORDER_MARK})?+[ \t\r\n]*+\z")
 
 
-def ends_in_quotes(line: str) -> str:
+def ends_in_quotes(line: Column) -> Column:
     """Whether a line that starts a record stops inside a quoted field, so that the record goes on."""
     closed_field = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,'
-    return rf"""({line} RLIKE r'^(?:{closed_field})*+"{_QUOTED_TEXT}\z')"""
+    return line.rlike(rf'^(?:{closed_field})*+"{_QUOTED_TEXT}\z')

@@ -2,52 +2,52 @@
 
 from datetime import date
 
-from caderneta.functions.text import literals
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from caderneta.functions.columns import ColumnOrName, as_column
 
 # Weekday labels, from Sunday.
 WEEKDAYS = ("Domingo", "Segunda", "Terça", "Quarta", "Quinta", "Sexta", "Sábado")
 
-
-def date_literal(day: date) -> str:
-    """``day`` as a SQL date literal."""
-    return f"DATE'{day.isoformat()}'"
+DAY_SECONDS = 86_400
 
 
-def date_of(time: str) -> str:
-    """The calendar date of a time."""
-    return f"CAST({time} AS DATE)"
+def date_literal(day: date) -> Column:
+    """``day`` as a constant. Going through text avoids the JVM's zone and its Julian calendar."""
+    return F.lit(day.isoformat()).cast("date")
 
 
-def month_of(time: str) -> str:
+def month_of(time: ColumnOrName) -> Column:
     """The first day of the month of a date or time."""
-    return f"trunc({date_of(time)}, 'MONTH')"
+    return F.trunc(F.to_date(time), "month")
 
 
-def days_before(time: str, day: date) -> str:
+def days_before(time: ColumnOrName, day: date) -> Column:
     """Calendar days from a date or time to ``day``; negative if it lies after it."""
-    return f"CAST(datediff({date_literal(day)}, {date_of(time)}) AS BIGINT)"
+    return F.datediff(date_literal(day), F.to_date(time)).cast("long")
 
 
-def age_in(birth_date: str, day: date) -> str:
+def age_in(birth_date: ColumnOrName, day: date) -> Column:
     """The age that is reached in the year of ``day``, whether or not the birthday has passed."""
-    return f"CAST({day.year} - year({birth_date}) AS BIGINT)"
+    return (day.year - F.year(birth_date)).cast("long")
 
 
-def is_midnight(time: str) -> str:
+def is_midnight(time: ColumnOrName) -> Column:
     """Whether a time is exactly 00:00:00, the mark of a sale that was entered with a date only."""
-    return f"({time} = CAST({date_of(time)} AS TIMESTAMP_NTZ))"
+    return as_column(time) == F.to_date(time).cast("timestamp_ntz")
 
 
-def epoch_seconds(time: str) -> str:
+def epoch_seconds(time: ColumnOrName) -> Column:
     """Wall-clock seconds from 1970-01-01 to a zoneless time."""
-    return f"to_unix_timestamp({time})"
+    return F.to_unix_timestamp(time)
 
 
-def weekday_name(weekday: str) -> str:
+def weekday_name(weekday: Column) -> Column:
     """The label of a ``dayofweek`` number."""
-    return f"element_at(array({literals(WEEKDAYS)}), {weekday})"
+    return F.element_at(F.lit(list(WEEKDAYS)), weekday)
 
 
-def day_period(hour: str) -> str:
+def day_period(hour: Column) -> Column:
     """Morning, afternoon or evening. A sale without an hour counts as evening."""
-    return f"CASE WHEN {hour} < 12 THEN 'Manhã' WHEN {hour} < 18 THEN 'Tarde' ELSE 'Noite' END"
+    return F.when(hour < 12, "Manhã").when(hour < 18, "Tarde").otherwise("Noite")

@@ -1,31 +1,43 @@
 """Exact arithmetic and text forms for amounts of money."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def money(amount: str) -> str:
-    """An amount in the type that all published totals have."""
-    return f"CAST({amount} AS DECIMAL(38,2))"
+from caderneta.functions.columns import ColumnOrName, as_column
 
+# The type of a single price or goal, and that of all published totals.
+AMOUNT = "decimal(10,2)"
+MONEY = "decimal(38,2)"
 
-def money_or_zero(amount: str) -> str:
+
+def money(amount: ColumnOrName) -> Column:
+    """An amount in the type of published totals."""
+    return as_column(amount).cast(MONEY)
+
+
+def money_or_zero(amount: ColumnOrName) -> Column:
     """Like ``money``, with 0.00 in place of null."""
-    return money(f"coalesce({amount}, 0)")
+    return money(F.zeroifnull(amount))
+
+
+def money_sum(amount: ColumnOrName) -> Column:
+    """Aggregate: the total of the non-null amounts; null if there are none."""
+    return money(F.sum(amount))
 
 
-def money_text(amount: str) -> str:
+def money_text(amount: ColumnOrName) -> Column:
     """A two-place decimal as plain text; 'nan' if it is null."""
-    return f"coalesce(CAST({amount} AS STRING), 'nan')"
+    return F.coalesce(as_column(amount).cast("string"), F.lit("nan"))
 
 
-def ratio(numerator: str, denominator: str) -> str:
+def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """An unrounded quotient; null if the denominator is 0."""
-    return f"try_divide(CAST({numerator} AS DOUBLE), CAST({denominator} AS DOUBLE))"
+    return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
-def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
-    """A quotient by a positive denominator, with halves rounded away from zero; else null.
+def rounded_ratio(amount: Column, divisor: Column, places: int) -> Column:
+    """An amount divided by a decimal of up to 16 digits, with halves rounded away from zero; null for 0.
 
-    Integer division keeps it exact. Decimal division would round once before the final rounding.
+    At this precision the division keeps enough places never to move a quotient onto a half.
     """
-    top = f"CAST({numerator} AS DECIMAL(28,2))"
-    units = f"(abs({top}) * {2 * 10**places} + {denominator}) DIV (2 * {denominator})"
-    return f"IF({denominator} > 0, IF({top} < 0, -1, 1) * ({units}) * {10**-places:.{places}f}, NULL)"
+    return F.round(F.try_divide(amount.cast("decimal(21,2)"), divisor), places)

@@ -1,9 +1,15 @@
 """Typed values from spreadsheet text: day-first dates and times, and numbers.
 
-A pattern decides which spellings are accepted. Dates are then rearranged into ISO order and cast,
-which checks the calendar and costs less than a format-based parser.
+A pattern decides which spellings are accepted. Dates are then put into ISO order and cast, which
+checks the calendar without involving a time zone.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from caderneta.functions.columns import ColumnOrName, as_column
+from caderneta.functions.money import AMOUNT
+
 _DATE = r"(\d{1,2})/(\d{1,2})/(?!0+\b)(\d{1,4})"
 _ANY_DATE = rf"^\s*{_DATE}\s*\z"
 _ANY_TIME = rf"^\s*{_DATE}\s+(\d{{1,2}}:\d{{1,2}}:\d{{1,2}})\s*\z"
@@ -11,54 +17,49 @@ _PADDED_TIME = r"^\d\d/\d\d/[1-9]\d\d\d \d\d:\d\d:\d\d\z"
 _NUMBER = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
 
 
-def _iso_order(text: str, pattern: str, after_year: str) -> str:
-    year = f"lpad(regexp_extract({text}, r'{pattern}', 3), 4, '0')"
-    return f"concat({year}, regexp_replace({text}, r'{pattern}', '{after_year}'))"
+def _iso_order(text: Column, pattern: str, after_year: str) -> Column:
+    year = F.lpad(F.regexp_extract(text, pattern, 3), 4, "0")
+    return F.when(text.rlike(pattern), F.concat(year, F.regexp_replace(text, pattern, after_year)))
 
 
-def try_date(text: str) -> str:
+def try_date(text: ColumnOrName) -> Column:
     """A day/month/year date, or null. The year is literal: 94 is the year 94."""
-    return f"IF({text} RLIKE r'{_ANY_DATE}', try_cast({_iso_order(text, _ANY_DATE, '-$2-$1')} AS DATE), NULL)"
+    return _iso_order(as_column(text), _ANY_DATE, "-$2-$1").try_cast("date")
 
 
-def try_time(text: str) -> str:
+def try_time(text: ColumnOrName) -> Column:
     """A day/month/year hour:minute:second time without a zone, or null.
 
     Forms write nearly every time fully padded, so that spelling is cut by position.
     """
-    return f"""try_cast(CASE
-        WHEN {text} RLIKE r'{_PADDED_TIME}'
-        THEN concat(substr({text}, 7, 4), '-', substr({text}, 4, 2), '-', substr({text}, 1, 2), substr({text}, 11, 9))
-        WHEN {text} RLIKE r'{_ANY_TIME}' THEN {_iso_order(text, _ANY_TIME, "-$2-$1 $4")}
-    END AS TIMESTAMP_NTZ)"""
+    text = as_column(text)
+    padded = F.concat(F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2)), text.substr(11, 9))
+    iso = F.when(text.rlike(_PADDED_TIME), padded).otherwise(_iso_order(text, _ANY_TIME, "-$2-$1 $4"))
+    return iso.try_cast("timestamp_ntz")
 
 
-def sale_time(text: str) -> str:
+def sale_time(text: ColumnOrName) -> Column:
     """Like ``try_time``, but unreadable text fails the job: revenue must not drift out of its period."""
-    failure = f"raise_error(concat('unreadable sale time: ', {text}))"
-    return f"IF({text} IS NULL, NULL, coalesce({try_time(text)}, {failure}))"
+    failure = F.raise_error(F.concat(F.lit("unreadable sale time: "), text))
+    return F.when(F.isnotnull(text), F.coalesce(try_time(text), failure))
 
 
-def _try_decimal(text: str, decimal_type: str) -> str:
+def _try_decimal(text: Column, decimal_type: str) -> Column:
     # The size is judged as a double first, so that an exponent such as 1e-999999999 is never expanded.
-    size = f"abs(try_cast({text} AS DOUBLE))"
-    return f"""try_cast(CASE
-        WHEN {text} NOT RLIKE r'{_NUMBER}' THEN NULL
-        WHEN {size} < 1e-3 THEN '0'
-        WHEN {size} < 1e12 THEN {text}
-    END AS {decimal_type})"""
+    size = F.abs(text.try_cast("double"))
+    return F.when(text.rlike(_NUMBER), F.when(size < 1e-3, "0").when(size < 1e12, text)).try_cast(decimal_type)
 
 
-def try_amount(text: str) -> str:
+def try_amount(text: ColumnOrName) -> Column:
     """A number with a decimal point, rounded to cents with halves away from zero, or null."""
-    return _try_decimal(text, "DECIMAL(10,2)")
+    return _try_decimal(as_column(text), AMOUNT)
 
 
-def try_price(text: str) -> str:
+def try_price(text: ColumnOrName) -> Column:
     """Like ``try_amount``, but a comma is a decimal mark too."""
-    return try_amount(f"replace({text}, ',', '.')")
+    return try_amount(F.translate(text, ",", "."))
 
 
-def try_whole_number(text: str) -> str:
+def try_whole_number(text: ColumnOrName) -> Column:
     """A number rounded to a 32-bit integer ('7.0' is 7), or null."""
-    return f"try_cast({_try_decimal(text, 'DECIMAL(13,0)')} AS INT)"
+    return _try_decimal(as_column(text), "decimal(13,0)").try_cast("int")

@@ -1,8 +1,12 @@
-"""Cleaning of hand-typed text."""
+"""Cleaning and composing of text."""
 
-from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from caderneta.functions.columns import ColumnOrName, as_column
+
 # Unicode category Zs. Tabs and line breaks are not part of it.
 UNICODE_SPACES = " \u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u202f\u205f\u3000"
 
@@ -10,52 +14,53 @@ UNICODE_SPACES = " \u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\
 HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#39;"}
 
 
-def literal(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def literals(texts: Iterable[str]) -> str:
-    """Comma-separated string literals, for ``IN (...)`` and ``array(...)``."""
-    return ", ".join(map(literal, texts))
-
-
-def phone_key(phone: str) -> str:
+def phone_key(phone: ColumnOrName) -> Column:
     """The ASCII digits of a phone number: '' if it has none, null if it is null."""
-    return f"regexp_replace(CAST({phone} AS STRING), '[^0-9]+', '')"
+    return F.regexp_replace(phone, r"\D+", "")
 
 
-def trimmed(text: str) -> str:
+def trimmed(text: ColumnOrName) -> Column:
     """Text without the Unicode spaces at its ends."""
-    return f"btrim({text}, '{UNICODE_SPACES}')"
+    return F.btrim(text, F.lit(UNICODE_SPACES))
 
 
-def client_text(text: str) -> str:
+def client_text(text: ColumnOrName) -> Column:
     """The normal form of names, neighbourhoods and form answers."""
-    return f"upper({trimmed(text)})"
+    return F.upper(trimmed(text))
 
 
-def service_name(text: str) -> str:
+def service_name(text: ColumnOrName) -> Column:
     """The normal form of a service name, on which sales meet the price list."""
-    return f"lower({trimmed(text)})"
+    return F.lower(trimmed(text))
 
 
-def ascii_lower(text: str) -> str:
+def ascii_lower(text: ColumnOrName) -> Column:
     """Lower-case A to Z and leave every other character alone."""
-    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def one_line(text: ColumnOrName) -> Column:
+    """Text with every run of white space, line breaks included, reduced to one inner space."""
+    return F.trim(F.regexp_replace(text, r"[\s\v]+", " "))
 
 
-def html_escaped(text: str) -> str:
+def html_escaped(text: ColumnOrName) -> Column:
     """Text that is safe inside an HTML element or a quoted attribute."""
+    escaped = as_column(text)
     for character, entity in HTML_ENTITIES.items():
-        text = f"replace({text}, {literal(character)}, '{entity}')"
-    return text
+        escaped = F.replace(escaped, F.lit(character), F.lit(entity))
+    return escaped
 
 
-def filled(template: str, *values: str) -> str:
-    """``template`` with each ``{}`` replaced by the next expression; null if any of them is null."""
+def filled(template: str, *values: ColumnOrName) -> Column:
+    """``template`` with each ``{}`` replaced by the next value; null if any of them is null."""
     first, *rest = template.split("{}")
-    parts = [literal(first)]
+    parts = [F.lit(first)]
     for value, text in zip(values, rest, strict=True):
-        parts += [f"CAST({value} AS STRING)", literal(text)]
-    return f"concat({', '.join(parts)})"
+        parts += [as_column(value).cast("string"), F.lit(text)]
+    return F.concat(*parts)
+
+
+def joined_in_order(text: Column, position: ColumnOrName, separator: str) -> Column:
+    """Aggregate over a short list: its non-null texts joined in the order of their positions."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(position, text.alias("text"))))["text"], separator)

@@ -6,21 +6,36 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caderneta.business import BUSINESS
 from caderneta.models import marts, staging
-from caderneta.sources.tables import read_table, spread
+from caderneta.operators.joins import lookup
+from caderneta.sources.tables import read_table
+
+
+def of_businesses(table: DataFrame, businesses: DataFrame | None) -> DataFrame:
+    """The rows of the listed businesses; all rows without a list."""
+    return table if businesses is None else lookup(table, businesses, [BUSINESS], "left_semi")
 
 
 class Books:
-    """A business's books: lazy staging models over raw tables that are opened on first use."""
+    """Lazy staging models over raw tables that ``open_table`` opens by name on first use.
 
-    def __init__(self, read_raw: Callable[[str], DataFrame]):
-        self.read_raw = read_raw
+    If the tables hold many businesses, ``businesses`` lists the distinct ones to work on.
+    """
+
+    def __init__(self, open_table: Callable[[str], DataFrame], businesses: DataFrame | None = None):
+        self._open_table = open_table
+        self.businesses = businesses
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Books":
         """The books whose raw tables lie in ``data_dir`` as ``<table>.parquet``."""
         return cls(lambda name: read_table(spark, data_dir, name))
 
+    def read_raw(self, name: str) -> DataFrame:
+        """The rows of a raw table that belong to these books."""
+        return of_businesses(self._open_table(name), self.businesses)
+
     @cached_property
     def clients(self) -> DataFrame:
         """Cleaned registrations."""
@@ -44,7 +59,7 @@ class Books:
     @cached_property
     def sales(self) -> DataFrame:
         """Cleaned sales, one row each, without prices."""
-        return staging.clean_sales(spread(self.read_raw("raw_vendas"), "data_hora"))
+        return staging.clean_sales(self.read_raw("raw_vendas"))
 
     @cached_property
     def priced_sales(self) -> DataFrame:

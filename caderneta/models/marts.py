@@ -8,67 +8,89 @@ counts, so only ``sale_lines``, whose rows are those pairs, ever lists them.
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caderneta.business import business_key
+from caderneta.functions.columns import most_common
 from caderneta.functions.dates import age_in, day_period, days_before, weekday_name
-from caderneta.functions.money import money, ratio
-from caderneta.operators.frames import aggregate, select_once
-from caderneta.operators.joins import lookup
+from caderneta.functions.money import money, money_sum, ratio
+from caderneta.operators.frames import select_once, union_all
+from caderneta.operators.joins import lookup, pair_up
 
 PROFILE_COLUMNS = ("cliente_id", "nome", "bairro", "data_nascimento")
 
+# The name of a referrer who is not registered under any name.
+UNKNOWN_REFERRER = "Desconhecido"
+
 
 def client_profiles(clients: DataFrame) -> DataFrame:
     """One row per distinct phone, name, neighbourhood and birth date, with its ``registrations``."""
-    return aggregate(clients, [*business_key(clients), *PROFILE_COLUMNS], "count(*) AS registrations")
+    return clients.groupBy(*business_key(clients), *PROFILE_COLUMNS).agg(F.count("*").alias("registrations"))
+
+
+def registration_counts(clients: DataFrame) -> DataFrame:
+    """The number of ``registrations`` of each phone key."""
+    return clients.groupBy(*business_key(clients), "cliente_id").agg(F.count("*").alias("registrations"))
 
 
 def phone_totals(priced_sales: DataFrame) -> DataFrame:
     """Per phone key: ``qtd``, ``revenue``, ``first_sale`` and ``last_sale``."""
     key = [*business_key(priced_sales), "cliente_id"]
-    return aggregate(
-        select_once(priced_sales, *key, "data_venda", "valor_faturamento"),
-        key,
-        "count(*) AS qtd",
-        f"{money('sum(valor_faturamento)')} AS revenue",
-        "min(data_venda) AS first_sale",
-        "max(data_venda) AS last_sale",
+    return (
+        select_once(priced_sales, *key, "data_venda", "valor_faturamento")
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("qtd"),
+            money_sum("valor_faturamento").alias("revenue"),
+            F.min("data_venda").alias("first_sale"),
+            F.max("data_venda").alias("last_sale"),
+        )
     )
 
 
 def dashboard(clients: DataFrame, priced_sales: DataFrame, report_date: date) -> DataFrame:
     """Frequency, lifetime value, last visit, recency and age of every client profile."""
-    return weighted_dashboard(clients, priced_sales, report_date).drop("registrations")
+    return dashboard_on(profile_totals(clients, priced_sales), report_date)
 
 
-def weighted_dashboard(clients: DataFrame, priced_sales: DataFrame, report_date: date) -> DataFrame:
-    """``dashboard`` with each profile's ``registrations``, by which further sales must be multiplied."""
-    by = business_key(clients)
-    return lookup(client_profiles(clients), phone_totals(priced_sales), [*by, "cliente_id"], costly=True).selectExpr(
-        *by,
+def profile_totals(clients: DataFrame, priced_sales: DataFrame) -> DataFrame:
+    """Every client profile with the ``qtd``, ``revenue`` and ``last_sale`` of its phone; null without sales."""
+    totals = phone_totals(priced_sales).drop("first_sale")
+    return lookup(client_profiles(clients), totals, [*business_key(clients), "cliente_id"], costly=True)
+
+
+def dashboard_on(profiles: DataFrame, report_date: date) -> DataFrame:
+    """The client mart that ``profile_totals`` amount to on a date."""
+    registrations = F.col("registrations")
+    return profiles.select(
+        *business_key(profiles),
         "cliente_id",
         "nome",
         "bairro",
-        "coalesce(registrations * qtd, 0) AS frequencia_visitas",
-        f"{money('registrations * revenue')} AS total_gasto_ltv",
-        "last_sale AS ultima_visita",
-        f"{days_before('last_sale', report_date)} AS dias_desde_ultima_visita",
-        f"{age_in('data_nascimento', report_date)} AS idade",
-        "registrations",
+        F.zeroifnull(registrations * F.col("qtd")).alias("frequencia_visitas"),
+        money(registrations * F.col("revenue")).alias("total_gasto_ltv"),
+        F.col("last_sale").alias("ultima_visita"),
+        days_before("last_sale", report_date).alias("dias_desde_ultima_visita"),
+        age_in("data_nascimento", report_date).alias("idade"),
     )
 
 
-def finance(priced_sales: DataFrame) -> DataFrame:
-    """Total revenue, mean ticket, best-selling service (the lowest name on ties) and number of sales."""
+def finance(priced_sales: DataFrame, businesses: DataFrame | None = None) -> DataFrame:
+    """Total revenue, mean ticket, best-selling service (the lowest name on ties) and number of sales.
+
+    Every business in ``businesses`` gets a row, even without sales.
+    """
     by = business_key(priced_sales)
-    services = aggregate(priced_sales, [*by, "servico"], "count(*) AS qtd", "sum(valor_faturamento) AS revenue")
-    return aggregate(
-        services,
-        by,
-        f"{money('sum(revenue)')} AS faturamento_total",
-        f"{ratio('sum(revenue)', 'sum(qtd)')} AS ticket_medio",
-        "min(IF(servico IS NULL, NULL, struct(-qtd, servico))).servico AS servico_mais_vendido",
-        "coalesce(sum(qtd), 0) AS total_vendas",
+    services = priced_sales.groupBy(*by, "servico").agg(
+        F.count("*").alias("qtd"), F.sum("valor_faturamento").alias("revenue")
+    )
+    if businesses is not None:
+        services = union_all(services, businesses)
+    return services.groupBy(*by).agg(
+        money_sum("revenue").alias("faturamento_total"),
+        ratio(F.sum("revenue"), F.sum("qtd")).alias("ticket_medio"),
+        most_common("servico", "qtd").alias("servico_mais_vendido"),
+        F.zeroifnull(F.sum("qtd")).alias("total_vendas"),
     )
 
 
@@ -76,59 +98,63 @@ def referrers(clients: DataFrame, client_mart: DataFrame) -> DataFrame:
     """Per referrer: name, referred registrations paired with their ``dashboard`` rows, and their value."""
     by = business_key(clients)
     key, referrer = [*by, "cliente_id"], [*by, "telefone_padrinho"]
-    referred = select_once(clients, *key, "tel_indicacao AS telefone_padrinho").where("telefone_padrinho != ''")
-    referrals = aggregate(referred, [*key, "telefone_padrinho"], "count(*) AS registrations")
-    values = aggregate(client_mart, key, "count(*) AS profiles", "sum(total_gasto_ltv) AS spend")
-    totals = aggregate(
-        lookup(referrals, values, key, costly=True),
-        referrer,
-        "coalesce(sum(registrations * profiles), 0) AS total_indicados",
-        f"{money('sum(registrations * spend)')} AS valor_gerado_pelos_indicados",
+    registrations = F.col("registrations")
+    referrals = (
+        select_once(clients, *key, F.col("tel_indicacao").alias("telefone_padrinho"))
+        .where(F.col("telefone_padrinho") != "")
+        .groupBy(*key, "telefone_padrinho")
+        .agg(F.count("*").alias("registrations"))
+    )
+    values = client_mart.groupBy(*key).agg(F.count("*").alias("profiles"), F.sum("total_gasto_ltv").alias("spend"))
+    totals = (
+        lookup(referrals, values, key, costly=True)
+        .groupBy(*referrer)
+        .agg(
+            F.zeroifnull(F.sum(registrations * F.col("profiles"))).alias("total_indicados"),
+            money_sum(registrations * F.col("spend")).alias("valor_gerado_pelos_indicados"),
+        )
     )
-    names = aggregate(clients, [*by, "cliente_id AS telefone_padrinho"], "max(nome) AS nome")
-    return totals.join(names, referrer, "left").selectExpr(
-        *referrer, "coalesce(nome, 'Desconhecido') AS nome_padrinho", "total_indicados", "valor_gerado_pelos_indicados"
+    names = clients.groupBy(*by, F.col("cliente_id").alias("telefone_padrinho")).agg(F.max("nome").alias("nome"))
+    return totals.join(names, referrer, "left").select(
+        *referrer,
+        F.coalesce("nome", F.lit(UNKNOWN_REFERRER)).alias("nome_padrinho"),
+        "total_indicados",
+        "valor_gerado_pelos_indicados",
     )
 
 
 def referrers_without_sales(clients: DataFrame) -> DataFrame:
     """``referrers`` with null values, for callers that need the counts and need not read the sales."""
-    return referrers(clients, client_profiles(clients).selectExpr("*", f"{money('NULL')} AS total_gasto_ltv"))
+    return referrers(clients, client_profiles(clients).withColumn("total_gasto_ltv", money(F.lit(None))))
 
 
 def sale_lines(priced_sales: DataFrame, clients: DataFrame) -> DataFrame:
     """Every priced sale with its weekday, hour and period, once per registration of its phone."""
     by = business_key(priced_sales)
-    key = [*by, "cliente_id"]
-    details = clients.selectExpr(*key, "nome", "bairro", "indicacao")
-    return lookup(priced_sales, details, key).selectExpr(
+    key, hour = [*by, "cliente_id"], F.hour("data_venda")
+    return pair_up(priced_sales, clients.select(*key, "nome", "bairro", "indicacao"), key).select(
         *by,
         *(["venda_id"] if "venda_id" in priced_sales.columns else []),
         "data_venda",
-        f"{weekday_name('dayofweek(data_venda)')} AS dia_da_semana",
-        "CAST(hour(data_venda) AS BIGINT) AS hora_do_dia",
-        f"{day_period('hour(data_venda)')} AS periodo_dia",
+        weekday_name(F.dayofweek("data_venda")).alias("dia_da_semana"),
+        hour.cast("long").alias("hora_do_dia"),
+        day_period(hour).alias("periodo_dia"),
         "servico",
         "valor_faturamento",
-        "nome AS nome_cliente",
-        "bairro AS bairro_cliente",
-        "indicacao AS veio_por_indicacao",
+        F.col("nome").alias("nome_cliente"),
+        F.col("bairro").alias("bairro_cliente"),
+        F.col("indicacao").alias("veio_por_indicacao"),
     )
 
 
 def unique_clients(clients: DataFrame) -> DataFrame:
     """One registration per phone, the one with the greatest name, with counts of rows and profiles."""
     by = business_key(clients)
-    profiles = aggregate(
-        clients,
-        [*by, *PROFILE_COLUMNS],
-        "count(*) AS registrations",
-        "max(struct(indicacao, tel_indicacao)) AS answers",
+    chosen = F.struct("nome", "data_nascimento", "bairro", "answers.indicacao", "answers.tel_indicacao")
+    return (
+        clients.groupBy(*by, *PROFILE_COLUMNS)
+        .agg(F.count("*").alias("registrations"), F.max(F.struct("indicacao", "tel_indicacao")).alias("answers"))
+        .groupBy(*by, "cliente_id")
+        .agg(F.max(chosen).alias("chosen"), F.sum("registrations").alias("registrations"), F.count("*").alias("variants"))
+        .select(*by, "cliente_id", "chosen.*", "registrations", "variants")
     )
-    return aggregate(
-        profiles,
-        [*by, "cliente_id"],
-        "max(struct(nome, data_nascimento, bairro, answers.indicacao, answers.tel_indicacao)) AS chosen",
-        "sum(registrations) AS registrations",
-        "count(*) AS variants",
-    ).selectExpr(*by, "cliente_id", "chosen.*", "registrations", "variants")

@@ -1,82 +1,90 @@
 """Staging models: the all-text raw tables, cleaned and typed. Repeated rows always stay."""
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from caderneta.business import business_key
+from caderneta.functions.columns import ColumnOrName
 from caderneta.functions.parsing import sale_time, try_amount, try_date, try_price, try_time, try_whole_number
 from caderneta.functions.text import client_text, phone_key, service_name
-from caderneta.operators.frames import aggregate, select_once
+from caderneta.operators.frames import select_once
 from caderneta.operators.joins import lookup
 from caderneta.operators.ordering import number_rows
 
 SALE_COLUMNS = ("cliente_id", "data_venda", "servico")
 
 
-def clean_registrations(raw_clientes: DataFrame) -> DataFrame:
-    """``clean_clients`` with ``signup_time``, which is null where the time is unreadable."""
-    return raw_clientes.selectExpr(*_client_columns(raw_clientes), f"{try_time('data_hora')} AS signup_time")
-
-
-def clean_clients(raw_clientes: DataFrame) -> DataFrame:
+def clean_clients(raw_clientes: DataFrame, *more: Column) -> DataFrame:
     """Registrations keyed by the digits of their phone, with upper-case text and a typed birth date."""
-    return raw_clientes.selectExpr(*_client_columns(raw_clientes))
+    return raw_clientes.select(
+        *business_key(raw_clientes),
+        phone_key("telefone").alias("cliente_id"),
+        client_text("nome").alias("nome"),
+        try_date("data_nascimento").alias("data_nascimento"),
+        client_text("bairro").alias("bairro"),
+        client_text("indicacao").alias("indicacao"),
+        phone_key("tel_indicacao").alias("tel_indicacao"),
+        *more,
+    )
 
 
-def _client_columns(raw_clientes: DataFrame) -> list[str]:
-    return [
-        *business_key(raw_clientes),
-        f"{phone_key('telefone')} AS cliente_id",
-        f"{client_text('nome')} AS nome",
-        f"{try_date('data_nascimento')} AS data_nascimento",
-        f"{client_text('bairro')} AS bairro",
-        f"{client_text('indicacao')} AS indicacao",
-        f"{phone_key('tel_indicacao')} AS tel_indicacao",
-    ]
+def clean_registrations(raw_clientes: DataFrame) -> DataFrame:
+    """``clean_clients`` with ``signup_time``, which is null where the time is unreadable."""
+    return clean_clients(raw_clientes, try_time("data_hora").alias("signup_time"))
 
 
 def clean_prices(raw_precos: DataFrame) -> DataFrame:
     """The price list with normalised names. Unreadable dates and prices are null."""
-    return raw_precos.selectExpr(
+    return raw_precos.select(
         *business_key(raw_precos),
-        f"{service_name('servico')} AS servico",
-        f"{try_date('data_criacao')} AS data_criacao",
-        f"{try_price('valor')} AS valor",
+        service_name("servico").alias("servico"),
+        try_date("data_criacao").alias("data_criacao"),
+        try_price("valor").alias("valor"),
     )
 
 
 def clean_goals(raw_metas: DataFrame) -> DataFrame:
     """Monthly revenue goals. Unreadable cells are null; ranges are not checked."""
-    return raw_metas.selectExpr(
+    return raw_metas.select(
         *business_key(raw_metas),
-        f"{try_whole_number('mes')} AS mes",
-        f"{try_whole_number('ano')} AS ano",
-        f"{try_amount('meta')} AS meta",
+        try_whole_number("mes").alias("mes"),
+        try_whole_number("ano").alias("ano"),
+        try_amount("meta").alias("meta"),
     )
 
 
 def clean_sales(raw_vendas: DataFrame) -> DataFrame:
     """One unpriced row per sale. A time that is neither null nor readable fails the job."""
-    return raw_vendas.selectExpr(
+    return raw_vendas.select(
         *business_key(raw_vendas),
-        f"{phone_key('telefone')} AS cliente_id",
-        f"{sale_time('data_hora')} AS data_venda",
-        f"{service_name('servico')} AS servico",
+        phone_key("telefone").alias("cliente_id"),
+        sale_time("data_hora").alias("data_venda"),
+        service_name("servico").alias("servico"),
     )
 
 
+def price_or_zero(price: ColumnOrName) -> Column:
+    """A sale without a usable price is booked at 0.00."""
+    return F.coalesce(price, F.lit(Decimal("0.00")))
+
+
 def price_sales(sales: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per sale and price row of its service, whatever the price's date; 0.00 without a price."""
     by = business_key(sales)
     priced = lookup(sales, prices.drop("data_criacao"), [*by, "servico"])
-    return priced.selectExpr(*by, *SALE_COLUMNS, "coalesce(valor, 0.00) AS valor_faturamento")
+    return priced.select(*by, *SALE_COLUMNS, price_or_zero("valor").alias("valor_faturamento"))
 
 
 def value_sales(sales: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per sale, with the count and sum of the rows that ``price_sales`` makes of it."""
     key = [*business_key(sales), "servico"]
-    per_service = aggregate(prices, key, "count(*) AS prices", "sum(valor) AS valor")
-    return lookup(sales, per_service, key).selectExpr(
-        *sales.columns, "coalesce(prices, 1) AS priced_rows", "coalesce(valor, 0.00) AS priced_revenue"
+    per_service = prices.groupBy(*key).agg(F.count("*").alias("prices"), F.sum("valor").alias("valor"))
+    return lookup(sales, per_service, key).select(
+        *sales.columns,
+        F.coalesce("prices", F.lit(1)).alias("priced_rows"),
+        price_or_zero("valor").alias("priced_revenue"),
     )
 
 
@@ -89,9 +97,9 @@ def number_sales(priced_sales: DataFrame) -> DataFrame:
     by = business_key(priced_sales)
     order = ["data_venda", "cliente_id", "servico", "valor_faturamento"]
     numbered = number_rows(priced_sales, order, "venda_id", within=by)
-    return numbered.selectExpr(*by, "venda_id", *SALE_COLUMNS, "valor_faturamento")
+    return numbered.select(*by, "venda_id", *SALE_COLUMNS, "valor_faturamento")
 
 
-def identified(rows: DataFrame, *columns: str) -> DataFrame:
+def identified(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """``cliente_id`` and ``columns`` of the sales or registrations whose phone has digits."""
-    return select_once(rows, "cliente_id", *columns).where("cliente_id != ''")
+    return select_once(rows, "cliente_id", *columns).where(F.col("cliente_id") != "")

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from caderneta.operators.frames import aggregate, union_all
+from caderneta.operators.frames import shuffle_partitions, union_all
 from caderneta.operators.joins import lookup
 from caderneta.operators.lineage import materialize
 
@@ -19,22 +20,25 @@ def basket_tiles(items: DataFrame, basket: Sequence[str], tile_items: int = TILE
     basket becomes several rows that share a non-null ``large_basket``.
     """
     distinct = materialize(items.select(*basket, "item").distinct())
-    sizes = aggregate(distinct, basket, f"ceil(count(*) / {tile_items}) AS tiles")
-    placed = lookup(distinct, materialize(sizes.where("tiles > 1")), basket)
-    tiles = aggregate(
-        placed, [*basket, "pmod(xxhash64(item), tiles) AS tile"], "sort_array(collect_list(item)) AS items"
-    ).selectExpr(f"IF(tile IS NULL, NULL, struct({', '.join(basket)})) AS large_basket", "items")
-    return materialize(aggregate(tiles, ["large_basket", "items"], "count(*) AS weight"))
+    sizes = distinct.groupBy(*basket).agg(F.ceil(F.count("*") / tile_items).alias("tiles"))
+    return materialize(
+        lookup(distinct, materialize(sizes.where(F.col("tiles") > 1)), basket)
+        .groupBy(*basket, F.pmod(F.xxhash64("item"), "tiles").alias("tile"))
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .groupBy(F.when(F.isnotnull("tile"), F.struct(*basket)).alias("large_basket"), "items")
+        .agg(F.count("*").alias("weight"))
+    )
 
 
 def basket_count(tiles: DataFrame) -> DataFrame:
     """One row with the number of baskets."""
-    return tiles.selectExpr("sum(IF(large_basket IS NULL, weight, 0)) + count(DISTINCT large_basket) AS baskets")
+    ordinary = F.sum(F.when(F.isnull("large_basket"), F.col("weight")).otherwise(0))
+    return tiles.agg((ordinary + F.count_distinct("large_basket")).alias("baskets"))
 
 
 def item_counts(tiles: DataFrame) -> DataFrame:
     """The number of ``baskets`` that hold each ``item``."""
-    return aggregate(tiles.selectExpr("explode(items) AS item", "weight"), ["item"], "sum(weight) AS baskets")
+    return tiles.withColumn("item", F.explode("items")).groupBy("item").agg(F.sum("weight").alias("baskets"))
 
 
 def pair_counts(tiles: DataFrame) -> DataFrame:
@@ -43,15 +47,16 @@ def pair_counts(tiles: DataFrame) -> DataFrame:
     The pairs are the result itself. Those of a large basket are produced tile against tile, spread
     over all tasks.
     """
-    ordinary = tiles.where("large_basket IS NULL").selectExpr("items", "items AS partners", "weight")
-    large = tiles.where("large_basket IS NOT NULL")
-    facing = lookup(large, large.selectExpr("large_basket", "items AS partners"), ["large_basket"], "inner")
-    tasks = tiles.sparkSession.sparkContext.defaultParallelism
-    pairs = (
+    partners = F.col("items").alias("partners")
+    ordinary = tiles.where(F.isnull("large_basket")).select("items", partners, "weight")
+    large = tiles.where(F.isnotnull("large_basket"))
+    facing = lookup(large, large.select("large_basket", partners), ["large_basket"], "inner")
+    return (
         union_all(ordinary, facing.drop("large_basket"))
-        .repartition(tasks, "items", "partners")
-        .selectExpr("explode(items) AS item", "partners", "weight")
-        .selectExpr("item", "explode(partners) AS partner", "weight")
-        .where("item < partner")
+        .repartition(shuffle_partitions(tiles), "items", "partners")
+        .select(F.explode("items").alias("item"), "partners", "weight")
+        .select("item", F.explode("partners").alias("partner"), "weight")
+        .where(F.col("item") < F.col("partner"))
+        .groupBy("item", "partner")
+        .agg(F.sum("weight").alias("baskets"))
     )
-    return aggregate(pairs, ["item", "partner"], "sum(weight) AS baskets")

@@ -6,13 +6,17 @@ plain ring. Subtree totals are folded upward in doubling steps. A node then reac
 and the whole tree of every junction that it reaches, so only paths to junctions are ever listed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from caderneta.operators.frames import aggregate, union_all
+from caderneta.operators.frames import union_all
 from caderneta.operators.graphs import ancestor_levels, shortest_paths, trace_roots
 from caderneta.operators.joins import lookup
 from caderneta.operators.lineage import materialize
 from caderneta.operators.ordering import top_rows
+from caderneta.session import run_together
+
+Levels = list[tuple[int, DataFrame]]
 
 
 def descendant_totals(edges: DataFrame, weights: DataFrame) -> DataFrame:
@@ -22,94 +26,115 @@ def descendant_totals(edges: DataFrame, weights: DataFrame) -> DataFrame:
     to them) and the sum of their ``weight`` from ``weights``. Each descendant counts once, and a
     node on a ring is not its own descendant.
     """
-    tree_edges, cut_edges = _cut_into_trees(edges)
-    levels = list(ancestor_levels(tree_edges))
-    folded = materialize(_fold_upward(_seeds(edges, cut_edges, weights), levels))
-    subtrees = materialize(_with_roots(folded.where("junction IS NULL").drop("junction", "distance"), levels))
-    exits = folded.where("junction IS NOT NULL").select("node", "junction", "distance")
-    beyond = materialize(_totals_beyond(_reached_junctions(exits, cut_edges), subtrees))
-
-    # A node that gets back to its own root reaches its whole tree, which contains its subtree.
+    spark = edges.sparkSession
+    (levels, cut_edges), nodes = run_together(spark, lambda: _cut_into_trees(edges), lambda: _own_totals(edges, weights))
+    # Besides its totals, which have a null junction, a node has one row per junction below its subtree.
+    exits = cut_edges.select(F.col("parent").alias("node"), F.col("node").alias("junction"), _one().alias("distance"))
+    folded = materialize(_fold_upward(union_all(nodes, exits), levels))
+    subtrees, reached = run_together(
+        spark,
+        lambda: _with_roots(folded.where(F.isnull("junction")).drop("junction", "distance"), levels),
+        lambda: _reached_junctions(folded.where(F.isnotnull("junction")).select(*exits.columns), cut_edges),
+    )
+    beyond = materialize(_totals_beyond(reached, subtrees))
+
+    def total(measure: str) -> Column:
+        # A node that gets back to its own root reaches its whole tree, which contains its subtree.
+        return F.zeroifnull(f"far_{measure}") + F.when(F.isnull("to_own_root"), F.col(measure)).otherwise(0)
+
     return (
-        subtrees.where("children > 0")
+        subtrees.where(F.col("children") > 0)
         .join(beyond, "node", "left")
-        .join(_depth_beside(beyond.where("to_own_root IS NOT NULL"), subtrees), "node", "left")
-        .selectExpr(
+        .join(_depth_beside(beyond.where(F.isnotnull("to_own_root")), subtrees), "node", "left")
+        .select(
             "node",
             "children",
-            "coalesce(far_size, 0) + IF(to_own_root IS NULL, size, 0) - 1 AS descendants",
-            "greatest(height, far_levels, to_own_root + depth_beside) AS levels",
-            "coalesce(far_weight, 0) + IF(to_own_root IS NULL, weight, 0) - own_weight AS weight",
+            (total("size") - 1).alias("descendants"),
+            F.greatest("height", "far_levels", F.col("to_own_root") + F.col("depth_beside")).alias("levels"),
+            (total("weight") - F.col("own_weight")).alias("weight"),
         )
     )
 
 
-def _cut_into_trees(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The edges within trees, and those that lead into a junction."""
-    parents = aggregate(edges, ["node"], "min(parent) AS parent", "count(*) AS parents")
-    traced = trace_roots(materialize(parents.where("parents = 1").drop("parents")))
-    tree_edges = traced.where("NOT opens_ring").select("node", "parent")
-    return tree_edges, lookup(edges, tree_edges.select("node"), ["node"], "left_anti")
+def _one() -> Column:
+    return F.lit(1).cast("long")
 
 
-def _seeds(edges: DataFrame, cut_edges: DataFrame, weights: DataFrame) -> DataFrame:
-    """One row per node with null ``junction`` for its own totals, and one per junction right below it."""
-    ends = edges.selectExpr("stack(2, node, 0, parent, 1) AS (node, children)")
-    nodes = aggregate(union_all(ends, weights), ["node"], "sum(children) AS children", "coalesce(max(weight), 0) AS weight")
-    own = nodes.where("children IS NOT NULL").selectExpr("*", "weight AS own_weight", "1L AS size", "0L AS height")
-    return union_all(own, cut_edges.selectExpr("parent AS node", "node AS junction", "1L AS distance"))
+def _cut_into_trees(edges: DataFrame) -> tuple[Levels, DataFrame]:
+    """The ancestor levels within the trees, and the edges that lead into a junction."""
+    parents = edges.groupBy("node").agg(F.min("parent").alias("parent"), F.count("*").alias("parents"))
+    traced = trace_roots(materialize(parents.where(F.col("parents") == 1)))
+    tree_edges = traced.where(~F.col("opens_ring"))
+    return list(ancestor_levels(tree_edges)), lookup(edges, tree_edges.select("node"), ["node"], "left_anti")
+
+
+def _own_totals(edges: DataFrame, weights: DataFrame) -> DataFrame:
+    """Every node of the graph as a subtree of its own, with its number of ``children``."""
+    weight = F.zeroifnull(F.max("weight"))
+    return materialize(
+        union_all(edges.unpivot([], ["node", "parent"], "end", "node"), weights)
+        .groupBy("node")
+        .agg(F.count("end").alias("ends"), F.count_if(F.col("end") == "parent").alias("children"), weight.alias("weight"))
+        .where(F.col("ends") > 0)
+        .drop("ends")
+        .withColumns({"own_weight": F.col("weight"), "size": _one(), "height": F.lit(0).cast("long")})
+    )
 
 
-def _fold_upward(rows: DataFrame, levels: list[tuple[int, DataFrame]]) -> DataFrame:
+def _fold_upward(rows: DataFrame, levels: Levels) -> DataFrame:
     """Rows that cover ``span`` generations cover twice as many after the ancestor that far up gets a copy."""
+    lift = F.col("lift")
+    receiver = F.when(lift == 0, F.col("node")).otherwise(F.col("ancestor")).alias("node")
+    totals = [
+        *(F.max(F.when(lift == 0, F.col(name))).alias(name) for name in ("children", "own_weight")),
+        *(F.sum(name).alias(name) for name in ("size", "weight")),
+        F.max(F.col("height") + lift).alias("height"),
+        F.min(F.col("distance") + lift).alias("distance"),
+    ]
     for span, links in levels:
-        copies = lookup(rows, links, ["node"], costly=True).selectExpr(
-            "*", f"explode(IF(ancestor IS NULL, array(0L), array(0L, {span}L))) AS lift"
-        )
-        rows = aggregate(
-            copies,
-            ["IF(lift = 0, node, ancestor) AS node", "junction"],
-            "max(IF(lift = 0, children, NULL)) AS children",
-            "max(IF(lift = 0, own_weight, NULL)) AS own_weight",
-            "sum(size) AS size",
-            "sum(weight) AS weight",
-            "max(height + lift) AS height",
-            "min(distance + lift) AS distance",
-        )
+        lifts = F.when(F.isnull("ancestor"), F.lit([0])).otherwise(F.lit([0, span]))
+        copies = lookup(rows, links, ["node"], costly=True).withColumn("lift", F.explode(lifts))
+        rows = copies.groupBy(receiver, "junction").agg(*totals)
     return rows
 
 
-def _with_roots(nodes: DataFrame, levels: list[tuple[int, DataFrame]]) -> DataFrame:
+def _with_roots(nodes: DataFrame, levels: Levels) -> DataFrame:
     """Add ``root`` and ``depth`` by taking each jump that exists, from the longest to the shortest."""
-    climbed = nodes.selectExpr("*", "node AS root", "0L AS depth")
+    climbed = nodes.withColumns({"root": F.col("node"), "depth": F.lit(0).cast("long")})
     for span, links in reversed(levels):
-        climbed = lookup(climbed, links.toDF("root", "ancestor"), ["root"], costly=True).selectExpr(
-            *nodes.columns, "coalesce(ancestor, root) AS root", f"depth + IF(ancestor IS NULL, 0, {span}) AS depth"
+        jump = F.when(F.isnull("ancestor"), 0).otherwise(span)
+        climbed = (
+            lookup(climbed, links.toDF("root", "ancestor"), ["root"], costly=True)
+            .withColumns({"root": F.coalesce("ancestor", "root"), "depth": F.col("depth") + jump})
+            .drop("ancestor")
         )
-    return climbed
+    return materialize(climbed)
 
 
 def _reached_junctions(exits: DataFrame, cut_edges: DataFrame) -> DataFrame:
     """The shortest ``distance`` from each node to each junction, directly or through other junctions."""
     bridges = lookup(exits, cut_edges.select("node").distinct(), ["node"], "left_semi")
-    onward = shortest_paths(materialize(bridges.toDF("source", "target", "distance"))).toDF("junction", "target", "further")
-    indirect = lookup(exits, onward, ["junction"], "inner").selectExpr(
-        "node", "target AS junction", "distance + further AS distance"
+    onward = shortest_paths(materialize(bridges.toDF("source", "target", "distance")))
+    indirect = lookup(exits, onward.toDF("junction", "target", "further"), ["junction"], "inner").select(
+        "node", F.col("target").alias("junction"), (F.col("distance") + F.col("further")).alias("distance")
     )
-    return aggregate(exits.unionByName(indirect), ["node", "junction"], "min(distance) AS distance")
+    return exits.unionByName(indirect).groupBy("node", "junction").agg(F.min("distance").alias("distance"))
 
 
 def _totals_beyond(reached: DataFrame, subtrees: DataFrame) -> DataFrame:
     """Per node, totals over the trees of the junctions it reaches, and its distance to its own root."""
-    trees = subtrees.where("depth = 0").selectExpr("node AS junction", "size", "weight", "height")
+    trees = subtrees.where(F.col("depth") == 0).select(F.col("node").alias("junction"), "size", "weight", "height")
     with_trees = lookup(reached, trees, ["junction"], "inner", costly=True)
-    return aggregate(
-        lookup(with_trees, subtrees.select("node", "root"), ["node"], "inner", costly=True),
-        ["node"],
-        "sum(size) AS far_size",
-        "sum(weight) AS far_weight",
-        "max(IF(junction != root, distance + height, NULL)) AS far_levels",
-        "min(IF(junction = root, distance, NULL)) AS to_own_root",
+    is_own_root, distance = F.col("junction") == F.col("root"), F.col("distance")
+    return (
+        lookup(with_trees, subtrees.select("node", "root"), ["node"], "inner", costly=True)
+        .groupBy("node")
+        .agg(
+            F.sum("size").alias("far_size"),
+            F.sum("weight").alias("far_weight"),
+            F.max(F.when(~is_own_root, distance + F.col("height"))).alias("far_levels"),
+            F.min(F.when(is_own_root, distance)).alias("to_own_root"),
+        )
     )
 
 
@@ -119,9 +144,13 @@ def _depth_beside(on_rings: DataFrame, subtrees: DataFrame) -> DataFrame:
     That is its parent's depth, or the bottom of another subtree at its own depth, for which the two
     greatest heights at that depth are enough to know.
     """
-    place = ["root", "depth"]
-    heights = aggregate(subtrees, [*place, "height AS peer_height"], "count(*) AS peers")
-    tallest = top_rows(heights, ["peer_height DESC"], 2, within=place)
-    asked = subtrees.where("depth > 0").join(on_rings.select("node"), "node", "left_semi")
-    beside = "max(IF(peer_height != height OR peers > 1, depth + peer_height, depth - 1)) AS depth_beside"
-    return aggregate(lookup(asked, tallest, place, "inner", costly=True), ["node"], beside)
+    place, depth, peer_height = ["root", "depth"], F.col("depth"), F.col("peer_height")
+    heights = subtrees.groupBy(*place, F.col("height").alias("peer_height")).agg(F.count("*").alias("peers"))
+    tallest = top_rows(heights, [peer_height.desc()], 2, within=place)
+    asked = subtrees.where(depth > 0).join(on_rings.select("node"), "node", "left_semi")
+    is_other = (peer_height != F.col("height")) | (F.col("peers") > 1)
+    return (
+        lookup(asked, tallest, place, "inner", costly=True)
+        .groupBy("node")
+        .agg(F.max(F.when(is_other, depth + peer_height).otherwise(depth - 1)).alias("depth_beside"))
+    )

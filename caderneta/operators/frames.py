@@ -4,17 +4,25 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from caderneta.functions.columns import ColumnOrName
 from caderneta.functions.dates import date_literal
 
 COPIES_PER_PIECE = 10_000
 
 
-def aggregate(frame: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
-    """``groupBy`` and ``agg`` with keys and measures given as SQL text."""
-    return frame.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame without rows, which the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+
+
+def single_row(spark: SparkSession) -> DataFrame:
+    """One row without columns, to select constants from."""
+    return spark.range(0, 1, numPartitions=1).select()
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -22,33 +30,37 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
-def select_once(frame: DataFrame, *columns: str) -> DataFrame:
-    """``selectExpr`` whose columns are computed exactly once for every row.
+def select_once(frame: DataFrame, *columns: ColumnOrName, keep: Sequence[str] = ()) -> DataFrame:
+    """``select`` whose ``columns`` are computed exactly once for every row.
 
     Catalyst moves a filter below a projection by copying the projected expressions into it, so
     text would be parsed once per predicate and rows that the filter drops would go unchecked.
-    Filters do not move below a generator.
+    Filters do not move below a generator. The ``keep`` columns are filtered and pruned as usual.
     """
-    return frame.selectExpr(f"inline(array(struct({', '.join(columns)})))")
+    return frame.select(*keep, F.inline(F.array(F.struct(*columns))))
 
 
-def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
     """Combine frames that hold at most one row per key, like a full outer join in one shuffle.
 
     Without keys the result is exactly one row, even if every frame is empty.
     """
     stacked = union_all(*frames)
-    return aggregate(stacked, keys, *(f"max({name}) AS {name}" for name in stacked.columns if name not in keys))
+    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in keys))
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of tasks among which the session divides a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def repeat_rows(frame: DataFrame, copies: str) -> DataFrame:
+def repeat_rows(frame: DataFrame, copies: str, per_piece: int = COPIES_PER_PIECE) -> DataFrame:
     """Each row as many times as its ``copies`` column says. Large counts are shared among tasks."""
-    pieces = frame.where(f"{copies} > 0").selectExpr(
-        "*", f"explode(sequence(0L, {copies} - 1, {COPIES_PER_PIECE})) AS _first"
-    )
+    count = F.col(copies)
+    pieces = frame.where(count > 0).withColumn("_first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(per_piece))))
     return (
-        pieces.repartition(frame.sparkSession.sparkContext.defaultParallelism, *pieces.columns)
-        .selectExpr("*", f"explode(sequence(1L, least({copies} - _first, {COPIES_PER_PIECE}))) AS _copy")
+        pieces.repartition(shuffle_partitions(frame), *pieces.columns)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(count - F.col("_first"), F.lit(per_piece)))))
         .drop(copies, "_first", "_copy")
     )
 
@@ -58,11 +70,15 @@ def fill_calendar(totals: DataFrame, period: str, last: date, unit: str = "DAY")
 
     ``totals`` has one row per period, so the calendar bounds the unpartitioned window.
     """
-    step, end = f"INTERVAL 1 {unit}", date_literal(last)
-    spans = totals.where(f"{period} <= {end}").selectExpr(
-        "*", f"coalesce(date_sub(lead({period}) OVER (ORDER BY {period}), 1), {end}) AS _until"
-    )
-    return spans.selectExpr("*", f"explode(sequence({period}, _until, {step})) AS _period").selectExpr(
-        f"_period AS {period}",
-        *(f"IF(_period = {period}, {name}, 0) AS {name}" for name in totals.columns if name != period),
+    end = date_literal(last)
+    until = F.coalesce(F.date_sub(F.lead(period).over(Window.orderBy(period)), 1), end)
+    is_own = F.col("_shown") == F.col(period)
+    return (
+        totals.where(F.col(period) <= end)
+        .withColumn("_until", until)
+        .withColumn("_shown", F.explode(F.sequence(period, "_until", F.expr(f"INTERVAL 1 {unit}"))))
+        .select(
+            F.col("_shown").alias(period),
+            *(F.when(is_own, F.col(name)).otherwise(0).alias(name) for name in totals.columns if name != period),
+        )
     )

@@ -7,11 +7,16 @@ from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from caderneta.operators.frames import aggregate, union_all
-from caderneta.operators.joins import fits_broadcast, hot_keys, lookup, salted_join
+from caderneta.functions.columns import number_array
+from caderneta.operators.frames import union_all
+from caderneta.operators.joins import fits_broadcast, key_slices, lookup, salted_join
 from caderneta.operators.lineage import materialize, materialize_measured
 
+# Against a broadcast table further hops cost no shuffle, so paths grow fourfold per step, not twofold.
+_BROADCAST_HOPS = 3
+
 # Iterations of PageRank between two writes.
 _RANK_BLOCK = 5
 
@@ -22,44 +27,47 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     Returns each node's ``parent``, its ``root`` and the ``depth`` below it. The last two are null
     where the path never ends; ``opens_ring`` marks the lowest node of each ring.
     """
-    paths = parents.selectExpr("node", "parent", "parent AS top", "1L AS depth", "parent AS lowest", "false AS ended")
-    changed = True
-    while changed:
-        above = paths.selectExpr("node AS open_top", "struct(top, depth, lowest, ended) AS above")
-        # Against a broadcast table further hops cost no shuffle, so paths grow fourfold instead of twofold.
-        hops = 3 if fits_broadcast(above) else 1
-        paths = paths.selectExpr("*", "struct(lowest, ended) AS before")
-        for _ in range(hops):
-            paths = lookup(paths.selectExpr("*", "IF(ended, NULL, top) AS open_top"), above, ["open_top"]).selectExpr(
-                "node",
-                "parent",
-                "coalesce(above.top, top) AS top",
-                "depth + coalesce(above.depth, 0) AS depth",
-                "least(lowest, above.lowest) AS lowest",
-                "coalesce(above.ended, true) AS ended",
-                "before",
-            )
+    ended = F.col("ended")
+    progress = F.struct("lowest", ended)
+    first_hop = {"top": F.col("parent"), "depth": F.lit(1).cast("long"), "lowest": F.col("parent"), "ended": F.lit(False)}
+    paths = parents.select("node", "parent").withColumns(first_hop)
+    unfinished = True
+    while unfinished:
+        above = paths.select(F.col("node").alias("open_top"), F.struct(*first_hop).alias("above"))
+        paths = paths.withColumn("before", progress)
+        for _ in range(_BROADCAST_HOPS if fits_broadcast(above) else 1):
+            paths = _extend(paths, above)
         # While a finite path is open, each step ends one. A ring is fully seen once its minimum is stable.
-        step = paths.selectExpr("* EXCEPT (before)", "struct(lowest, ended) != before AS changed")
-        paths, changed = materialize_measured(step, "any(changed) AND any(NOT ended)")
-        paths = paths.drop("changed")
-    return paths.selectExpr(
+        step = paths.withColumn("changed", progress != F.col("before")).drop("before")
+        paths, unfinished = materialize_measured(step, F.bool_or("changed") & F.bool_or(~ended))
+    return paths.select(
         "node",
         "parent",
-        "IF(ended, top, NULL) AS root",
-        "IF(ended, depth, NULL) AS depth",
-        "lowest = node AS opens_ring",
+        F.when(ended, F.col("top")).alias("root"),
+        F.when(ended, F.col("depth")).alias("depth"),
+        (F.col("lowest") == F.col("node")).alias("opens_ring"),
     )
 
 
+def _extend(paths: DataFrame, above: DataFrame) -> DataFrame:
+    """Lengthen each open path by the path that starts at its top."""
+    joined = lookup(paths.withColumn("open_top", F.when(~F.col("ended"), F.col("top"))), above, ["open_top"])
+    longer = {
+        "top": F.coalesce("above.top", "top"),
+        "depth": F.col("depth") + F.zeroifnull("above.depth"),
+        "lowest": F.least("lowest", "above.lowest"),
+        "ended": F.coalesce("above.ended", F.lit(True)),
+    }
+    return joined.withColumns(longer).select(*paths.columns)
+
+
 def ancestor_levels(parents: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """For a forest, yield ``(span, links)`` with each node's ``ancestor`` exactly 1, 2, 4, ... steps up."""
-    links = parents.selectExpr("node", "parent AS ancestor")
+    links = parents.select("node", F.col("parent").alias("ancestor"))
     for level in count():
         yield 2**level, links
-        above = links.selectExpr("node AS ancestor", "ancestor AS further")
-        doubled = lookup(links, above, ["ancestor"], "inner").selectExpr("node", "further AS ancestor")
-        links, remaining = materialize_measured(doubled, "count(*)")
+        doubled = lookup(links, links.toDF("ancestor", "further"), ["ancestor"], "inner")
+        links, remaining = materialize_measured(doubled.select("node", F.col("further").alias("ancestor")), F.count("*"))
         if not remaining:
             return
 
@@ -67,41 +75,49 @@ def ancestor_levels(parents: DataFrame) -> Iterator[tuple[int, DataFrame]]:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least ``distance`` from ``source`` to ``target`` for all pairs that weighted edges connect.
 
-    Each step extends only the paths that have reached the current length, doubling it.
+    Each step extends only the paths that have reached the current number of hops, doubling it.
     """
-    paths = edges.selectExpr("source", "target", "distance", "1L AS hops")
-    for level in count():
-        longest = paths.where(f"hops = {2**level}")
-        onward = paths.selectExpr("source AS target", "struct(target, distance, hops) AS onward")
-        longer = lookup(longest, onward, ["target"], "inner").selectExpr(
-            "source", "onward.target", "distance + onward.distance AS distance", "hops + onward.hops AS hops"
+    hops = F.col("hops")
+    paths = edges.select("source", "target", "distance", F.lit(1).cast("long").alias("hops"))
+    longest, growing = 1, True
+    while growing:
+        onward = paths.select(F.col("source").alias("target"), F.struct("target", "distance", hops).alias("onward"))
+        longer = lookup(paths.where(hops == longest), onward, ["target"], "inner").select(
+            "source",
+            "onward.target",
+            (F.col("distance") + F.col("onward.distance")).alias("distance"),
+            (hops + F.col("onward.hops")).alias("hops"),
         )
-        best = aggregate(paths.unionByName(longer), ["source", "target"], "min(struct(distance, hops)) AS best")
-        paths, growing = materialize_measured(best.selectExpr("source", "target", "best.*"), f"any(hops = {2 << level})")
-        if not growing:
-            return paths.drop("hops")
+        best = paths.unionByName(longer).groupBy("source", "target").agg(F.min(F.struct("distance", hops)).alias("best"))
+        longest *= 2
+        paths, growing = materialize_measured(best.select("source", "target", "best.*"), F.bool_or(hops == longest))
+    return paths.drop("hops")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``(node, other)`` with ``node > other``: the lowest node of each node's ``component``.
 
     Nodes that are lowest themselves are left out. Every node hooks onto its lowest neighbour, the
-    resulting trees shrink to their roots, and the edges between different trees go round again.
+    resulting trees shrink to their roots, and the edges between different trees are treated likewise.
     """
-    edges, remaining = materialize_measured(edges, "count(*)")
-    labels = edges.selectExpr("node", "other AS component").limit(0)
+    edges, remaining = materialize_measured(edges, F.count("*"))
+    labels = edges.toDF("node", "component").limit(0)
     while remaining:
-        roots = trace_roots(materialize(aggregate(edges, ["node"], "min(other) AS parent"))).select("node", "root")
+        hooks = materialize(edges.groupBy("node").agg(F.min("other").alias("parent")))
+        roots = trace_roots(hooks).select("node", "root")
         labels = _to_roots(labels, roots, "component").unionByName(roots.toDF("node", "component"))
-        between = _to_roots(_to_roots(edges, roots, "node"), roots, "other").where("node != other")
-        shrunk = between.selectExpr("greatest(node, other) AS node", "least(node, other) AS other").distinct()
-        edges, remaining = materialize_measured(shrunk, "count(*)")
+        between = (
+            _to_roots(_to_roots(edges, roots, "node"), roots, "other")
+            .where(F.col("node") != F.col("other"))
+            .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+        )
+        edges, remaining = materialize_measured(between.distinct(), F.count("*"))
     return labels
 
 
 def _to_roots(frame: DataFrame, roots: DataFrame, column: str) -> DataFrame:
     found = lookup(frame, roots.toDF(column, "root"), [column], costly=True)
-    return found.selectExpr(*(f"coalesce(root, {name}) AS {name}" if name == column else name for name in frame.columns))
+    return found.withColumn(column, F.coalesce("root", column)).select(*frame.columns)
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -110,31 +126,44 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     An iteration gives every node one common base amount (the random jump plus the scores of nodes
     without links) and passes the rest along the links. So the final score is the sum, over k, of
     the base amount of k iterations earlier times the node's ``flow`` from walks of k links. The
-    flows need no global total between iterations and involve fewer nodes with every step; the base
-    amounts follow afterwards from the fact that scores add up to 1.
+    flows need no global total between iterations and involve fewer nodes with every step.
     """
-    ends = edges.selectExpr("stack(2, source, 1, target, 0) AS (node, leaves)")
-    degrees = aggregate(ends, ["node"], "sum(leaves) AS out_degree", "sum(1 - leaves) AS in_degree")
-    nodes, node_count = materialize_measured(degrees, "count(*)")
-    shares = nodes.where("out_degree > 0").selectExpr("node AS source", f"{damping}D / out_degree AS share")
-    links = materialize(lookup(edges, shares, ["source"], "inner").selectExpr("source AS node", "target", "share"))
-    hot = hot_keys(links, ["node"])
-
-    walks = [nodes.selectExpr("node", "0 AS length", "1D AS flow")]
+    leaves = F.col("end") == "source"
+    degrees = (
+        edges.unpivot([], ["source", "target"], "end", "node")
+        .groupBy("node")
+        .agg(F.count_if(leaves).alias("out_degree"), F.count_if(~leaves).alias("in_degree"))
+    )
+    nodes = materialize(degrees)
+    shares = nodes.where(F.col("out_degree") > 0).select("node", (damping / F.col("out_degree")).alias("share"))
+    links = materialize(lookup(edges.withColumnRenamed("source", "node"), shares, ["node"], "inner"))
+
+    flows = _walk_flows(nodes, links, iterations)
+    bases = _base_amounts(dict(flows.groupBy("length").sum("flow").collect()), iterations)
+    score = F.sum(F.col("flow") * F.get(number_array(bases, "double"), "length"))
+    scored = union_all(flows, nodes.select("node", "in_degree"))
+    return scored.groupBy("node").agg(F.max("in_degree").alias("in_degree"), score.alias("score"))
+
+
+def _walk_flows(nodes: DataFrame, links: DataFrame, iterations: int) -> DataFrame:
+    """What arrives at each node after each number of links (``length``) if every node starts with 1."""
+    slices = key_slices(links, ["node"])
+    passed_on = F.sum(F.col("flow") * F.col("share")).alias("flow")
+    walks = [nodes.select("node", F.lit(1.0).alias("flow"), F.lit(0).alias("length"))]
     for start in range(0, iterations, _RANK_BLOCK):
-        front, block = walks[-1].where(f"length = {start}"), []
+        front, block = walks[-1].where(F.col("length") == start), []
         for length in range(start + 1, min(start + _RANK_BLOCK, iterations) + 1):
-            passed = salted_join(links, front, ["node"], hot, "inner")
-            front = aggregate(passed, ["target AS node"], "sum(flow * share) AS flow")
-            block.append(front.selectExpr("node", f"{length} AS length", "flow"))
+            leaving = salted_join(links, front, ["node"], slices, "inner")
+            front = leaving.groupBy(F.col("target").alias("node")).agg(passed_on)
+            block.append(front.withColumn("length", F.lit(length)))
         walks.append(materialize(union_all(*block)))
+    return union_all(*walks)
+
 
-    flows = union_all(*walks)
-    total_flow = dict(aggregate(flows, ["length"], "sum(flow)").collect())
+def _base_amounts(total_flow: dict[int, float], iterations: int) -> list[float]:
+    """The base amount of each iteration, the last one first. They follow from scores adding up to 1."""
     bases: list[float] = []
     for _ in range(iterations + 1):
-        passed_on = sum(base * total_flow.get(length, 0.0) for length, base in enumerate(bases, start=1))
-        bases.insert(0, (1 - passed_on) / max(node_count, 1))
-    base_of_length = f"array({', '.join(f'{base!r}D' for base in bases)})[length]"
-    scored = union_all(flows, nodes.select("node", "in_degree"))
-    return aggregate(scored, ["node"], "max(in_degree) AS in_degree", f"sum(flow * {base_of_length}) AS score")
+        along_links = sum(base * total_flow.get(length, 0.0) for length, base in enumerate(bases, start=1))
+        bases.insert(0, (1 - along_links) / total_flow.get(0, 1.0))
+    return bases

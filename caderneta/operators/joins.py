@@ -1,15 +1,27 @@
 """Joins that broadcast only after a size check and otherwise spread hot keys over many tasks."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caderneta.operators.lineage import materialize
+from caderneta.functions.columns import number_array
+from caderneta.operators.frames import shuffle_partitions
+from caderneta.operators.lineage import materialize, materialize_measured
 
 # A key is hot from this share of the rows on, so there are at most 1,000 hot keys.
 HOT_SHARE = 0.001
 
+# A hot key is cut into slices of about a quarter of an average shuffle partition.
+SLICES_PER_PARTITION = 4
+
+# A stream cannot be searched for hot keys in advance, so each of its keys gets this many slices.
+STREAM_SLICES = 32
+
+# The most rows of one key that a many-to-many join hands to one task from its right side.
+ROWS_PER_PIECE = 20_000
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's size estimate: file sizes for stored tables, on the high side after joins."""
@@ -22,38 +34,43 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= limit
 
 
-def hot_keys(facts: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the hot keys, null included, found by a frequent-items sketch without a shuffle.
+def key_slices(facts: DataFrame, on: Sequence[str]) -> Column | None:
+    """Into how many slices the key of a row should be cut; None if no key needs more than one.
 
-    A table that is small enough to broadcast fits any task, so it has none.
+    Hot keys are found by a frequent-items sketch, which needs no shuffle by key. A table that is
+    small enough to broadcast fits any task, so it is not searched.
     """
+    if facts.isStreaming:
+        return F.lit(STREAM_SLICES)
     if fits_broadcast(facts):
-        return []
-    frequent, rows = facts.selectExpr(
-        f"approx_top_k(xxhash64({', '.join(on)}), {round(1 / HOT_SHARE)})", "count(*)"
-    ).first()
-    return [key["item"] for key in frequent if key["count"] >= HOT_SHARE * rows]
+        return None
+    key = F.xxhash64(*on)
+    frequent, rows = facts.agg(F.call_function("approx_top_k", key, F.lit(round(1 / HOT_SHARE))), F.count("*")).first()
+    slice_rows = rows / (SLICES_PER_PARTITION * shuffle_partitions(facts))
+    hot = {item: ceil(count / slice_rows) for item, count in frequent if count > max(HOT_SHARE * rows, slice_rows)}
+    if not hot:
+        return None
+    slices = F.map_from_arrays(number_array(hot, "long"), number_array(hot.values(), "int"))
+    return F.when(key.isin(list(hot)), F.element_at(slices, key)).otherwise(1)
 
 
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,
     on: Sequence[str],
-    hot: Sequence[int],
+    slices: Column | None,
     how: str = "left",
-    condition: str | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
-    """A left, inner, semi or anti join in which the facts of each ``hot`` key go to many tasks.
+    """A left, inner, semi or anti join in which each key's facts are divided into its ``slices``.
 
     The salt is the number of a fact's input partition. It separates exact copies, which a hash of
     the row would not, and unlike a random number it is the same when a lost task is run again.
     """
-    if not hot:
+    if slices is None:
         return _join(facts, dimension, on, how, condition)
-    slices = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = f"xxhash64({', '.join(on)}) IN ({', '.join(f'{key}L' for key in hot)})"
-    facts = facts.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {slices}, 0) AS _salt")
-    dimension = dimension.selectExpr("*", f"explode(IF({is_hot}, sequence(0, {slices - 1}), array(0))) AS _salt")
+    facts = facts.withColumn("_salt", F.spark_partition_id() % slices)
+    dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return _join(facts, dimension, [*on, "_salt"], how, condition).drop("_salt")
 
 
@@ -62,25 +79,47 @@ def lookup(
     dimension: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    condition: str | None = None,
+    condition: Column | None = None,
     costly: bool = False,
 ) -> DataFrame:
-    """Join facts whose keys may be skewed to a dimension of any size.
+    """Join facts whose keys may be skewed to a dimension of any size that has few rows per key.
 
     A small dimension is broadcast. Otherwise the facts are read once more to find their hot keys,
     which are salted; ``costly`` facts are written first, so that they are computed only once.
-    The key columns must have the same types on both sides. ``condition`` is a further SQL predicate.
+    The key columns must have the same types on both sides. ``condition`` is a further predicate.
     """
     if fits_broadcast(dimension):
         return _join(facts, F.broadcast(dimension), on, how, condition)
     if costly and not fits_broadcast(facts):
         facts = materialize(facts)
-    return salted_join(facts, dimension, on, hot_keys(facts, on), how, condition)
+    return salted_join(facts, dimension, on, key_slices(facts, on), how, condition)
+
 
+def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str], per_piece: int = ROWS_PER_PIECE) -> DataFrame:
+    """A many-to-many left join in which a key may be hot on either side or on both.
 
-def _join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, condition: str | None) -> DataFrame:
+    The right rows of a crowded key are cut into pieces, and each piece meets its own copy of that
+    key's left rows.
+    """
+    if fits_broadcast(right):
+        return lookup(left, right, on)
+    pieces = F.col("_pieces")
+    sizes = right.groupBy(*on).agg(F.ceil(F.count("*") / per_piece).alias("_pieces")).dropna()
+    crowded, any_crowded = materialize_measured(sizes.where(pieces > 1), F.count("*") > 0)
+    if not any_crowded:
+        return lookup(left, right, on)
+    piece = F.zeroifnull(F.pmod(F.xxhash64(*right.columns, F.spark_partition_id()), pieces))
+    cut = lookup(right, crowded, on).select(*right.columns, piece.alias("_piece"), F.lit(True).alias("_matched"))
+    copied = lookup(left, crowded, on).withColumn("_piece", F.explode(F.sequence(F.lit(0), F.zeroifnull(pieces - 1))))
+    # A crowded key has matches, so a copy that meets an empty piece is not an unmatched row.
+    paired = lookup(copied, cut, [*on, "_piece"]).where(pieces.isNull() | F.col("_matched"))
+    return paired.drop("_pieces", "_piece", "_matched")
+
+
+def _join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, condition: Column | None) -> DataFrame:
     if condition is None:
         return facts.join(dimension, list(on), how)
     renamed = {key: f"_other_{key}" for key in on}
-    predicate = " AND ".join([*(f"{key} = {other}" for key, other in renamed.items()), f"({condition})"])
-    return facts.join(dimension.withColumnsRenamed(renamed), F.expr(predicate), how).drop(*renamed.values())
+    for key, other in renamed.items():
+        condition &= F.col(key) == F.col(other)
+    return facts.join(dimension.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

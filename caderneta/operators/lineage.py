@@ -1,15 +1,12 @@
 """Intermediate results that are computed once and survive the loss of executors."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cache
 from typing import Any
 from uuid import uuid4
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from caderneta.storage import Folder
 
@@ -42,18 +39,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_measured(frame: DataFrame, measure: str) -> tuple[DataFrame, Any]:
+def materialize_measured(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """``materialize``, with one aggregate taken during the write. Loops use it to know when to stop."""
     observation = Observation()
-    written = materialize(frame.observe(observation, F.expr(f"{measure} AS measure")))
+    written = materialize(frame.observe(observation, measure.alias("measure")))
     return written, observation.get["measure"]
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame cached for a block. Its lineage stays, so lost partitions are recomputed."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()

@@ -6,88 +6,98 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caderneta.operators.frames import aggregate
+from caderneta.functions.columns import ColumnOrName, number_array
+from caderneta.functions.money import MONEY, money
 from caderneta.operators.joins import lookup
 from caderneta.operators.lineage import materialize
 
+# The lower bits of ``monotonically_increasing_id`` count the rows of a partition.
+_ROWS_PER_PARTITION = 2**33
 
-def sort_order(order: Sequence[str]) -> list[Column]:
-    """Sort columns from names such as ``"nome"`` and ``"total DESC"``. Nulls come last either way."""
-    return [
-        F.desc_nulls_last(name.removesuffix(" DESC")) if name.endswith(" DESC") else F.asc_nulls_last(name)
-        for name in order
-    ]
 
+def _sort_order(order: Sequence[ColumnOrName]) -> list[Column]:
+    """A bare name sorts ascending with nulls last, which is where ``desc`` puts them too."""
+    return [F.asc_nulls_last(column) if isinstance(column, str) else column for column in order]
 
-def top_rows(frame: DataFrame, order: Sequence[str], count: int, within: Sequence[str] = ()) -> DataFrame:
+
+def top_rows(frame: DataFrame, order: Sequence[ColumnOrName], count: int, within: Sequence[str] = ()) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``posicao``.
 
     Spark applies the limit in every input task before the shuffle, so a large group costs no more
     than ``count`` rows per task.
     """
-    columns = sort_order(order)
+    columns = _sort_order(order)
     if not within:
         frame = frame.orderBy(*columns).limit(count)
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*columns))
-    return frame.withColumn("posicao", position).where(f"posicao <= {count}")
+    return frame.withColumn("posicao", position).where(F.col("posicao") <= count)
 
 
-def best_row(frame: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+def best_row(frame: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str] = ()) -> DataFrame:
     """The first row of each group."""
     if not within:
-        return frame.orderBy(*sort_order(order)).limit(1)
+        return frame.orderBy(*_sort_order(order)).limit(1)
     return top_rows(frame, order, 1, within).drop("posicao")
 
 
-def number_rows(frame: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``name``: the row's position in its group, from 1 and without gaps."""
+def number_rows(frame: DataFrame, order: Sequence[ColumnOrName], name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add ``name``: the row's position in its group, from 1 and without gaps. Group keys are not null."""
     ranges = _sorted_ranges(frame, [*within, *order])
-    (rows_before,) = _totals_before(ranges, "count(*)")
-    numbered = ranges.selectExpr(*frame.columns, f"{_of_range(rows_before, 'L')} + _row AS {name}")
+    (rows_before,) = _totals_before(ranges, F.count("*"))
+    numbered = ranges.select(*frame.columns, (_of_range(rows_before, "long") + F.col("_row")).alias(name))
     if not within:
         return numbered
-    starts = aggregate(numbered, within, f"min({name}) AS _start")
-    return lookup(numbered, starts, within).selectExpr(*frame.columns, f"{name} - _start + 1 AS {name}")
+    starts = numbered.groupBy(*within).agg(F.min(name).alias("_start"))
+    return lookup(numbered, starts, within).select(*frame.columns, (F.col(name) - F.col("_start") + 1).alias(name))
 
 
-def running_total(frame: DataFrame, order: Sequence[str], value: str) -> DataFrame:
-    """Add ``position``, ``running_total`` and ``grand_total`` of a non-null whole or decimal ``value``."""
+def running_total(frame: DataFrame, order: Sequence[ColumnOrName], value: str) -> DataFrame:
+    """Add ``position``, ``running_total`` and ``grand_total`` of a non-null count or amount."""
     ranges = _sorted_ranges(frame, order)
-    rows_before, total_before = _totals_before(ranges, "count(*)", f"sum({value})")
-    so_far = f"sum({value}) OVER (PARTITION BY _range ORDER BY _row ROWS UNBOUNDED PRECEDING)"
-    return ranges.selectExpr(
+    rows_before, total_before = _totals_before(ranges, F.count("*"), F.sum(value))
+    so_far = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    return ranges.select(
         *frame.columns,
-        f"{_of_range(rows_before, 'L')} + _row AS position",
-        f"{_of_range(total_before, 'BD')} + {so_far} AS running_total",
-        f"{total_before[-1]}BD AS grand_total",
+        (_of_range(rows_before, "long") + F.col("_row")).alias("position"),
+        money(_of_range(total_before, MONEY) + F.sum(value).over(so_far)).alias("running_total"),
+        money(F.lit(total_before[-1])).alias("grand_total"),
     )
 
 
-def _sorted_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_previous(
+    frame: DataFrame, order: Sequence[ColumnOrName], value: str, name: str, within: Sequence[str]
+) -> DataFrame:
+    """Add ``name``: the ``value`` of the row before in the same group, as ``lag`` would, for groups of any size."""
+    numbered = number_rows(frame, [*within, *order], "_position")
+    before = numbered.select(*within, (F.col("_position") + 1).alias("_position"), F.col(value).alias(name))
+    return numbered.join(before, [*within, "_position"], "left").select(*frame.columns, name)
+
+
+def _sorted_ranges(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Cut the sorted rows into even ranges: ``_range`` counts them from 0, ``_row`` their rows from 1.
 
     The input partition is the last sort key, so that even a mass of identical rows is divided.
     Range bounds come from a sample; writing the result fixes them for every later read and retry.
     """
-    columns = sort_order(order)
+    columns = _sort_order(order)
     return materialize(
-        frame.selectExpr("*", "spark_partition_id() AS _source")
+        frame.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*columns, "_source")
         .sortWithinPartitions(*columns)
-        .selectExpr(
+        .select(
             *frame.columns,
-            "spark_partition_id() AS _range",
-            f"monotonically_increasing_id() % {2**33} + 1 AS _row",
+            F.spark_partition_id().alias("_range"),
+            (F.monotonically_increasing_id() % _ROWS_PER_PARTITION + 1).alias("_row"),
         )
     )
 
 
-def _totals_before(ranges: DataFrame, *measures: str) -> list[list]:
+def _totals_before(ranges: DataFrame, *measures: Column) -> list[list]:
     """Per measure, its total before each range and at the end. Collects one row per range."""
-    totals = {number: rest for number, *rest in aggregate(ranges, ["_range"], *measures).collect()}
+    totals = {number: rest for number, *rest in ranges.groupBy("_range").agg(*measures).collect()}
     per_range = [totals.get(number, [0] * len(measures)) for number in range(max(totals, default=0) + 1)]
     return [list(accumulate(measure, initial=0)) for measure in zip(*per_range)]
 
 
-def _of_range(values: Sequence, type_suffix: str) -> str:
-    return f"array({', '.join(f'{value}{type_suffix}' for value in values)})[_range]"
+def _of_range(values: Sequence, value_type: str) -> Column:
+    return F.get(number_array(values, value_type), "_range")

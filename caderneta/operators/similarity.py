@@ -1,8 +1,8 @@
 """Nearest spelling by edit distance, without comparing every text with every name."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from caderneta.operators.frames import aggregate
 from caderneta.operators.joins import lookup
 
 
@@ -13,26 +13,31 @@ def nearest_names(texts: DataFrame, names: DataFrame, max_edits: int) -> DataFra
     text close to its own position (Li et al., "Pass-Join", 2011). Only texts and names that share
     such a piece are compared.
     """
-    pieces = max_edits + 1
-    each_piece = f"explode(sequence(0, {max_edits})) AS piece"
-    start = f"CAST(name_length * piece DIV {pieces} AS INT)"
-    size = f"CAST(name_length * (piece + 1) DIV {pieces} AS INT) - {start}"
-
-    measured = names.selectExpr("name", "length(name) AS name_length")
-    index = measured.selectExpr("*", each_piece).selectExpr(
-        "name", f"xxhash64(name_length, piece, substr(name, {start} + 1, {size})) AS signature"
-    )
-    lengths = texts.selectExpr(
-        "text", f"explode(sequence(length(text) - {max_edits}, length(text) + {max_edits})) AS name_length"
-    )
+    name_length, piece, shift = F.col("name_length"), F.col("piece"), F.col("shift")
+    each_piece = F.explode(F.sequence(F.lit(0), F.lit(max_edits)))
+    start, end = (F.floor(name_length * cut / (max_edits + 1)).cast("int") for cut in (piece, piece + 1))
+
+    def signature(column: str, offset: Column) -> Column:
+        return F.xxhash64(name_length, piece, F.substring(column, offset + 1, end - start)).alias("signature")
+
+    measured = names.select("name", F.length("name").alias("name_length"))
+    index = measured.withColumn("piece", each_piece).select("name", signature("name", start))
+
+    length = F.length("text")
+    lengths = texts.select("text", F.explode(F.sequence(length - max_edits, length + max_edits)).alias("name_length"))
     probes = (
-        lookup(lengths, measured.select("name_length").distinct(), ["name_length"], "left_semi")
-        .selectExpr("*", f"explode(sequence({-max_edits}, {max_edits})) AS shift")
-        .where(f"abs(shift) + abs(length(text) - name_length - shift) <= {max_edits}")
-        .selectExpr("*", each_piece)
-        .where(f"{start} + shift >= 0")
-        .selectExpr("text", f"xxhash64(name_length, piece, substr(text, {start} + shift + 1, {size})) AS signature")
+        lookup(lengths, measured.select(name_length).distinct(), ["name_length"], "left_semi")
+        .withColumn("shift", F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits))))
+        .where(F.abs(shift) + F.abs(length - name_length - shift) <= max_edits)
+        .withColumn("piece", each_piece)
+        .where(start + shift >= 0)
+        .select("text", signature("text", start + shift))
+    )
+    return (
+        lookup(probes, index, ["signature"], "inner")
+        .withColumn("edits", F.levenshtein("text", "name", max_edits))
+        .where(F.col("edits") >= 0)
+        .groupBy("text")
+        .agg(F.min(F.struct("edits", "name")).alias("best"))
+        .select("text", "best.name", "best.edits")
     )
-    candidates = lookup(probes, index, ["signature"], "inner")
-    close = candidates.selectExpr("text", "name", f"levenshtein(text, name, {max_edits}) AS edits").where("edits >= 0")
-    return aggregate(close, ["text"], "min(struct(edits, name)) AS best").selectExpr("text", "best.name", "best.edits")

@@ -7,27 +7,33 @@ blocks, so the clock bounds the size of every window partition.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from caderneta.functions.dates import date_of, epoch_seconds
-from caderneta.operators.frames import aggregate, repeat_rows, union_all
+from caderneta.functions.dates import DAY_SECONDS, epoch_seconds
+from caderneta.operators.frames import repeat_rows, union_all
 
-_DAY_SECONDS = 86_400
+_EARLIER = (Window.unboundedPreceding, -1)
 
 
 def close_followers(events: DataFrame, keys: Sequence[str], time: str, seconds: int) -> DataFrame:
     """The events at most ``seconds`` after the previous one of their key, with ``seconds_after``."""
-    block_seconds = max(_DAY_SECONDS, seconds)
-    instants = aggregate(events, [*keys, time], "count(*) AS events").selectExpr(
-        "*", f"{epoch_seconds(time)} AS second", f"floor({epoch_seconds(time)} / {block_seconds}) AS own_block"
+    second, block_seconds = epoch_seconds(time), max(DAY_SECONDS, seconds)
+    own_block = F.floor(second / block_seconds)
+    follows, repeats = F.col("gap") <= seconds, F.col("events") - 1
+    instants = (
+        events.groupBy(*keys, time)
+        .agg(F.count("*").alias("events"))
+        # An instant near the end of its block is also lent to the next one, as a possible predecessor.
+        .withColumn("block", F.explode(F.sequence(own_block, F.floor((second + seconds) / block_seconds))))
+        .withColumn("gap", second - F.lag(second).over(Window.partitionBy(*keys, "block").orderBy(time)))
+        .where((F.col("block") == own_block) & (follows | (repeats > 0)))
     )
-    # An instant near the end of its block is also lent to the next one, as a possible predecessor.
-    blocks = instants.selectExpr("*", f"explode(sequence(own_block, floor((second + {seconds}) / {block_seconds}))) AS block")
-    gaps = blocks.selectExpr(
-        "*", f"second - lag(second) OVER (PARTITION BY {', '.join(keys)}, block ORDER BY second) AS gap"
-    ).where(f"block = own_block AND (gap <= {seconds} OR events > 1)")
-    followers = f"stack(2, gap, IF(gap <= {seconds}, 1L, 0L), 0L, events - 1) AS (seconds_after, followers)"
-    return repeat_rows(gaps.selectExpr(*keys, time, followers), "followers")
+    first_and_repeats = F.array(
+        F.struct(F.col("gap").alias("seconds_after"), follows.cast("long").alias("followers")),
+        F.struct(F.lit(0).cast("long").alias("seconds_after"), repeats.alias("followers")),
+    )
+    return repeat_rows(instants.select(*keys, time, F.inline(first_and_repeats)), "followers")
 
 
 def validity_periods(states: DataFrame, key: str, time: str, state: str) -> DataFrame:
@@ -37,89 +43,92 @@ def validity_periods(states: DataFrame, key: str, time: str, state: str) -> Data
     be null; wrap nullable values in a struct. Changes are found within each day, and one summary
     row per day carries them across the days.
     """
-    in_day, across_days = f"PARTITION BY {key}, day ORDER BY {time}", f"PARTITION BY {key} ORDER BY day"
-    rows = states.selectExpr(key, time, state, f"{date_of(time)} AS day").selectExpr(
-        "*", f"{state} != lag({state}) OVER ({in_day}) AS changes"
+    in_day, across_days = Window.partitionBy(key, "day").orderBy(time), Window.partitionBy(key).orderBy("day")
+    changes, opens = F.col("changes"), F.col("opens")
+    rows = states.select(key, time, state, F.to_date(time).alias("day"))
+    rows = rows.withColumn("changes", F.col(state) != F.lag(state).over(in_day))
+    days = (
+        rows.groupBy(key, "day")
+        .agg(
+            F.min_by(state, time).alias("first_state"),
+            F.max_by(state, time).alias("last_state"),
+            F.min(time).alias("first_time"),
+            F.min(F.when(changes, F.col(time))).alias("first_change"),
+            F.count_if(changes).alias("later_changes"),
+        )
+        .withColumn("opens", ~F.col("first_state").eqNullSafe(F.lag("last_state").over(across_days)))
     )
-    days = aggregate(
-        rows,
-        [key, "day"],
-        f"min_by({state}, {time}) AS first_state",
-        f"max_by({state}, {time}) AS last_state",
-        f"min({time}) AS first_time",
-        f"min(IF(changes, {time}, NULL)) AS first_change",
-        "count_if(changes) AS later_changes",
-    ).selectExpr("*", f"NOT first_state <=> lag(last_state) OVER ({across_days}) AS opens")
-    versions = "later_changes + IF(opens, 1, 0)"
-    carried = days.selectExpr(
+    versions = F.col("later_changes") + opens.cast("long")
+    first_start = F.when(opens, F.col("first_time")).otherwise(F.col("first_change"))
+    later_days = Window.partitionBy(key).orderBy(F.desc("day")).rowsBetween(*_EARLIER)
+    carried = days.select(
         key,
         "day",
-        "opens",
-        f"sum({versions}) OVER ({across_days}) - ({versions}) AS versions_before",
-        f"lead(IF(opens, first_time, first_change)) IGNORE NULLS OVER ({across_days}) AS next_start",
+        opens,
+        (F.sum(versions).over(across_days) - versions).alias("versions_before"),
+        F.min(first_start).over(later_days).alias("next_start"),
     )
     return (
         rows.join(carried, [key, "day"])
-        .where("coalesce(changes, opens)")
-        .selectExpr(
+        .where(F.coalesce(changes, opens))
+        .select(
             key,
-            f"CAST(versions_before + row_number() OVER ({in_day}) AS INT) AS version_no",
+            (F.col("versions_before") + F.row_number().over(in_day)).cast("int").alias("version_no"),
             state,
-            f"{time} AS valid_from",
-            f"coalesce(lead({time}) OVER ({in_day}), next_start) AS valid_to",
+            F.col(time).alias("valid_from"),
+            F.coalesce(F.lead(time).over(in_day), "next_start").alias("valid_to"),
         )
     )
 
 
-def time_slots(events: DataFrame, key: str, time: str, gap_seconds: int, *measures: str) -> DataFrame:
+def time_slots(events: DataFrame, key: str, time: str, gap_seconds: int, *measures: Column) -> DataFrame:
     """Reduce events to spans from ``span_start`` to ``span_end``, one per key and slot of ``gap_seconds``.
 
     Events of one slot are never further apart than the gap, so they share a session.
     """
-    slot = f"floor({epoch_seconds(time)} / {gap_seconds}) AS slot"
-    return aggregate(events, [key, slot], f"min({time}) AS span_start", f"max({time}) AS span_end", *measures).drop("slot")
+    return (
+        events.groupBy(key, F.floor(epoch_seconds(time) / gap_seconds).alias("slot"))
+        .agg(F.min(time).alias("span_start"), F.max(time).alias("span_end"), *measures)
+        .drop("slot")
+    )
 
 
 def with_session_start(spans: DataFrame, key: str, gap_seconds: int) -> DataFrame:
     """Add ``session_start`` to slots or earlier sessions: spans at most the gap apart share it."""
-    timeline = f"PARTITION BY {key} ORDER BY span_start"
-    reached = f"max({epoch_seconds('span_end')}) OVER ({timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    opened = spans.selectExpr(
-        "*", f"IF({epoch_seconds('span_start')} - {reached} <= {gap_seconds}, NULL, span_start) AS opening"
-    )
-    return opened.selectExpr(*spans.columns, f"max(opening) OVER ({timeline}) AS session_start")
+    timeline = Window.partitionBy(key).orderBy("span_start")
+    pause = epoch_seconds("span_start") - F.max(epoch_seconds("span_end")).over(timeline.rowsBetween(*_EARLIER))
+    opened = spans.withColumn("opening", F.when(pause <= gap_seconds, None).otherwise(F.col("span_start")))
+    return opened.select(*spans.columns, F.max("opening").over(timeline).alias("session_start"))
 
 
 def events_after(anchors: DataFrame, events: DataFrame, key: str, seconds: int) -> DataFrame:
     """Count the events in the ``seconds`` from each anchor on, without pairing anchors with events.
 
-    ``anchors`` has distinct ``(key, anchor)`` times and ``events`` has ``(key, time, events)``
-    counts. Returns the key, ``anchor``, ``events`` and ``first_event``. With blocks as long as the
-    period, a period is the rest of the anchor's block plus the same stretch before it in the next
-    block, and both are running totals.
+    ``anchors`` has distinct ``(key, anchor)`` times and ``events`` has one ``(key, time, events)``
+    count per second. Returns the key, ``anchor``, ``events`` and ``first_event``. With blocks as
+    long as the period, a period is the rest of the anchor's block plus the stretch before the same
+    offset in the next block, and both are running totals.
     """
 
-    def place(time: str) -> list[str]:
-        return [f"floor({epoch_seconds(time)} / {seconds}) AS block", f"pmod({epoch_seconds(time)}, {seconds}) AS offset"]
-
-    probes = anchors.selectExpr(key, "anchor", *place("anchor"), "explode(array(0, 1)) AS ahead").selectExpr(
-        "* EXCEPT (block)", "block + ahead AS block"
-    )
-    block = f"PARTITION BY {key}, block ORDER BY offset DESC, ahead NULLS FIRST"
-    onward = f"{block} ROWS UNBOUNDED PRECEDING"
-    whole = f"{block} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    totals = union_all(probes, events.selectExpr(key, "time", "events", *place("time"))).selectExpr(
-        key,
-        "anchor",
-        "ahead",
-        f"coalesce(sum(events) OVER ({onward}), 0) AS onward_events",
-        f"min(time) OVER ({onward}) AS onward_first",
-        f"coalesce(sum(events) OVER ({whole}), 0) AS block_events",
-        f"min(time) OVER ({whole}) AS block_first",
-    )
-    return aggregate(
-        totals.where("anchor IS NOT NULL"),
-        [key, "anchor"],
-        "sum(IF(ahead = 0, onward_events, block_events - onward_events)) AS events",
-        "min(CASE WHEN ahead = 0 THEN onward_first WHEN block_events > onward_events THEN block_first END) AS first_event",
+    def placed(time: str, ahead: Column) -> list[Column]:
+        second = epoch_seconds(time)
+        return [(F.floor(second / seconds) + ahead).alias("block"), F.pmod(second, seconds).alias("offset")]
+
+    ahead = F.col("ahead")
+    probes = anchors.withColumn("ahead", F.explode(F.lit([0, 1]))).select(key, "anchor", ahead, *placed("anchor", ahead))
+    block = Window.partitionBy(key, "block").orderBy(F.desc("offset"), F.asc_nulls_first("ahead"))
+    onward = block.rowsBetween(Window.unboundedPreceding, 0)
+    whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    from_offset = F.zeroifnull(F.sum("events").over(onward))
+    counted = F.when(ahead == 0, from_offset).otherwise(F.zeroifnull(F.sum("events").over(whole)) - from_offset)
+    earliest = F.when(ahead == 0, F.min("time").over(onward)).otherwise(F.min("time").over(whole))
+    return (
+        union_all(probes, events.select(key, "time", "events", *placed("time", F.lit(0))))
+        .select(key, "anchor", counted.alias("counted"), earliest.alias("earliest"))
+        .where(F.isnotnull("anchor"))
+        .groupBy(key, "anchor")
+        .agg(
+            F.sum("counted").alias("events"),
+            F.min(F.when(F.col("counted") > 0, F.col("earliest"))).alias("first_event"),
+        )
     )

@@ -2,25 +2,28 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from caderneta.business import business_key
+from caderneta.functions.columns import most_common
 from caderneta.functions.dates import age_in
 from caderneta.functions.money import ratio
 from caderneta.models.marts import client_profiles
-from caderneta.operators.frames import aggregate
 
-_AGE_BAND = """CASE
-    WHEN idade < 18 THEN 'Jovem'
-    WHEN idade <= 25 THEN 'Jovem Adulto'
-    WHEN idade <= 40 THEN 'Adulto'
-    WHEN idade > 40 THEN 'Senior'
-END"""
+
+def age_band(age: Column) -> Column:
+    """The marketing band of an age; null if the age is."""
+    return F.when(age < 18, "Jovem").when(age <= 25, "Jovem Adulto").when(age <= 40, "Adulto").when(age > 40, "Senior")
+
+
+def _has_birthday(report_date: date) -> Column:
+    return F.month("data_nascimento") == report_date.month
 
 
 def _banded_profiles(clients: DataFrame, report_date: date) -> DataFrame:
-    aged = client_profiles(clients).selectExpr("*", f"{age_in('data_nascimento', report_date)} AS idade")
-    return aged.selectExpr("*", f"{_AGE_BAND} AS faixa_etaria")
+    age = age_in("data_nascimento", report_date)
+    return client_profiles(clients).withColumns({"idade": age, "faixa_etaria": age_band(age)})
 
 
 def age_bands(clients: DataFrame, report_date: date) -> DataFrame:
@@ -30,31 +33,27 @@ def age_bands(clients: DataFrame, report_date: date) -> DataFrame:
 
 def birthdays(clients: DataFrame, report_date: date) -> DataFrame:
     """Each registration with a flag for a birthday in the report's month."""
-    return clients.selectExpr(
-        *business_key(clients),
-        "cliente_id",
-        "nome",
-        "data_nascimento",
-        f"month(data_nascimento) = {report_date.month} AS is_aniversariante_mes",
-    )
+    flag = _has_birthday(report_date).alias("is_aniversariante_mes")
+    return clients.select(*business_key(clients), "cliente_id", "nome", "data_nascimento", flag)
 
 
 def summary(clients: DataFrame, report_date: date) -> DataFrame:
     """Number of profiles, their mean age and most common band, and the registrations with a birthday."""
     by = business_key(clients)
-    bands = aggregate(
-        _banded_profiles(clients, report_date),
-        [*by, "faixa_etaria"],
-        "count(*) AS profiles",
-        "count(idade) AS aged",
-        "sum(idade) AS years",
-        f"sum(IF(month(data_nascimento) = {report_date.month}, registrations, 0)) AS birthdays",
-    )
-    return aggregate(
-        bands,
-        by,
-        "coalesce(sum(profiles), 0) AS total_clientes",
-        f"{ratio('sum(years)', 'sum(aged)')} AS idade_media",
-        "min(IF(aged > 0, struct(-profiles, faixa_etaria), NULL)).faixa_etaria AS faixa_principal",
-        "coalesce(sum(birthdays), 0) AS aniversariantes",
+    return (
+        _banded_profiles(clients, report_date)
+        .groupBy(*by, "faixa_etaria")
+        .agg(
+            F.count("*").alias("profiles"),
+            F.count("idade").alias("aged"),
+            F.sum("idade").alias("years"),
+            F.sum(F.when(_has_birthday(report_date), F.col("registrations"))).alias("birthdays"),
+        )
+        .groupBy(*by)
+        .agg(
+            F.zeroifnull(F.sum("profiles")).alias("total_clientes"),
+            ratio(F.sum("years"), F.sum("aged")).alias("idade_media"),
+            most_common("faixa_etaria", "profiles").alias("faixa_principal"),
+            F.zeroifnull(F.sum("birthdays")).alias("aniversariantes"),
+        )
     )

@@ -1,46 +1,78 @@
 """The text that briefs whoever writes the day's hint, be it a person or a language model."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from caderneta.business import business_key
 from caderneta.functions.money import money_text, rounded_ratio
-from caderneta.functions.text import filled
+from caderneta.functions.text import filled, joined_in_order, one_line
+from caderneta.operators.frames import side_by_side
 from caderneta.report.periods import PERIODS
+from caderneta.sources.settings import display_name
 
-_PERCENT = rounded_ratio("100 * faturamento_mes", "meta", 1)
+# Headings of the leader lines, and the goal line where there is no progress to show.
+LEADER_HEADINGS = {"top_bairro": "Top Bairro", "top_horario": "Melhor Horário", "top_indicador": "Top Indicador"}
+NO_GOAL = "Meta não definida para este mês."
+GOAL_ERROR = "Erro ao calcular meta"
 
-_GOAL_PROGRESS = filled(
-    "Meta: R$ {} | Atingido: {}% | Falta: R$ {} (~{} cortes)", "meta", _PERCENT, "falta_valor", "cortes_restantes"
-)
+# Lines about the day: one per period and leader, the ticket and the goal. Earlier hints follow them.
+FIGURE_LINES = len(PERIODS) + len(LEADER_HEADINGS) + 2
 
-GOAL_LINE = f"""CASE meta_status
-    WHEN 'ok' THEN {_GOAL_PROGRESS}
-    WHEN 'undefined' THEN 'Meta não definida para este mês.'
-    ELSE 'Erro ao calcular meta'
-END"""
+_SETTING_HEADINGS = {"tipo_negocio": "Ramo", "foco_estrategico": "Prioridade", "tom_de_voz": "Tom"}
+_REQUEST = "Sugira uma única ação para hoje, em até três linhas, que aproxime o negócio da meta do mês."
 
 
-def _text(column: str) -> str:
-    return f"coalesce({column}, 'None')"
+def goal_line() -> Column:
+    """Where the month's goal stands, in one line."""
+    percent = rounded_ratio(100 * F.col("faturamento_mes"), F.col("meta"), 1)
+    progress = filled(
+        "Meta: R$ {} | Atingido: {}% | Falta: R$ {} (~{} cortes)", "meta", percent, "falta_valor", "cortes_restantes"
+    )
+    status = F.col("meta_status")
+    return F.when(status == "ok", progress).when(status == "undefined", NO_GOAL).otherwise(GOAL_ERROR)
+
+
+def _text(column: str) -> Column:
+    return F.coalesce(column, F.lit("None"))
 
 
 def lines(figures: DataFrame, recent_hints: DataFrame) -> DataFrame:
     """Numbered lines: the periods, the ticket, the leaders, the goal, and then the earlier hints."""
     by = business_key(figures)
-    texts = [
+    texts = F.array(
         *(
-            filled(f"- {label}: R$ {{}} ({{}} vendas)", money_text(f"valor_{period}"), f"qtd_{period}")
+            filled("- {}: R$ {} ({} vendas)", F.lit(label), money_text(f"valor_{period}"), f"qtd_{period}")
             for period, label in PERIODS.items()
         ),
         filled("Ticket Médio: R$ {}", money_text("ticket_medio")),
-        filled("Top Bairro: {}", _text("top_bairro")),
-        filled("Melhor Horário: {}", _text("top_horario")),
-        filled("Top Indicador: {}", _text("top_indicador")),
-        GOAL_LINE,
-    ]
-    numbered = ", ".join(f"{number}, {text}" for number, text in enumerate(texts, start=1))
-    today = figures.selectExpr(*by, f"stack({len(texts)}, {numbered}) AS (line_no, line)")
-    earlier = recent_hints.selectExpr(
-        *by, f"{len(texts)} + posicao AS line_no", f"{filled('- {}', _text('insight_gerado'))} AS line"
+        *(filled("{}: {}", F.lit(heading), _text(column)) for column, heading in LEADER_HEADINGS.items()),
+        goal_line(),
+    )
+    today = figures.select(*by, F.posexplode(texts).alias("line_no", "line")).withColumn("line_no", F.col("line_no") + 1)
+    earlier = recent_hints.select(
+        *by, (FIGURE_LINES + F.col("posicao")).alias("line_no"), filled("- {}", _text("insight_gerado")).alias("line")
     )
     return today.unionByName(earlier)
+
+
+def prompts(numbered_lines: DataFrame, settings: DataFrame) -> DataFrame:
+    """One complete ``prompt`` per business: who it is, its ``lines``, and what is asked for."""
+    by = business_key(numbered_lines)
+    is_figure, line = F.col("line_no") <= FIGURE_LINES, F.col("line")
+    blocks = numbered_lines.groupBy(*by).agg(
+        joined_in_order(F.when(is_figure, line), "line_no", "\n").alias("today"),
+        joined_in_order(F.when(~is_figure, line), "line_no", "\n").alias("earlier"),
+    )
+
+    def unless_blank(template: str, value: Column) -> Column:
+        return F.when(value != "", filled(template, value))
+
+    prompt = F.concat_ws(
+        "\n",
+        filled("Negócio: {}", display_name()),
+        *(unless_blank(heading + ": {}", one_line(name)) for name, heading in _SETTING_HEADINGS.items()),
+        filled("\nNúmeros do dia:\n{}", "today"),
+        unless_blank("\nSugestões recentes, que não devem voltar:\n{}", F.col("earlier")),
+        F.lit("\n" + _REQUEST),
+    )
+    return side_by_side([blocks, settings], by).where(F.isnotnull("today")).select(*by, prompt.alias("prompt"))

@@ -4,15 +4,17 @@ Mail clients ignore style sheets, so the layout is a table with inline styles. E
 comes from a spreadsheet or a settings file is escaped.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from caderneta.business import business_key
-from caderneta.functions.text import filled, html_escaped
-from caderneta.operators.frames import aggregate, side_by_side
-from caderneta.report.briefing import GOAL_LINE
+from caderneta.functions.columns import ColumnOrName
+from caderneta.functions.text import filled, html_escaped, joined_in_order
+from caderneta.operators.frames import side_by_side
+from caderneta.report.briefing import goal_line
+from caderneta.report.leaders import NO_DATA
 from caderneta.report.periods import PERIODS
-
-UNNAMED_BUSINESS = "Seu negócio"
+from caderneta.sources.settings import display_name
 
 _CELL = "padding:6px 14px;border-bottom:1px solid #e4e0d8"
 _PAGE = (
@@ -22,59 +24,56 @@ _PAGE = (
     '<tr><td colspan="3" style="padding:18px 14px;background:#23423a;color:#ffffff">'
     '<div style="font-size:20px">{}</div>Relatório de {}</td></tr>{}</table></body></html>'
 )
+_HEADING = f'<tr><th colspan="3" align="left" style="{_CELL};background:#f4f1ea">{{}}</th></tr>'
+_PARAGRAPH = f'<tr><td colspan="3" style="{_CELL}">{{}}</td></tr>'
+_ROW = f'<tr><td style="{_CELL}">{{}}</td>' + 2 * f'<td align="right" style="{_CELL}">{{}}</td>' + "</tr>"
+_PAIR = f'<tr><td style="{_CELL}">{{}}</td><td colspan="2" align="right" style="{_CELL}">{{}}</td></tr>'
 _BAR = '<div style="background:#e4e0d8"><div style="height:12px;width:{}%;background:{}"></div></div>'
 
+_NO_VALUE = "–"
 
-def _safe(text: str) -> str:
-    return f"coalesce({html_escaped(text)}, '–')"
-
-
-def _reais(amount: str) -> str:
-    return f"coalesce({filled('R$ {}', amount)}, '–')"
 
+def _safe(text: ColumnOrName) -> Column:
+    return F.coalesce(html_escaped(text), F.lit(_NO_VALUE))
 
-def _heading(title: str) -> str:
-    return filled(f'<tr><th colspan="3" align="left" style="{_CELL};background:#f4f1ea">{title}</th></tr>')
 
+def _reais(amount: str) -> Column:
+    return F.coalesce(filled("R$ {}", amount), F.lit(_NO_VALUE))
 
-def _paragraph(content: str) -> str:
-    return filled(f'<tr><td colspan="3" style="{_CELL}">{{}}</td></tr>', content)
 
-
-def _row(label: str, value: str, remark: str = "''") -> str:
-    right = f'<td align="right" style="{_CELL}">{{}}</td>'
-    return filled(f'<tr><td style="{_CELL}">{{}}</td>{right}{right}</tr>', label, value, remark)
+def _sections() -> dict[str, list[Column]]:
+    """The table rows of the body, by heading."""
+    bar = filled(_BAR, F.round(F.greatest("largura_barra", F.lit(0.0)), 1), "cor_barra")
+    highlights = {
+        "Ticket médio": _reais("ticket_medio"),
+        "Melhor bairro": _safe("top_bairro"),
+        "Horário de pico": _safe("top_horario"),
+        "Quem mais indica": _safe("top_indicador"),
+    }
+    return {
+        "Dica do dia": [filled(_PARAGRAPH, F.regexp_replace(_safe("insight_gerado"), r"\R", "<br>"))],
+        "Meta do mês": [filled(_PARAGRAPH, F.concat_ws("", bar, goal_line()))],
+        "Faturamento": [
+            filled(_ROW, F.lit(label), _reais(f"valor_{period}"), filled("{} vendas", f"qtd_{period}"))
+            for period, label in PERIODS.items()
+        ],
+        "Destaques": [filled(_PAIR, F.lit(label), value) for label, value in highlights.items()],
+        "Melhores clientes": [F.when(F.col("vip_rows") != "", F.col("vip_rows")).otherwise(_PARAGRAPH.format(NO_DATA))],
+    }
 
 
 def render(figures: DataFrame, vips: DataFrame, settings: DataFrame) -> DataFrame:
     """``subject`` and ``html_body`` for figures that carry their hint in ``insight_gerado``."""
     by = business_key(figures)
-    vip_row = f"struct(posicao, {_row(_safe('nome'), _reais('total_gasto_ltv'), 'status')} AS html)"
-    vip_rows = aggregate(vips, by, f"array_join(sort_array(collect_list({vip_row})).html, '') AS vip_rows")
-    name = rf"coalesce(nullif(trim(regexp_replace(nome_empresa, r'\s+', ' ')), ''), '{UNNAMED_BUSINESS}')"
-    reports = (
-        side_by_side([figures, vip_rows, settings.select(*by, "nome_empresa")], by)
-        .where("data_referencia IS NOT NULL")
-        .selectExpr("*", f"{name} AS name")
+    vip_row = filled(_ROW, _safe("nome"), _reais("total_gasto_ltv"), "status")
+    vip_rows = vips.groupBy(*by).agg(joined_in_order(vip_row, "posicao", "").alias("vip_rows"))
+    reports = side_by_side([figures, vip_rows, settings.select(*by, "nome_empresa")], by)
+
+    name, day = display_name(), F.col("data_referencia")
+    rows = [row for heading, section in _sections().items() for row in (F.lit(_HEADING.format(heading)), *section)]
+    return reports.where(day.isNotNull()).select(
+        *by,
+        day,
+        filled("Relatório diário: {} ({})", name, F.date_format(day, "dd/MM")).alias("subject"),
+        filled(_PAGE, _safe(name), F.date_format(day, "dd/MM/yyyy"), F.concat(*rows)).alias("html_body"),
     )
-    sections = [
-        _heading("Dica do dia"),
-        _paragraph(rf"replace({_safe('insight_gerado')}, '\n', '<br>')"),
-        _heading("Meta do mês"),
-        _paragraph(f"concat_ws('', {filled(_BAR, 'round(greatest(largura_barra, 0), 1)', 'cor_barra')}, {GOAL_LINE})"),
-        _heading("Faturamento"),
-        *(
-            _row(f"'{label}'", _reais(f"valor_{period}"), filled("{} vendas", f"qtd_{period}"))
-            for period, label in PERIODS.items()
-        ),
-        _heading("Destaques"),
-        _row("'Ticket médio'", _reais("ticket_medio")),
-        _row("'Melhor bairro'", _safe("top_bairro")),
-        _row("'Horário de pico'", _safe("top_horario")),
-        _row("'Quem mais indica'", _safe("top_indicador")),
-        _heading("Melhores clientes"),
-        f"""coalesce(nullif(vip_rows, ''), {_paragraph("'Sem dados'")})""",
-    ]
-    subject = filled("Relatório diário: {} ({})", "name", "date_format(data_referencia, 'dd/MM')")
-    body = filled(_PAGE, _safe("name"), "date_format(data_referencia, 'dd/MM/yyyy')", f"concat({', '.join(sections)})")
-    return reports.selectExpr(*by, "data_referencia", f"{subject} AS subject", f"{body} AS html_body")

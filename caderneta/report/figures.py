@@ -1,53 +1,44 @@
 """All of a report's figures in one row per business."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from caderneta.business import business_key
+from caderneta.business import MISSING, business_key
 from caderneta.functions.dates import date_literal
-from caderneta.functions.money import money
+from caderneta.functions.money import money_sum
 from caderneta.models import marts
 from caderneta.models.books import Books
-from caderneta.operators.frames import aggregate, side_by_side
+from caderneta.operators.frames import side_by_side
 from caderneta.operators.lineage import materialize
 from caderneta.report import goals, leaders, periods
+from caderneta.session import run_together
 
 
-def combine(
-    report_date: date,
-    priced_sales: DataFrame,
-    dashboard: DataFrame,
-    slot: DataFrame,
-    referrer: DataFrame,
-    goal: DataFrame,
-    businesses: DataFrame | None = None,
-) -> DataFrame:
+def combine(report_date: date, vips: DataFrame, parts: Sequence[DataFrame], businesses: DataFrame | None) -> DataFrame:
     """Period totals, leaders, goal progress and VIP totals side by side.
 
-    ``slot``, ``referrer`` and ``goal`` come from ``best_slot``, ``best_referrer`` and
-    ``current_goal``. Every business in ``businesses`` gets a row, even if all its tabs are empty.
+    ``parts`` are the results of ``period_totals``, ``current_goal`` and the three ``best_``
+    functions, in any order. Every business in ``businesses`` gets a row, even if its tabs are empty.
     """
-    by = business_key(priced_sales)
-    vip_totals = aggregate(
-        leaders.vips(dashboard),
-        by,
-        f"{money('sum(total_gasto_ltv)')} AS vip_total",
-        "count_if(status = 'Sumido') AS vips_sumidos",
+    by = business_key(vips)
+    vip_totals = vips.groupBy(*by).agg(
+        money_sum("total_gasto_ltv").alias("vip_total"), F.count_if(F.col("status") == MISSING).alias("vips_sumidos")
     )
-    parts = [periods.period_totals(priced_sales, report_date), leaders.best_neighbourhood(dashboard)]
-    parts += [slot, referrer, goal, vip_totals] + ([] if businesses is None else [businesses])
+    together = side_by_side([*parts, vip_totals, *([] if businesses is None else [businesses])], by)
     counts = ["total_vendas", "vips_sumidos", *(f"qtd_{period}" for period in periods.PERIODS)]
-    return goals.with_progress(side_by_side(parts, by).fillna(0, counts)).selectExpr(
+    return goals.with_progress(together.fillna(0, counts)).select(
         *by,
-        f"{date_literal(report_date)} AS data_referencia",
+        date_literal(report_date).alias("data_referencia"),
         "total_vendas",
         "faturamento_total",
         "ticket_medio",
         *periods.PERIOD_COLUMNS,
-        leaders.TOP_BAIRRO,
-        leaders.TOP_HORARIO,
-        leaders.TOP_INDICADOR,
+        leaders.neighbourhood_label(),
+        leaders.slot_label(),
+        leaders.referrer_label(),
         "meta_status",
         *goals.PROGRESS_COLUMNS,
         "vip_total",
@@ -55,17 +46,23 @@ def combine(
     )
 
 
-def from_books(books: Books, report_date: date, businesses: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def from_books(books: Books, report_date: date) -> tuple[DataFrame, DataFrame]:
     """The figures and the VIP list straight from raw tables, without publishing any model."""
-    sales = materialize(books.priced_sales)
-    dashboard = materialize(marts.dashboard(books.clients, sales, report_date))
-    figures = combine(
-        report_date,
-        sales,
-        dashboard,
-        leaders.best_slot(leaders.slot_counts_from_sales(sales, books.clients)),
-        leaders.best_referrer(marts.referrers(books.clients, dashboard)),
-        goals.current_goal(books.goals, report_date),
-        businesses,
+    spark = books.clients.sparkSession
+    clients, sales = run_together(
+        spark, lambda: materialize(books.clients), lambda: materialize(books.priced_sales.drop("servico"))
+    )
+    dashboard, slot = run_together(
+        spark,
+        lambda: materialize(marts.dashboard(clients, sales, report_date)),
+        lambda: leaders.best_slot_from_sales(sales, clients),
     )
-    return figures, leaders.vips(dashboard)
+    parts = [
+        periods.period_totals(sales, report_date),
+        goals.current_goal(books.goals, report_date),
+        leaders.best_neighbourhood(dashboard),
+        leaders.best_referrer(marts.referrers(clients, dashboard)),
+        slot,
+    ]
+    vips = leaders.vips(dashboard)
+    return combine(report_date, vips, parts, books.businesses), vips

@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from caderneta.business import business_key
 from caderneta.functions.money import money, money_or_zero, ratio
-from caderneta.operators.frames import aggregate, union_all
-from caderneta.report.periods import ROUNDED_TICKET
+from caderneta.operators.frames import union_all
+from caderneta.report.periods import rounded_ticket
 
 # Colours of the progress bar.
 REACHED_COLOUR = "#4caf50"
@@ -18,16 +19,17 @@ PROGRESS_COLUMNS = (
 )
 
 
-def percent_reached(revenue: str) -> str:
-    """SQL for ``revenue`` as an unrounded percentage of the column ``meta``."""
-    return ratio(f"100 * {revenue}", "meta")
+def percent_reached(revenue: Column) -> Column:
+    """``revenue`` as an unrounded percentage of the column ``meta``."""
+    return ratio(100 * revenue, "meta")
 
 
 def current_goal(goals: DataFrame, report_date: date) -> DataFrame:
     """The greatest ``meta`` of the report's month; ``goal_unreadable`` if it has rows but no amount."""
-    this_month = goals.where(f"mes = {report_date.month} AND ano = {report_date.year}")
-    return aggregate(
-        this_month, business_key(goals), "max(meta) AS meta", "count(*) > 0 AND count(meta) = 0 AS goal_unreadable"
+    return (
+        goals.where((F.col("mes") == report_date.month) & (F.col("ano") == report_date.year))
+        .groupBy(*business_key(goals))
+        .agg(F.max("meta").alias("meta"), F.bool_and(F.isnull("meta")).alias("goal_unreadable"))
     )
 
 
@@ -36,46 +38,51 @@ def with_progress(figures: DataFrame) -> DataFrame:
 
     The sales still needed are counted at the ticket as the report prints it, rounded to cents.
     """
-    judged = figures.selectExpr(
-        "*",
-        ROUNDED_TICKET,
-        f"{money_or_zero('valor_mes')} AS faturamento_mes",
-        "CASE WHEN goal_unreadable THEN 'error' WHEN meta > 0 THEN 'ok' ELSE 'undefined' END AS meta_status",
+    goal, revenue, ticket = F.col("meta"), F.col("faturamento_mes"), F.col("ticket_medio")
+    judged = figures.withColumns(
+        {
+            "ticket_medio": rounded_ticket(),
+            "faturamento_mes": money_or_zero("valor_mes"),
+            "meta_status": F.when(F.col("goal_unreadable"), "error").when(goal > 0, "ok").otherwise("undefined"),
+        }
     )
-    missing = "greatest(meta - faturamento_mes, 0)"
+    missing, percent = F.greatest(goal - revenue, F.lit(0)), percent_reached(revenue)
     progress = {
-        "percentual": percent_reached("faturamento_mes"),
+        "percentual": percent,
         "falta_valor": money(missing),
-        "cortes_restantes": f"IF(ticket_medio > 0, {missing} DIV ticket_medio, 0)",
-        "largura_barra": f"least({percent_reached('faturamento_mes')}, 100)",
-        "cor_barra": f"IF(faturamento_mes >= meta, '{REACHED_COLOUR}', '{PENDING_COLOUR}')",
+        "cortes_restantes": F.when(ticket > 0, F.call_function("div", missing, ticket)).otherwise(0),
+        "largura_barra": F.least(percent, F.lit(100.0)),
+        "cor_barra": F.when(revenue >= goal, REACHED_COLOUR).otherwise(PENDING_COLOUR),
     }
-    return judged.selectExpr("*", *(f"IF(meta_status = 'ok', {sql}, NULL) AS {name}" for name, sql in progress.items()))
+    has_goal = F.col("meta_status") == "ok"
+    return judged.withColumns({name: F.when(has_goal, value) for name, value in progress.items()})
 
 
 def monthly_goals(goals: DataFrame) -> DataFrame:
     """The greatest positive ``meta`` of each real calendar month."""
-    valid = goals.where("mes BETWEEN 1 AND 12 AND ano BETWEEN 1 AND 9999 AND meta > 0")
-    return aggregate(valid, ["ano", "mes"], "max(meta) AS meta")
+    valid = goals.where(F.col("mes").between(1, 12) & F.col("ano").between(1, 9999) & (F.col("meta") > 0))
+    return valid.groupBy("ano", "mes").agg(F.max("meta").alias("meta"))
 
 
 def monthly_attainment(daily_totals: DataFrame, goals: DataFrame) -> DataFrame:
     """Revenue against the goal for every month that has either, and the day the goal was reached."""
-    days = daily_totals.selectExpr("year(day) AS ano", "month(day) AS mes", "day", "valor")
-    running = union_all(days, monthly_goals(goals)).selectExpr(
-        "* EXCEPT (meta)",
-        "max(meta) OVER (PARTITION BY ano, mes) AS meta",
-        "sum(valor) OVER (PARTITION BY ano, mes ORDER BY day) AS so_far",
-    )
-    months = aggregate(
-        running,
-        ["ano", "mes", "meta"],
-        f"{money_or_zero('sum(valor)')} AS revenue",
-        "min(IF(so_far >= meta, day, NULL)) AS reached_on",
-    )
-    return months.selectExpr(
-        "* EXCEPT (reached_on)",
-        f"{percent_reached('revenue')} AS percentual",
-        f"{money('IF(revenue >= meta, 0, meta - revenue)')} AS falta_valor",
-        "reached_on",
+    month, goal, revenue = Window.partitionBy("ano", "mes"), F.col("meta"), F.col("revenue")
+    days = daily_totals.select(F.year("day").alias("ano"), F.month("day").alias("mes"), "day", "valor")
+    return (
+        union_all(days, monthly_goals(goals))
+        .withColumns({"meta": F.max(goal).over(month), "so_far": F.sum("valor").over(month.orderBy("day"))})
+        .groupBy("ano", "mes", goal)
+        .agg(
+            money_or_zero(F.sum("valor")).alias("revenue"),
+            F.min(F.when(F.col("so_far") >= goal, F.col("day"))).alias("reached_on"),
+        )
+        .select(
+            "ano",
+            "mes",
+            goal,
+            revenue,
+            percent_reached(revenue).alias("percentual"),
+            money(F.when(revenue >= goal, 0).otherwise(goal - revenue)).alias("falta_valor"),
+            "reached_on",
+        )
     )

@@ -1,82 +1,73 @@
 """A rule-based hint writer: one short tactic toward the month's goal that was not suggested lately."""
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from caderneta.business import MISSING_AFTER_DAYS, business_key
-from caderneta.functions.text import filled
-from caderneta.operators.frames import aggregate, side_by_side
+from caderneta.functions.columns import ColumnOrName
+from caderneta.functions.money import money
+from caderneta.functions.text import filled, one_line
+from caderneta.operators.frames import side_by_side
 from caderneta.operators.ordering import best_row
+from caderneta.report import leaders
 
 # A tactic counts as repeated if an earlier hint holds this share of its words.
 REPEAT_SHARE = 0.6
 
+# Advice that always applies. There are four, so one is left whatever the three remembered hints were.
+GENERAL_TACTICS = {
+    "add_on": "Sugira um serviço extra em cada atendimento para subir o ticket médio.",
+    "rebook": "Marque a próxima visita antes que o cliente saia do salão.",
+    "prepaid_pack": "Venda pacotes pré-pagos com desconto para antecipar receita.",
+    "confirm_bookings": "Confirme a agenda por mensagem na véspera e preencha as desistências.",
+}
 
-class Tactic(NamedTuple):
-    """Advice, as SQL over the report's figures, and the condition under which it makes sense."""
 
-    name: str
-    applies: str
-    advice: str
+def _tactics() -> dict[str, Column]:
+    """Each tactic's advice, or null where it makes no sense, from the most specific to the most general."""
 
+    def leader(name: str) -> Column:
+        placeholders = ["", leaders.NO_NEIGHBOURHOOD, leaders.NO_DATA, leaders.NO_REFERRER, leaders.UNAVAILABLE]
+        return F.when(~F.col(name).isin(placeholders), F.col(name))
 
-# From the most specific to the most general. The last four always apply, so that one of them is
-# left whatever the three remembered hints were.
-TACTICS = (
-    Tactic(
-        "win_back_vips",
-        "vips_sumidos > 0",
-        filled(
+    return {
+        "win_back_vips": filled(
             "Ligue hoje para {} dos seus melhores clientes, ausentes há mais de {} dias, e reserve um horário.",
-            "vips_sumidos",
-            str(MISSING_AFTER_DAYS),
+            F.nullifzero("vips_sumidos"),
+            F.lit(MISSING_AFTER_DAYS),
+        ),
+        "use_peak_slot": filled(
+            "O pico é {}: abra encaixes nesse turno e dê vantagem a quem aceitar os mais calmos.", leader("top_horario")
+        ),
+        "reward_referrer": filled(
+            "Agradeça a {} com uma cortesia e peça mais duas indicações nesta semana.", leader("top_indicador")
+        ),
+        "birthday_coupon": filled(
+            "Envie um cupom válido até o fim do mês aos aniversariantes ({} no cadastro).",
+            F.nullifzero("aniversariantes"),
+        ),
+        "local_campaign": filled(
+            "Concentre a divulgação em {}, o bairro que mais rende, com uma oferta para vizinhos.", leader("top_bairro")
         ),
-    ),
-    Tactic(
-        "use_peak_slot",
-        "contains(top_horario, ' - ')",
-        filled("O pico é {}: abra encaixes nesse turno e dê vantagem a quem aceitar os mais calmos.", "top_horario"),
-    ),
-    Tactic(
-        "reward_referrer",
-        "endswith(top_indicador, ' inds)')",
-        filled("Agradeça a {} com uma cortesia e peça mais duas indicações nesta semana.", "top_indicador"),
-    ),
-    Tactic(
-        "birthday_coupon",
-        "aniversariantes > 0",
-        filled("Envie um cupom válido até o fim do mês aos aniversariantes ({} no cadastro).", "aniversariantes"),
-    ),
-    Tactic(
-        "local_campaign",
-        "top_bairro NOT IN ('', 'Indefinido')",
-        filled("Concentre a divulgação em {}, o bairro que mais rende, com uma oferta para vizinhos.", "top_bairro"),
-    ),
-    Tactic(
-        "age_band_offer",
-        "faixa_principal IS NOT NULL",
-        filled("Seu maior público é da faixa {}: monte um combo pensado para essa idade.", "faixa_principal"),
-    ),
-    Tactic("add_on", "true", filled("Sugira um serviço extra em cada atendimento para subir o ticket médio.")),
-    Tactic("rebook", "true", filled("Marque a próxima visita antes que o cliente saia do salão.")),
-    Tactic("prepaid_pack", "true", filled("Venda pacotes pré-pagos com desconto para antecipar receita.")),
-    Tactic("confirm_bookings", "true", filled("Confirme a agenda por mensagem na véspera e preencha as desistências.")),
-)
+        "age_band_offer": filled(
+            "Seu maior público é da faixa {}: monte um combo pensado para essa idade.", "faixa_principal"
+        ),
+        **{name: F.lit(advice) for name, advice in GENERAL_TACTICS.items()},
+    }
+
 
-_DAYS_LEFT = "(datediff(last_day(data_referencia), data_referencia) + 1)"
-_PACE = filled(
-    "Faltam R$ {} para a meta: R$ {} por dia.", "falta_valor", f"CAST(falta_valor / {_DAYS_LEFT} AS DECIMAL(38,2))"
-)
-_SITUATION = f"""CASE
-    WHEN meta_status != 'ok' THEN 'Sem meta válida neste mês: preencha a planilha de metas.'
-    WHEN falta_valor > 0 THEN {_PACE}
-    ELSE {filled("Meta batida, com R$ {} de folga.", "faturamento_mes - meta")}
-END"""
+def _situation() -> Column:
+    today, missing = F.col("data_referencia"), F.col("falta_valor")
+    days_left = F.datediff(F.last_day(today), today) + 1
+    return (
+        F.when(F.col("meta_status") != "ok", "Sem meta válida neste mês: preencha a planilha de metas.")
+        .when(missing > 0, filled("Faltam R$ {} para a meta: R$ {} por dia.", missing, money(missing / days_left)))
+        .otherwise(filled("Meta batida, com R$ {} de folga.", F.col("faturamento_mes") - F.col("meta")))
+    )
 
 
-def _words(text: str) -> str:
-    return rf"array_distinct(regexp_extract_all(lower({text}), r'\p{{L}}{{3,}}', 0))"
+def _words(text: ColumnOrName) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), 0))
 
 
 def write_hints(figures: DataFrame, audience: DataFrame, recent_hints: DataFrame) -> DataFrame:
@@ -86,21 +77,16 @@ def write_hints(figures: DataFrame, audience: DataFrame, recent_hints: DataFrame
     not repeated; words are compared without numbers, so new figures do not make old advice new.
     """
     by = business_key(figures)
-    earlier = aggregate(recent_hints, by, f"collect_list({_words('insight_gerado')}) AS earlier_words")
-    options = ", ".join(
-        f"{rank}, '{tactic.name}', {tactic.applies}, {tactic.advice}" for rank, tactic in enumerate(TACTICS)
-    )
+    earlier = recent_hints.groupBy(*by).agg(F.collect_list(_words("insight_gerado")).alias("earlier_words"))
+    options = [F.struct(F.lit(name).alias("tactic"), advice.alias("advice")) for name, advice in _tactics().items()]
+    shares = F.transform("earlier_words", lambda hint: F.size(F.array_intersect("words", hint)) / F.size("words"))
     candidates = (
         side_by_side([figures, audience, earlier], by)
-        .where("data_referencia IS NOT NULL")
-        .selectExpr("*", f"stack({len(TACTICS)}, {options}) AS (rank, tactic, applies, advice)")
-        .where("applies")
-        .selectExpr("*", f"{_words('advice')} AS words")
-    )
-    shared = "array_max(transform(earlier_words, hint -> size(array_intersect(words, hint)) / size(words)))"
-    scored = candidates.selectExpr("*", f"IF({shared} >= {REPEAT_SHARE}, {shared}, 0) AS repetition")
-    return best_row(scored, ["repetition", "rank"], by).selectExpr(
-        *figures.columns,
-        "tactic",
-        rf"concat({_SITUATION}, '\n', regexp_replace(advice, r'\s+', ' ')) AS insight_gerado",
+        .where(F.isnotnull("data_referencia"))
+        .select("*", F.posexplode(F.array(*options)).alias("rank", "option"))
+        .where(F.isnotnull("option.advice"))
+        .withColumn("words", _words("option.advice"))
+        .withColumn("repetition", F.zeroifnull(F.array_max(F.filter(shares, lambda share: share >= REPEAT_SHARE))))
     )
+    hint = F.concat_ws("\n", _situation(), one_line("option.advice")).alias("insight_gerado")
+    return best_row(candidates, ["repetition", "rank"], by).select(*figures.columns, "option.tactic", hint)

@@ -4,13 +4,15 @@ import json
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caderneta.business import BUSINESS, business_key
-from caderneta.functions.money import money_text
+from caderneta.functions.money import MONEY, money_text
 from caderneta.functions.text import filled
+from caderneta.operators.frames import empty_frame
 from caderneta.operators.ordering import top_rows
 from caderneta.report.periods import PERIODS
-from caderneta.sources.tables import SCHEMAS, empty_table
+from caderneta.sources.tables import SCHEMAS
 from caderneta.sources.warehouse import Warehouse
 
 TABLE = "historico_ia"
@@ -20,9 +22,11 @@ NO_HINT = "IA indisponível."
 
 REMEMBERED_HINTS = 3
 
+_METRICS_SHAPE = "ticket_medio STRING, periodos MAP<STRING, STRUCT<valor: STRING, qtd: STRING>>"
+
 
 def due_time(report_date: date) -> datetime:
-    """When a day's report is due. Runs that stand for a past day are logged with this time."""
+    """When a day's report is due. A run that is given no time of its own is logged with this one."""
     return datetime.combine(report_date, time(11))
 
 
@@ -40,14 +44,14 @@ def read(warehouse: Warehouse, per_business: bool = False) -> DataFrame:
 
 
 def _empty(warehouse: Warehouse, per_business: bool) -> DataFrame:
-    return empty_table(warehouse.spark, (f"{BUSINESS} BIGINT, " if per_business else "") + SCHEMAS[TABLE])
+    return empty_frame(warehouse.spark, (f"{BUSINESS} BIGINT, " if per_business else "") + SCHEMAS[TABLE])
 
 
 def recent(log: DataFrame, count: int = REMEMBERED_HINTS) -> DataFrame:
     """The latest hints, newest first, which today's hint must not repeat."""
     by = business_key(log)
-    latest = top_rows(log, ["data_referencia DESC", "criado_em DESC", "insight_gerado"], count, by)
-    return latest.selectExpr(*by, "posicao", "data_referencia", "insight_gerado")
+    latest = top_rows(log, [F.desc("data_referencia"), F.desc("criado_em"), "insight_gerado"], count, by)
+    return latest.select(*by, "posicao", "data_referencia", "insight_gerado")
 
 
 def entries(figures: DataFrame, logged_at: datetime) -> DataFrame:
@@ -57,23 +61,24 @@ def entries(figures: DataFrame, logged_at: datetime) -> DataFrame:
     text), which ``to_json`` cannot produce.
     """
     period_layouts = ", ".join(json.dumps(label) + ': {"valor": "{}", "qtd": {}}' for label in PERIODS.values())
-    values = [sql for period in PERIODS for sql in (money_text(f"valor_{period}"), f"qtd_{period}")]
     layout = '{"ticket_medio": "{}", "periodos": {' + period_layouts + "}}"
-    return figures.selectExpr(
+    values = [value for period in PERIODS for value in (money_text(f"valor_{period}"), f"qtd_{period}")]
+    return figures.select(
         *business_key(figures),
         "data_referencia",
         "insight_gerado",
-        f"{filled(layout, money_text('ticket_medio'), *values)} AS metricas_json",
-        f"TIMESTAMP_NTZ'{logged_at:%Y-%m-%d %H:%M:%S.%f}' AS criado_em",
+        filled(layout, money_text("ticket_medio"), *values).alias("metricas_json"),
+        F.lit(logged_at.isoformat()).cast("timestamp_ntz").alias("criado_em"),
     )
 
 
 def logged_metrics(log: DataFrame) -> DataFrame:
     """The JSON of each logged run as typed columns. Unreadable figures, such as 'nan', are null."""
-    shape = "ticket_medio STRING, periodos MAP<STRING, STRUCT<valor: STRING, qtd: STRING>>"
-    columns = ["try_cast(metrics.ticket_medio AS DECIMAL(38,2)) AS ticket_medio"]
+    metrics = F.col("metrics")
+    columns = [metrics["ticket_medio"].try_cast(MONEY).alias("ticket_medio")]
     for period, label in PERIODS.items():
-        columns.append(f"try_cast(metrics.periodos['{label}'].valor AS DECIMAL(38,2)) AS valor_{period}")
-        columns.append(f"try_cast(metrics.periodos['{label}'].qtd AS BIGINT) AS qtd_{period}")
-    parsed = log.selectExpr("*", f"from_json(metricas_json, '{shape}') AS metrics")
-    return parsed.selectExpr(*business_key(log), "data_referencia", "criado_em", *columns)
+        figures = metrics["periodos"][label]
+        columns.append(figures["valor"].try_cast(MONEY).alias(f"valor_{period}"))
+        columns.append(figures["qtd"].try_cast("long").alias(f"qtd_{period}"))
+    parsed = log.withColumn("metrics", F.from_json("metricas_json", _METRICS_SHAPE))
+    return parsed.select(*business_key(log), "data_referencia", "criado_em", *columns)

@@ -1,82 +1,95 @@
 """The report's leaders: best neighbourhood, busiest slot, best referrer and most valuable clients.
 
-The ``best_`` functions give at most one row per business. ``labelled`` makes that exactly one row,
-with a placeholder text where there is no leader.
+The ``best_`` functions give at most one row per business. Once their rows stand side by side, the
+``_label`` columns name each leader, or a placeholder where there is none.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from caderneta.business import business_key, client_status
+from caderneta.functions.columns import ColumnOrName
 from caderneta.functions.dates import day_period, weekday_name
-from caderneta.functions.money import money
+from caderneta.functions.money import money_sum
 from caderneta.functions.text import filled
-from caderneta.operators.frames import aggregate, side_by_side
+from caderneta.models.marts import registration_counts
+from caderneta.operators.joins import lookup
+from caderneta.operators.lineage import materialize
 from caderneta.operators.ordering import best_row, top_rows
 
 VIP_COUNT = 5
-VIP_ORDER = ("total_gasto_ltv DESC", "cliente_id", "nome")
 
-TOP_BAIRRO = "coalesce(bairro, 'Indefinido') AS top_bairro"
-TOP_HORARIO = "IF(slot_lines IS NULL, 'Sem dados', slot) AS top_horario"
-TOP_INDICADOR = "coalesce(referrer, 'Nenhum') AS top_indicador"
-
-
-def labelled(leader: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of a leader, evaluated on nulls if there is none."""
-    by = business_key(leader)
-    return side_by_side([leader], by).selectExpr(*by, *columns)
+# What the report shows where there is no leader, and where the model behind one cannot be read.
+NO_NEIGHBOURHOOD = "Indefinido"
+NO_DATA = "Sem dados"
+NO_REFERRER = "Nenhum"
+UNAVAILABLE = "N/A"
 
 
 def best_neighbourhood(dashboard: DataFrame) -> DataFrame:
     """The ``bairro`` whose clients have the greatest ``total`` lifetime value."""
     by = business_key(dashboard)
-    located = dashboard.where("bairro IS NOT NULL")
-    totals = aggregate(located, [*by, "bairro"], f"{money('sum(total_gasto_ltv)')} AS total")
-    return best_row(totals, ["total DESC", "bairro"], by)
+    located = dashboard.where(F.isnotnull("bairro"))
+    totals = located.groupBy(*by, "bairro").agg(money_sum("total_gasto_ltv").alias("total"))
+    return best_row(totals, [F.desc("total"), "bairro"], by)
+
+
+def neighbourhood_label() -> Column:
+    """``top_bairro``, from the columns of ``best_neighbourhood``."""
+    return F.coalesce("bairro", F.lit(NO_NEIGHBOURHOOD)).alias("top_bairro")
 
 
-def slot_counts(sale_lines: DataFrame) -> DataFrame:
-    """Sale lines per weekday and period. Undated lines form the null ``slot``."""
-    slot = filled("{} - {}", "dia_da_semana", "periodo_dia")
-    return aggregate(sale_lines, [*business_key(sale_lines), f"{slot} AS slot"], "count(*) AS slot_lines")
+def best_slot(sale_lines: DataFrame) -> DataFrame:
+    """The ``slot`` of weekday and period with the most ``slot_lines``. Undated lines form the null slot."""
+    return _busiest(sale_lines.groupBy(*business_key(sale_lines), "dia_da_semana", "periodo_dia").count())
 
 
-def slot_counts_from_sales(priced_sales: DataFrame, clients: DataFrame) -> DataFrame:
-    """``slot_counts`` without building the sale lines: sales per phone and slot times its registrations."""
+def best_slot_from_sales(priced_sales: DataFrame, clients: DataFrame) -> DataFrame:
+    """``best_slot`` without building the sale lines: a sale weighs as much as its phone has registrations."""
     by = business_key(priced_sales)
-    key = [*by, "cliente_id"]
-    slot = filled("{} - {}", weekday_name("dayofweek(data_venda)"), day_period("hour(data_venda)"))
-    sales = aggregate(priced_sales, [*key, f"{slot} AS slot"], "count(*) AS qtd")
-    repeated = aggregate(clients, key, "count(*) AS registrations").where("registrations > 1")
-    lines = "sum(qtd * coalesce(registrations, 1)) AS slot_lines"
-    return aggregate(sales.join(repeated, key, "left"), [*by, "slot"], lines)
+    repeated = materialize(registration_counts(clients).where(F.col("registrations") > 1))
+    hours = (
+        lookup(priced_sales, repeated, [*by, "cliente_id"])
+        .groupBy(*by, F.dayofweek("data_venda").alias("weekday"), F.hour("data_venda").alias("hour"))
+        .agg(F.sum(F.coalesce("registrations", F.lit(1))).alias("count"))
+    )
+    labels = {"dia_da_semana": weekday_name(F.col("weekday")), "periodo_dia": day_period(F.col("hour"))}
+    return _busiest(hours.withColumns(labels))
+
+
+def _busiest(counts: DataFrame) -> DataFrame:
+    by = business_key(counts)
+    slot = filled("{} - {}", "dia_da_semana", "periodo_dia").alias("slot")
+    slots = counts.groupBy(*by, slot).agg(F.sum("count").alias("slot_lines"))
+    return best_row(slots, [F.desc("slot_lines"), "slot"], by)
 
 
-def best_slot(counts: DataFrame) -> DataFrame:
-    """The ``slot`` with the most ``slot_lines``."""
-    return best_row(counts, ["slot_lines DESC", "slot"], business_key(counts))
+def slot_label() -> Column:
+    """``top_horario``, from the columns of ``best_slot``."""
+    return F.when(F.isnull("slot_lines"), NO_DATA).otherwise(F.col("slot")).alias("top_horario")
 
 
 def best_referrer(referrers: DataFrame) -> DataFrame:
-    """The row of the referral mart with the most referrals, with its ``referrer`` label."""
+    """The row of the referral mart with the most referrals, with its ``referrer`` text."""
     by = business_key(referrers)
-    return best_row(referrers, ["total_indicados DESC", "nome_padrinho", "telefone_padrinho"], by).selectExpr(
-        *by,
-        f"{filled('{} ({} inds)', 'nome_padrinho', 'total_indicados')} AS referrer",
-        "telefone_padrinho",
-        "total_indicados",
-    )
+    best = best_row(referrers, [F.desc("total_indicados"), "nome_padrinho", "telefone_padrinho"], by)
+    text = filled("{} ({} inds)", "nome_padrinho", "total_indicados")
+    return best.select(*by, text.alias("referrer"), "telefone_padrinho", "total_indicados")
+
+
+def referrer_label() -> Column:
+    """``top_indicador``, from the columns of ``best_referrer``."""
+    return F.coalesce("referrer", F.lit(NO_REFERRER)).alias("top_indicador")
+
+
+def vip_order() -> list[ColumnOrName]:
+    """The order of client mart rows from the most valuable down."""
+    return [F.desc("total_gasto_ltv"), "cliente_id", "nome"]
 
 
 def vips(dashboard: DataFrame, count: int = VIP_COUNT) -> DataFrame:
     """The clients with the highest lifetime value, each marked as active or missing."""
-    by = business_key(dashboard)
-    return top_rows(dashboard, VIP_ORDER, count, by).selectExpr(
-        *by,
-        "posicao",
-        "cliente_id",
-        "nome",
-        "total_gasto_ltv",
-        "dias_desde_ultima_visita",
-        f"{client_status('dias_desde_ultima_visita')} AS status",
+    by, days_away = business_key(dashboard), F.col("dias_desde_ultima_visita")
+    return top_rows(dashboard, vip_order(), count, by).select(
+        *by, "posicao", "cliente_id", "nome", "total_gasto_ltv", days_away, client_status(days_away).alias("status")
     )

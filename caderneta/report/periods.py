@@ -2,20 +2,18 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from caderneta.business import business_key
-from caderneta.functions.dates import date_literal, date_of, is_midnight, month_of
-from caderneta.functions.money import money, money_or_zero, ratio, rounded_ratio
-from caderneta.operators.frames import aggregate, fill_calendar, select_once
+from caderneta.functions.dates import date_literal, is_midnight, month_of
+from caderneta.functions.money import money, money_or_zero, money_sum, ratio, rounded_ratio
+from caderneta.operators.frames import fill_calendar, select_once
 
 # Column suffix and label of each period, in the order of the report.
 PERIODS = {"ontem": "Ontem", "semana": "Semana Atual", "mes": "Mês Atual"}
 PERIOD_COLUMNS = tuple(f"{measure}_{period}" for period in PERIODS for measure in ("valor", "qtd"))
 
-# The mean ticket of ``period_totals`` as the report prints it.
-ROUNDED_TICKET = f"{money(rounded_ratio('faturamento_total', 'total_vendas', 2))} AS ticket_medio"
-
 
 def period_totals(priced_sales: DataFrame, report_date: date) -> DataFrame:
     """``total_vendas``, ``faturamento_total`` and each period's value and count, in one pass.
@@ -24,44 +22,59 @@ def period_totals(priced_sales: DataFrame, report_date: date) -> DataFrame:
     were entered with a date only. ``backfill`` shows the whole day beside it. Weeks start on
     Monday, and week and month include prepaid sales dated after the report.
     """
+    time, value = F.col("data_venda"), F.col("valor_faturamento")
     monday = report_date - timedelta(days=report_date.weekday())
     within = {
-        "ontem": f"data_venda = CAST({date_literal(report_date - timedelta(days=1))} AS TIMESTAMP_NTZ)",
-        "semana": f"datediff({date_of('data_venda')}, {date_literal(monday)}) BETWEEN 0 AND 6",
-        "mes": f"{month_of('data_venda')} = {date_literal(report_date.replace(day=1))}",
+        "ontem": time == date_literal(report_date - timedelta(days=1)).cast("timestamp_ntz"),
+        "semana": F.datediff(F.to_date(time), date_literal(monday)).between(0, 6),
+        "mes": month_of(time) == date_literal(report_date.replace(day=1)),
     }
-    measures = ["count(*) AS total_vendas", f"{money('sum(valor_faturamento)')} AS faturamento_total"]
+    measures = [F.count("*").alias("total_vendas"), money_sum(value).alias("faturamento_total")]
     for period, condition in within.items():
-        measures.append(f"{money(f'sum(IF({condition}, valor_faturamento, 0.00))')} AS valor_{period}")
-        measures.append(f"count_if({condition}) AS qtd_{period}")
-    return aggregate(priced_sales, business_key(priced_sales), *measures)
+        measures.append(money_sum(F.when(condition, value).otherwise(0)).alias(f"valor_{period}"))
+        measures.append(F.count_if(condition).alias(f"qtd_{period}"))
+    by = business_key(priced_sales)
+    return select_once(priced_sales, time, value, keep=by).groupBy(*by).agg(*measures)
+
+
+def rounded_ticket() -> Column:
+    """The mean ticket of ``period_totals`` as the report prints it, rounded to cents."""
+    return money(rounded_ratio(F.col("faturamento_total"), F.col("total_vendas").cast("decimal(16,0)"), 2))
 
 
 def wide(totals: DataFrame) -> DataFrame:
-    """The mean ticket and the period columns of ``period_totals``."""
-    ticket = ratio("faturamento_total", "total_vendas")
-    return totals.selectExpr(*business_key(totals), f"{ticket} AS ticket_medio", *PERIOD_COLUMNS)
+    """The unrounded mean ticket and the period columns of ``period_totals``."""
+    ticket = ratio("faturamento_total", "total_vendas").alias("ticket_medio")
+    return totals.select(*business_key(totals), ticket, *PERIOD_COLUMNS)
 
 
 def long(totals: DataFrame) -> DataFrame:
     """``period_totals`` as one labelled row per period."""
-    rows = ", ".join(
-        f"'{label}', {position}, valor_{period}, qtd_{period}"
+    rows = [
+        F.struct(
+            F.lit(label).alias("periodo"),
+            F.lit(position).alias("posicao"),
+            F.col(f"valor_{period}").alias("valor"),
+            F.col(f"qtd_{period}").alias("qtd"),
+        )
         for position, (period, label) in enumerate(PERIODS.items(), start=1)
-    )
-    return totals.selectExpr(*business_key(totals), f"stack({len(PERIODS)}, {rows}) AS (periodo, posicao, valor, qtd)")
+    ]
+    return totals.select(*business_key(totals), F.inline(F.array(*rows)))
 
 
 def daily_totals(priced_sales: DataFrame) -> DataFrame:
     """Per ``day`` with sales: ``qtd`` and ``valor``, and the parts of both that are timed at midnight."""
-    dated = select_once(priced_sales, "data_venda", "valor_faturamento").where("data_venda IS NOT NULL")
-    return aggregate(
-        dated,
-        [f"{date_of('data_venda')} AS day"],
-        "count(*) AS qtd",
-        "sum(valor_faturamento) AS valor",
-        f"count_if({is_midnight('data_venda')}) AS midnight_qtd",
-        f"sum(IF({is_midnight('data_venda')}, valor_faturamento, 0.00)) AS midnight_valor",
+    value, midnight = F.col("valor_faturamento"), is_midnight("data_venda")
+    return (
+        select_once(priced_sales, "data_venda", value)
+        .where(F.isnotnull("data_venda"))
+        .groupBy(F.to_date("data_venda").alias("day"))
+        .agg(
+            F.count("*").alias("qtd"),
+            F.sum(value).alias("valor"),
+            F.count_if(midnight).alias("midnight_qtd"),
+            F.sum(F.when(midnight, value).otherwise(0)).alias("midnight_valor"),
+        )
     )
 
 
@@ -70,16 +83,19 @@ def backfill(priced_sales: DataFrame, report_date: date) -> DataFrame:
 
     The windows run over one row per calendar day.
     """
-    days = fill_calendar(daily_totals(priced_sales), "day", report_date)
-    earlier = "ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+    def before(measure: str, *period: Column) -> Column:
+        earlier_days = Window.partitionBy(*period).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        return F.sum(measure).over(earlier_days)
+
     periods = {
-        "ontem": "lag(midnight_{}) OVER (ORDER BY day)",
-        "dia_anterior": "lag({}) OVER (ORDER BY day)",
-        "semana": f"sum({{}}) OVER (PARTITION BY trunc(day, 'WEEK') {earlier})",
-        "mes": f"sum({{}}) OVER (PARTITION BY trunc(day, 'MONTH') {earlier})",
+        "ontem": lambda measure: F.lag(f"midnight_{measure}").over(Window.orderBy("day")),
+        "dia_anterior": lambda measure: F.lag(measure).over(Window.orderBy("day")),
+        "semana": lambda measure: before(measure, F.trunc("day", "week")),
+        "mes": lambda measure: before(measure, F.trunc("day", "month")),
     }
-    columns = [f"{ratio(f'sum(valor) OVER ({earlier})', f'sum(qtd) OVER ({earlier})')} AS ticket_medio"]
+    columns = [F.col("day").alias("data_referencia"), ratio(before("valor"), before("qtd")).alias("ticket_medio")]
     for period, total in periods.items():
-        columns.append(f"{money_or_zero(total.format('valor'))} AS valor_{period}")
-        columns.append(f"coalesce({total.format('qtd')}, 0) AS qtd_{period}")
-    return days.selectExpr("day AS data_referencia", *columns)
+        columns.append(money_or_zero(total("valor")).alias(f"valor_{period}"))
+        columns.append(F.zeroifnull(total("qtd")).alias(f"qtd_{period}"))
+    return fill_calendar(daily_totals(priced_sales), "day", report_date).select(*columns)

@@ -3,10 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caderneta.business import DEFAULT_REPORT_DATE
 from caderneta.functions.dates import date_literal
-from caderneta.functions.text import literal
 from caderneta.models import marts
 from caderneta.models.books import Books
 from caderneta.operators.frames import side_by_side
@@ -37,20 +37,20 @@ def kpi_backfill(spark: SparkSession, data_dir: str, report_date: date = DEFAULT
 def top_bairro(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhood whose clients have spent the most."""
     dashboard = Books.from_folder(spark, data_dir).dashboard(DEFAULT_REPORT_DATE)
-    return leaders.labelled(leaders.best_neighbourhood(dashboard), leaders.TOP_BAIRRO, "total")
+    return side_by_side([leaders.best_neighbourhood(dashboard)]).select(leaders.neighbourhood_label(), "total")
 
 
 def top_horario(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest combination of weekday and period of day."""
     books = Books.from_folder(spark, data_dir)
-    slot = leaders.best_slot(leaders.slot_counts_from_sales(books.priced_sales, books.clients))
-    return leaders.labelled(slot, leaders.TOP_HORARIO, "coalesce(slot_lines, 0) AS qtd")
+    slot = leaders.best_slot_from_sales(books.priced_sales, books.clients)
+    return side_by_side([slot]).select(leaders.slot_label(), F.zeroifnull("slot_lines").alias("qtd"))
 
 
 def top_indicador(spark: SparkSession, data_dir: str) -> DataFrame:
     """The referrer with the most referrals."""
     referrer = leaders.best_referrer(marts.referrers_without_sales(Books.from_folder(spark, data_dir).clients))
-    return leaders.labelled(referrer, leaders.TOP_INDICADOR, "telefone_padrinho", "total_indicados")
+    return side_by_side([referrer]).select(leaders.referrer_label(), "telefone_padrinho", "total_indicados")
 
 
 def top_clientes(spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE) -> DataFrame:
@@ -62,7 +62,8 @@ def meta_atingimento(spark: SparkSession, data_dir: str, report_date: date = DEF
     """Progress toward this month's goal: percent reached, amount and sales missing, and the bar's state."""
     books = Books.from_folder(spark, data_dir)
     parts = [periods.period_totals(books.priced_sales, report_date), goals.current_goal(books.goals, report_date)]
-    return goals.with_progress(side_by_side(parts, [])).selectExpr("meta_status AS status", *goals.PROGRESS_COLUMNS)
+    progress = goals.with_progress(side_by_side(parts))
+    return progress.select(F.col("meta_status").alias("status"), *goals.PROGRESS_COLUMNS)
 
 
 def monthly_goal_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,11 +103,12 @@ def historico_append(
     """Log the day's metrics in the warehouse, whose log starts from the folder's, and return the log."""
     warehouse = Warehouse(spark, warehouse_dir)
     history.create_if_missing(warehouse, earlier=read_table(spark, data_dir, history.TABLE))
-    metrics = _period_totals(spark, data_dir, report_date).selectExpr(
-        "*",
-        f"{date_literal(report_date)} AS data_referencia",
-        periods.ROUNDED_TICKET,
-        f"{literal(history.NO_HINT)} AS insight_gerado",
+    metrics = _period_totals(spark, data_dir, report_date).withColumns(
+        {
+            "data_referencia": date_literal(report_date),
+            "ticket_medio": periods.rounded_ticket(),
+            "insight_gerado": F.lit(history.NO_HINT),
+        }
     )
     warehouse.table(history.TABLE).append(history.entries(metrics, history.due_time(report_date)))
     return history.read(warehouse)
@@ -123,4 +125,4 @@ def report_hint(spark: SparkSession, data_dir: str, report_date: date = DEFAULT_
     books = Books.from_folder(spark, data_dir)
     report, _ = figures.from_books(books, report_date)
     hinted = hints.write_hints(report, audience.summary(books.clients, report_date), historico_recente(spark, data_dir))
-    return hinted.selectExpr("data_referencia", "tactic", "insight_gerado AS hint")
+    return hinted.select("data_referencia", "tactic", F.col("insight_gerado").alias("hint"))

@@ -1,7 +1,8 @@
 """The Spark session that the command line uses, and a way to run independent actions side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -34,3 +35,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def run_for_each(spark: SparkSession, action: Callable[[str], Any], names: Collection[str]) -> dict[str, Any]:
+    """``run_together`` for one action and several names. Returns the results by name."""
+    return dict(zip(names, run_together(spark, *(partial(action, name) for name in names))))

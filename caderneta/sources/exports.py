@@ -6,111 +6,127 @@ so the text is not carried through aggregations.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caderneta.functions import csv_text
-from caderneta.functions.text import literals
-from caderneta.operators.frames import aggregate, select_once
-from caderneta.sources.tables import REQUIRED_COLUMNS, read_table, spread
+from caderneta.operators.frames import select_once
+from caderneta.sources.tables import REQUIRED_COLUMNS, read_table
 
 EXPORT_COLUMNS = ("export_id", "empresa_id", "aba", "baixado_em")
 
-# Exports of one business and tab are ordered by this value.
-EXPORT_ORDER = "struct(baixado_em, export_id)"
+# One tab of one business.
+SHEET = ("empresa_id", "aba")
 
 
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``sheet_exports`` table of a data folder."""
-    return spread(read_table(spark, data_dir, "sheet_exports"), "export_id")
+    return read_table(spark, data_dir, "sheet_exports")
+
+
+def of_tab(exports: DataFrame, tab: str) -> DataFrame:
+    """The exports of one tab."""
+    return exports.where(F.col("aba") == tab)
+
+
+def export_order() -> Column:
+    """The value by which the exports of one sheet are ordered."""
+    return F.struct("baixado_em", "export_id")
 
 
 def latest_ids(exports: DataFrame) -> DataFrame:
-    """The ``export_id`` of the latest export of each business and tab, usable or not."""
-    return aggregate(exports, ["empresa_id", "aba"], f"max({EXPORT_ORDER}).export_id AS export_id").select("export_id")
+    """The ``export_id`` of the latest export of each sheet, usable or not."""
+    return exports.groupBy(*SHEET).agg(F.max(export_order()).alias("latest")).select("latest.export_id")
 
 
 def latest(exports: DataFrame) -> DataFrame:
-    """The latest export of each business and tab."""
+    """The latest export of each sheet."""
     return exports.join(latest_ids(exports), "export_id", "left_semi")
 
 
 def with_header(exports: DataFrame) -> DataFrame:
-    """Add ``header`` (the lower-cased column names) and ``flaw`` ('no_header', 'html' or null)."""
+    """Exports with their ``header`` (the lower-cased column names) and ``flaw`` ('no_header', 'html' or null)."""
+    record = F.col("header_record")
     return select_once(
-        exports.selectExpr("*", f"{csv_text.header_record('conteudo')} AS header_record"),
-        *EXPORT_COLUMNS,
-        "conteudo",
-        f"{csv_text.column_names('header_record')} AS header",
-        f"{csv_text.header_flaw('header_record')} AS flaw",
+        exports.withColumn("header_record", csv_text.header_record("conteudo")),
+        csv_text.column_names(record).alias("header"),
+        csv_text.header_flaw(record).alias("flaw"),
+        keep=exports.columns,
     )
 
 
-def missing_columns() -> str:
-    """SQL for the required columns of an export's tab that its ``header`` lacks."""
-    required = " ".join(f"WHEN '{tab}' THEN array({literals(names)})" for tab, names in REQUIRED_COLUMNS.items())
-    return f"array_except(CASE aba {required} ELSE array() END, header)"
+def usable(exports: DataFrame) -> DataFrame:
+    """The exports that are CSV with a header, as ``with_header`` gives them."""
+    return with_header(exports).where(F.isnull("flaw"))
+
+
+def missing_columns() -> Column:
+    """The required columns of an export's tab that its ``header`` lacks; null for an unknown tab."""
+    required = F.coalesce(*(F.when(F.col("aba") == tab, F.lit(list(names))) for tab, names in REQUIRED_COLUMNS.items()))
+    return F.array_except(required, "header")
 
 
 def judge(exports: DataFrame) -> DataFrame:
-    """One row per export with its verdict and its counts of kept, short and rejected records.
+    """Exports with their ``verdict`` and their counts of kept, short and rejected records.
 
     A record with more fields than the header is rejected; one with fewer is kept and padded.
     The verdict is 'no_header' or 'html' for an unusable download, else 'empty' or 'ok'.
     """
-    widths = f"transform({csv_text.data_records('conteudo')}, record -> size({csv_text.fields('record')}))"
-    measured = with_header(exports).selectExpr(
-        "*", "IF(flaw IS NULL, size(header), NULL) AS expected", f"IF(flaw IS NULL, {widths}, NULL) AS widths"
-    )
+    is_usable, expected = F.isnull("flaw"), F.col("header_fields")
+    widths = F.transform(csv_text.data_records("conteudo"), lambda record: F.size(csv_text.fields(record)))
+    headed = with_header(exports).withColumn("header_fields", F.when(is_usable, F.size("header")).cast("long"))
+    tests = {
+        "kept_rows": lambda width: width <= expected,
+        "short_rows": lambda width: width < expected,
+        "rejected_rows": lambda width: width > expected,
+    }
     counted = select_once(
-        measured,
-        *EXPORT_COLUMNS,
-        "flaw",
-        "CAST(expected AS BIGINT) AS header_fields",
-        "CAST(array_size(filter(widths, width -> width <= expected)) AS BIGINT) AS kept_rows",
-        "CAST(array_size(filter(widths, width -> width < expected)) AS BIGINT) AS short_rows",
-        "CAST(array_size(filter(widths, width -> width > expected)) AS BIGINT) AS rejected_rows",
-        f"IF(flaw IS NULL, {missing_columns()}, NULL) AS missing_columns",
+        headed.withColumn("widths", F.when(is_usable, widths)),
+        *(F.array_size(F.filter("widths", test)).cast("long").alias(name) for name, test in tests.items()),
+        keep=headed.columns,
     )
-    return counted.selectExpr("* EXCEPT (flaw)", "coalesce(flaw, IF(kept_rows = 0, 'empty', 'ok')) AS verdict")
+    return counted.withColumn("verdict", F.coalesce("flaw", F.when(F.col("kept_rows") == 0, "empty").otherwise("ok")))
+
+
+def kept_records(exports: DataFrame, *per_export: Column) -> DataFrame:
+    """The records of usable exports that are not too long, with their ``record_text`` and ``fields``."""
+    return _records(exports, *per_export).where(F.size("fields") <= F.col("expected_fields"))
 
 
 def kept_rows(exports: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The kept records of usable exports as text ``columns``, found by header name.
 
     A column that the header lacks, a field that a short record lacks and a missing-value token
-    all give null.
+    all give null. The exports' own columns, except the text, are repeated on every row.
     """
-    places = [f"CAST(array_position(header, '{name}') AS INT) - 1 AS {name}" for name in columns]
-    found = (
-        _records(exports, *places)
-        .where("size(fields) <= expected_fields")
-        .selectExpr(*EXPORT_COLUMNS, *(f"get(fields, {name}) AS {name}" for name in columns))
+    places = [csv_text.place_of(name, "header").alias(name) for name in columns]
+    return (
+        kept_records(exports, *places)
+        .select(*_labels(exports), *(csv_text.unquoted(F.get("fields", F.col(name))).alias(name) for name in columns))
+        .withColumns({name: csv_text.cell(F.col(name)) for name in columns})
     )
-    texts = found.selectExpr(*EXPORT_COLUMNS, *(f"{csv_text.unquoted(name)} AS {name}" for name in columns))
-    return texts.selectExpr(*EXPORT_COLUMNS, *(f"{csv_text.cell(name)} AS {name}" for name in columns))
 
 
 def rejected_records(exports: DataFrame) -> DataFrame:
     """The records of usable exports that have too many fields, exactly as written."""
+    found = F.size("fields").cast("long")
     return (
         _records(exports)
-        .where("size(fields) > expected_fields")
-        .selectExpr(
-            "export_id",
-            "empresa_id",
-            "aba",
-            "CAST(expected_fields AS BIGINT) AS expected_fields",
-            "CAST(size(fields) AS BIGINT) AS found_fields",
-            "record_text",
-        )
+        .where(found > F.col("expected_fields"))
+        .select("export_id", *SHEET, "expected_fields", found.alias("found_fields"), "record_text")
     )
 
 
-def _records(exports: DataFrame, *per_export: str) -> DataFrame:
+def _labels(exports: DataFrame) -> list[str]:
+    return [name for name in exports.columns if name != "conteudo"]
+
+
+def _records(exports: DataFrame, *per_export: Column) -> DataFrame:
     """One row per data record with its ``fields``. ``per_export`` columns are computed before the split."""
-    usable = with_header(exports).where("flaw IS NULL")
-    return (
-        usable.selectExpr(*EXPORT_COLUMNS, "conteudo", "size(header) AS expected_fields", *per_export)
-        .selectExpr("* EXCEPT (conteudo)", f"explode({csv_text.data_records('conteudo')}) AS record_text")
-        .selectExpr("*", f"explode(array({csv_text.fields('record_text')})) AS fields")
+    records = (
+        usable(exports)
+        .select(*exports.columns, F.size("header").cast("long").alias("expected_fields"), *per_export)
+        .withColumn("record_text", F.explode(csv_text.data_records("conteudo")))
+        .drop("conteudo")
     )
+    return select_once(records, csv_text.fields(F.col("record_text")).alias("fields"), keep=records.columns)

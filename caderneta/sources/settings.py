@@ -1,9 +1,18 @@
 """Each business's JSON settings: its name and how its report should speak."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from caderneta.functions.text import filled, one_line
+from caderneta.sources.tables import read_table
 
 SETTINGS = ("nome_empresa", "tipo_negocio", "foco_estrategico", "tom_de_voz")
 
+UNNAMED_BUSINESS = "Seu negócio"
+
 
 def parse_settings(configs: DataFrame) -> DataFrame:
     """Replace ``config_json`` by ``is_valid``, ``is_complete`` and one column per setting.
@@ -13,25 +22,29 @@ def parse_settings(configs: DataFrame) -> DataFrame:
     kept = [name for name in configs.columns if name != "config_json"]
     # Spark's parser ignores whatever follows the first value. Only a text without such a
     # remainder parses both as an object's member and as an array's element.
-    parsed = configs.selectExpr(
-        *kept,
-        """variant_get(try_parse_json(concat('{"value":', config_json, '}')), '$.value') AS document""",
-        "try_parse_json(concat('[', config_json, ']')) IS NOT NULL AS stands_alone",
-    )
-    members = parsed.selectExpr(
-        *kept,
-        "coalesce(stands_alone AND startswith(schema_of_variant(document), 'OBJECT'), false) AS is_valid",
-        *(f"variant_get(document, '$.{name}') AS {name}" for name in SETTINGS),
-    )
-    typed = members.selectExpr(
-        *kept,
-        "is_valid",
-        *(f"IF(is_valid AND schema_of_variant({name}) = 'STRING', {name}::STRING, NULL) AS {name}" for name in SETTINGS),
-    )
-    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in SETTINGS)
-    return typed.selectExpr(*kept, "is_valid", f"{is_complete} AS is_complete", *SETTINGS)
+    as_member = F.variant_get(F.try_parse_json(filled('{"value":{}}', "config_json")), "$.value", "variant")
+    as_element = F.try_parse_json(filled("[{}]", "config_json"))
+    is_object = F.col("config_json").rlike(r"^\s*\{")
+    parsed = configs.select(*kept, F.when(is_object & as_element.isNotNull(), as_member).alias("document"))
+
+    def setting(name: str) -> Column:
+        value = F.variant_get("document", f"$.{name}", "variant")
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")).alias(name)
+
+    typed = parsed.select(*kept, F.isnotnull("document").alias("is_valid"), *map(setting, SETTINGS))
+    return typed.select(*kept, "is_valid", reduce(and_, map(F.isnotnull, SETTINGS)).alias("is_complete"), *SETTINGS)
+
+
+def read_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settings of all businesses, from the ``config_empresas`` table of a data folder."""
+    return parse_settings(read_table(spark, data_dir, "config_empresas"))
 
 
 def read_settings_file(spark: SparkSession, path: str) -> DataFrame:
     """The settings of a single business, from its JSON file."""
     return parse_settings(spark.read.text(path, wholetext=True).toDF("config_json"))
+
+
+def display_name() -> Column:
+    """``nome_empresa`` on one line, or a neutral stand-in where it is missing or blank."""
+    return F.coalesce(F.nullif(one_line("nome_empresa"), F.lit("")), F.lit(UNNAMED_BUSINESS))

@@ -24,8 +24,11 @@ SCHEMAS = {
     "config_empresas": "empresa_id BIGINT, config_json STRING",
 }
 
-# Between these sizes a table is worth parsing on all cores but tends to be stored as one or two row groups.
-SPREAD_BYTES = range(1 << 20, 128 << 20)
+# Parsing is worth a task of its own from this many compressed bytes on.
+_TASK_BYTES = 256 << 10
+
+# With fewer bytes per core than this, a scan leaves most cores idle.
+_SCAN_BYTES_PER_CORE = 2 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,24 +38,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     instead of turning into nulls.
     """
     reader = spark.read if name in RAW_TABLES.values() else spark.read.schema(SCHEMAS[name])
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    table = reader.parquet(f"{data_dir}/{name}.parquet")
+    return _spread(table, estimated_bytes(table))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The files of a table as a stream, including those that land later."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # As a glob pattern the path may name a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A frame without rows, which the optimizer knows to be empty."""
-    return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+    path = f"{data_dir}/{{{name}.parquet}}"
+    return _spread(reader.parquet(path), estimated_bytes(spark.read.schema(SCHEMAS[name]).parquet(path)))
 
 
-def spread(table: DataFrame, key: str) -> DataFrame:
+def _spread(table: DataFrame, size: int) -> DataFrame:
     """Deal a table of few row groups out to all cores. Larger tables are split by the scan itself."""
-    if estimated_bytes(table) not in SPREAD_BYTES:
-        return table
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, key) if 2 * len(table.inputFiles()) < cores else table
+    tasks = min(cores, size // _TASK_BYTES)
+    if tasks < 4 or size >= cores * _SCAN_BYTES_PER_CORE:
+        return table
+    return table.repartition(tasks, "_metadata.row_index").select(*table.columns)

@@ -1,28 +1,34 @@
 """Published Parquet tables that a stopped job cannot leave half-written.
 
-Every write goes to a new folder. It becomes visible when a small manifest, which lists the
-table's current folders, is created next to it. The manifest's name carries the label of the batch
-that wrote it, which is how a batch that is delivered again is recognised. Nothing is overwritten
-or removed, and each table expects one writer at a time.
+Spark's own overwrite mode empties a table before it writes, so a failure in between loses it. Here
+every write goes to a new folder and becomes visible when a small manifest, which lists the table's
+current folders, is created next to it. The manifest's name carries the label of the batch that
+wrote it, which is how a batch that is delivered again is recognised. Nothing is overwritten or
+removed, and each table expects one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from hashlib import sha256
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caderneta.operators.frames import union_all
+from caderneta.operators.frames import empty_frame, union_all
 from caderneta.operators.joins import lookup
 from caderneta.operators.lineage import scratch_path
 from caderneta.storage import Folder
 
-# Upserts are folded into one folder when this many have piled up.
+# Upserts are folded into one write when this many have piled up.
 COMPACT_AFTER = 16
 
+_WRITE, _DELETED = "_write", "_deleted"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class MissingTableError(LookupError):
     """The table has not been published yet."""
@@ -37,14 +43,20 @@ class Manifest:
     schema: dict = field(default_factory=dict)
     folders: Sequence[str] = ()
     keys: Sequence[str] = ()
-    partition_column: str | None = None
+    partition_by: str | None = None
+
+    @property
+    def writes(self) -> set[str]:
+        """The writes that contribute to this version."""
+        return {folder.partition("/")[0] for folder in self.folders}
 
 
 class Warehouse:
     """The tables under one root folder.
 
-    Without a root they go to scratch space and last as long as the application. With a
-    ``database``, replaced and appended tables are also published as views of that catalog database.
+    Without a root they go to scratch space and last as long as the application. A ``database`` is
+    created in Spark's catalog if it is missing, and gets a view of each table that has neither
+    keys nor partitions.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
@@ -52,29 +64,38 @@ class Warehouse:
         self.root = str(root).rstrip("/") if root else scratch_path(spark, "warehouse")
         self.database = database
         if database:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+            spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
 
-    def table(self, name: str) -> "Table":
-        """A handle on a table, whether or not it exists yet."""
-        return Table(self, name)
+    def table(self, name: str, keys: Sequence[str] = (), partition_by: str | None = None) -> "Table":
+        """A handle on a table, whether or not it exists yet.
+
+        ``keys`` identify rows for upserts. ``partition_by`` names a date column, which must follow
+        from the keys if there are any. A table remembers both once it has been written.
+        """
+        return Table(self, name, keys, partition_by)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         return self.table(name).read()
 
+    def versions(self, names: Sequence[str]) -> str:
+        """A text that changes whenever one of these tables does, to label work that is based on them."""
+        return ",".join(f"{name}@{self.table(name).manifest().version}" for name in names)
+
 
 class Table:
     """One table of a warehouse."""
 
-    def __init__(self, warehouse: Warehouse, name: str):
+    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], partition_by: str | None):
         self.name = name
         self._warehouse = warehouse
         self._folder = Folder(warehouse.spark.sparkContext, f"{warehouse.root}/{name}")
+        self._unpublished = Manifest(keys=list(keys), partition_by=partition_by)
 
     def manifest(self) -> Manifest:
         """The current version; version 0 if nothing has been published."""
         name = self._folder.last_name("_manifest-*.json")
-        return Manifest(**json.loads(self._folder.read_text(name))) if name else Manifest()
+        return Manifest(**json.loads(self._folder.read_text(name))) if name else self._unpublished
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -84,95 +105,99 @@ class Table:
         """Whether a write with this label has ever completed."""
         return batch is not None and self._folder.last_name(f"_manifest-*-{_digest(batch)}.json") is not None
 
-    def read(self) -> DataFrame:
-        """The rows of the current version. Later writes do not change the returned frame."""
-        manifest = self.manifest()
-        if not manifest.version:
+    def is_from(self, batch: str | None) -> bool:
+        """Whether the latest write has this label."""
+        return batch is not None and self.manifest().batch == batch
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The rows of the current version. Later writes do not change the returned frame.
+
+        ``among`` keeps only the rows that match one of its distinct rows. In a table with keys its
+        columns must be keys, and other rows are dropped before the newest of each key is chosen.
+        """
+        current = self.manifest()
+        if not current.version:
             raise MissingTableError(f"table {self.name} has not been published in {self._warehouse.root}")
-        spark, schema = self._warehouse.spark, StructType.fromJson(manifest.schema)
-        if not manifest.folders:
-            return spark.createDataFrame([], schema)
-        paths = [f"{self._folder.path}/{folder}" for folder in manifest.folders]
-        rows = spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
-        if manifest.keys and len(paths) > 1:
-            newest = f"rank() OVER (PARTITION BY {', '.join(manifest.keys)} ORDER BY _write DESC) AS _age"
-            rows = rows.selectExpr("*", newest).where("_age = 1")
-        if "_deleted" in schema.names:
-            rows = rows.where("_deleted IS NOT TRUE")
-        return rows.selectExpr(*(name for name in schema.names if name != "_deleted"))
+        spark, schema = self._warehouse.spark, StructType.fromJson(current.schema)
+        paths = [f"{self._folder.path}/{folder}" for folder in current.folders]
+        reader = spark.read.schema(schema).option("basePath", self._folder.path)
+        rows = reader.parquet(*paths) if paths else empty_frame(spark, schema)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        if current.keys and len(current.writes) > 1:
+            # With the partition column in the window, filters on it still reach the scan.
+            same_key = Window.partitionBy(*current.keys, *filter(None, [current.partition_by]))
+            rows = rows.withColumn("_age", F.rank().over(same_key.orderBy(F.desc(_WRITE)))).where(F.col("_age") == 1)
+        if _DELETED in schema.names:
+            rows = rows.where(~F.col(_DELETED).eqNullSafe(True))
+        return rows.select(*(name for name in schema.names if name != _DELETED))
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Replace the table in full and return what was published."""
         current = self.manifest()
-        self._commit(current, rows, batch, [self._write(current, rows)])
+        self._commit(current, rows, batch, self._write(current, rows))
         return self.read()
 
-    def replace_groups(self, rows: DataFrame, groups: DataFrame, batch: str | None = None) -> DataFrame:
-        """Replace the rows of the keys listed in ``groups``, keep all others, and return the table."""
-        if self.exists():
+    def replace_groups(self, rows: DataFrame, groups: DataFrame | None, batch: str | None = None) -> DataFrame:
+        """Replace the rows that match one of the distinct ``groups`` (all rows if None) and return the table."""
+        if groups is not None and self.exists():
             rows = rows.unionByName(lookup(self.read(), groups, groups.columns, "left_anti"))
         return self.replace(rows, batch)
 
-    def replace_partitions(self, rows: DataFrame, column: str, values: Collection | None = None) -> None:
-        """Replace the partitions with the given dates or numbers, or all, and touch no other file.
+    def replace_partitions(self, rows: DataFrame, is_replaced: Callable[[date | None], bool]) -> None:
+        """Replace the partitions whose date passes a test, and touch no other file.
 
         ``rows`` must lie within these partitions. One that receives no rows is left empty.
         """
         current = self.manifest()
-        folder = self._write(current, rows, column)
-        written = self._folder.names(f"{folder}/{column}=*")
-        kept = []
-        if values is not None:
-            replaced = {f"{column}={value}" for value in values}
-            if stray := set(written) - replaced:
-                raise ValueError(f"rows outside the partitions to replace: {sorted(stray)}")
-            kept = [path for path in current.folders if path.rpartition("/")[2] not in replaced]
-        self._commit(current, rows, None, kept + [f"{folder}/{name}" for name in written], partition_column=column)
+        written = self._write(current, rows)
+        if stray := [folder for folder in written if not is_replaced(_partition_date(folder))]:
+            raise ValueError(f"rows outside the partitions to replace: {stray}")
+        kept = [folder for folder in current.folders if not is_replaced(_partition_date(folder))]
+        self._commit(current, rows, None, kept + written)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows, unless this batch has been added before."""
         if not self.has_batch(batch):
             current = self.manifest()
-            self._commit(current, rows, batch, [*current.folders, self._write(current, rows)])
+            self._commit(current, rows, batch, [*current.folders, *self._write(current, rows)])
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: str, deleted: DataFrame | None = None) -> None:
-        """Let ``rows`` stand for their keys and drop the ``deleted`` keys, once per batch.
+    def upsert(self, rows: DataFrame, batch: str | None = None, deleted: DataFrame | None = None) -> None:
+        """Let ``rows`` stand for their keys and drop the ``deleted`` keys that ``rows`` lacks, once per batch.
 
         Only the changes are written. Readers take the newest write of each key.
         """
-        if self.has_batch(batch):
-            return
-        changes = rows.selectExpr("*", "false AS _deleted")
+        changes = rows.withColumn(_DELETED, F.lit(False))
         if deleted is not None:
-            changes = union_all(changes, deleted.selectExpr(*keys, "true AS _deleted"))
-        current = self.manifest()
-        self._commit(current, changes, batch, [*current.folders, self._write(current, changes)], keys=list(keys))
-        if len(current.folders) >= COMPACT_AFTER:
+            changes = union_all(changes, deleted.withColumn(_DELETED, F.lit(True)))
+        self.append(changes, batch)
+        if len(self.manifest().writes) > COMPACT_AFTER:
             self.compact()
 
     def compact(self) -> None:
-        """Rewrite the current rows into one folder, so that readers open fewer files."""
-        current = self.manifest()
-        if current.partition_column:
-            self.replace_partitions(self.read(), current.partition_column)
-        else:
-            self.replace(self.read(), current.batch)
+        """Rewrite the current rows as one write, so that readers open fewer files."""
+        self.replace(self.read(), self.manifest().batch)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped writes, for a retention job to expire."""
-        used = {path.partition("/")[0] for path in self.manifest().folders}
-        return [f"{self._folder.path}/{name}" for name in self._folder.names("_write=*") if name not in used]
-
-    def _write(self, current: Manifest, rows: DataFrame, partition_column: str | None = None) -> str:
-        folder = f"_write=v{current.version + 1:010d}-{uuid4().hex[:8]}"
-        rows.write.parquet(f"{self._folder.path}/{folder}", partitionBy=partition_column)
-        return folder
-
-    def _commit(self, current: Manifest, rows: DataFrame, batch: str | None, folders: list[str], **layout) -> None:
-        manifest = Manifest(current.version + 1, batch, rows.schema.jsonValue(), folders, **layout)
+        used = self.manifest().writes
+        return [f"{self._folder.path}/{name}" for name in self._folder.names(f"{_WRITE}=*") if name not in used]
+
+    def _write(self, current: Manifest, rows: DataFrame) -> list[str]:
+        folder = f"{_WRITE}=v{current.version + 1:010d}-{uuid4().hex[:8]}"
+        path, column = f"{self._folder.path}/{folder}", current.partition_by
+        if column is None:
+            rows.write.parquet(path)
+            return [folder]
+        # Rebalancing gives each partition few files, and divides a large partition among many tasks.
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+        return [f"{folder}/{name}" for name in self._folder.names(f"{folder}/{column}=*")]
+
+    def _commit(self, current: Manifest, rows: DataFrame, batch: str | None, folders: list[str]) -> None:
+        new = Manifest(current.version + 1, batch, rows.schema.jsonValue(), folders, current.keys, current.partition_by)
         label = "unlabelled" if batch is None else _digest(batch)
-        self._folder.create_text(f"_manifest-{manifest.version:010d}-{label}.json", json.dumps(asdict(manifest)))
-        if self._warehouse.database and not layout:
+        self._folder.create_text(f"_manifest-{new.version:010d}-{label}.json", json.dumps(asdict(new)))
+        if self._warehouse.database and not new.keys and not new.partition_by:
             self._warehouse.spark.sql(
                 f"CREATE OR REPLACE VIEW `{self._warehouse.database}`.`{self.name}` AS "
                 f"SELECT {', '.join(rows.columns)} FROM parquet.`{self._folder.path}/{{{','.join(folders)}}}`"
@@ -181,3 +206,8 @@ class Table:
 
 def _digest(batch: str) -> str:
     return sha256(batch.encode()).hexdigest()[:32]
+
+
+def _partition_date(folder: str) -> date | None:
+    value = folder.rpartition("=")[2]
+    return None if value == _NULL_PARTITION else date.fromisoformat(value)
