@@ -44,8 +44,8 @@ def epoch_seconds(time: ColumnOrName) -> Column:
 
 
 def weekday_name(weekday: Column) -> Column:
-    """The label of a ``dayofweek`` number."""
-    return F.element_at(F.lit(list(WEEKDAYS)), weekday)
+    """The label of a ``dayofweek`` number; null if the number is."""
+    return F.get(F.lit(list(WEEKDAYS)), weekday - 1)
 
 
 def day_period(hour: Column) -> Column:
