@@ -25,7 +25,7 @@ def with_segments(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     buyers, means, deviations = habits.agg(
         F.count("*"), F.array(*map(F.avg, coordinates)), F.array(*map(F.stddev_pop, coordinates))
     ).first()
-    if not buyers:
+    if not buyers or max(deviations) <= _CONSTANT_DEVIATION:
         return habits.withColumn("segment", F.lit(0))
 
     scaled = [

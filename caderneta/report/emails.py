@@ -18,7 +18,7 @@ from caderneta.sources.settings import display_name
 
 _CELL = "padding:6px 14px;border-bottom:1px solid #e4e0d8"
 _PAGE = (
-    '<!DOCTYPE html><html lang="pt-BR"><head><meta charset="utf-8"></head><body>'
+    '<!DOCTYPE html><html lang="pt-BR"><head><meta charset="utf-8"/></head><body>'
     '<table role="presentation" align="center" cellspacing="0" '
     'style="width:100%;max-width:600px;font:14px/1.4 Helvetica,sans-serif;color:#2b2a28">'
     '<tr><td colspan="3" style="padding:18px 14px;background:#23423a;color:#ffffff">'
@@ -51,7 +51,7 @@ def _sections() -> dict[str, list[Column]]:
         "Quem mais indica": _safe("top_indicador"),
     }
     return {
-        "Dica do dia": [filled(_PARAGRAPH, F.regexp_replace(_safe("insight_gerado"), r"\R", "<br>"))],
+        "Dica do dia": [filled(_PARAGRAPH, F.regexp_replace(_safe("insight_gerado"), r"\R", "<br/>"))],
         "Meta do mês": [filled(_PARAGRAPH, F.concat_ws("", bar, goal_line()))],
         "Faturamento": [
             filled(_ROW, F.lit(label), _reais(f"valor_{period}"), filled("{} vendas", f"qtd_{period}"))

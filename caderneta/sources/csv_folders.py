@@ -36,9 +36,14 @@ class UnusableExportError(ValueError):
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """The records of a folder whose headers have been checked."""
+    """The records of a folder whose headers have been checked.
+
+    ``records`` are read as wide as the widest header, so that no cell is cut off. ``narrow_records``
+    are read as wide as the narrowest, so that every record that is too long comes with its text.
+    """
 
     records: DataFrame
+    narrow_records: DataFrame
     columns: Sequence[str]
     absent_columns: Sequence[str]
 
@@ -57,25 +62,30 @@ class CsvFolder:
         return texts.withColumns({name: csv_text.cell(F.col(name)) for name in self.columns})
 
     def rejected_records(self, files: Sequence[str]) -> DataFrame:
-        """The records with too many fields, exactly as written. Only the given files are read."""
-        rejected = self.records.where(F.col("file").isin(list(files)) & _is_rejected())
-        return rejected.select("file", "expected_fields", "found_fields", "record_text")
+        """The records with too many fields. Only the given files are read."""
+        rejected = self.narrow_records.where(F.col("file").isin(list(files)) & _is_rejected())
+        text = F.coalesce("record_text", F.array_join("cells", ",", "")).alias("record_text")
+        return rejected.select("file", "expected_fields", "found_fields", text)
 
 
 def open_folder(spark: SparkSession, path: str, columns: Sequence[str]) -> CsvFolder:
     """Check the headers of a folder. Fails if a file is an HTML page or if no file has a header."""
     headers, summary = _describe(_first_lines(spark, path), columns)
+    data_records = None
     if summary.any_unclear:
-        records, first_records = _split_off_headers(spark, path, len(columns))
+        data_records, first_records = _split_off_headers(spark, path)
         headers, summary = _describe(first_records, columns)
-    else:
-        records = _read_records(spark, path, max(summary.width or 0, len(columns)), skip_first=True)
     if summary.any_html:
         raise UnusableExportError(f"{path} holds an HTML page in place of CSV")
-    if summary.width is None:
+    if summary.widest is None:
         raise UnusableExportError(f"{path} holds no file with a header")
-    placed = lookup(records.withColumn("file_key", F.xxhash64("file")), headers, ["file_key"], "inner")
-    return CsvFolder(placed, columns, [name for name in columns if summary.lowest_places[name] < 0])
+
+    def placed(width: int) -> DataFrame:
+        records = _read_records(spark, path, width, skip_first=True) if data_records is None else data_records
+        return lookup(records.withColumn("file_key", F.xxhash64("file")), headers, ["file_key"], "inner")
+
+    absent = [name for name in columns if summary.lowest_places[name] < 0]
+    return CsvFolder(placed(summary.widest), placed(summary.narrowest), columns, absent)
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -98,6 +108,8 @@ def _text_at(place: Column) -> Column:
 
 def _read_records(spark: SparkSession, path: str, width: int, skip_first: bool) -> DataFrame:
     """The non-blank records with their first ``width`` cells; ``record_text`` if they have more or fewer."""
+    # With a single column a line of spaces would pass for a record.
+    width = max(width, 2)
     cells = [f"cell_{place}" for place in range(width)]
     schema = StructType([StructField(name, StringType()) for name in [*cells, "irregular"]])
     parsed = spark.read.schema(schema).options(**_READER_OPTIONS, header=skip_first).csv(path)
@@ -125,20 +137,20 @@ def _first_lines(spark: SparkSession, path: str) -> DataFrame:
     line = F.col("line")
     return firsts.select(
         "file_key",
-        F.transform(csv_text.fields(line), csv_text.unquoted).alias("cells"),
+        _cells_of(line).alias("cells"),
         (csv_text.is_blank(line) | csv_text.ends_in_quotes(line)).alias("unclear"),
     )
 
 
-def _split_off_headers(spark: SparkSession, path: str, width: int) -> tuple[DataFrame, DataFrame]:
+def _split_off_headers(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The data records and the headers of files that do not start with a one-line header.
 
-    Here the header can only be told by its position among the records, which writing them fixes.
+    Their width is unknown, so the cells come from the records' texts. A header can only be told
+    by its position among the records, which writing them fixes.
     """
-    all_cells = F.coalesce(F.transform(csv_text.fields(F.col("record_text")), csv_text.unquoted), "cells")
-    records = materialize(
-        _read_records(spark, path, width, skip_first=False).withColumn("cells", all_cells).select("*", _position())
-    )
+    all_cells = F.coalesce(_cells_of(F.col("record_text")), "cells")
+    whole = _read_records(spark, path, width=0, skip_first=False).withColumn("cells", all_cells)
+    records = materialize(whole.select("*", _position()))
     firsts = materialize(records.groupBy("file").agg(F.min("position").alias("position")).select("position"))
     headers = records.join(firsts, "position", "left_semi")
     return (
@@ -147,6 +159,10 @@ def _split_off_headers(spark: SparkSession, path: str, width: int) -> tuple[Data
     )
 
 
+def _cells_of(record: Column) -> Column:
+    return F.transform(csv_text.fields(record), csv_text.unquoted)
+
+
 def _position() -> Column:
     return F.monotonically_increasing_id().alias("position")
 
@@ -164,7 +180,8 @@ def _describe(headers: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Ro
     summary = F.struct(
         F.bool_or("unclear").alias("any_unclear"),
         F.bool_or("is_html").alias("any_html"),
-        F.max("expected_fields").alias("width"),
+        F.max("expected_fields").alias("widest"),
+        F.min("expected_fields").alias("narrowest"),
         F.struct(*(F.min(name).alias(name) for name in columns)).alias("lowest_places"),
     )
     written, measured = materialize_measured(described, summary)

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from caderneta import definitions
-from caderneta.sources.tables import SCHEMAS
+from caderneta.sources.tables import SCHEMAS, TAB_COLUMNS
 from caderneta.storage import Folder
 
 _ARROW_TYPES = {"STRING": pa.string(), "BIGINT": pa.int64(), "DATE": pa.date32(), "TIMESTAMP_NTZ": pa.timestamp("us")}
@@ -41,6 +41,15 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def write_csv_folders(root: Path, **files: Sequence[str]) -> dict[str, str]:
+    """A folder per tab with the given file contents; a tab that is not given gets a bare header."""
+    for tab, columns in TAB_COLUMNS.items():
+        (root / tab).mkdir(parents=True, exist_ok=True)
+        for number, text in enumerate(files.get(tab, [",".join(columns)])):
+            (root / tab / f"export {number}.csv").write_bytes(text.encode())
+    return {tab: str(root / tab) for tab in TAB_COLUMNS}
+
+
 def table_rows(data_dir: str, name: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
 
