@@ -31,9 +31,9 @@ def from_rows(rows: DataFrame, stage: str, is_error: Column, message: Column) ->
     ).where(F.isnotnull("message"))
 
 
-def record(warehouse: Warehouse, alerts: DataFrame, batch: str | None = None) -> None:
+def record(warehouse: Warehouse, alerts: DataFrame, batch: str | None = None, table: str = TABLE) -> None:
     """Store alerts with the current time, once per batch."""
-    warehouse.table(TABLE).append(alerts.withColumn("raised_at", F.localtimestamp()), batch)
+    warehouse.table(table).append(alerts.withColumn("raised_at", F.localtimestamp()), batch)
 
 
 def record_one(warehouse: Warehouse, stage: str, level: str, message: str, batch: str | None = None) -> None:

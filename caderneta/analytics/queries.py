@@ -60,7 +60,7 @@ def approx_ltv_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale lines and revenue by month, neighbourhood and service, with subtotals at every level."""
     books = Books.from_folder(spark, data_dir)
-    return services.rollup(books.priced_sales, books.clients)
+    return services.rollup(books.sales, books.prices, books.clients)
 
 
 def demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """What is sold, when, where, with what else and at which price."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caderneta.functions.dates import month_of, weekday_name
 from caderneta.functions.money import money, money_or_zero, money_sum, ratio
-from caderneta.models.staging import SALE_COLUMNS, identified, price_or_zero
+from caderneta.models.staging import SALE_COLUMNS, identified, price_or_zero, value_sales
 from caderneta.operators import baskets
 from caderneta.operators.frames import select_once, single_row, union_all
 from caderneta.operators.joins import lookup, pair_up
@@ -15,39 +15,40 @@ _DAY_HOURS = 24
 _WEEK_HOURS = 7 * _DAY_HOURS
 
 
-def rollup(priced_sales: DataFrame, clients: DataFrame) -> DataFrame:
+def rollup(sales: DataFrame, prices: DataFrame, clients: DataFrame) -> DataFrame:
     """Totals of the sale lines by month, neighbourhood and service (level 3) up to the grand total (0).
 
-    The lines are never listed: a sale is weighed by its phone's registrations in each neighbourhood.
-    Nor are distinct sales counted by id. Above the neighbourhoods a sale must count only once, so
-    there it counts with the first neighbourhood of its phone.
+    The lines are never listed: a sale is weighed by its phone's registrations in each neighbourhood,
+    and prices are applied to the totals. Nor are distinct sales counted by id. Above the
+    neighbourhoods a sale must count only once, so there it counts with its phone's first one.
     """
+    dimensions = ["month_start", "bairro_cliente", "servico"]
     homes = clients.groupBy("cliente_id", "bairro").agg(F.count("*").alias("registrations"))
     first_homes = homes.groupBy("cliente_id").agg(F.min("bairro").alias("first_home"))
-    homes = materialize(lookup(homes, first_homes, ["cliente_id"], "inner"))
-    copies = F.coalesce("registrations", F.lit(1))
+    homes = materialize(lookup(homes, first_homes, ["cliente_id"], "inner", costly=True))
     cells = (
-        pair_up(priced_sales, homes, ["cliente_id"])
+        pair_up(sales, homes, ["cliente_id"])
         .groupBy(month_of("data_venda").alias("month_start"), F.col("bairro").alias("bairro_cliente"), "servico")
         .agg(
-            F.sum(copies).alias("lines"),
-            F.sum(F.col("valor_faturamento") * copies).alias("revenue"),
+            F.sum(F.coalesce("registrations", F.lit(1))).alias("copies"),
             F.count("*").alias("sales"),
             F.count_if(F.col("bairro").eqNullSafe(F.col("first_home"))).alias("first_home_sales"),
         )
     )
-    # The row without lines keeps the grand total when there are no sales.
-    no_lines = single_row(priced_sales.sparkSession).select(F.lit(0).alias("lines"))
-    distinct_sales = F.when(F.grouping("bairro_cliente") == 0, F.sum("sales")).otherwise(F.sum("first_home_sales"))
-    dimensions = ["month_start", "bairro_cliente", "servico"]
+
+    def priced(count: str) -> Column:
+        return F.zeroifnull(F.sum(F.col(count) * F.col("priced_rows")))
+
+    distinct_sales = F.when(F.grouping("bairro_cliente") == 0, priced("sales")).otherwise(priced("first_home_sales"))
     return (
-        union_all(cells, no_lines)
+        # A row of nulls keeps the grand total when there are no sales.
+        union_all(value_sales(cells, prices), single_row(sales.sparkSession))
         .rollup(*dimensions)
         .agg(
             (len(dimensions) - F.bit_count(F.grouping_id())).alias("level"),
-            F.sum("lines").alias("line_count"),
-            F.zeroifnull(distinct_sales).alias("distinct_sales"),
-            money_or_zero(F.sum("revenue")).alias("revenue"),
+            priced("copies").alias("line_count"),
+            distinct_sales.alias("distinct_sales"),
+            money_or_zero(F.sum(F.col("copies") * F.col("priced_revenue"))).alias("revenue"),
         )
         .where((F.col("line_count") > 0) | (F.col("level") == 0))
         .select("level", *dimensions, "line_count", "distinct_sales", "revenue")

@@ -21,15 +21,20 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """A statement over the input tables, with the statements that it reads from put in front of it."""
+    """A named statement, ready to run over the input tables."""
+    return complete(f"SELECT * FROM {name}")
+
+
+def complete(query: str) -> str:
+    """A query with the named statements that it reads from, directly or not, put in front of it."""
     steps: dict[str, str] = {}
 
-    def add(step: str) -> None:
-        text = _files()[step].read_text(encoding="utf-8")
-        for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-            if source in _files() and source not in steps:
-                add(source)
-        steps[step] = text
+    def add_sources(text: str) -> None:
+        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
+            if name in _files() and name not in steps:
+                source = _files()[name].read_text(encoding="utf-8")
+                add_sources(source)
+                steps[name] = source
 
-    add(name)
-    return "WITH " + ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"
+    add_sources(query)
+    return "WITH " + ",\n".join(f"{name} AS (\n{text})" for name, text in steps.items()) + f"\n{query}"

@@ -13,7 +13,6 @@ from caderneta.functions.money import AMOUNT
 _DATE = r"(\d{1,2})/(\d{1,2})/(?!0+\b)(\d{1,4})"
 _ANY_DATE = rf"^\s*{_DATE}\s*\z"
 _ANY_TIME = rf"^\s*{_DATE}\s+(\d{{1,2}}:\d{{1,2}}:\d{{1,2}})\s*\z"
-_PADDED_TIME = r"^\d\d/\d\d/[1-9]\d\d\d \d\d:\d\d:\d\d\z"
 _NUMBER = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
 
 
@@ -28,14 +27,24 @@ def try_date(text: ColumnOrName) -> Column:
 
 
 def try_time(text: ColumnOrName) -> Column:
-    """A day/month/year hour:minute:second time without a zone, or null.
+    """A day/month/year hour:minute:second time without a zone, or null."""
+    text = as_column(text)
+    spellings = _padded_iso_order(text), _iso_order(text, _ANY_TIME, "-$2-$1 $4")
+    return F.coalesce(*(iso.try_cast("timestamp_ntz") for iso in spellings))
+
 
-    Forms write nearly every time fully padded, so that spelling is cut by position.
+def _padded_iso_order(text: Column) -> Column:
+    """The shortcut for dd/mm/yyyy hh:mm:ss, which is how forms write nearly every time.
+
+    Cutting bytes by position is several times faster than a pattern. With the separators in their
+    places and a digit at the end, the cast accepts nothing but digits in between.
     """
-    text = as_column(text)
-    padded = F.concat(F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2)), text.substr(11, 9))
-    iso = F.when(text.rlike(_PADDED_TIME), padded).otherwise(_iso_order(text, _ANY_TIME, "-$2-$1 $4"))
-    return iso.try_cast("timestamp_ntz")
+    written = text.cast("binary")
+    day, month, year, clock = (written.substr(start, size) for start, size in ((1, 2), (4, 2), (7, 4), (11, 9)))
+    separators = F.concat(*(written.substr(place, 1) for place in (3, 6, 11, 14, 17)))
+    is_padded = (F.length(written) == 19) & (separators == b"// ::") & written.substr(19, 1).between(b"0", b"9")
+    dash = F.lit(b"-")
+    return F.when(is_padded & (year != b"0000"), F.concat(year, dash, month, dash, day, clock).cast("string"))
 
 
 def sale_time(text: ColumnOrName) -> Column:

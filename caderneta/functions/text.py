@@ -20,8 +20,9 @@ def phone_key(phone: ColumnOrName) -> Column:
 
 
 def trimmed(text: ColumnOrName) -> Column:
-    """Text without the Unicode spaces at its ends."""
-    return F.btrim(text, F.lit(UNICODE_SPACES))
+    """Text without the Unicode spaces at its ends. ASCII text takes the cheaper plain trim."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.trim(text)).otherwise(F.btrim(text, F.lit(UNICODE_SPACES)))
 
 
 def client_text(text: ColumnOrName) -> Column:

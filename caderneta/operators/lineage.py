@@ -1,6 +1,9 @@
 """Intermediate results that are computed once and survive the loss of executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -10,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from caderneta.storage import Folder
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 @cache
 def _scratch_root(context: SparkContext, shared_folder: str | None) -> str:
@@ -21,10 +26,27 @@ def _scratch_root(context: SparkContext, shared_folder: str | None) -> str:
     return Folder(context, shared_folder).create_temporary_folder("caderneta")
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    return _scratch_root(spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    root = _scratch_root(spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None))
-    return f"{root}/{label}-{uuid4().hex}"
+    """An unused path under ``spark.checkpoint.dir``. It lasts as long as the scope, if any, or the application."""
+    return f"{_scope_folder.get() or _scratch_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends, so that a long job does not pile them up.
+
+    Frames that read them must not be used after the block.
+    """
+    with Folder(spark.sparkContext, _scratch_folder(spark)).temporary_folder("scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from caderneta.functions.money import money, money_sum
 from caderneta.models import marts, staging
 from caderneta.models.books import Books, of_businesses
 from caderneta.operators.frames import union_all
+from caderneta.operators.lineage import scratch_scope
 from caderneta.session import run_for_each
 from caderneta.sources.warehouse import Warehouse
 
@@ -71,7 +72,8 @@ def build(
     def publish(name: str) -> DataFrame:
         table = warehouse.table(name)
         if not table.is_from(batch):
-            table.replace_groups(definitions[name](), books.businesses, batch)
+            with scratch_scope(warehouse.spark):
+                table.replace_groups(definitions[name](), books.businesses, batch)
         return of_businesses(table.read(), books.businesses)
 
     with alerts.on_failure(warehouse, "build"):

@@ -9,7 +9,7 @@ whole files: deliver a large table as many files.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -90,11 +90,15 @@ def open_folder(spark: SparkSession, path: str, columns: Sequence[str]) -> CsvFo
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A text that changes when a file in these folders is added, removed or modified. Reads no content."""
-    files = spark.read.format("binaryFile").load(list(paths))
+    files = _reader(spark).format("binaryFile").load(list(paths))
     count, mixed = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{count} files/{mixed}"
 
 
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("recursiveFileLookup", True)
+
+
 def _is_rejected() -> Column:
     return F.col("found_fields") > F.col("expected_fields")
 
@@ -112,7 +116,7 @@ def _read_records(spark: SparkSession, path: str, width: int, skip_first: bool)
     width = max(width, 2)
     cells = [f"cell_{place}" for place in range(width)]
     schema = StructType([StructField(name, StringType()) for name in [*cells, "irregular"]])
-    parsed = spark.read.schema(schema).options(**_READER_OPTIONS, header=skip_first).csv(path)
+    parsed = _reader(spark).schema(schema).options(**_READER_OPTIONS, header=skip_first).csv(path)
     text = F.col("record_text")
     return (
         select_once(
@@ -128,7 +132,7 @@ def _read_records(spark: SparkSession, path: str, width: int, skip_first: bool)
 
 def _first_lines(spark: SparkSession, path: str) -> DataFrame:
     """The first line of each file as its header. It is ``unclear`` if it is blank or not a whole record."""
-    lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+    lines = _reader(spark).text(path).where(F.col("_metadata.file_block_start") == 0)
     firsts = (
         lines.select(F.xxhash64("_metadata.file_path").alias("file_key"), "value", _position())
         .groupBy("file_key")

@@ -14,7 +14,7 @@ from datetime import date
 from hashlib import sha256
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -109,11 +109,11 @@ class Table:
         """Whether the latest write has this label."""
         return batch is not None and self.manifest().batch == batch
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
+    def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows of the current version. Later writes do not change the returned frame.
 
-        ``among`` keeps only the rows that match one of its distinct rows. In a table with keys its
-        columns must be keys, and other rows are dropped before the newest of each key is chosen.
+        ``where`` filters the rows, and ``among`` keeps those that match one of its distinct rows. Both
+        apply before the newest write of each key is chosen, so they must depend on the keys alone.
         """
         current = self.manifest()
         if not current.version:
@@ -122,12 +122,13 @@ class Table:
         paths = [f"{self._folder.path}/{folder}" for folder in current.folders]
         reader = spark.read.schema(schema).option("basePath", self._folder.path)
         rows = reader.parquet(*paths) if paths else empty_frame(spark, schema)
+        if where is not None:
+            rows = rows.where(where)
         if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
+            rows = lookup(rows, among, among.columns, "left_semi")
         if current.keys and len(current.writes) > 1:
-            # With the partition column in the window, filters on it still reach the scan.
-            same_key = Window.partitionBy(*current.keys, *filter(None, [current.partition_by]))
-            rows = rows.withColumn("_age", F.rank().over(same_key.orderBy(F.desc(_WRITE)))).where(F.col("_age") == 1)
+            newest_first = Window.partitionBy(*current.keys).orderBy(F.desc(_WRITE))
+            rows = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
         if _DELETED in schema.names:
             rows = rows.where(~F.col(_DELETED).eqNullSafe(True))
         return rows.select(*(name for name in schema.names if name != _DELETED))
@@ -194,6 +195,8 @@ class Table:
         return [f"{folder}/{name}" for name in self._folder.names(f"{folder}/{column}=*")]
 
     def _commit(self, current: Manifest, rows: DataFrame, batch: str | None, folders: list[str]) -> None:
+        if self._folder.last_name(f"_manifest-{current.version + 1:010d}-*.json"):
+            raise RuntimeError(f"another job has changed table {self.name} in the meantime")
         new = Manifest(current.version + 1, batch, rows.schema.jsonValue(), folders, current.keys, current.partition_by)
         label = "unlabelled" if batch is None else _digest(batch)
         self._folder.create_text(f"_manifest-{new.version:010d}-{label}.json", json.dumps(asdict(new)))

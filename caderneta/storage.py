@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, on whatever file system Spark writes to."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark import SparkContext
@@ -49,7 +51,20 @@ class Folder:
 
     def create_temporary_folder(self, prefix: str) -> str:
         """Create a subfolder with a new name. It alone is removed when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._file_system.mkdirs(self._child(name))
+        name = self._create_new_folder(prefix)
         self._file_system.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder with a new name. It alone is removed when the block ends."""
+        name = self._create_new_folder(prefix)
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._file_system.delete(self._child(name), True)
+
+    def _create_new_folder(self, prefix: str) -> str:
+        name = f"{prefix}-{uuid4().hex}"
+        self._file_system.mkdirs(self._child(name))
+        return name

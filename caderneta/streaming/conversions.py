@@ -30,12 +30,12 @@ def keep_conversions(runner: StreamRunner, registrations: DataFrame, sales: Data
 
     def recount(batch: DataFrame, label: str) -> None:
         counted = batch.groupBy("cliente_id", time, is_signup).agg(F.count("*").alias("events"))
-        arrived, since = materialize_measured(counted, F.date_sub(F.to_date(F.min(time)), CONVERSION_DAYS).cast("string"))
+        first_day = F.date_sub(F.to_date(F.min(time)), CONVERSION_DAYS)
+        arrived, since = materialize_measured(counted, first_day.cast("string"))
         timeline.append(arrived.withColumn("month_start", month_of(time)), label)
 
-        nearby = timeline.read(among=arrived.select("cliente_id").distinct()).where(
-            (F.col("month_start") >= month_of(F.lit(since))) & (F.to_date(time) >= since)
-        )
+        is_recent = (F.col("month_start") >= month_of(F.lit(since))) & (F.to_date(time) >= since)
+        nearby = timeline.read(where=is_recent, among=arrived.select("cliente_id").distinct())
         signups = nearby.where(is_signup).select("cliente_id", time.alias("anchor")).distinct()
         weeks = events_after(signups, nearby.where(~is_signup), "cliente_id", CONVERSION_DAYS * DAY_SECONDS)
         conversions.upsert(weeks.toDF("cliente_id", "signup_time", "qtd", "first_sale"), label)

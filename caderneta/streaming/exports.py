@@ -15,6 +15,7 @@ from caderneta.sources.warehouse import Warehouse
 from caderneta.streaming.runner import StreamRunner
 
 LOG_TABLE = "live_export_log"
+ALERTS_TABLE = "live_export_alerts"
 
 # The records of tabs without known columns are kept as written, in a table of their own.
 _OTHER_TABS = "other"
@@ -45,7 +46,7 @@ def _ingest(warehouse: Warehouse, exports: DataFrame, label: str) -> None:
     run_together(
         warehouse.spark,
         lambda: log.append(judged.select(*EXPORT_COLUMNS, "flaw", "verdict", "kept_rows", "rejected_rows"), label),
-        lambda: alerts.record(warehouse, raised, label),
+        lambda: alerts.record(warehouse, raised, label, ALERTS_TABLE),
     )
     rivals = log.read(among=judged.select(*SHEET).distinct()).where(F.isnull("flaw"))
     newest = materialize(judged.join(sheet_exports.latest_ids(rivals), "export_id", "left_semi").select(*exports.columns))

@@ -30,7 +30,7 @@ def stream_sale_lines(
 ) -> DataFrame:
     """Sales priced and enriched as they arrive, appended to the sale-line table."""
     runner, books = StreamRunner(Warehouse(spark, warehouse_dir), interval), Books.from_folder(spark, data_dir)
-    return sales.keep_sale_lines(runner, _sales(spark, data_dir), books.prices, books.clients)
+    return sales.keep_sale_lines(runner, stream_table(spark, data_dir, "raw_vendas"), books.prices, books.clients)
 
 
 def stream_dedup_sales(

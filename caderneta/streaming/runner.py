@@ -1,14 +1,24 @@
 """Running a stream into a warehouse so that it resumes after a stop without lost or doubled rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from caderneta.operators.lineage import scratch_scope
 from caderneta.sources.warehouse import Warehouse
 
+# For state that grows with the data and would not fit the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Takes a micro-batch and a label that stays the same if Spark delivers that batch again.
-BatchHandler = Callable[[DataFrame, str], None]
+BatchHandler = Callable[[DataFrame, str], object]
 
 
 @dataclass(frozen=True)
@@ -22,17 +32,38 @@ class StreamRunner:
     warehouse: Warehouse
     interval: str | None = None
 
-    def run(self, name: str, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
+    def run(
+        self, name: str, stream: DataFrame, handle: BatchHandler, output_mode: str = "append", large_state: bool = False
+    ) -> None:
         """Pass each micro-batch to ``handle``, which must label its appends or be idempotent."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = (
+        spark = self.warehouse.spark
+
+        def handle_and_tidy(batch: DataFrame, number: int) -> None:
+            with scratch_scope(spark):
+                handle(batch, f"{name}/{number}")
+
+        writer = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{self.warehouse.root}/_checkpoints/{name}")
-            .foreachBatch(lambda batch, number: handle(batch, f"{name}/{number}"))
-            .trigger(**trigger)
-            .start()
+            .foreachBatch(handle_and_tidy)
+            .trigger(**({"processingTime": self.interval} if self.interval else {"availableNow": True}))
         )
+        with _defaults(spark, STATE_ON_DISK if large_state else {}):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open for a block. A stream keeps those it started with."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

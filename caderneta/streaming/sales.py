@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caderneta.functions.dates import month_of
 from caderneta.models import marts
-from caderneta.models.staging import SALE_COLUMNS, price_sales
+from caderneta.models.staging import SALE_COLUMNS, clean_sales, price_sales
 from caderneta.operators.lineage import materialize_measured
 from caderneta.streaming.runner import StreamRunner
 
@@ -13,14 +13,14 @@ SALE_LINES_TABLE = "live_sale_lines"
 UNIQUE_SALES_TABLE = "live_unique_sales"
 
 
-def keep_sale_lines(runner: StreamRunner, sales: DataFrame, prices: DataFrame, clients: DataFrame) -> DataFrame:
-    """Price and enrich a stream of sales, append them to the sale-line table, and return that table."""
+def keep_sale_lines(runner: StreamRunner, raw_sales: DataFrame, prices: DataFrame, clients: DataFrame) -> DataFrame:
+    """Clean, price and enrich a stream of sales, append them to the sale-line table, and return that table."""
     table = runner.warehouse.table(SALE_LINES_TABLE)
 
     def append(batch: DataFrame, label: str) -> None:
-        table.append(marts.sale_lines(price_sales(batch, prices), clients), label)
+        table.append(marts.sale_lines(price_sales(clean_sales(batch), prices), clients), label)
 
-    runner.run(table.name, sales, append)
+    runner.run(table.name, raw_sales, append)
     return table.read()
 
 

@@ -39,7 +39,7 @@ def keep_client_metrics(runner: StreamRunner, priced_sales: DataFrame, report_da
     totals = phone_totals(priced_sales).where(F.isnotnull("cliente_id"))
     named = totals.toDF("cliente_id", "frequencia_visitas", "total_gasto_ltv", "primeira_visita", "ultima_visita")
     # A repeated batch brings the same totals. It is written again, since reading it is what updates the state.
-    runner.run(table.name, named, lambda changed, _: table.upsert(changed), "update")
+    runner.run(table.name, named, lambda changed, _: table.upsert(changed), "update", large_state=True)
     return table.read().withColumn("status", client_status(days_before("ultima_visita", report_date)))
 
 

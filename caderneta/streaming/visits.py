@@ -40,8 +40,7 @@ def _merge(table: Table, sales: DataFrame, label: str) -> None:
     reach = month_of(F.min("span_start") - F.make_dt_interval(secs=F.lit(VISIT_GAP_SECONDS)))
     spans, first_month = materialize_measured(spans, reach.cast("string"))
     stored = (
-        table.read(among=spans.select("cliente_id").distinct())
-        .where(F.col("end_month") >= first_month)
+        table.read(where=F.col("end_month") >= first_month, among=spans.select("cliente_id").distinct())
         .drop("end_month")
         .withColumnsRenamed({"visit_start": "span_start", "visit_end": "span_end"})
     )

@@ -67,12 +67,17 @@ def in_order(content: Iterable[tuple]) -> list[tuple]:
     return sorted(content, key=key)
 
 
-def defined(name: str, data_dir: str) -> duckdb.DuckDBPyRelation:
-    """The result of a SQL definition over the tables of a data folder."""
+def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for table in SCHEMAS:
-        connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
-    return connection.sql(definitions.statement(name))
+        path = Path(data_dir, f"{table}.parquet")
+        connection.sql(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    return connection.sql(statement)
+
+
+def defined(name: str, data_dir: str) -> duckdb.DuckDBPyRelation:
+    """The result of a SQL definition over the tables of a data folder."""
+    return run_sql(definitions.statement(name), data_dir)
 
 
 def assert_same_rows(found: Iterable[tuple], expected: Iterable[tuple]) -> None:

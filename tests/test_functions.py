@@ -4,6 +4,7 @@ import sys
 import unicodedata
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from caderneta.functions import parsing, text
 from caderneta.functions.dates import day_period, epoch_seconds, weekday_name
 from caderneta.functions.money import rounded_ratio
+from tests.plain_exports import is_time
 from tests.support import frame
 
 
@@ -60,6 +62,16 @@ def test_times_need_all_six_parts_and_know_no_zone(either_spark):
     assert_maps(either_spark, parsing.try_time, readable | dict.fromkeys(unreadable))
 
 
+def test_no_damaged_padded_time_slips_through(spark):
+    intact, marks = "17/06/2026 14:05:09", "0 9/-:.+TZé"
+    damaged = {
+        intact[:first] + one + intact[first + 1 : second] + other + intact[second + 1 :]
+        for first, second in combinations(range(len(intact)), 2)
+        for one, other in product(marks, repeat=2)
+    }
+    assert_maps(spark, lambda text: parsing.try_time(text).isNotNull(), {text: is_time(text) for text in damaged})
+
+
 def test_an_unreadable_sale_time_is_an_error_but_a_null_is_not(spark):
     assert_maps(spark, parsing.sale_time, {None: None})
     with pytest.raises(Exception, match="unreadable sale time: ontem"):

@@ -4,8 +4,10 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 from functools import cache
 from itertools import accumulate, combinations, groupby
+from pathlib import Path
 from random import Random
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from caderneta.operators.joins import lookup, pair_up
 from caderneta.operators.ordering import number_rows, running_total, top_rows, with_previous
 from caderneta.operators.similarity import nearest_names
 from caderneta.operators.timelines import close_followers, events_after, validity_periods
+from caderneta.session import run_together
 from tests.support import assert_same_rows, frame, rows
 
 MIDNIGHT = datetime(2026, 3, 8)
@@ -174,6 +177,17 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path)
     assert all(str(tmp_path) in file for file in lineage.materialize(session.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    def written_file() -> Path:
+        return Path(urlparse(lineage.materialize(spark.range(3)).inputFiles()[0]).path)
+
+    before = written_file()
+    with lineage.scratch_scope(spark):
+        inside = [written_file(), *run_together(spark, written_file)]
+        assert all(file.exists() for file in inside)
+    assert before.exists() and not any(file.exists() for file in inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"

@@ -7,11 +7,10 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from caderneta import alerts
 from caderneta.cli import query_functions
 from caderneta.sources.warehouse import Warehouse
 from caderneta.storage import Folder
-from caderneta.streaming import queries
+from caderneta.streaming import exports, queries
 from tests import made_up
 from tests.support import assert_as_defined, rows, start_selected, write_tables
 from tests.test_exports import assert_as_read_plainly
@@ -47,7 +46,7 @@ def stream_checks(request, spark, shuffling_spark, tmp_path_factory):
 
         if name == "stream_export_ingest":
             assert_as_read_plainly(result, name, data_dir)
-            assert warehouse.read(alerts.TABLE).count() == sum(map(sum, rows(result, "errors", "warnings")))
+            assert warehouse.read(exports.ALERTS_TABLE).count() == sum(map(sum, rows(result, "errors", "warnings")))
         else:
             assert_as_defined(result, name, data_dir)
 
