@@ -18,21 +18,23 @@ _WEEK_HOURS = 7 * _DAY_HOURS
 def rollup(sales: DataFrame, prices: DataFrame, clients: DataFrame) -> DataFrame:
     """Totals of the sale lines by month, neighbourhood and service (level 3) up to the grand total (0).
 
-    The lines are never listed: a sale is weighed by its phone's registrations in each neighbourhood,
-    and prices are applied to the totals. Nor are distinct sales counted by id. Above the
-    neighbourhoods a sale must count only once, so there it counts with its phone's first one.
+    The lines are never listed: a phone's sales are counted and weighed by its registrations in each
+    neighbourhood, and prices are applied to the totals. Nor are distinct sales counted by id. Above
+    the neighbourhoods a sale must count only once, so there it counts with its phone's first one.
     """
     dimensions = ["month_start", "bairro_cliente", "servico"]
     homes = clients.groupBy("cliente_id", "bairro").agg(F.count("*").alias("registrations"))
     first_homes = homes.groupBy("cliente_id").agg(F.min("bairro").alias("first_home"))
     homes = materialize(lookup(homes, first_homes, ["cliente_id"], "inner", costly=True))
+    sold, count = sales.groupBy("cliente_id", month_of("data_venda").alias("month_start"), "servico"), F.col("count")
     cells = (
-        pair_up(sales, homes, ["cliente_id"])
-        .groupBy(month_of("data_venda").alias("month_start"), F.col("bairro").alias("bairro_cliente"), "servico")
+        pair_up(sold.count(), homes, ["cliente_id"], costly=True)
+        .withColumnRenamed("bairro", "bairro_cliente")
+        .groupBy(*dimensions)
         .agg(
-            F.sum(F.coalesce("registrations", F.lit(1))).alias("copies"),
-            F.count("*").alias("sales"),
-            F.count_if(F.col("bairro").eqNullSafe(F.col("first_home"))).alias("first_home_sales"),
+            F.sum(count * F.coalesce("registrations", F.lit(1))).alias("copies"),
+            F.sum(count).alias("sales"),
+            F.sum(F.when(F.col("bairro_cliente").eqNullSafe(F.col("first_home")), count)).alias("first_home_sales"),
         )
     )
 

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caderneta.operators.frames import union_all
-from caderneta.operators.graphs import ancestor_levels, shortest_paths, trace_roots
+from caderneta.operators.graphs import ancestor_levels, trace_roots
 from caderneta.operators.joins import lookup
+from caderneta.operators.junctions import HUB_DEGREE, PATH_COLUMNS, reached_trees
 from caderneta.operators.lineage import materialize
 from caderneta.operators.ordering import top_rows
 from caderneta.session import run_together
@@ -19,7 +20,7 @@ from caderneta.session import run_together
 Levels = list[tuple[int, DataFrame]]
 
 
-def descendant_totals(edges: DataFrame, weights: DataFrame) -> DataFrame:
+def descendant_totals(edges: DataFrame, weights: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """For each parent in distinct ``(node, parent)`` edges, totals over its descendants.
 
     Returns ``node``, ``children``, ``descendants``, ``levels`` (the longest of the shortest paths
@@ -31,11 +32,8 @@ def descendant_totals(edges: DataFrame, weights: DataFrame) -> DataFrame:
     # Besides its totals, which have a null junction, a node has one row per junction below its subtree.
     exits = cut_edges.select(F.col("parent").alias("node"), F.col("node").alias("junction"), _one().alias("distance"))
     folded = materialize(_fold_upward(union_all(nodes, exits), levels))
-    subtrees, reached = run_together(
-        spark,
-        lambda: _with_roots(folded.where(F.isnull("junction")).drop("junction", "distance"), levels),
-        lambda: _reached_junctions(folded.where(F.isnotnull("junction")).select(*exits.columns), cut_edges),
-    )
+    subtrees = _with_roots(folded.where(F.isnull("junction")).drop("junction", "distance"), levels)
+    reached = reached_trees(folded.select(*PATH_COLUMNS).dropna(), subtrees, hub_degree)
     beyond = materialize(_totals_beyond(reached, subtrees))
 
     def total(measure: str) -> Column:
@@ -111,23 +109,11 @@ def _with_roots(nodes: DataFrame, levels: Levels) -> DataFrame:
     return materialize(climbed)
 
 
-def _reached_junctions(exits: DataFrame, cut_edges: DataFrame) -> DataFrame:
-    """The shortest ``distance`` from each node to each junction, directly or through other junctions."""
-    bridges = lookup(exits, cut_edges.select("node").distinct(), ["node"], "left_semi")
-    onward = shortest_paths(materialize(bridges.toDF("source", "target", "distance")))
-    indirect = lookup(exits, onward.toDF("junction", "target", "further"), ["junction"], "inner").select(
-        "node", F.col("target").alias("junction"), (F.col("distance") + F.col("further")).alias("distance")
-    )
-    return exits.unionByName(indirect).groupBy("node", "junction").agg(F.min("distance").alias("distance"))
-
-
 def _totals_beyond(reached: DataFrame, subtrees: DataFrame) -> DataFrame:
     """Per node, totals over the trees of the junctions it reaches, and its distance to its own root."""
-    trees = subtrees.where(F.col("depth") == 0).select(F.col("node").alias("junction"), "size", "weight", "height")
-    with_trees = lookup(reached, trees, ["junction"], "inner", costly=True)
-    is_own_root, distance = F.col("junction") == F.col("root"), F.col("distance")
+    is_own_root, distance = F.col("junction").eqNullSafe(F.col("root")), F.col("distance")
     return (
-        lookup(with_trees, subtrees.select("node", "root"), ["node"], "inner", costly=True)
+        lookup(reached, subtrees.select("node", "root"), ["node"], "inner", costly=True)
         .groupBy("node")
         .agg(
             F.sum("size").alias("far_size"),

@@ -95,17 +95,21 @@ def lookup(
     return salted_join(facts, dimension, on, key_slices(facts, on), how, condition)
 
 
-def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str], per_piece: int = ROWS_PER_PIECE) -> DataFrame:
+def pair_up(
+    left: DataFrame, right: DataFrame, on: Sequence[str], costly: bool = False, per_piece: int = ROWS_PER_PIECE
+) -> DataFrame:
     """A many-to-many left join in which a key may be hot on either side or on both.
 
     The right rows of a crowded key are cut into pieces, and each piece meets its own copy of that
-    key's left rows.
+    key's left rows. ``costly`` says of the left side what it says of the facts in ``lookup``.
     """
     if fits_broadcast(right):
         return lookup(left, right, on)
     pieces = F.col("_pieces")
     sizes = right.groupBy(*on).agg(F.ceil(F.count("*") / per_piece).alias("_pieces")).dropna()
     crowded, any_crowded = materialize_measured(sizes.where(pieces > 1), F.count("*") > 0)
+    if costly:
+        left = materialize(left)
     if not any_crowded:
         return lookup(left, right, on)
     piece = F.zeroifnull(F.pmod(F.xxhash64(*right.columns, F.spark_partition_id()), pieces))

@@ -48,19 +48,28 @@ def test_a_long_chain_takes_few_steps(spark):
     assert step.call_count <= 8
 
 
-def test_descendant_totals_equal_a_search_from_every_node(either_spark):
-    edges, children, expected = tangle(2, extra_edges=4), defaultdict(set), []
-    weights = {node: node % 17 - 3 for node in range(0, 900, 2)}
+def assert_totals_equal_a_search(spark, edges: set[tuple[int, int]], **options) -> None:
+    weights, children, expected = {node: node % 17 - 3 for node in range(0, 900, 2)}, defaultdict(set), []
     for node, parent in edges:
         children[parent].add(node)
     for node in list(children):
         below = distances(node, children)
         weight = sum(weights.get(other, 0) for other in below if other != node)
         expected.append((node, len(children[node]), len(below) - 1, max(below.values()), weight))
-    totals = descendant_totals(
-        frame(either_spark, "node int, parent int", edges), frame(either_spark, "node int, weight long", weights.items())
-    )
-    assert_same_rows(rows(totals), expected)
+    tables = frame(spark, "node int, parent int", edges), frame(spark, "node int, weight long", weights.items())
+    assert_same_rows(rows(descendant_totals(*tables, **options)), expected)
+
+
+def test_descendant_totals_equal_a_search_from_every_node(spark):
+    assert_totals_equal_a_search(spark, tangle(2, extra_edges=4))
+
+
+def test_descendant_totals_stay_exact_behind_hubs(either_spark):
+    random, edges = Random(5), tangle(5, extra_edges=5)
+    for hub in (900, 901, 902):
+        edges |= {(hub, node) for node in random.sample(range(120), 6)}
+        edges |= {(node, hub) for node in random.sample(range(60, 180), 6)}
+    assert_totals_equal_a_search(either_spark, edges, hub_degree=3)
 
 
 def test_components_are_named_by_their_lowest_node(either_spark):
