@@ -1,5 +1,7 @@
 -- Each phone with every phone that links of equal name and birth date lead to.
-WITH RECURSIVE registered AS (SELECT DISTINCT cliente_id, nome, data_nascimento FROM stg_clientes WHERE cliente_id <> ''),
+WITH RECURSIVE registered AS (
+    SELECT DISTINCT cliente_id, nome, data_nascimento FROM stg_clientes WHERE cliente_id <> ''
+),
 links AS (
     SELECT DISTINCT a.cliente_id AS one, b.cliente_id AS other
     FROM registered AS a JOIN registered AS b USING (nome, data_nascimento) WHERE nome <> ''

@@ -3,7 +3,8 @@ WITH layers AS (
     SELECT 'raw' AS layer, data_venda, NULL AS valor FROM cleaned_sales
     UNION ALL SELECT 'priced', data_venda, valor_faturamento FROM stg_vendas
     UNION ALL SELECT 'mart', data_venda, valor_faturamento FROM mart_vendas_analitica
-    UNION ALL SELECT 'unmatched', data_venda, valor_faturamento FROM stg_vendas ANTI JOIN stg_clientes USING (cliente_id)
+    UNION ALL SELECT 'unmatched', data_venda, valor_faturamento
+    FROM stg_vendas ANTI JOIN stg_clientes USING (cliente_id)
 )
 SELECT
     date_trunc('month', data_venda)::DATE AS month_start,

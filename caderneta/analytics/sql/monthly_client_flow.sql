@@ -1,5 +1,7 @@
 -- Every buyer's state in every month since the first purchase.
-WITH buyers AS (SELECT list(DISTINCT month) AS months, min(month) AS first_month FROM past_purchases GROUP BY cliente_id),
+WITH buyers AS (
+    SELECT list(DISTINCT month) AS months, min(month) AS first_month FROM past_purchases GROUP BY cliente_id
+),
 grid AS (
     SELECT *, unnest(generate_series(first_month, DATE '2026-06-01', INTERVAL 1 MONTH))::DATE AS month_start FROM buyers
 ),

@@ -7,7 +7,8 @@ WITH registered AS (
     FROM timed_registrations GROUP BY cliente_id
 ),
 bought AS (
-    SELECT cliente_id, count(DISTINCT data_venda::DATE) AS days, sum(valor_faturamento) AS spend FROM stg_vendas GROUP BY ALL
+    SELECT cliente_id, count(DISTINCT data_venda::DATE) AS days, sum(valor_faturamento) AS spend
+    FROM stg_vendas GROUP BY ALL
 )
 SELECT
     signup_month,

@@ -49,13 +49,14 @@ def _merge(warehouse: Warehouse, exports: DataFrame) -> None:
     """The ledger is written last, so a stop before it only leads to the same merge again."""
     clients, ledger = warehouse.table(CLIENTS_TABLE), warehouse.table(LEDGER_TABLE)
     cleaned = clean_clients(kept_rows(exports, REQUIRED_COLUMNS["clientes"]), export_order().alias("last_export"))
-    seen = identified(cleaned, BUSINESS, "nome", "bairro", "last_export").withColumn("first_export", F.col("last_export"))
+    seen = identified(cleaned, BUSINESS, "nome", "bairro", "last_export", F.col("last_export").alias("first_export"))
     if clients.exists():
         seen = seen.unionByName(clients.read().drop("is_deleted"))
+    latest_record = F.max(F.struct("last_export", "nome", "bairro"))
     merged = (
         seen.groupBy(BUSINESS, "cliente_id")
-        .agg(F.min("first_export").alias("first_export"), F.max(F.struct("last_export", "nome", "bairro")).alias("last"))
-        .select(BUSINESS, "cliente_id", "first_export", "last.*")
+        .agg(F.min("first_export").alias("first_export"), latest_record.alias("latest"))
+        .select(BUSINESS, "cliente_id", "first_export", "latest.*")
     )
 
     entries = exports.select("export_id", BUSINESS, "baixado_em")

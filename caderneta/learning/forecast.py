@@ -44,12 +44,13 @@ def service_forecast(priced_sales: DataFrame, prices: DataFrame, cutoff: date) -
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(FORECAST_WEEKS * WEEK))))
         .withColumn("age", -ahead.cast("long"))
     )
+    factor = F.get(number_array(_day_factors(daily), "double"), ahead - 1)
     return services.join(daily, ["servico", "age"], "left").select(
         "servico",
         F.date_add(date_literal(cutoff), ahead).alias("forecast_date"),
         money_or_zero("revenue").alias("actual"),
         (F.get("by_weekday", F.pmod(-ahead, WEEK)) / BASELINE_WEEKS).alias("baseline"),
-        (F.greatest("recent", F.lit(0)) * F.element_at(number_array(_day_factors(daily), "double"), ahead)).alias("forecast"),
+        (F.greatest("recent", F.lit(0)) * factor).alias("forecast"),
     )
 
 
@@ -64,6 +65,13 @@ def _day_factors(daily: DataFrame) -> list[float]:
     history = revenue.reshape(TRAINING_WEEKS, WEEK)[-weeks:]
     if not history.any():
         return [0.0] * (FORECAST_WEEKS * WEEK)
-    growth, level = np.polyfit(np.arange(1 - weeks, 1), history.sum(axis=1), 1) if weeks > 2 else (0, history.sum() / weeks)
-    coming_weeks = (level + TREND_DAMPING * growth * np.arange(1, FORECAST_WEEKS + 1)).clip(min=0)
-    return (np.outer(coming_weeks, history.sum(axis=0) / history.sum()) / revenue.sum()).ravel().tolist()
+    weekday_shares = history.sum(axis=0) / history.sum()
+    return (np.outer(_coming_weeks(history.sum(axis=1)), weekday_shares) / revenue.sum()).ravel().tolist()
+
+
+def _coming_weeks(past_weeks: np.ndarray) -> np.ndarray:
+    """Weekly totals continued along their damped trend, or at their mean if they are too few to show one."""
+    if len(past_weeks) < 3:
+        return np.full(FORECAST_WEEKS, past_weeks.mean())
+    growth, level = np.polyfit(np.arange(1 - len(past_weeks), 1), past_weeks, deg=1)
+    return (level + TREND_DAMPING * growth * np.arange(1, FORECAST_WEEKS + 1)).clip(min=0)

@@ -155,6 +155,10 @@ def unique_clients(clients: DataFrame) -> DataFrame:
         clients.groupBy(*by, *PROFILE_COLUMNS)
         .agg(F.count("*").alias("registrations"), F.max(F.struct("indicacao", "tel_indicacao")).alias("answers"))
         .groupBy(*by, "cliente_id")
-        .agg(F.max(chosen).alias("chosen"), F.sum("registrations").alias("registrations"), F.count("*").alias("variants"))
+        .agg(
+            F.max(chosen).alias("chosen"),
+            F.sum("registrations").alias("registrations"),
+            F.count("*").alias("variants"),
+        )
         .select(*by, "cliente_id", "chosen.*", "registrations", "variants")
     )

@@ -27,8 +27,9 @@ def descendant_totals(edges: DataFrame, weights: DataFrame, hub_degree: int = HU
     to them) and the sum of their ``weight`` from ``weights``. Each descendant counts once, and a
     node on a ring is not its own descendant.
     """
-    spark = edges.sparkSession
-    (levels, cut_edges), nodes = run_together(spark, lambda: _cut_into_trees(edges), lambda: _own_totals(edges, weights))
+    (levels, cut_edges), nodes = run_together(
+        edges.sparkSession, lambda: _cut_into_trees(edges), lambda: _own_totals(edges, weights)
+    )
     # Besides its totals, which have a null junction, a node has one row per junction below its subtree.
     exits = cut_edges.select(F.col("parent").alias("node"), F.col("node").alias("junction"), _one().alias("distance"))
     folded = materialize(_fold_upward(union_all(nodes, exits), levels))
@@ -68,11 +69,14 @@ def _cut_into_trees(edges: DataFrame) -> tuple[Levels, DataFrame]:
 
 def _own_totals(edges: DataFrame, weights: DataFrame) -> DataFrame:
     """Every node of the graph as a subtree of its own, with its number of ``children``."""
-    weight = F.zeroifnull(F.max("weight"))
     return materialize(
         union_all(edges.unpivot([], ["node", "parent"], "end", "node"), weights)
         .groupBy("node")
-        .agg(F.count("end").alias("ends"), F.count_if(F.col("end") == "parent").alias("children"), weight.alias("weight"))
+        .agg(
+            F.count("end").alias("ends"),
+            F.count_if(F.col("end") == "parent").alias("children"),
+            F.zeroifnull(F.max("weight")).alias("weight"),
+        )
         .where(F.col("ends") > 0)
         .drop("ends")
         .withColumns({"own_weight": F.col("weight"), "size": _one(), "height": F.lit(0).cast("long")})

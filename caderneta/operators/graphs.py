@@ -27,9 +27,9 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     Returns each node's ``parent``, its ``root`` and the ``depth`` below it. The last two are null
     where the path never ends; ``opens_ring`` marks the lowest node of each ring.
     """
-    ended = F.col("ended")
+    parent, ended = F.col("parent"), F.col("ended")
     progress = F.struct("lowest", ended)
-    first_hop = {"top": F.col("parent"), "depth": F.lit(1).cast("long"), "lowest": F.col("parent"), "ended": F.lit(False)}
+    first_hop = {"top": parent, "depth": F.lit(1).cast("long"), "lowest": parent, "ended": F.lit(False)}
     paths = parents.select("node", "parent").withColumns(first_hop)
     unfinished = True
     while unfinished:
@@ -66,8 +66,8 @@ def ancestor_levels(parents: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     links = parents.select("node", F.col("parent").alias("ancestor"))
     for level in count():
         yield 2**level, links
-        doubled = lookup(links, links.toDF("ancestor", "further"), ["ancestor"], "inner")
-        links, remaining = materialize_measured(doubled.select("node", F.col("further").alias("ancestor")), F.count("*"))
+        doubled = lookup(links, links.toDF("ancestor", "further"), ["ancestor"], "inner").select("node", "further")
+        links, remaining = materialize_measured(doubled.toDF("node", "ancestor"), F.count("*"))
         if not remaining:
             return
 
@@ -88,7 +88,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             (F.col("distance") + F.col("onward.distance")).alias("distance"),
             (hops + F.col("onward.hops")).alias("hops"),
         )
-        best = paths.unionByName(longer).groupBy("source", "target").agg(F.min(F.struct("distance", hops)).alias("best"))
+        pairs = paths.unionByName(longer).groupBy("source", "target")
+        best = pairs.agg(F.min(F.struct("distance", hops)).alias("best"))
         longest *= 2
         paths, growing = materialize_measured(best.select("source", "target", "best.*"), F.bool_or(hops == longest))
     return paths.drop("hops")

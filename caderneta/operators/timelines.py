@@ -115,7 +115,8 @@ def events_after(anchors: DataFrame, events: DataFrame, key: str, seconds: int)
         return [(F.floor(second / seconds) + ahead).alias("block"), F.pmod(second, seconds).alias("offset")]
 
     ahead = F.col("ahead")
-    probes = anchors.withColumn("ahead", F.explode(F.lit([0, 1]))).select(key, "anchor", ahead, *placed("anchor", ahead))
+    probes = anchors.withColumn("ahead", F.explode(F.lit([0, 1])))
+    probes = probes.select(key, "anchor", ahead, *placed("anchor", ahead))
     block = Window.partitionBy(key, "block").orderBy(F.desc("offset"), F.asc_nulls_first("ahead"))
     onward = block.rowsBetween(Window.unboundedPreceding, 0)
     whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

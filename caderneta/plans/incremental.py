@@ -70,7 +70,9 @@ class MonthlySales:
         """Each stored month's rows and revenue, and the load that wrote it."""
         months = self._table.read().groupBy("month_start")
         return months.agg(
-            F.count("*").alias("qtd"), money_sum("valor_faturamento").alias("revenue"), F.max("load_no").alias("load_no")
+            F.count("*").alias("qtd"),
+            money_sum("valor_faturamento").alias("revenue"),
+            F.max("load_no").alias("load_no"),
         )
 
     @staticmethod

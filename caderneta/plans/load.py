@@ -9,9 +9,10 @@ from caderneta import alerts
 from caderneta.business import BUSINESS
 from caderneta.ingest import sheets
 from caderneta.operators.frames import side_by_side, union_all
+from caderneta.operators.lineage import scratch_scope
 from caderneta.report import history
 from caderneta.session import run_for_each, run_together
-from caderneta.sources import csv_folders
+from caderneta.sources.csv_folders import CsvFolder, UnusableExportError, fingerprint, open_folder
 from caderneta.sources.exports import SHEET, of_tab
 from caderneta.sources.tables import RAW_TABLES, REQUIRED_COLUMNS, TAB_COLUMNS
 from caderneta.sources.warehouse import Warehouse
@@ -28,32 +29,37 @@ def load_csv_folders(warehouse: Warehouse, folders: Mapping[str, str], require_c
     which the models need, unless ``require_columns`` makes that an error.
     """
     spark = warehouse.spark
-    with alerts.on_failure(warehouse, "load"):
+    with alerts.on_failure(warehouse, "load"), scratch_scope(spark):
         history.create_if_missing(warehouse)
-        batch = csv_folders.fingerprint(spark, [folders[tab] for tab in TAB_COLUMNS])
+        batch = fingerprint(spark, [folders[tab] for tab in TAB_COLUMNS])
         pending = [tab for tab in TAB_COLUMNS if not warehouse.table(_rejected_table(tab)).is_from(batch)]
-        opened = run_for_each(spark, lambda tab: csv_folders.open_folder(spark, folders[tab], TAB_COLUMNS[tab]), pending)
+        opened = run_for_each(spark, lambda tab: open_folder(spark, folders[tab], TAB_COLUMNS[tab]), pending)
         for tab, folder in opened.items():
             if absent := [name for name in folder.absent_columns if name in REQUIRED_COLUMNS[tab]]:
                 problem = f"files in {folders[tab]} lack the columns {', '.join(absent)}"
                 if require_columns:
-                    raise csv_folders.UnusableExportError(problem)
+                    raise UnusableExportError(problem)
                 alerts.record_one(warehouse, "load", alerts.WARNING, problem, batch)
+        _replace_from_folders(warehouse, opened, batch)
 
-        def replace_rows(tab: str) -> dict:
-            seen = Observation()
-            warehouse.table(RAW_TABLES[tab]).replace(opened[tab].kept_rows(seen), batch)
-            return seen.get
 
-        found = run_for_each(spark, replace_rows, pending)
-        for tab in pending:
-            if not found[tab]["any_kept"]:
-                alerts.record_one(warehouse, "load", alerts.WARNING, f"{RAW_TABLES[tab]} is empty", batch)
+def _replace_from_folders(warehouse: Warehouse, opened: Mapping[str, CsvFolder], batch: str) -> None:
+    """A tab's rejected records are written last, so their table tells that its load is complete."""
 
-        def replace_rejected(tab: str) -> None:
-            warehouse.table(_rejected_table(tab)).replace(opened[tab].rejected_records(found[tab]["with_rejects"]), batch)
+    def replace_rows(tab: str) -> dict:
+        seen = Observation()
+        warehouse.table(RAW_TABLES[tab]).replace(opened[tab].kept_rows(seen), batch)
+        return seen.get
 
-        run_for_each(spark, replace_rejected, pending)
+    def replace_rejected(tab: str) -> None:
+        rejected = opened[tab].rejected_records(found[tab]["with_rejects"])
+        warehouse.table(_rejected_table(tab)).replace(rejected, batch)
+
+    found = run_for_each(warehouse.spark, replace_rows, opened)
+    for tab in opened:
+        if not found[tab]["any_kept"]:
+            alerts.record_one(warehouse, "load", alerts.WARNING, f"{RAW_TABLES[tab]} is empty", batch)
+    run_for_each(warehouse.spark, replace_rejected, opened)
 
 
 def _rejected_table(tab: str) -> str:
@@ -85,10 +91,9 @@ def load_sheets(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
     A business stops at its first bad export. Its rows of that tab and the later ones stay as they were.
     """
     spark, status = warehouse.spark, warehouse.table(STATUS_TABLE)
-    with alerts.on_failure(warehouse, "load"):
-        latest, _ = run_together(
-            spark, lambda: sheets.latest_sheets(exports), lambda: history.create_if_missing(warehouse, per_business=True)
-        )
+    with alerts.on_failure(warehouse, "load"), scratch_scope(spark):
+        history.create_if_missing(warehouse, per_business=True)
+        latest = sheets.latest_sheets(exports)
         batch = latest.fingerprint
         if status.is_from(batch):
             return status.read()

@@ -48,11 +48,11 @@ def lines(figures: DataFrame, recent_hints: DataFrame) -> DataFrame:
         *(filled("{}: {}", F.lit(heading), _text(column)) for column, heading in LEADER_HEADINGS.items()),
         goal_line(),
     )
-    today = figures.select(*by, F.posexplode(texts).alias("line_no", "line")).withColumn("line_no", F.col("line_no") + 1)
+    today = figures.select(*by, F.posexplode(texts).alias("line_no", "line"))
     earlier = recent_hints.select(
         *by, (FIGURE_LINES + F.col("posicao")).alias("line_no"), filled("- {}", _text("insight_gerado")).alias("line")
     )
-    return today.unionByName(earlier)
+    return today.withColumn("line_no", F.col("line_no") + 1).unionByName(earlier)
 
 
 def prompts(numbered_lines: DataFrame, settings: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ UNION ALL SELECT 6, 'Melhor Horário: ' || ifnull(top_horario.top_horario, 'None
 UNION ALL SELECT 7, 'Top Indicador: ' || top_indicador.top_indicador FROM top_indicador
 UNION ALL SELECT 8, CASE status
     WHEN 'ok' THEN concat(
-        'Meta: R$ ', meta, ' | Atingido: ', shown_percent, '% | Falta: R$ ', falta_valor, ' (~', cortes_restantes, ' cortes)'
+        'Meta: R$ ', meta, ' | Atingido: ', shown_percent,
+        '% | Falta: R$ ', falta_valor, ' (~', cortes_restantes, ' cortes)'
     )
     WHEN 'undefined' THEN 'Meta não definida para este mês.'
     ELSE 'Erro ao calcular meta'

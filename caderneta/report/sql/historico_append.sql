@@ -11,6 +11,6 @@ UNION ALL
 SELECT
     DATE '2026-06-17',
     'IA indisponível.',
-    printf('{"ticket_medio": "%s", "periodos": {%s}}', (SELECT ifnull(ticket::VARCHAR, 'nan') FROM rounded_ticket), members),
+    printf('{"ticket_medio": "%s", "periodos": {%s}}', ifnull(ticket::VARCHAR, 'nan'), members),
     TIMESTAMP '2026-06-17 11:00:00'
-FROM periods
+FROM periods POSITIONAL JOIN rounded_ticket

@@ -1,7 +1,11 @@
 -- Progress toward the greatest goal of the report's month.
 WITH goal AS (
     SELECT
-        CASE WHEN count(*) > 0 AND count(meta) = 0 THEN 'error' WHEN max(meta) > 0 THEN 'ok' ELSE 'undefined' END AS status,
+        CASE
+            WHEN count(*) > 0 AND count(meta) = 0 THEN 'error'
+            WHEN max(meta) > 0 THEN 'ok'
+            ELSE 'undefined'
+        END AS status,
         max(meta) AS meta,
         (SELECT ifnull(valor_mes, 0) FROM kpi_periodos) AS faturamento_mes,
         (SELECT (100 * ticket)::BIGINT FROM rounded_ticket) AS ticket_cents

@@ -1,6 +1,6 @@
 -- Each month's revenue against its goal, and the first day on which it was reached.
 WITH days AS (
-    SELECT year(data_venda)::INT AS ano, month(data_venda)::INT AS mes, data_venda::DATE AS day, sum(valor_faturamento) AS valor
+    SELECT data_venda::DATE AS day, year(day)::INT AS ano, month(day)::INT AS mes, sum(valor_faturamento) AS valor
     FROM stg_vendas WHERE data_venda IS NOT NULL GROUP BY ALL
 ),
 running AS (SELECT *, sum(valor) OVER (PARTITION BY ano, mes ORDER BY day) AS so_far FROM days)

@@ -49,7 +49,8 @@ def _ingest(warehouse: Warehouse, exports: DataFrame, label: str) -> None:
         lambda: alerts.record(warehouse, raised, label, ALERTS_TABLE),
     )
     rivals = log.read(among=judged.select(*SHEET).distinct()).where(F.isnull("flaw"))
-    newest = materialize(judged.join(sheet_exports.latest_ids(rivals), "export_id", "left_semi").select(*exports.columns))
+    winners = judged.join(sheet_exports.latest_ids(rivals), "export_id", "left_semi")
+    newest = materialize(winners.select(*exports.columns))
 
     def replace_rows(tab: str) -> None:
         if tab == _OTHER_TABS:

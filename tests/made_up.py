@@ -113,7 +113,8 @@ def sheet_exports(random: Random) -> list[tuple]:
             for days in (0, 1, 1):
                 some = random.sample(records, len(records) * 3 // 4)
                 if (business, tab) != (8, "precos"):
-                    exports.append((business, tab, day + timedelta(days), untidy_document(random, tab, some + some[:2])))
+                    text = untidy_document(random, tab, some + some[:2])
+                    exports.append((business, tab, day + timedelta(days), text))
     latest = [
         (5, "vendas", HTML_PAGE),
         (6, "vendas", "data_hora,servico,telefone\nontem à tarde,Corte,1\n17/06/2026 10:00:00,Corte,1"),
@@ -146,7 +147,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         ],
         "sheet_exports": sheet_exports(random),
         "config_empresas": [
-            (1, '{"nome_empresa": "Navalha & <Cia>", "tipo_negocio": "Salão",\n "foco_estrategico": "", "tom_de_voz": "\\"Leve\\""}'),
+            (1, '{"nome_empresa": "Navalha & <Cia>", "tipo_negocio": "Salão",\n'
+                ' "foco_estrategico": "", "tom_de_voz": "\\"Leve\\""}'),
             (2, ' {"nome_empresa": 12, "Tipo_Negocio": "x", "extra": {"tom_de_voz": "y"}, "foco_estrategico": null} '),
             (3, '{"nome_empresa": "Cortad'),
             (5, '{"nome_empresa": "Dois"} {"nome_empresa": "objetos"}'),

@@ -47,7 +47,7 @@ def assert_loaded_as_read_plainly(warehouse, files: dict[str, list[str]]) -> Non
 
 @pytest.mark.parametrize("start", ["", made_up.BYTE_ORDER_MARK, "\n \n"], ids=["plain", "marked", "blank"])
 def test_records_and_cells_follow_the_export_rules(warehouse, tmp_path, start):
-    texts = [start + ending.join([HEADER, *TRICKY_RECORDS]) + last for ending in ("\n", "\r\n") for last in ("", ending)]
+    texts = [start + end.join([HEADER, *TRICKY_RECORDS]) + last for end in ("\n", "\r\n") for last in ("", end)]
     files = {"vendas": [*texts, start + '"TELEFONE",servico,obs,"Data_Hora"\r\n1,2,3,"4"\r\n5,6\n7,8,9,10,11']}
     load.load_csv_folders(warehouse, write_csv_folders(tmp_path, **files))
     assert_loaded_as_read_plainly(warehouse, files)

@@ -34,7 +34,7 @@ def test_quantiles_occur_and_are_within_half_a_percent_of_their_rank(spark, data
         if value is not None:
             groups[bairro].append(value)
     found = rows(queries.approx_ltv_quantiles(spark, data_dir))
-    assert {bairro: clients for bairro, clients, *_ in found} == {bairro: len(group) for bairro, group in groups.items()}
+    assert dict(row[:2] for row in found) == {bairro: len(group) for bairro, group in groups.items()}
     for bairro, clients, *quantiles in found:
         for quantile, level in zip(quantiles, (0.25, 0.5, 0.9, 0.99)):
             assert quantile in groups[bairro]

@@ -22,7 +22,9 @@ def ingest_quality(exports):
 
 
 def ingest_client_rows(exports):
-    return [(export.id, export.business, *row) for export in exports if export.tab == "clientes" for row in export.rows()]
+    for export in exports:
+        if export.tab == "clientes":
+            yield from ((export.id, export.business, *row) for row in export.rows())
 
 
 def ingest_rejected_rows(exports):
@@ -66,7 +68,8 @@ def merge_client_exports(exports):
             last_applied[export.business], variants = export.id, defaultdict(list)
             for phone, *texts in export.document.rows(("telefone", "nome", "bairro")):
                 if key := re.sub("[^0-9]", "", phone or ""):
-                    variants[export.business, key].append([text and text.strip(UNICODE_SPACES).upper() for text in texts])
+                    cleaned = [text and text.strip(UNICODE_SPACES).upper() for text in texts]
+                    variants[export.business, key].append(cleaned)
             for key, seen in variants.items():
                 chosen = max(seen, key=lambda texts: [(text is not None, text) for text in texts])
                 table[key] = *chosen, table[key][2] if key in table else export.id, export.id
@@ -144,7 +147,8 @@ def test_client_merge_survives_a_backlog_a_stop_and_a_late_export(spark, tmp_pat
     merges = warehouse.table(client_merge.CLIENTS_TABLE).manifest().version
 
     write_tables(tmp_path, sheet_exports=[export(0, "14")])
-    assert_as_read_plainly(queries.merge_client_exports(spark, data_dir, warehouse.root), "merge_client_exports", data_dir)
+    merged = queries.merge_client_exports(spark, data_dir, warehouse.root)
+    assert_as_read_plainly(merged, "merge_client_exports", data_dir)
     assert warehouse.table(client_merge.CLIENTS_TABLE).manifest().version == merges + 1
 
 

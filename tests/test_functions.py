@@ -45,8 +45,8 @@ def test_dates_are_read_day_first_with_a_literal_year(spark):
         "1/2/0007": date(7, 2, 1),
         "10/10/1582": date(1582, 10, 10),
     }
-    unreadable = ["29/02/1900", "31/04/2020", "0/1/2020", "1/13/2020", "001/1/2020", "1/1/20201", "1990-03-06", "", None]
-    unreadable += ["1/1/2020 10:00:00", "1 /1/2020", "１/1/2020", "\N{NO-BREAK SPACE}1/1/2020", "1/1/+2020"]
+    unreadable = ["29/02/1900", "31/04/2020", "0/1/2020", "1/13/2020", "001/1/2020", "1/1/20201", "1990-03-06"]
+    unreadable += ["1/1/2020 10:00:00", "1 /1/2020", "１/1/2020", "\N{NO-BREAK SPACE}1/1/2020", "1/1/+2020", "", None]
     assert_maps(spark, parsing.try_date, readable | dict.fromkeys(unreadable))
 
 
@@ -57,8 +57,8 @@ def test_times_need_all_six_parts_and_know_no_zone(either_spark):
         "08/03/2026 02:30:00": datetime(2026, 3, 8, 2, 30),
         "31/12/0999 23:59:59": datetime(999, 12, 31, 23, 59, 59),
     }
-    clocks = ["", " 14:05", " 24:00:00", " 23:60:00", " 23:59:60", " 14:05:09.5", " 14:05:09Z", "T14:05:09", " 014:05:09"]
-    unreadable = [*(f"17/06/2026{clock}" for clock in clocks), "31/06/2026 10:00:00", None]
+    clocks = [" 14:05", " 24:00:00", " 23:60:00", " 23:59:60", " 14:05:09.5", " 14:05:09Z", "T14:05:09", " 014:05:09"]
+    unreadable = [*(f"17/06/2026{clock}" for clock in clocks), "17/06/2026", "31/06/2026 10:00:00", None]
     assert_maps(either_spark, parsing.try_time, readable | dict.fromkeys(unreadable))
 
 
@@ -69,7 +69,7 @@ def test_no_damaged_padded_time_slips_through(spark):
         for first, second in combinations(range(len(intact)), 2)
         for one, other in product(marks, repeat=2)
     }
-    assert_maps(spark, lambda text: parsing.try_time(text).isNotNull(), {text: is_time(text) for text in damaged})
+    assert_maps(spark, lambda time: parsing.try_time(time).isNotNull(), {time: is_time(time) for time in damaged})
 
 
 def test_an_unreadable_sale_time_is_an_error_but_a_null_is_not(spark):
@@ -79,9 +79,11 @@ def test_an_unreadable_sale_time_is_an_error_but_a_null_is_not(spark):
 
 
 def test_prices_take_either_decimal_mark_and_round_away_from_zero(spark):
-    readable = {"42,00": "42", " 28 ": "28", "27,895": "27.90", "-0.005": "-0.01", "+.5": "0.5", "5.": "5", "1e2": "100"}
-    readable |= {"99999999.994": "99999999.99", "1e-999999999": "0", "0" * 60 + "1.5": "1.5", "0." + "4" * 60: "0.44"}
-    unreadable = ["R$ 67,00", "1.250,00", "99999999.995", "1e999999999", "NaN", "Infinity", "1d", "1 0", "１", ".", "", None]
+    readable = {"42,00": "42", " 28 ": "28", "27,895": "27.90", "-0.005": "-0.01", "+.5": "0.5", "5.": "5"}
+    readable |= {"99999999.994": "99999999.99", "1e2": "100", "1e-999999999": "0"}
+    readable |= {"0" * 60 + "1.5": "1.5", "0." + "4" * 60: "0.44"}
+    unreadable = ["R$ 67,00", "1.250,00", "99999999.995", "1e999999999", "NaN", "Infinity", "1d", "1 0", "１"]
+    unreadable += [".", "", None]
     cases = {written: Decimal(value) for written, value in readable.items()}
     assert_maps(spark, parsing.try_price, cases | dict.fromkeys(unreadable))
 
@@ -101,7 +103,8 @@ def test_weekdays_start_on_sunday_and_an_undated_sale_has_none(spark):
 
 
 def test_an_undated_sale_counts_as_evening(spark):
-    assert_maps(spark, day_period, {0: "Manhã", 11: "Manhã", 12: "Tarde", 17: "Tarde", 18: "Noite", None: "Noite"}, "int")
+    cases = {0: "Manhã", 11: "Manhã", 12: "Tarde", 17: "Tarde", 18: "Noite", None: "Noite"}
+    assert_maps(spark, day_period, cases, "int")
 
 
 def test_seconds_follow_the_wall_clock(shuffling_spark):

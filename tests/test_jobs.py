@@ -81,7 +81,9 @@ def test_a_failed_stage_records_an_error_and_repaired_input_is_loaded_again(ware
     assert set(errors) == {"load", "build"} and "ontem" in errors["build"]
 
     run("data_hora,servico,telefone\n16/06/2026 10:00:00,Corte,1")
-    assert rows(daily.run_summary(warehouse)) == [(TODAY, 1, 0, 1, 0, 0, 0, 1, "Indefinido", "Terça - Manhã", "Nenhum", None, 1)]
+    assert rows(daily.run_summary(warehouse)) == [
+        (TODAY, 1, 0, 1, 0, 0, 0, 1, "Indefinido", "Terça - Manhã", "Nenhum", None, 1)
+    ]
 
 
 def test_named_models_are_built_with_the_tables_they_must_agree_with(spark, warehouse, small_dir):
@@ -106,12 +108,13 @@ def test_the_report_needs_sales_and_dashboard_but_nothing_else(spark, warehouse,
     for file in Path(warehouse.root, "stg_metas").rglob("*.parquet"):
         # The damage is made up for the test.
         file.write_bytes(b"damaged")
-    figures = report.publish_report(warehouse, ReportOptions(TODAY, logged_at=datetime(2026, 6, 17, 8, 5)))
+    logged_at = datetime(2026, 6, 17, 8, 5)
+    figures = report.publish_report(warehouse, ReportOptions(TODAY, logged_at))
     assert rows(figures, "valor_mes", "top_bairro", "top_horario", "top_indicador", "meta_status") == [
         (40, "SÉ", "N/A", "N/A", "error")
     ]
     assert rows(warehouse.read(alerts.TABLE), "level") == [("error",), ("warning",), ("warning",), ("warning",)]
-    assert rows(history.read(warehouse), "insight_gerado", "criado_em") == [(history.NO_HINT, datetime(2026, 6, 17, 8, 5))]
+    assert rows(history.read(warehouse), "insight_gerado", "criado_em") == [(history.NO_HINT, logged_at)]
 
 
 def expected_outcome(exports: list[plain_exports.Export], folder: Path) -> tuple[str, str | None]:

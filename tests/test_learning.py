@@ -152,7 +152,8 @@ def test_predicted_spend_beats_repeating_the_last_period(on_sample, sample_dir):
 
 def test_forecast_beats_the_same_weekday_mean(on_sample, sample_dir):
     check_revenue_forecast(on_sample("revenue_forecast"), sample_dir)
-    actual, baseline, forecast = np.array(rows(on_sample("revenue_forecast"), "actual", "baseline", "forecast"), float).T
+    found = rows(on_sample("revenue_forecast"), "actual", "baseline", "forecast")
+    actual, baseline, forecast = np.array(found, float).T
     assert abs(forecast - actual).sum() < abs(baseline - actual).sum()
     assert forecast.sum() == pytest.approx(actual.sum(), rel=0.1)
 
@@ -163,7 +164,8 @@ def test_recommendations_beat_popularity(on_sample, sample_dir):
     buyers = Counter(service for own in tried.values() for service in own)
     ranked = sorted(buyers, key=lambda service: (-buyers[service], service))
     popular = {(phone, service) for phone, own in tried.items() for service in [s for s in ranked if s not in own][:3]}
-    later = {(phone, service) for phone, day, service, _ in sales_around(sample_dir, "service_recommendations") if day > 0}
+    sales = sales_around(sample_dir, "service_recommendations")
+    later = {(phone, service) for phone, day, service, _ in sales if day > 0}
     suggested = set(rows(on_sample("service_recommendations"), "cliente_id", "servico"))
     assert len(suggested & later) >= 1.5 * len(popular & later)
 
@@ -175,7 +177,8 @@ def test_nothing_after_the_cutoff_affects_a_prediction(spark, on_sample, sample_
     def is_known(time: str | None) -> bool:
         return not plain_exports.is_time(time or "") or datetime.strptime(time.split()[0], "%d/%m/%Y").date() <= cutoff
 
-    past = {name: [row for row in table_rows(sample_dir, name) if is_known(row[0])] for name in ("raw_vendas", "raw_clientes")}
+    dated = "raw_vendas", "raw_clientes"
+    past = {table: [row for row in table_rows(sample_dir, table) if is_known(row[0])] for table in dated}
     past_dir = write_tables(tmp_path, raw_precos=table_rows(sample_dir, "raw_precos"), **past)
     assert_same_rows(rows(getattr(queries, name)(spark, past_dir), *columns), rows(on_sample(name), *columns))
 

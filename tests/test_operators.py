@@ -164,7 +164,8 @@ def edit_distance(one: str, other: str) -> int:
 @pytest.mark.parametrize("shortest", [0, 5])
 def test_nearest_names_equal_a_comparison_of_all_pairs(spark, shortest):
     random = Random(6)
-    texts, names = ({"".join(random.choices("abé💈", k=random.randint(shortest, 10))) for _ in range(n)} for n in (300, 25))
+    words = ["".join(random.choices("abé💈", k=random.randint(shortest, 10))) for _ in range(325)]
+    texts, names = set(words[:300]), set(words[300:])
     best = {text: min((edit_distance(text, name), name) for name in names) for text in texts}
     found = nearest_names(frame(spark, "text string", zip(texts)), frame(spark, "name string", zip(names)), 3)
     assert_same_rows(rows(found), [(text, name, edits) for text, (edits, name) in best.items() if edits <= 3])

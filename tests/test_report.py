@@ -22,11 +22,12 @@ def client(phone: str | None, name: str, referrer: str | None = None, born: str
 
 
 def test_repeated_prices_and_registrations_multiply_the_marts(spark, tmp_path):
+    ana = client("1", "Ana", referrer="9")
     data_dir = write_tables(
         tmp_path,
         raw_precos=[("Corte", "01/01/2026", "40"), ("corte", "01/01/2030", "50")],
         raw_vendas=[("01/06/2026 23:00:00", "Corte", "(1)"), (None, "Outro", "balcão"), (None, "Corte", None)],
-        raw_clientes=[*2 * [client("1", "Ana", "9")], client("1", "Aninha"), client("-", "Bia"), client(None, "Caio", "1")],
+        raw_clientes=[ana, ana, client("1", "Aninha"), client("-", "Bia"), client(None, "Caio", "1")],
     )
     assert rows(models.mart_dashboard(spark, data_dir), "nome", "frequencia_visitas", "total_gasto_ltv") == [
         ("ANA", 4, 180), ("ANINHA", 2, 90), ("BIA", 1, 0), ("CAIO", 0, None),
@@ -36,9 +37,11 @@ def test_repeated_prices_and_registrations_multiply_the_marts(spark, tmp_path):
 
 
 def test_periods_and_ages_at_the_turn_of_the_year(spark, tmp_path):
-    times = ["31/12/2025 00:00:00", "31/12/2025 00:00:01", "28/12/2025 23:59:59", "04/01/2026 23:59:59", "31/01/2026 9:0:0"]
+    times = ["31/12/2025 0:0:0", "31/12/2025 0:0:1", "28/12/2025 23:59:59", "04/01/2026 23:59:59", "31/01/2026 9:0:0"]
     data_dir = write_tables(
-        tmp_path, raw_vendas=[(time, "Corte", "1") for time in times], raw_clientes=[client("1", "Ana", born="31/12/2008")]
+        tmp_path,
+        raw_vendas=[(time, "Corte", "1") for time in times],
+        raw_clientes=[client("1", "Ana", born="31/12/2008")],
     )
     new_year = date(2026, 1, 1)
     assert rows(queries.kpi_periodos(spark, data_dir, new_year), "qtd_ontem", "qtd_semana", "qtd_mes") == [(1, 3, 2)]
@@ -47,7 +50,8 @@ def test_periods_and_ages_at_the_turn_of_the_year(spark, tmp_path):
 
 @pytest.mark.parametrize("query", [models.stg_vendas, models.mart_dashboard, queries.kpi_periodos, queries.top_horario])
 def test_an_unreadable_time_fails_even_on_a_sale_that_matches_nothing(spark, tmp_path, query):
-    data_dir = write_tables(tmp_path, raw_vendas=[("31/02/2026 10:00:00", None, None)], raw_clientes=[client("1", "Ana")])
+    sale = "31/02/2026 10:00:00", None, None
+    data_dir = write_tables(tmp_path, raw_vendas=[sale], raw_clientes=[client("1", "Ana")])
     with pytest.raises(Exception, match="unreadable sale time"):
         query(spark, data_dir).collect()
 
@@ -84,7 +88,8 @@ def test_each_run_logs_one_row_of_standard_json(spark, awkward_dir, warehouse):
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_no_hint_repeats_one_of_the_last_three(spark, request, tables):
     books = Books.from_folder(spark, request.getfixturevalue(tables))
-    report, public = materialize(figures.from_books(books, TODAY)[0]), materialize(audience.summary(books.clients, TODAY))
+    report = materialize(figures.from_books(books, TODAY)[0])
+    public = materialize(audience.summary(books.clients, TODAY))
     log, tactics = [], []
     for day in range(4):
         recent = history.recent(frame(spark, SCHEMAS[history.TABLE], log))
@@ -96,7 +101,8 @@ def test_no_hint_repeats_one_of_the_last_three(spark, request, tables):
 
 
 def test_the_hint_states_what_is_missing_per_day(spark, tmp_path):
-    data_dir = write_tables(tmp_path, raw_metas=[("6", "2026", "1400")], raw_vendas=[("16/06/2026 13:00:00", "Corte", "1")])
+    sale = "16/06/2026 13:00:00", "Corte", "1"
+    data_dir = write_tables(tmp_path, raw_metas=[("6", "2026", "1400")], raw_vendas=[sale])
     [(day, tactic, hint)] = rows(queries.report_hint(spark, data_dir))
     assert (day, tactic) == (TODAY, "use_peak_slot")
     assert hint.startswith("Faltam R$ 1400.00 para a meta: R$ 100.00 por dia.\nO pico é Terça - Tarde")
