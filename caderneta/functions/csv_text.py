@@ -59,7 +59,7 @@ def column_names(header: Column) -> Column:
     return F.transform(fields(header), lambda field: ascii_lower(unquoted(field)))
 
 
-def place_of(name: str, names: ColumnOrName) -> Column:
+def place_of(name: str | Column, names: ColumnOrName) -> Column:
     """The index of the first column of that name, for ``get``; out of range if there is none."""
     return F.array_position(names, name).cast("int") - 1
 

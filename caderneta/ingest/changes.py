@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caderneta.operators.frames import union_all
 from caderneta.operators.lineage import materialize
 from caderneta.operators.ordering import with_previous
-from caderneta.sources.exports import EXPORT_COLUMNS, SHEET, kept_rows, of_tab, usable
+from caderneta.sources.exports import EXPORT_COLUMNS, SHEET, kept_rows, required_columns, usable
 from caderneta.sources.tables import REQUIRED_COLUMNS
 
 
@@ -20,13 +19,10 @@ def export_changes(exports: DataFrame) -> DataFrame:
     listed = materialize(usable(known).select(*EXPORT_COLUMNS))
     links = materialize(with_previous(listed, ["baixado_em", "export_id"], "export_id", "previous_export_id", SHEET))
     successors = links.select(F.col("previous_export_id").alias("export_id"), F.col("export_id").alias("successor"))
-    linked = known.join(successors.dropna(), "export_id", "left")
-    records = union_all(
-        *(
-            kept_rows(of_tab(linked, tab), columns).select("export_id", "successor", F.array(*columns).alias("record"))
-            for tab, columns in REQUIRED_COLUMNS.items()
-        )
-    )
+    width = max(map(len, REQUIRED_COLUMNS.values()))
+    cells = {f"cell_{place}": F.get("required", place) for place in range(width)}
+    linked = known.withColumn("required", required_columns()).join(successors.dropna(), "export_id", "left")
+    records = kept_rows(linked, cells)
 
     is_own, now, before = F.col("comparison") == F.col("export_id"), F.col("now"), F.col("before")
     unchanged = F.least(now, before)
@@ -34,7 +30,7 @@ def export_changes(exports: DataFrame) -> DataFrame:
     counts = (
         records.withColumn("comparison", F.explode(F.array("export_id", "successor")))
         .where(F.isnotnull("comparison"))
-        .groupBy("comparison", "record")
+        .groupBy("comparison", *cells)
         .agg(F.count_if(is_own).alias("now"), F.count_if(~is_own).alias("before"))
         .groupBy(F.col("comparison").alias("export_id"))
         .agg(*(F.sum(rows).alias(name) for name, rows in measures.items()))

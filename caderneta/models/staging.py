@@ -1,6 +1,7 @@
 """Staging models: the all-text raw tables, cleaned and typed. Repeated rows always stay."""
 
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +16,47 @@ from caderneta.operators.ordering import number_rows
 
 SALE_COLUMNS = ("cliente_id", "data_venda", "servico")
 
+# Per raw table: each cleaned column with the function that reads it and the raw column it is read from.
+_CLEANING = {
+    "clients": {
+        "cliente_id": (phone_key, "telefone"),
+        "nome": (client_text, "nome"),
+        "data_nascimento": (try_date, "data_nascimento"),
+        "bairro": (client_text, "bairro"),
+        "indicacao": (client_text, "indicacao"),
+        "tel_indicacao": (phone_key, "tel_indicacao"),
+    },
+    "sales": {
+        "cliente_id": (phone_key, "telefone"),
+        "data_venda": (sale_time, "data_hora"),
+        "servico": (service_name, "servico"),
+    },
+    "prices": {
+        "servico": (service_name, "servico"),
+        "data_criacao": (try_date, "data_criacao"),
+        "valor": (try_price, "valor"),
+    },
+    "goals": {
+        "mes": (try_whole_number, "mes"),
+        "ano": (try_whole_number, "ano"),
+        "meta": (try_amount, "meta"),
+    },
+}
+
+
+@cache
+def _cleaned_columns(table: str) -> list[Column]:
+    """Building these takes hundreds of calls to the JVM, and every query and micro-batch needs them."""
+    return [read(source).alias(name) for name, (read, source) in _CLEANING[table].items()]
+
+
+def _cleaned(raw: DataFrame, table: str, *more: Column) -> DataFrame:
+    return raw.select(*business_key(raw), *_cleaned_columns(table), *more)
+
 
 def clean_clients(raw_clientes: DataFrame, *more: Column) -> DataFrame:
     """Registrations keyed by the digits of their phone, with upper-case text and a typed birth date."""
-    return raw_clientes.select(
-        *business_key(raw_clientes),
-        phone_key("telefone").alias("cliente_id"),
-        client_text("nome").alias("nome"),
-        try_date("data_nascimento").alias("data_nascimento"),
-        client_text("bairro").alias("bairro"),
-        client_text("indicacao").alias("indicacao"),
-        phone_key("tel_indicacao").alias("tel_indicacao"),
-        *more,
-    )
+    return _cleaned(raw_clientes, "clients", *more)
 
 
 def clean_registrations(raw_clientes: DataFrame) -> DataFrame:
@@ -37,32 +66,17 @@ def clean_registrations(raw_clientes: DataFrame) -> DataFrame:
 
 def clean_prices(raw_precos: DataFrame) -> DataFrame:
     """The price list with normalised names. Unreadable dates and prices are null."""
-    return raw_precos.select(
-        *business_key(raw_precos),
-        service_name("servico").alias("servico"),
-        try_date("data_criacao").alias("data_criacao"),
-        try_price("valor").alias("valor"),
-    )
+    return _cleaned(raw_precos, "prices")
 
 
 def clean_goals(raw_metas: DataFrame) -> DataFrame:
     """Monthly revenue goals. Unreadable cells are null; ranges are not checked."""
-    return raw_metas.select(
-        *business_key(raw_metas),
-        try_whole_number("mes").alias("mes"),
-        try_whole_number("ano").alias("ano"),
-        try_amount("meta").alias("meta"),
-    )
+    return _cleaned(raw_metas, "goals")
 
 
 def clean_sales(raw_vendas: DataFrame) -> DataFrame:
     """One unpriced row per sale. A time that is neither null nor readable fails the job."""
-    return raw_vendas.select(
-        *business_key(raw_vendas),
-        phone_key("telefone").alias("cliente_id"),
-        sale_time("data_hora").alias("data_venda"),
-        service_name("servico").alias("servico"),
-    )
+    return _cleaned(raw_vendas, "sales")
 
 
 def price_or_zero(price: ColumnOrName) -> Column:

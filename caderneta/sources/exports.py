@@ -4,7 +4,7 @@ Each export is split where it is read. Choosing among exports looks at their ids
 so the text is not carried through aggregations.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,10 +60,14 @@ def usable(exports: DataFrame) -> DataFrame:
     return with_header(exports).where(F.isnull("flaw"))
 
 
+def required_columns() -> Column:
+    """The names of the columns that the models need from an export's tab; null for an unknown tab."""
+    return F.coalesce(*(F.when(F.col("aba") == tab, F.lit(list(names))) for tab, names in REQUIRED_COLUMNS.items()))
+
+
 def missing_columns() -> Column:
-    """The required columns of an export's tab that its ``header`` lacks; null for an unknown tab."""
-    required = F.coalesce(*(F.when(F.col("aba") == tab, F.lit(list(names))) for tab, names in REQUIRED_COLUMNS.items()))
-    return F.array_except(required, "header")
+    """The required columns that an export's ``header`` lacks."""
+    return F.array_except(required_columns(), "header")
 
 
 def judge(exports: DataFrame) -> DataFrame:
@@ -93,13 +97,15 @@ def kept_records(exports: DataFrame, *per_export: Column) -> DataFrame:
     return _records(exports, *per_export).where(F.size("fields") <= F.col("expected_fields"))
 
 
-def kept_rows(exports: DataFrame, columns: Sequence[str]) -> DataFrame:
+def kept_rows(exports: DataFrame, columns: Sequence[str] | Mapping[str, Column]) -> DataFrame:
     """The kept records of usable exports as text ``columns``, found by header name.
 
     A column that the header lacks, a field that a short record lacks and a missing-value token
-    all give null. The exports' own columns, except the text, are repeated on every row.
+    all give null. The exports' own columns, except the text, are repeated on every row. If the
+    names to look for differ between exports, ``columns`` maps each result column to its name.
     """
-    places = [csv_text.place_of(name, "header").alias(name) for name in columns]
+    names = columns if isinstance(columns, Mapping) else {name: name for name in columns}
+    places = [csv_text.place_of(name, "header").alias(column) for column, name in names.items()]
     return (
         kept_records(exports, *places)
         .select(*_labels(exports), *(csv_text.unquoted(F.get("fields", F.col(name))).alias(name) for name in columns))
