@@ -120,12 +120,12 @@ def monthly_mix(priced_sales: DataFrame) -> DataFrame:
 def bought_together(sales: DataFrame) -> DataFrame:
     """Services that one phone buys on the same day, with the lift of each pair over chance."""
     items = identified(sales, F.to_date("data_venda").alias("day"), F.col("servico").alias("item"))
-    tiles = baskets.basket_tiles(items.where(F.isnotnull("day") & (F.col("item") != "")), ["cliente_id", "day"])
-    singles = baskets.item_counts(tiles)
-    pairs = baskets.pair_counts(tiles).toDF("servico_a", "servico_b", "baskets_both")
+    sets = baskets.combinations(items.where(F.isnotnull("day") & (F.col("item") != "")), ["cliente_id", "day"])
+    singles = baskets.item_counts(sets)
+    pairs = baskets.pair_counts(sets).toDF("servico_a", "servico_b", "baskets_both")
     for side in "ab":
         pairs = lookup(pairs, singles.toDF(f"servico_{side}", f"baskets_{side}"), [f"servico_{side}"], costly=True)
-    lift = ratio("baskets_both", "baskets_a") * ratio(baskets.basket_count(tiles).scalar(), "baskets_b")
+    lift = ratio("baskets_both", "baskets_a") * ratio(sets.agg(F.sum("baskets")).scalar(), "baskets_b")
     return pairs.select("servico_a", "servico_b", "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))
 
 

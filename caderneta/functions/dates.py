@@ -1,5 +1,6 @@
 """Calendar expressions over dates and zoneless times."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -18,6 +19,12 @@ def date_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def is_among(day: ColumnOrName, iso_dates: Collection[str | None]) -> Column:
+    """Whether a date is one of those listed, where None or '' stands for a null date."""
+    listed = as_column(day).isin([F.lit(text).cast("date") for text in iso_dates if text])
+    return listed if all(iso_dates) else listed | F.isnull(day)
+
+
 def month_of(time: ColumnOrName) -> Column:
     """The first day of the month of a date or time."""
     return F.trunc(F.to_date(time), "month")

@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caderneta.functions.dates import date_literal
@@ -29,6 +29,7 @@ TICKET_DAYS = 180
 _HABIT_COLUMNS = ("days_away", "days_known", "visits", "is_registered")
 _INTERCEPT = "intercept"
 _RIDGE = 1e-4
+_PRIOR_WEIGHT = 1e-3
 
 
 def with_signups(visits: DataFrame, registrations: DataFrame) -> DataFrame:
@@ -90,6 +91,18 @@ def _features() -> dict[str, Column]:
     }
 
 
+def _prior(spark: SparkSession, features: int) -> DataFrame:
+    """Examples of negligible weight which say that no feature matters: each is +1 in one and -1 in another.
+
+    They keep the fit defined where a feature never varies, or where there is no history yet.
+    """
+    step = F.col("id")
+    places = F.sequence(F.lit(1), F.lit(features))
+    values = F.transform(places, lambda place: F.when(place == F.abs(step), F.signum(step)).otherwise(0.0))
+    example = {"label": F.lit(0.5), "weight": F.lit(_PRIOR_WEIGHT), "offset": F.lit(0.0), "features": values}
+    return spark.range(-features, features + 1, numPartitions=1).withColumns(example).drop("id")
+
+
 @dataclass(frozen=True)
 class HabitModel:
     """The coefficients of a generalised linear model, by feature. Scoring is a plain column expression."""
@@ -101,8 +114,7 @@ class HabitModel:
         """Fit a 'binomial' or 'poisson' model to all snapshots.
 
         Clients with equal habits become one weighted example, so the calendar bounds the size of
-        what the solver iterates over. One example of negligible weight acts as a prior, which keeps
-        the fit defined for a business that has no history yet.
+        what the solver iterates over.
         """
         features = _features()
         grouped = examples.groupBy(*_HABIT_COLUMNS).agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
@@ -112,11 +124,10 @@ class HabitModel:
             (F.lit(0.0) if offset is None else offset).alias("offset"),
             F.array(*features.values()).alias("features"),
         )
-        prior = single_row(examples.sparkSession).select(*map(F.lit, (0.5, 1e-6, 0.0, [0.0] * len(features))))
-        training = materialize(observed.union(prior)).withColumn("features", array_to_vector("features"))
+        training = materialize(observed.unionByName(_prior(examples.sparkSession, len(features))))
         fitted = GeneralizedLinearRegression(
             family=family, weightCol="weight", offsetCol="offset", regParam=_RIDGE, tol=1e-3
-        ).fit(training)
+        ).fit(training.withColumn("features", array_to_vector("features")))
         # Rounding removes the noise that comes from the order in which partial sums arrive.
         values = [round(float(value), 6) for value in (fitted.intercept, *fitted.coefficients)]
         return cls(dict(zip([_INTERCEPT, *features], values)))

@@ -5,58 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caderneta.operators.frames import shuffle_partitions, union_all
-from caderneta.operators.joins import lookup
+from caderneta.operators.frames import shuffle_partitions
 from caderneta.operators.lineage import materialize
 
-TILE_ITEMS = 256
+SLICE_ITEMS = 64
 
 
-def basket_tiles(items: DataFrame, basket: Sequence[str], tile_items: int = TILE_ITEMS) -> DataFrame:
-    """Pack the distinct ``item`` values of each basket into sorted arrays of about ``tile_items`` at most.
+def combinations(items: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """Each distinct set of ``items`` with the number of ``baskets`` that hold exactly it.
 
-    Ordinary baskets fit one tile; equal ones become a single row with their number as ``weight``,
-    so later work depends on the distinct combinations and not on the number of baskets. A larger
-    basket becomes several rows that share a non-null ``large_basket``.
+    Repeats collapse before the shuffle, so a basket with a third of all rows costs no more than its
+    distinct items. Those are few whenever the result can be stored, since it has a row for every two
+    of them. Later work depends on the distinct sets, not on the number of baskets.
     """
-    distinct = materialize(items.select(*basket, "item").distinct())
-    sizes = distinct.groupBy(*basket).agg(F.ceil(F.count("*") / tile_items).alias("tiles"))
-    return materialize(
-        lookup(distinct, materialize(sizes.where(F.col("tiles") > 1)), basket)
-        .groupBy(*basket, F.pmod(F.xxhash64("item"), "tiles").alias("tile"))
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .groupBy(F.when(F.isnotnull("tile"), F.struct(*basket)).alias("large_basket"), "items")
-        .agg(F.count("*").alias("weight"))
-    )
-
-
-def basket_count(tiles: DataFrame) -> DataFrame:
-    """One row with the number of baskets."""
-    ordinary = F.sum(F.when(F.isnull("large_basket"), F.col("weight")).otherwise(0))
-    return tiles.agg((ordinary + F.count_distinct("large_basket")).alias("baskets"))
+    sets = items.groupBy(*basket).agg(F.sort_array(F.collect_set("item")).alias("items"))
+    return materialize(sets.groupBy("items").agg(F.count("*").alias("baskets")))
 
 
-def item_counts(tiles: DataFrame) -> DataFrame:
+def item_counts(sets: DataFrame) -> DataFrame:
     """The number of ``baskets`` that hold each ``item``."""
-    return tiles.withColumn("item", F.explode("items")).groupBy("item").agg(F.sum("weight").alias("baskets"))
+    return sets.withColumn("item", F.explode("items")).groupBy("item").agg(F.sum("baskets").alias("baskets"))
 
 
-def pair_counts(tiles: DataFrame) -> DataFrame:
+def pair_counts(sets: DataFrame, slice_items: int = SLICE_ITEMS) -> DataFrame:
     """The number of ``baskets`` that hold both ``item`` and the greater ``partner``.
 
-    The pairs are the result itself. Those of a large basket are produced tile against tile, spread
-    over all tasks.
+    A large set is cut into slices, whose pairs are counted by different tasks.
     """
-    partners = F.col("items").alias("partners")
-    ordinary = tiles.where(F.isnull("large_basket")).select("items", partners, "weight")
-    large = tiles.where(F.isnotnull("large_basket"))
-    facing = lookup(large, large.select("large_basket", partners), ["large_basket"], "inner")
     return (
-        union_all(ordinary, facing.drop("large_basket"))
-        .repartition(shuffle_partitions(tiles), "items", "partners")
-        .select(F.explode("items").alias("item"), "partners", "weight")
-        .select("item", F.explode("partners").alias("partner"), "weight")
+        sets.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(slice_items))))
+        .repartition(shuffle_partitions(sets), "items", "start")
+        .withColumn("item", F.explode(F.slice("items", "start", slice_items)))
+        .select("item", F.explode("items").alias("partner"), "baskets")
         .where(F.col("item") < F.col("partner"))
         .groupBy("item", "partner")
-        .agg(F.sum("weight").alias("baskets"))
+        .agg(F.sum("baskets").alias("baskets"))
     )

@@ -97,20 +97,27 @@ def historico_metricas(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.logged_metrics(read_table(spark, data_dir, history.TABLE))
 
 
+def _log_entry(spark: SparkSession, data_dir: str, report_date: date) -> DataFrame:
+    day = {
+        "data_referencia": date_literal(report_date),
+        "ticket_medio": periods.rounded_ticket(),
+        "insight_gerado": F.lit(history.NO_HINT),
+    }
+    return history.entries(_period_totals(spark, data_dir, report_date).withColumns(day), history.due_time(report_date))
+
+
+def metricas_json(spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """The day's ticket and period figures as the JSON text that the log stores, without logging them."""
+    return _log_entry(spark, data_dir, report_date).select("data_referencia", "metricas_json")
+
+
 def historico_append(
     spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Log the day's metrics in the warehouse, whose log starts from the folder's, and return the log."""
     warehouse = Warehouse(spark, warehouse_dir)
     history.create_if_missing(warehouse, earlier=read_table(spark, data_dir, history.TABLE))
-    metrics = _period_totals(spark, data_dir, report_date).withColumns(
-        {
-            "data_referencia": date_literal(report_date),
-            "ticket_medio": periods.rounded_ticket(),
-            "insight_gerado": F.lit(history.NO_HINT),
-        }
-    )
-    warehouse.table(history.TABLE).append(history.entries(metrics, history.due_time(report_date)))
+    warehouse.table(history.TABLE).append(_log_entry(spark, data_dir, report_date))
     return history.read(warehouse)
 
 

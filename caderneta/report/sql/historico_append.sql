@@ -1,16 +1,5 @@
 -- The log with the day's row added.
-WITH periods AS (
-    SELECT string_agg(
-        printf('"%s": {"valor": "%s", "qtd": %d}', replace(periodo, 'ê', '\u00ea'), ifnull(valor::VARCHAR, 'nan'), qtd),
-        ', ' ORDER BY posicao
-    ) AS members
-    FROM kpi_periodos_long
-)
 SELECT data_referencia, insight_gerado, metricas_json, criado_em FROM historico_ia
 UNION ALL
-SELECT
-    DATE '2026-06-17',
-    'IA indisponível.',
-    printf('{"ticket_medio": "%s", "periodos": {%s}}', ifnull(ticket::VARCHAR, 'nan'), members),
-    TIMESTAMP '2026-06-17 11:00:00'
-FROM periods POSITIONAL JOIN rounded_ticket
+SELECT data_referencia, 'IA indisponível.', today.metricas_json, TIMESTAMP '2026-06-17 11:00:00'
+FROM metricas_json AS today

@@ -45,9 +45,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The files of a table as a stream, including those that land later."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    size = estimated_bytes(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"))
     # As a glob pattern the path may name a single file as well as a folder.
-    path = f"{data_dir}/{{{name}.parquet}}"
-    return _spread(reader.parquet(path), estimated_bytes(spark.read.schema(SCHEMAS[name]).parquet(path)))
+    return _spread(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), size)
 
 
 def _spread(table: DataFrame, size: int) -> DataFrame:

@@ -8,6 +8,7 @@ removed, and each table expects one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -18,12 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caderneta.functions.dates import is_among
 from caderneta.operators.frames import empty_frame, union_all
 from caderneta.operators.joins import lookup
 from caderneta.operators.lineage import scratch_path
 from caderneta.storage import Folder
 
-# Upserts are folded into one write when this many have piled up.
+# A partition, or an unpartitioned table with keys, is rewritten when it has piled up more writes than this.
 COMPACT_AFTER = 16
 
 _WRITE, _DELETED = "_write", "_deleted"
@@ -65,6 +67,8 @@ class Warehouse:
         self.database = database
         if database:
             spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+            for name in Folder(spark.sparkContext, self.root).names("*"):
+                self.table(name).register()
 
     def table(self, name: str, keys: Sequence[str] = (), partition_by: str | None = None) -> "Table":
         """A handle on a table, whether or not it exists yet.
@@ -162,6 +166,7 @@ class Table:
         if not self.has_batch(batch):
             current = self.manifest()
             self._commit(current, rows, batch, [*current.folders, *self._write(current, rows)])
+            self._compact_if_due()
 
     def upsert(self, rows: DataFrame, batch: str | None = None, deleted: DataFrame | None = None) -> None:
         """Let ``rows`` stand for their keys and drop the ``deleted`` keys that ``rows`` lacks, once per batch.
@@ -172,8 +177,6 @@ class Table:
         if deleted is not None:
             changes = union_all(changes, deleted.withColumn(_DELETED, F.lit(True)))
         self.append(changes, batch)
-        if len(self.manifest().writes) > COMPACT_AFTER:
-            self.compact()
 
     def compact(self) -> None:
         """Rewrite the current rows as one write, so that readers open fewer files."""
@@ -184,15 +187,34 @@ class Table:
         used = self.manifest().writes
         return [f"{self._folder.path}/{name}" for name in self._folder.names(f"{_WRITE}=*") if name not in used]
 
+    def register(self) -> None:
+        """Point the table's view in the catalog at the current version, if the warehouse has a database."""
+        if not self._warehouse.database:
+            return
+        current = self.manifest()
+        if current.version and not current.keys and not current.partition_by:
+            columns = ", ".join(StructType.fromJson(current.schema).names)
+            folders = current.folders[0] if len(current.folders) == 1 else "{" + ",".join(current.folders) + "}"
+            files = f"{self._folder.absolute_path()}/{folders}"
+            view = f"`{self._warehouse.database}`.`{self.name}`"
+            self._warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{files}`")
+
+    def _compact_if_due(self) -> None:
+        current = self.manifest()
+        if current.partition_by:
+            writes = Counter(map(_partition_date, current.folders))
+            if due := {value for value, count in writes.items() if count > COMPACT_AFTER}:
+                is_due = is_among(current.partition_by, [value and value.isoformat() for value in due])
+                self.replace_partitions(self.read(where=is_due), lambda value: value in due)
+        elif current.keys and len(current.writes) > COMPACT_AFTER:
+            self.compact()
+
     def _write(self, current: Manifest, rows: DataFrame) -> list[str]:
         folder = f"{_WRITE}=v{current.version + 1:010d}-{uuid4().hex[:8]}"
-        path, column = f"{self._folder.path}/{folder}", current.partition_by
-        if column is None:
-            rows.write.parquet(path)
+        rows.write.parquet(f"{self._folder.path}/{folder}", partitionBy=current.partition_by)
+        if current.partition_by is None:
             return [folder]
-        # Rebalancing gives each partition few files, and divides a large partition among many tasks.
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
-        return [f"{folder}/{name}" for name in self._folder.names(f"{folder}/{column}=*")]
+        return [f"{folder}/{name}" for name in self._folder.names(f"{folder}/{current.partition_by}=*")]
 
     def _commit(self, current: Manifest, rows: DataFrame, batch: str | None, folders: list[str]) -> None:
         if self._folder.last_name(f"_manifest-{current.version + 1:010d}-*.json"):
@@ -200,11 +222,7 @@ class Table:
         new = Manifest(current.version + 1, batch, rows.schema.jsonValue(), folders, current.keys, current.partition_by)
         label = "unlabelled" if batch is None else _digest(batch)
         self._folder.create_text(f"_manifest-{new.version:010d}-{label}.json", json.dumps(asdict(new)))
-        if self._warehouse.database and not new.keys and not new.partition_by:
-            self._warehouse.spark.sql(
-                f"CREATE OR REPLACE VIEW `{self._warehouse.database}`.`{self.name}` AS "
-                f"SELECT {', '.join(rows.columns)} FROM parquet.`{self._folder.path}/{{{','.join(folders)}}}`"
-            )
+        self.register()
 
 
 def _digest(batch: str) -> str:

@@ -21,6 +21,10 @@ class Folder:
     def _matches(self, pattern: str):
         return self._file_system.globStatus(self._child(pattern)) or []
 
+    def absolute_path(self) -> str:
+        """The path with its file system, valid from any working directory."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern, in order."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]

@@ -32,10 +32,11 @@ def keep_conversions(runner: StreamRunner, registrations: DataFrame, sales: Data
         counted = batch.groupBy("cliente_id", time, is_signup).agg(F.count("*").alias("events"))
         first_day = F.date_sub(F.to_date(F.min(time)), CONVERSION_DAYS)
         arrived, since = materialize_measured(counted, first_day.cast("string"))
+        has_past = timeline.exists()
         timeline.append(arrived.withColumn("month_start", month_of(time)), label)
 
         is_recent = (F.col("month_start") >= month_of(F.lit(since))) & (F.to_date(time) >= since)
-        nearby = timeline.read(where=is_recent, among=arrived.select("cliente_id").distinct())
+        nearby = timeline.read(where=is_recent, among=arrived.select("cliente_id").distinct()) if has_past else arrived
         signups = nearby.where(is_signup).select("cliente_id", time.alias("anchor")).distinct()
         weeks = events_after(signups, nearby.where(~is_signup), "cliente_id", CONVERSION_DAYS * DAY_SECONDS)
         conversions.upsert(weeks.toDF("cliente_id", "signup_time", "qtd", "first_sale"), label)

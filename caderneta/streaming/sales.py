@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caderneta.functions.dates import month_of
+from caderneta.functions.dates import is_among, month_of
 from caderneta.models import marts
 from caderneta.models.staging import SALE_COLUMNS, clean_sales, price_sales
 from caderneta.operators.lineage import materialize_measured
@@ -27,14 +27,14 @@ def keep_sale_lines(runner: StreamRunner, raw_sales: DataFrame, prices: DataFram
 def keep_unique_sales(runner: StreamRunner, sales: DataFrame) -> DataFrame:
     """Store each distinct sale once, however long after the first its copies arrive, and return the table."""
     table = runner.warehouse.table(UNIQUE_SALES_TABLE, partition_by="month_start")
-    month = F.coalesce(F.col("month_start").cast("string"), F.lit("undated"))
+    month = F.coalesce(F.col("month_start").cast("string"), F.lit(""))
 
     def append_unseen(batch: DataFrame, label: str) -> None:
         arrived = batch.distinct().withColumn("month_start", month_of("data_venda"))
         if table.exists():
             arrived, months = materialize_measured(arrived, F.collect_set(month))
             # Narrowing the stored sales first lets a small batch be broadcast, so they are not shuffled.
-            arrived = arrived.subtract(table.read().where(month.isin(months)).intersect(arrived))
+            arrived = arrived.subtract(table.read(where=is_among("month_start", months)).intersect(arrived))
         table.append(arrived, label)
 
     runner.run(table.name, sales, append_unseen)

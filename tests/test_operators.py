@@ -142,15 +142,14 @@ def test_events_after_an_anchor_include_its_second_but_not_the_end(spark):
     assert_same_rows(rows(found), [(1, at, 2 * len(times), min(times, default=None)) for at, times in within.items()])
 
 
-def test_basket_pairs_are_exact_when_baskets_are_cut_into_tiles(either_spark):
+def test_basket_pairs_are_exact_when_large_sets_are_sliced(spark):
     random = Random(5)
-    sets = [sorted(random.sample(range(20), random.choice([1, 2, 2, 3, 18]))) for _ in range(40)]
-    items = frame(either_spark, "basket int, item int", 2 * [(n, item) for n, held in enumerate(sets) for item in held])
-    tiles = baskets.basket_tiles(items, ["basket"], tile_items=4)
-    pairs = Counter(pair for held in sets for pair in combinations(held, 2))
-    assert_same_rows(rows(baskets.pair_counts(tiles)), [(*pair, count) for pair, count in pairs.items()])
-    assert_same_rows(rows(baskets.item_counts(tiles)), Counter(item for held in sets for item in held).items())
-    assert rows(baskets.basket_count(tiles)) == [(40,)]
+    bought = [sorted(random.sample(range(20), random.choice([1, 2, 2, 3, 18]))) for _ in range(90)]
+    items = frame(spark, "basket int, item int", 2 * [(n, item) for n, held in enumerate(bought) for item in held])
+    sets = baskets.combinations(items, ["basket"])
+    pairs = Counter(pair for held in bought for pair in combinations(held, 2))
+    assert_same_rows(rows(baskets.pair_counts(sets, slice_items=4)), [(*pair, n) for pair, n in pairs.items()])
+    assert_same_rows(rows(baskets.item_counts(sets)), Counter(item for held in bought for item in held).items())
 
 
 @cache

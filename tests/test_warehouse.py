@@ -77,9 +77,21 @@ def test_replacing_partitions_touches_no_other_file(spark, warehouse):
     assert len(before & set(table.read().inputFiles())) == 2
 
 
+def test_only_partitions_with_many_writes_are_compacted(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "COMPACT_AFTER", 2)
+    table = warehouse.table("t", keys=["month"], partition_by="month")
+    for value, months in enumerate([(APRIL, MAY, None), (MAY, None), (MAY, None)]):
+        table.upsert(frame(spark, "value int, month date", [(value, month) for month in months]))
+    assert rows(table.read()) == [(0, APRIL), (2, MAY), (2, None)]
+    assert len(table.manifest().folders) == 3 and len(table.manifest().writes) == 2
+
+
 def test_tables_can_be_queried_by_name_in_a_catalog_database(spark, tmp_path, pairs):
     table = Warehouse(spark, str(tmp_path), database="salon").table("t")
     table.replace(pairs((1, "old")))
     table.replace(pairs((2, "new")))
     table.append(pairs((3, "more")))
     assert rows(spark.table("salon.t")) == [(2, "new"), (3, "more")]
+
+    Warehouse(spark, str(tmp_path), database="opened_later")
+    assert spark.table("opened_later.t").count() == 2
