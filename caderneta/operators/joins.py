@@ -70,6 +70,9 @@ def salted_join(
     if slices is None:
         return _join(facts, dimension, on, how, condition)
     facts = facts.withColumn("_salt", F.spark_partition_id() % slices)
+    if facts.isStreaming:
+        # Otherwise the join would get only as many tasks as the stream's state has partitions.
+        facts = facts.repartition(shuffle_partitions(facts), *on, "_salt")
     dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return _join(facts, dimension, [*on, "_salt"], how, condition).drop("_salt")
 
@@ -103,6 +106,9 @@ def pair_up(
     The right rows of a crowded key are cut into pieces, and each piece meets its own copy of that
     key's left rows. ``costly`` says of the left side what it says of the facts in ``lookup``.
     """
+    if not fits_broadcast(right) and fits_broadcast(left):
+        # An outer side cannot be broadcast, but its keys can, which spares most of the right side a shuffle.
+        right = materialize(right.join(F.broadcast(left), list(on), "left_semi"))
     if fits_broadcast(right):
         return lookup(left, right, on)
     pieces = F.col("_pieces")

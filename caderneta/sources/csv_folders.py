@@ -19,12 +19,13 @@ from caderneta.operators.frames import select_once
 from caderneta.operators.joins import lookup
 from caderneta.operators.lineage import materialize, materialize_measured
 
-# With a fixed line separator the reader leaves line breaks inside cells as they are. A record that
-# has more or fewer fields than the schema also arrives whole in the extra column.
+# With a fixed line separator, and the quote as the only escape, the reader leaves cells as they are.
+# A record that has more or fewer fields than the schema also arrives whole in the extra column.
 _READER_OPTIONS = {
     "multiLine": True,
     "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "irregular",
 }

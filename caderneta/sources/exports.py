@@ -5,6 +5,7 @@ so the text is not carried through aggregations.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,13 +47,14 @@ def latest(exports: DataFrame) -> DataFrame:
 
 def with_header(exports: DataFrame) -> DataFrame:
     """Exports with their ``header`` (the lower-cased column names) and ``flaw`` ('no_header', 'html' or null)."""
+    first_records = exports.withColumn("header_record", csv_text.header_record("conteudo"))
+    return select_once(first_records, *_header_columns(), keep=exports.columns)
+
+
+@cache
+def _header_columns() -> tuple[Column, Column]:
     record = F.col("header_record")
-    return select_once(
-        exports.withColumn("header_record", csv_text.header_record("conteudo")),
-        csv_text.column_names(record).alias("header"),
-        csv_text.header_flaw(record).alias("flaw"),
-        keep=exports.columns,
-    )
+    return csv_text.column_names(record).alias("header"), csv_text.header_flaw(record).alias("flaw")
 
 
 def usable(exports: DataFrame) -> DataFrame:
@@ -106,11 +108,16 @@ def kept_rows(exports: DataFrame, columns: Sequence[str] | Mapping[str, Column])
     """
     names = columns if isinstance(columns, Mapping) else {name: name for name in columns}
     places = [csv_text.place_of(name, "header").alias(column) for column, name in names.items()]
-    return (
-        kept_records(exports, *places)
-        .select(*_labels(exports), *(csv_text.unquoted(F.get("fields", F.col(name))).alias(name) for name in columns))
-        .withColumns({name: csv_text.cell(F.col(name)) for name in columns})
-    )
+    texts, cells = zip(*map(_text_and_cell, columns))
+    labels = [name for name in exports.columns if name != "conteudo"]
+    return kept_records(exports, *places).select(*labels, *texts).select(*labels, *cells)
+
+
+@cache
+def _text_and_cell(name: str) -> tuple[Column, Column]:
+    """The two steps that turn a column from a place among the ``fields`` into the value found there."""
+    column = F.col(name)
+    return csv_text.unquoted(F.get("fields", column)).alias(name), csv_text.cell(column).alias(name)
 
 
 def rejected_records(exports: DataFrame) -> DataFrame:
@@ -123,10 +130,6 @@ def rejected_records(exports: DataFrame) -> DataFrame:
     )
 
 
-def _labels(exports: DataFrame) -> list[str]:
-    return [name for name in exports.columns if name != "conteudo"]
-
-
 def _records(exports: DataFrame, *per_export: Column) -> DataFrame:
     """One row per data record with its ``fields``. ``per_export`` columns are computed before the split."""
     records = (

@@ -10,13 +10,16 @@ from caderneta.operators.lineage import scratch_scope
 from caderneta.sources.warehouse import Warehouse
 
 # For state that grows with the data and would not fit the executors' heaps.
-STATE_ON_DISK = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For state that the calendar bounds. Every partition of the state costs a file in every batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 # Takes a micro-batch and a label that stays the same if Spark delivers that batch again.
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -33,7 +36,12 @@ class StreamRunner:
     interval: str | None = None
 
     def run(
-        self, name: str, stream: DataFrame, handle: BatchHandler, output_mode: str = "append", large_state: bool = False
+        self,
+        name: str,
+        stream: DataFrame,
+        handle: BatchHandler,
+        output_mode: str = "append",
+        settings: Mapping[str, str] | None = None,
     ) -> None:
         """Pass each micro-batch to ``handle``, which must label its appends or be idempotent."""
         spark = self.warehouse.spark
@@ -48,7 +56,7 @@ class StreamRunner:
             .foreachBatch(handle_and_tidy)
             .trigger(**({"processingTime": self.interval} if self.interval else {"availableNow": True}))
         )
-        with _defaults(spark, STATE_ON_DISK if large_state else {}):
+        with _configured(spark, settings or {}):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -57,13 +65,16 @@ class StreamRunner:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open for a block. A stream keeps those it started with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block. A stream keeps those that it was started with."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

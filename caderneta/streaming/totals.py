@@ -11,7 +11,7 @@ from caderneta.functions.money import money_sum
 from caderneta.models.marts import phone_totals
 from caderneta.operators.frames import select_once
 from caderneta.report.goals import monthly_goals, percent_reached
-from caderneta.streaming.runner import StreamRunner
+from caderneta.streaming.runner import LARGE_STATE, SMALL_STATE, StreamRunner
 
 DAILY_TABLE = "live_daily_revenue"
 CLIENTS_TABLE = "live_client_totals"
@@ -29,7 +29,7 @@ def keep_daily_revenue(runner: StreamRunner, priced_sales: DataFrame) -> DataFra
         .groupBy(F.to_date("data_venda").alias("sale_date"), day_period(F.hour("data_venda")).alias("periodo_dia"))
         .agg(F.count("*").alias("qtd"), money_sum("valor_faturamento").alias("revenue"))
     )
-    runner.run(table.name, totals, table.replace, "complete")
+    runner.run(table.name, totals, table.replace, "complete", SMALL_STATE)
     return table.read()
 
 
@@ -39,7 +39,7 @@ def keep_client_metrics(runner: StreamRunner, priced_sales: DataFrame, report_da
     totals = phone_totals(priced_sales).where(F.isnotnull("cliente_id"))
     named = totals.toDF("cliente_id", "frequencia_visitas", "total_gasto_ltv", "primeira_visita", "ultima_visita")
     # A repeated batch brings the same totals. It is written again, since reading it is what updates the state.
-    runner.run(table.name, named, lambda changed, _: table.upsert(changed), "update", large_state=True)
+    runner.run(table.name, named, lambda changed, _: table.upsert(changed), "update", LARGE_STATE)
     return table.read().withColumn("status", client_status(days_before("ultima_visita", report_date)))
 
 
@@ -63,6 +63,6 @@ def keep_goal_progress(runner: StreamRunner, priced_sales: DataFrame, goals: Dat
                 return
         alerts.append(reached, label)
 
-    runner.run(progress.name, revenue, update, "complete")
+    runner.run(progress.name, revenue, update, "complete", SMALL_STATE)
     raised = alerts.read().groupBy(*_MONTH).agg(F.count("*").alias("alerts"))
     return progress.read().join(raised, _MONTH, "left").fillna(0, "alerts")

@@ -31,6 +31,7 @@ TRICKY_RECORDS = [
     '#1, "not quoted",x"y"',
     '"long\nrecord",b,c,"d""e"',
     '""',
+    '"\0""\0",\0,x',
     HEADER,
     *(f'{token},"{token}", {token}' for token in MISSING_VALUE_TOKENS),
 ]

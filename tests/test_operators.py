@@ -19,7 +19,7 @@ from caderneta.operators.ordering import number_rows, running_total, top_rows, w
 from caderneta.operators.similarity import nearest_names
 from caderneta.operators.timelines import close_followers, events_after, validity_periods
 from caderneta.session import run_together
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, frame, plan_of, rows
 
 MIDNIGHT = datetime(2026, 3, 8)
 
@@ -60,6 +60,13 @@ def test_pair_up_spreads_a_key_that_is_hot_on_the_right(shuffling_spark):
     assert largest_partition_share(pair_up(left, right, ["key"], per_piece=100)) < 0.6
 
 
+def test_pair_up_does_not_shuffle_a_large_right_side_for_a_small_left_one(spark):
+    left = frame(spark, "key long", [(10,), (10,), (11,), (None,)])
+    paired = pair_up(left, skewed(spark, 2_000_000, "right"), ["key"])
+    assert rows(paired) == [(10, 10), (10, 10), (11, None), (None, None)]
+    assert "hashpartitioning" not in plan_of(paired)
+
+
 def test_rows_are_numbered_without_gaps_and_nulls_come_last(shuffling_spark):
     random = Random(2)
     content = [(random.randrange(3), random.choice([None, "a", "a", "a", "é", "z"])) for _ in range(200)]
@@ -92,7 +99,7 @@ def test_previous_value_stays_within_its_group(shuffling_spark):
 def test_top_rows_limits_each_group_before_the_shuffle(spark):
     best = top_rows(skewed(spark, 1000, "value"), [F.desc("value")], 2, within=["key"])
     assert rows(best.where("key = 0")) == [(0, 998, 2), (0, 999, 1)]
-    assert "Partial" in best._jdf.queryExecution().executedPlan().toString()
+    assert "Partial" in plan_of(best)
 
 
 def test_repeat_rows_shares_a_large_count_among_tasks(spark):

@@ -10,10 +10,7 @@ from caderneta.cli import query_functions
 from caderneta.models import marts, staging
 from caderneta.models.books import Books
 from caderneta.operators import lineage, ordering
-
-
-def plan_of(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+from tests.support import plan_of
 
 
 @pytest.mark.parametrize(
