@@ -50,17 +50,12 @@ def phone_totals(priced_sales: DataFrame) -> DataFrame:
 
 def dashboard(clients: DataFrame, priced_sales: DataFrame, report_date: date) -> DataFrame:
     """Frequency, lifetime value, last visit, recency and age of every client profile."""
-    return dashboard_on(profile_totals(clients, priced_sales), report_date)
-
-
-def profile_totals(clients: DataFrame, priced_sales: DataFrame) -> DataFrame:
-    """Every client profile with the ``qtd``, ``revenue`` and ``last_sale`` of its phone; null without sales."""
-    totals = phone_totals(priced_sales).drop("first_sale")
-    return lookup(client_profiles(clients), totals, [*business_key(clients), "cliente_id"], costly=True)
+    key = [*business_key(clients), "cliente_id"]
+    return dashboard_on(lookup(client_profiles(clients), phone_totals(priced_sales), key, costly=True), report_date)
 
 
 def dashboard_on(profiles: DataFrame, report_date: date) -> DataFrame:
-    """The client mart that ``profile_totals`` amount to on a date."""
+    """The client mart on a date, from ``client_profiles`` that carry their ``phone_totals``, if any."""
     registrations = F.col("registrations")
     return profiles.select(
         *business_key(profiles),

@@ -8,45 +8,78 @@ from pyspark.sql import functions as F
 from caderneta.functions.dates import date_literal, month_of
 from caderneta.functions.money import money, money_sum
 from caderneta.models import marts
-from caderneta.operators.frames import select_once
-from caderneta.operators.joins import lookup
-from caderneta.operators.lineage import materialize
+from caderneta.operators.frames import select_once, union_all
+from caderneta.operators.joins import lookup, pair_up
+from caderneta.operators.lineage import materialize, scratch_scope
+from caderneta.session import run_together
 from caderneta.sources.warehouse import Warehouse
 
+_PHONE = "cliente_id"
+_TOTALS = ("qtd", "revenue", "last_sale")
+
 
 class RunningDashboard:
-    """The client mart, kept current by merging batches of new and late sales into it.
+    """The client mart, kept current by merging batches of sales and registrations into it.
 
-    Recency and age change every day for every client, so they are worked out on reading and a
-    batch has to write only the clients who bought.
+    Recency and age change every day for every client, so they are worked out on reading and a batch
+    has to write only the clients that it concerns. A phone that buys before it is registered is
+    stored with no registrations, so that its sales count once it has one. A batch whose label has
+    been merged before changes nothing.
     """
 
     def __init__(self, warehouse: Warehouse):
+        self._spark = warehouse.spark
         self._table = warehouse.table("running_dashboard", keys=marts.PROFILE_COLUMNS)
 
     def start(self, clients: DataFrame, priced_sales: DataFrame) -> None:
         """Write the initial mart, unless there is one."""
-        if not self._table.exists():
-            self._table.replace(marts.profile_totals(clients, priced_sales))
-
-    def merge(self, priced_sales: DataFrame, batch: str) -> None:
-        """Add a batch of sales. A batch whose label has been merged before changes nothing."""
+        if self._table.exists():
+            return
+        with scratch_scope(self._spark):
+            profiles, totals = run_together(
+                self._spark, lambda: materialize(marts.client_profiles(clients)), lambda: _totals(priced_sales)
+            )
+            strangers = totals.join(profiles.select(_PHONE).distinct(), _PHONE, "left_anti")
+            self._table.replace(union_all(lookup(profiles, totals, [_PHONE]), strangers))
+
+    def merge_sales(self, priced_sales: DataFrame, batch: str) -> None:
+        """Add a batch of new or late sales, without reading earlier ones."""
         if self._table.has_batch(batch):
             return
-        totals = marts.phone_totals(priced_sales)
-        added = materialize(totals.select("cliente_id", F.struct("qtd", "revenue", "last_sale").alias("added")))
-        buyers = self._table.read(among=added.select("cliente_id"))
         new_totals = {
             "qtd": F.zeroifnull("qtd") + F.col("added.qtd"),
             "revenue": money(F.zeroifnull("revenue") + F.col("added.revenue")),
             "last_sale": F.greatest("last_sale", "added.last_sale"),
         }
-        changed = lookup(buyers, added, ["cliente_id"], "inner", costly=True).withColumns(new_totals)
-        self._table.upsert(changed.drop("added"), batch)
+        with scratch_scope(self._spark):
+            added = _totals(priced_sales).select(_PHONE, F.struct(*_TOTALS).alias("added"))
+            buyers = pair_up(added, self._table.read(among=added.select(_PHONE)), [_PHONE])
+            self._table.upsert(buyers.withColumns(new_totals).drop("added"), batch)
+
+    def merge_clients(self, clients: DataFrame, batch: str) -> None:
+        """Add a batch of registrations. Each takes over what its phone has bought so far."""
+        if self._table.has_batch(batch):
+            return
+        with scratch_scope(self._spark):
+            added = materialize(marts.client_profiles(clients))
+            same_phone = materialize(self._table.read(among=added.select(_PHONE).distinct()))
+            totals = same_phone.select(_PHONE, *_TOTALS).distinct()
+            profiles = (
+                union_all(added.withColumn("is_new", F.lit(True)), same_phone, self._table.read(where=F.isnull(_PHONE)))
+                .groupBy(*marts.PROFILE_COLUMNS)
+                .agg(F.sum("registrations").alias("registrations"), F.bool_or("is_new").alias("is_new"))
+                .where("is_new")
+                .drop("is_new")
+            )
+            self._table.upsert(lookup(profiles, totals, [_PHONE], costly=True), batch)
 
     def read(self, report_date: date) -> DataFrame:
         """The mart as of a date."""
-        return marts.dashboard_on(self._table.read(), report_date)
+        return marts.dashboard_on(self._table.read().where(F.isnotnull("registrations")), report_date)
+
+
+def _totals(priced_sales: DataFrame) -> DataFrame:
+    return materialize(marts.phone_totals(priced_sales).where(F.isnotnull(_PHONE)).select(_PHONE, *_TOTALS))
 
 
 class MonthlySales:

@@ -175,12 +175,15 @@ def test_businesses_are_kept_apart_and_a_failing_one_keeps_its_models(shuffling_
 def test_running_dashboard_equals_a_rebuild_after_stops_and_repeats(either_spark, awkward_dir):
     books, mart = Books.from_folder(either_spark, awkward_dir), RunningDashboard(Warehouse(either_spark))
     first, *later = (books.priced_sales.where(F.pmod(F.hash("data_venda"), 3) == part) for part in range(3))
-    mart.start(books.clients, first)
+    is_newcomer = (F.hash("indicacao", "tel_indicacao") % 2 == 0) | (F.hash("cliente_id") % 3 == 0)
+    regulars, newcomers = books.clients.where(~is_newcomer), books.clients.where(is_newcomer)
+    mart.start(regulars, first)
     with stopped_before_publishing("running_dashboard"):
-        mart.merge(later[1], "batch 1")
+        mart.merge_sales(later[1], "sales 1")
     for number in (1, 0, 1):
-        mart.start(books.clients, first)
-        mart.merge(later[number], f"batch {number}")
+        mart.start(regulars, first)
+        mart.merge_sales(later[number], f"sales {number}")
+        mart.merge_clients(newcomers, "newcomers")
     assert_as_defined(mart.read(TODAY), "mart_dashboard", awkward_dir)
 
 
