@@ -33,9 +33,13 @@ _PRIOR_WEIGHT = 1e-3
 
 
 def with_signups(visits: DataFrame, registrations: DataFrame) -> DataFrame:
-    """Visit days plus one row per phone with the day of its first registration, ready for ``snapshots``."""
-    signups = identified(registrations, "signup_time").groupBy("cliente_id")
-    return materialize(union_all(visits, signups.agg(F.to_date(F.min("signup_time")).alias("signup_day"))))
+    """Visit days plus one row per phone with the day of its first registration.
+
+    A client's rows are stored together, so ``snapshots`` reduces them before its shuffle.
+    """
+    phones = identified(registrations, "signup_time").groupBy("cliente_id")
+    signups = phones.agg(F.to_date(F.min("signup_time")).alias("signup_day"))
+    return materialize(union_all(visits, signups).repartition("cliente_id"))
 
 
 def snapshots(timeline: DataFrame, cutoffs: Sequence[date], horizon_days: int) -> DataFrame:
