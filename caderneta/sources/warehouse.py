@@ -123,6 +123,10 @@ class Table:
         if not current.version:
             raise MissingTableError(f"table {self.name} has not been published in {self._warehouse.root}")
         spark, schema = self._warehouse.spark, StructType.fromJson(current.schema)
+        columns = [name for name in schema.names if name != _DELETED]
+        # Whatever the latest write was, earlier ones may still hold deletions.
+        if current.keys and _DELETED not in schema.names:
+            schema.add(_DELETED, "boolean")
         paths = [f"{self._folder.path}/{folder}" for folder in current.folders]
         reader = spark.read.schema(schema).option("basePath", self._folder.path)
         rows = reader.parquet(*paths) if paths else empty_frame(spark, schema)
@@ -133,9 +137,9 @@ class Table:
         if current.keys and len(current.writes) > 1:
             newest_first = Window.partitionBy(*current.keys).orderBy(F.desc(_WRITE))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
-        if _DELETED in schema.names:
+        if current.keys:
             rows = rows.where(~F.col(_DELETED).eqNullSafe(True))
-        return rows.select(*(name for name in schema.names if name != _DELETED))
+        return rows.select(*columns)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Replace the table in full and return what was published."""

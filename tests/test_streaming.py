@@ -50,7 +50,7 @@ def stream_checks(request, spark, shuffling_spark, tmp_path_factory):
         else:
             assert_as_defined(result, name, data_dir)
 
-    with patch.object(Folder, "create_text", create_and_stop):
+    with patch.object(Folder, "create_text", create_and_stop), patch("caderneta.sources.warehouse.COMPACT_AFTER", 2):
         yield from start_selected(request, check, "joins", "name")
 
 

@@ -86,6 +86,18 @@ def test_only_partitions_with_many_writes_are_compacted(spark, warehouse, monkey
     assert len(table.manifest().folders) == 3 and len(table.manifest().writes) == 2
 
 
+def test_a_deleted_key_stays_deleted_when_other_partitions_are_compacted(spark, warehouse, monkeypatch):
+    def month(value: date):
+        return frame(spark, "value int, month date", [(1, value)])
+
+    monkeypatch.setattr(warehouse_module, "COMPACT_AFTER", 2)
+    table = warehouse.table("t", keys=["month"], partition_by="month")
+    table.upsert(month(APRIL).union(month(MAY)))
+    table.upsert(month(MAY), deleted=month(APRIL).select("month"))
+    table.upsert(month(MAY))
+    assert rows(table.read()) == [(1, MAY)]
+
+
 def test_tables_can_be_queried_by_name_in_a_catalog_database(spark, tmp_path, pairs):
     table = Warehouse(spark, str(tmp_path), database="salon").table("t")
     table.replace(pairs((1, "old")))
