@@ -13,7 +13,7 @@ from caderneta import alerts
 from caderneta.functions.money import AMOUNT
 from caderneta.models.books import of_businesses
 from caderneta.operators.frames import single_row
-from caderneta.operators.lineage import materialize
+from caderneta.operators.lineage import materialize, scratch_scope
 from caderneta.plans.build import MODELS
 from caderneta.report import audience, briefing, emails, figures, goals, history, leaders, periods
 from caderneta.session import run_for_each, run_together
@@ -45,45 +45,49 @@ class ReportOptions:
 def publish_report(warehouse: Warehouse, options: ReportOptions, businesses: DataFrame | None = None) -> DataFrame:
     """Write the report of one business, or of the listed ones, and return its figures.
 
-    The log row comes last and is written once per report date and state of the models.
+    The figures and the log row are written once per report date and state of the models. The log
+    row comes last, so the hint and the briefing see the history from before this run.
     """
     batch = f"report/{options.report_date}/{warehouse.versions(list(MODELS))}"
-    log, figures_table = warehouse.table(history.TABLE), warehouse.table(FIGURES_TABLE)
-    if log.has_batch(batch) and figures_table.is_from(batch):
-        return figures_table.read()
-
-    def model(name: str) -> DataFrame:
-        return of_businesses(warehouse.read(name), businesses)
-
-    with alerts.on_failure(warehouse, "report"):
-        sales, dashboard = model("stg_vendas"), model("mart_dashboard")
-        vips, totals, extras = run_together(
-            warehouse.spark,
-            lambda: materialize(leaders.vips(dashboard)),
-            lambda: materialize(periods.period_totals(sales, options.report_date)),
-            lambda: _dispensable_parts(warehouse, model, options.report_date, businesses),
-        )
-        parts = [totals, leaders.best_neighbourhood(dashboard), *extras]
-        report = figures.combine(options.report_date, vips, parts, businesses)
-
+    with alerts.on_failure(warehouse, "report"), scratch_scope(warehouse.spark):
         recent = history.recent(of_businesses(history.read(warehouse, businesses is not None), businesses))
-        if options.hint_writer:
-            report = options.hint_writer(report, audience.summary(model("stg_clientes"), options.report_date), recent)
-        else:
-            report = report.withColumn("insight_gerado", F.lit(history.NO_HINT))
-        report = figures_table.replace(report, batch)
-
-        outputs = {VIPS_TABLE: vips, BRIEFING_TABLE: briefing.lines(report, recent)}
+        if not warehouse.table(FIGURES_TABLE).is_from(batch):
+            _publish_figures(warehouse, options, businesses, recent, batch)
+        report = warehouse.read(FIGURES_TABLE)
+        if not warehouse.table(BRIEFING_TABLE).is_from(batch):
+            warehouse.table(BRIEFING_TABLE).replace(briefing.lines(report, recent), batch)
         if options.settings is not None:
-            outputs[EMAILS_TABLE] = emails.render(report, vips, options.settings)
-        run_for_each(warehouse.spark, lambda name: warehouse.table(name).replace(outputs[name], batch), outputs)
-        log.append(history.entries(report, options.logged_at or history.due_time(options.report_date)), batch)
+            rendered = emails.render(report, warehouse.read(VIPS_TABLE), options.settings)
+            warehouse.table(EMAILS_TABLE).replace(rendered, batch)
+        entries = history.entries(report, options.logged_at or history.due_time(options.report_date))
+        warehouse.table(history.TABLE).append(entries, batch)
     return report
 
 
-def _dispensable_parts(
-    warehouse: Warehouse, model: Callable[[str], DataFrame], report_date: date, businesses: DataFrame | None
-) -> list[DataFrame]:
+def _publish_figures(
+    warehouse: Warehouse, options: ReportOptions, businesses: DataFrame | None, recent_hints: DataFrame, batch: str
+) -> None:
+    """Write the VIP list and then the figures with their hint."""
+
+    def model(name: str) -> DataFrame:
+        return of_businesses(warehouse.read(name), businesses)
+
+    day, sales, dashboard = options.report_date, model("stg_vendas"), model("mart_dashboard")
+    vips, totals, extras = run_together(
+        warehouse.spark,
+        lambda: warehouse.table(VIPS_TABLE).replace(leaders.vips(dashboard), batch),
+        lambda: materialize(periods.period_totals(sales, day)),
+        lambda: _dispensable_parts(warehouse, day, businesses),
+    )
+    report = figures.combine(day, vips, [totals, leaders.best_neighbourhood(dashboard), *extras], businesses)
+    if options.hint_writer:
+        report = options.hint_writer(report, audience.summary(model("stg_clientes"), day), recent_hints)
+    else:
+        report = report.withColumn("insight_gerado", F.lit(history.NO_HINT))
+    warehouse.table(FIGURES_TABLE).replace(report, batch)
+
+
+def _dispensable_parts(warehouse: Warehouse, report_date: date, businesses: DataFrame | None) -> list[DataFrame]:
     """The goal, the peak slot and the best referrer. One that cannot be read is a warning, not a failure."""
     unavailable = F.lit(leaders.UNAVAILABLE)
     no_goal = {"goal_unreadable": F.lit(True), "meta": F.lit(None).cast(AMOUNT)}
@@ -98,7 +102,7 @@ def _dispensable_parts(
     def compute(name: str) -> DataFrame:
         part, stand_in = parts[name]
         try:
-            return materialize(part(model(name)))
+            return materialize(part(of_businesses(warehouse.read(name), businesses)))
         except (MissingTableError, PySparkException, Py4JJavaError) as error:
             problems.append(f"reporting without {name}: {alerts.describe(error)}")
             return everyone.withColumns(stand_in)

@@ -17,9 +17,11 @@ def test_load_build_and_report_hand_over_through_the_warehouse(spark, warehouse,
     where, when = ["--warehouse", warehouse.root, "--database", "tesoura"], ["--date", "2027-01-03"]
     main(["load", *where, "--csv", str(tmp_path)], spark)
     main(["build", *where, *when], spark)
+    main(["report", *where, *when], spark)
     main(["report", *where, *when, "--settings", str(tmp_path / "settings.json")], spark)
 
     assert rows(spark.table("tesoura.mart_financeiro")) == [(42.5, 42.5, "corte", 1)]
+    assert spark.table("tesoura.historico_ia").count() == 1
     [(subject, body)] = rows(warehouse.read(report.EMAILS_TABLE), "subject", "html_body")
     assert subject == "Relatório diário: Tesoura de Ouro (03/01)" and "R$ 42.50" in body
 

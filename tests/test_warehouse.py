@@ -1,13 +1,15 @@
 """Published tables change completely or not at all."""
 
 from datetime import date
+from itertools import product
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from caderneta.sources import warehouse as warehouse_module
 from caderneta.sources.warehouse import MissingTableError, Warehouse
-from tests.support import frame, rows, stopped_before_publishing
+from tests.support import assert_same_rows, frame, rows, stopped_before_publishing
 
 APRIL, MAY, JUNE = (date(2026, month, 1) for month in (4, 5, 6))
 
@@ -98,6 +100,21 @@ def test_a_deleted_key_stays_deleted_when_other_partitions_are_compacted(spark,
     assert rows(table.read()) == [(1, MAY)]
 
 
+@pytest.mark.parametrize("partition_by", [None, "month"])
+def test_random_upserts_and_repeats_behave_like_a_dictionary(spark, warehouse, monkeypatch, partition_by):
+    monkeypatch.setattr(warehouse_module, "COMPACT_AFTER", 3)
+    table, random = warehouse.table("t", keys=["key", "month"], partition_by=partition_by), Random(1)
+    keys, expected, seen = list(product(range(3), [APRIL, MAY, JUNE, None])), {}, set()
+    for step in range(14):
+        written, deleted, batch = random.sample(keys, random.randrange(4)), random.sample(keys, 2), random.randrange(25)
+        changes = frame(spark, "key int, month date, step int", [(*key, step) for key in written])
+        table.upsert(changes, str(batch), deleted=frame(spark, "key int, month date", deleted))
+        if batch not in seen:
+            seen.add(batch)
+            expected = {key: old for key, old in expected.items() if key not in deleted} | dict.fromkeys(written, step)
+        assert_same_rows(rows(table.read()), [(*key, value) for key, value in expected.items()])
+
+
 def test_tables_can_be_queried_by_name_in_a_catalog_database(spark, tmp_path, pairs):
     table = Warehouse(spark, str(tmp_path), database="salon").table("t")
     table.replace(pairs((1, "old")))
