@@ -92,9 +92,12 @@ def historico_recente(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.recent(read_table(spark, data_dir, history.TABLE))
 
 
-def historico_metricas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics of every logged run as typed columns, to chart what the reports said over time."""
-    return history.logged_metrics(read_table(spark, data_dir, history.TABLE))
+def historico_metricas(spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """What every logged report said, beside that morning's figures restated with the entries made since."""
+    mornings = kpi_backfill(spark, data_dir, report_date)
+    restated = [F.col(name).alias(f"restated_{name}") for name in periods.PERIOD_COLUMNS]
+    logged = history.logged_metrics(read_table(spark, data_dir, history.TABLE))
+    return logged.join(mornings.select("data_referencia", *restated), "data_referencia", "left")
 
 
 def _log_entry(spark: SparkSession, data_dir: str, report_date: date) -> DataFrame:

@@ -1,4 +1,4 @@
--- The JSON of each logged run as typed columns.
+-- The JSON of each logged run as typed columns, beside the recomputed figures of its morning.
 WITH logged AS (SELECT *, try(metricas_json::JSON) AS metrics FROM historico_ia)
 SELECT
     data_referencia,
@@ -9,5 +9,11 @@ SELECT
     try((metrics ->> '/periodos/Semana Atual/valor')::DECIMAL(38, 2)) AS valor_semana,
     try((metrics ->> '/periodos/Semana Atual/qtd')::BIGINT) AS qtd_semana,
     try((metrics ->> '/periodos/Mês Atual/valor')::DECIMAL(38, 2)) AS valor_mes,
-    try((metrics ->> '/periodos/Mês Atual/qtd')::BIGINT) AS qtd_mes
-FROM logged
+    try((metrics ->> '/periodos/Mês Atual/qtd')::BIGINT) AS qtd_mes,
+    morning.valor_ontem AS restated_valor_ontem,
+    morning.qtd_ontem AS restated_qtd_ontem,
+    morning.valor_semana AS restated_valor_semana,
+    morning.qtd_semana AS restated_qtd_semana,
+    morning.valor_mes AS restated_valor_mes,
+    morning.qtd_mes AS restated_qtd_mes
+FROM logged LEFT JOIN kpi_backfill AS morning USING (data_referencia)
