@@ -69,17 +69,18 @@ def header_flaw(header: Column) -> Column:
     return F.when(header.isNull() | (header == ""), "no_header").when(fields(header)[0].contains(HTML_MARK), "html")
 
 
-def without_byte_order_mark(text: ColumnOrName) -> Column:
-    """Text without the mark that some programs put at the start of a UTF-8 file."""
-    return F.regexp_replace(text, _BYTE_ORDER_MARK, "")
+def without_carriage_return(text: Column) -> Column:
+    """Text that was cut at a line feed, without the first half of a CRLF ending."""
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but spaces, tabs and line endings."""
-    return line.rlike(rf"^(?:{_BYTE_ORDER_MARK})?+[ \t\r\n]*+\z")
+    return line.rlike(r"^[ \t\r\n]*+\z")
 
 
-def ends_in_quotes(line: Column) -> Column:
-    """Whether a line that starts a record stops inside a quoted field, so that the record goes on."""
+def ends_in_quotes(line: Column, starts_in_quotes: bool = False) -> Column:
+    """Whether a line stops inside a quoted field, so that its record goes on."""
     closed_field = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,'
-    return line.rlike(rf'^(?:{closed_field})*+"{_QUOTED_TEXT}\z')
+    opened = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return opened.rlike(rf'^(?:{closed_field})*+"{_QUOTED_TEXT}\z')

@@ -1,0 +1,95 @@
+"""The records of CSV files that are too large for one task each.
+
+Spark's CSV reader cannot split a file whose cells hold line breaks, since a block does not know
+whether it starts inside quotes. Here the text reader splits the file, and every block works out its
+records for both cases. One summary row per block then tells which case holds.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from caderneta.functions import csv_text
+from caderneta.functions.text import joined_in_order
+from caderneta.operators.joins import lookup
+from caderneta.operators.lineage import materialize
+
+# Columns that say whether a stretch of text ends inside quotes, each with how it assumes the stretch starts.
+_CASES = {"if_outside": False, "if_inside": True}
+
+
+def numbered_lines(text_files: DataFrame) -> DataFrame:
+    """Each line's ``value`` with its ``file``, its ``block`` and a ``line`` id that ascends within the block.
+
+    ``block_share`` is the part of the file that the block covers.
+    """
+    return text_files.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        (F.col("_metadata.file_block_length") / F.col("_metadata.file_size")).alias("block_share"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+    )
+
+
+def whole_records(lines: DataFrame) -> DataFrame:
+    """The non-blank records of ``numbered_lines``: ``file``, a sortable ``position`` and ``record_text``."""
+    lines = materialize(_traced_within_blocks(lines.select("file", "block", "line", "value")))
+    placed = lookup(lines, materialize(_block_starts(lines)), ["file", "block"], "inner").select(
+        "file",
+        F.struct("block", "line").alias("position"),
+        "value",
+        F.coalesce(_actual("began_"), "began_earlier").alias("began"),
+        _actual().alias("goes_on"),
+    )
+    is_one_line = (F.col("began") == F.col("position.line")) & ~F.col("goes_on")
+    longer = (
+        placed.where(~is_one_line)
+        .groupBy("file", "began")
+        .agg(F.min("position").alias("position"), joined_in_order(F.col("value"), "position", "\n").alias("value"))
+    )
+    columns = "file", "position", csv_text.without_carriage_return(F.col("value")).alias("record_text")
+    records = placed.where(is_one_line).select(*columns).union(longer.select(*columns))
+    return records.where(~csv_text.is_blank(F.col("record_text")))
+
+
+def _traced_within_blocks(lines: DataFrame) -> DataFrame:
+    """For both ways in which its block may start: whether a line ends inside quotes, and where its record began."""
+    in_block, value = Window.partitionBy("file", "block").orderBy("line"), F.col("value")
+    endings = {
+        case: F.when(value.contains('"'), csv_text.ends_in_quotes(value, starts_inside)).otherwise(starts_inside)
+        for case, starts_inside in _CASES.items()
+    }
+    traced = _chained(lines.withColumns(endings), in_block)
+    for case, starts_inside in _CASES.items():
+        begins = F.when(~F.lag(case, 1, starts_inside).over(in_block), F.col("line"))
+        traced = traced.withColumn("begins", begins).withColumn(f"began_{case}", F.max("begins").over(in_block))
+    return traced.drop("begins")
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Whether each block ``starts_inside`` quotes, and the line on which the last record before it began."""
+    in_file = Window.partitionBy("file").orderBy("block")
+    traces = [*_CASES, *(f"began_{case}" for case in _CASES)]
+    ends = lines.groupBy("file", "block").agg(*(F.max_by(name, "line").alias(name) for name in traces))
+    blocks = _chained(ends, in_file).withColumn("starts_inside", F.lag("if_outside", 1, False).over(in_file))
+    earlier = F.last(_actual("began_"), ignorenulls=True).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    return blocks.select("file", "block", "starts_inside", earlier.alias("began_earlier"))
+
+
+def _chained(stretches: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn the endings of single stretches into those of all stretches up to each.
+
+    A stretch keeps the state, flips it, or ends the same way however it starts. So the state is that
+    after the last stretch of the third kind, flipped as often as it has been since.
+    """
+    outside, inside, flipped = F.col("if_outside"), F.col("if_inside"), F.col("flipped")
+    settled = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(order)
+    return (
+        stretches.withColumn("flipped", F.count_if(outside & ~inside).over(order) % 2 == 1)
+        .withColumns({case: F.coalesce(settled, F.lit(start)) != flipped for case, start in _CASES.items()})
+        .drop("flipped")
+    )
+
+
+def _actual(prefix: str = "") -> Column:
+    return F.when(F.col("starts_inside"), F.col(f"{prefix}if_inside")).otherwise(F.col(f"{prefix}if_outside"))

@@ -2,8 +2,8 @@
 
 Every file has its own header, so files may order and spell their columns differently. The headers
 are found first. Then Spark's CSV reader reads all files at once with an explicit all-text schema,
-and each row picks its cells by the header of its file. Cells may hold line breaks, so a task reads
-whole files: deliver a large table as many files.
+and each row picks its cells by the header of its file. That reader gives each file to one task, so a
+folder with a very large file is read in blocks instead.
 """
 
 from collections.abc import Sequence
@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from caderneta.functions import csv_text
-from caderneta.functions.text import ascii_lower
 from caderneta.operators.frames import select_once
 from caderneta.operators.joins import lookup
 from caderneta.operators.lineage import materialize, materialize_measured
+from caderneta.sources.csv_blocks import numbered_lines, whole_records
+
+# Reading in blocks is several times the work, which pays from this many blocks per file on.
+MAX_BLOCKS_PER_TASK = 8
 
 # With a fixed line separator, and the quote as the only escape, the reader leaves cells as they are.
 # A record that has more or fewer fields than the schema also arrives whole in the extra column.
 _READER_OPTIONS = {
+    "header": True,
     "multiLine": True,
     "lineSep": "\n",
     "escape": '"',
@@ -37,14 +41,9 @@ class UnusableExportError(ValueError):
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """The records of a folder whose headers have been checked.
-
-    ``records`` are read as wide as the widest header, so that no cell is cut off. ``narrow_records``
-    are read as wide as the narrowest, so that every record that is too long comes with its text.
-    """
+    """The data records of a folder, each with its ``cells`` and the place of every column among them."""
 
     records: DataFrame
-    narrow_records: DataFrame
     columns: Sequence[str]
     absent_columns: Sequence[str]
 
@@ -59,34 +58,31 @@ class CsvFolder:
             F.bool_or(~_is_rejected()).alias("any_kept"),
             F.collect_set(F.when(_is_rejected(), F.col("file"))).alias("with_rejects"),
         )
-        texts = observed.where(~_is_rejected()).select(*(_text_at(F.col(name)).alias(name) for name in self.columns))
-        return texts.withColumns({name: csv_text.cell(F.col(name)) for name in self.columns})
+        cells = (csv_text.cell(F.get("cells", F.col(name))).alias(name) for name in self.columns)
+        return observed.where(~_is_rejected()).select(*cells)
 
     def rejected_records(self, files: Sequence[str]) -> DataFrame:
-        """The records with too many fields. Only the given files are read."""
-        rejected = self.narrow_records.where(F.col("file").isin(list(files)) & _is_rejected())
-        text = F.coalesce("record_text", F.array_join("cells", ",", "")).alias("record_text")
-        return rejected.select("file", "expected_fields", "found_fields", text)
+        """The records with too many fields, as written. Only the given files are read."""
+        rejected = self.records.where(F.col("file").isin(list(files)) & _is_rejected())
+        return rejected.select("file", "expected_fields", "found_fields", "record_text")
 
 
 def open_folder(spark: SparkSession, path: str, columns: Sequence[str]) -> CsvFolder:
     """Check the headers of a folder. Fails if a file is an HTML page or if no file has a header."""
-    headers, summary = _describe(_first_lines(spark, path), columns)
-    data_records = None
-    if summary.any_unclear:
-        data_records, first_records = _split_off_headers(spark, path)
+    lines = numbered_lines(_reader(spark).text(path, lineSep="\n"))
+    headers, summary = _describe(_first_lines(lines), columns)
+    in_blocks = None
+    if summary.needs_blocks and not summary.any_html:
+        in_blocks, first_records = _split_off_headers(whole_records(lines))
         headers, summary = _describe(first_records, columns)
     if summary.any_html:
         raise UnusableExportError(f"{path} holds an HTML page in place of CSV")
-    if summary.widest is None:
+    if summary.narrowest is None:
         raise UnusableExportError(f"{path} holds no file with a header")
 
-    def placed(width: int) -> DataFrame:
-        records = _read_records(spark, path, width, skip_first=True) if data_records is None else data_records
-        return lookup(records.withColumn("file_key", F.xxhash64("file")), headers, ["file_key"], "inner")
-
-    absent = [name for name in columns if summary.lowest_places[name] < 0]
-    return CsvFolder(placed(summary.widest), placed(summary.narrowest), columns, absent)
+    records = _read_records(spark, path, summary.narrowest) if in_blocks is None else in_blocks
+    placed = lookup(records.withColumn("file_key", _file_key()), headers, ["file_key"], "inner")
+    return CsvFolder(placed, columns, [name for name in columns if summary.lowest_places[name] < 0])
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -100,94 +96,79 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
 
 
+def _file_key() -> Column:
+    return F.xxhash64("file")
+
+
 def _is_rejected() -> Column:
     return F.col("found_fields") > F.col("expected_fields")
 
 
-def _text_at(place: Column) -> Column:
-    """The cell at ``place``. The last cell of a record still carries the first half of a CRLF ending."""
-    text = F.get("cells", place)
-    has_line_end = (place == F.col("found_fields") - 1) & text.endswith("\r")
-    return F.when(has_line_end, F.left(text, F.length(text) - 1)).otherwise(text)
+def _read_records(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """The data records from Spark's CSV reader. Those that do not have ``width`` fields come with their text."""
+    names = [f"cell_{place}" for place in range(width)]
+    schema = StructType([StructField(name, StringType()) for name in [*names, "irregular"]])
+    parsed = _reader(spark).schema(schema).options(**_READER_OPTIONS).csv(path)
+    records = parsed.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.array(*names[:-1], csv_text.without_carriage_return(F.col(names[-1]))).alias("regular_cells"),
+        csv_text.header_record("irregular").alias("record_text"),
+    )
+    return _with_cells(records.where(~F.col("record_text").eqNullSafe("")), F.col("regular_cells"))
 
 
-def _read_records(spark: SparkSession, path: str, width: int, skip_first: bool) -> DataFrame:
-    """The non-blank records with their first ``width`` cells; ``record_text`` if they have more or fewer."""
-    # With a single column a line of spaces would pass for a record.
-    width = max(width, 2)
-    cells = [f"cell_{place}" for place in range(width)]
-    schema = StructType([StructField(name, StringType()) for name in [*cells, "irregular"]])
-    parsed = _reader(spark).schema(schema).options(**_READER_OPTIONS, header=skip_first).csv(path)
-    text = F.col("record_text")
-    return (
-        select_once(
-            parsed.withColumn("file", F.col("_metadata.file_path")),
-            F.array(*cells).alias("cells"),
-            csv_text.header_record("irregular").alias("record_text"),
-            keep=["file"],
-        )
-        .where(~text.eqNullSafe(""))
-        .withColumn("found_fields", F.coalesce(F.array_size(csv_text.fields(text)), F.lit(width)).cast("long"))
-    )
+def _split_off_headers(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``whole_records`` divided into the data records and the first record of each file."""
+    place, first = ["file", "position"], F.min(F.struct("position", "record_text")).alias("first")
+    firsts = materialize(records.groupBy("file").agg(first).select("file", "first.*"))
+    data = _with_cells(lookup(records, firsts.select(*place), place, "left_anti"))
+    return data, firsts.withColumns({"file_key": _file_key(), "needs_blocks": F.lit(True)})
 
 
-def _first_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The first line of each file as its header. It is ``unclear`` if it is blank or not a whole record."""
-    lines = _reader(spark).text(path).where(F.col("_metadata.file_block_start") == 0)
-    firsts = (
-        lines.select(F.xxhash64("_metadata.file_path").alias("file_key"), "value", _position())
-        .groupBy("file_key")
-        .agg(csv_text.without_byte_order_mark(F.min_by("value", "position")).alias("line"))
-    )
-    line = F.col("line")
-    return firsts.select(
-        "file_key",
-        _cells_of(line).alias("cells"),
-        (csv_text.is_blank(line) | csv_text.ends_in_quotes(line)).alias("unclear"),
-    )
+def _with_cells(records: DataFrame, *if_no_text: Column) -> DataFrame:
+    from_text = F.transform(csv_text.fields(F.col("record_text")), csv_text.unquoted)
+    split = select_once(records, F.coalesce(from_text, *if_no_text).alias("cells"), keep=["file", "record_text"])
+    return split.withColumn("found_fields", F.size("cells").cast("long"))
 
 
-def _split_off_headers(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The data records and the headers of files that do not start with a one-line header.
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """The first line of each file as its header, and whether the file ``needs_blocks``.
 
-    Their width is unknown, so the cells come from the records' texts. A header can only be told
-    by its position among the records, which writing them fixes.
+    Large files do, and so do those that the CSV reader would get wrong: the first line is blank, a
+    single field or only part of the header, or a quoted cell ends in what looks like half a CRLF.
     """
-    all_cells = F.coalesce(_cells_of(F.col("record_text")), "cells")
-    whole = _read_records(spark, path, width=0, skip_first=False).withColumn("cells", all_cells)
-    records = materialize(whole.select("*", _position()))
-    firsts = materialize(records.groupBy("file").agg(F.min("position").alias("position")).select("position"))
-    headers = records.join(firsts, "position", "left_semi")
+    is_first_block, has_quoted_return = F.col("block") == 0, F.col("value").contains('\r"')
+    is_large = is_first_block & (F.col("block_share") < 1 / MAX_BLOCKS_PER_TASK)
+    first_line, header = F.min_by("value", F.when(is_first_block, F.col("line"))), F.col("record_text")
     return (
-        records.join(firsts, "position", "left_anti"),
-        headers.select(F.xxhash64("file").alias("file_key"), "cells", F.lit(False).alias("unclear")),
+        lines.where(is_first_block | has_quoted_return)
+        .withColumn("is_unfit", is_large | has_quoted_return)
+        .groupBy(_file_key().alias("file_key"))
+        .agg(first_line.alias("value"), F.max("is_unfit").alias("is_unfit"))
+        .withColumn("record_text", csv_text.without_carriage_return(F.col("value")))
+        .withColumn("needs_blocks", F.col("is_unfit") | csv_text.ends_in_quotes(header) | (_width(header) == 1))
     )
 
 
-def _cells_of(record: Column) -> Column:
-    return F.transform(csv_text.fields(record), csv_text.unquoted)
-
-
-def _position() -> Column:
-    return F.monotonically_increasing_id().alias("position")
+def _width(record: Column) -> Column:
+    return F.size(csv_text.fields(record)).cast("long")
 
 
 def _describe(headers: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Row]:
     """Per file, its ``expected_fields`` and the place of each column; and one summary of all files."""
-    names = F.transform("cells", lambda name: ascii_lower(F.rtrim(csv_text.without_byte_order_mark(name), F.lit("\r"))))
-    described = headers.withColumn("names", names).select(
+    header = F.col("record_text")
+    described = headers.withColumn("names", csv_text.column_names(header)).select(
         "file_key",
-        "unclear",
-        F.col("cells")[0].contains(csv_text.HTML_MARK).alias("is_html"),
-        F.size("cells").cast("long").alias("expected_fields"),
+        "needs_blocks",
+        (csv_text.header_flaw(header) == "html").alias("is_html"),
+        _width(header).alias("expected_fields"),
         *(csv_text.place_of(name, "names").alias(name) for name in columns),
     )
     summary = F.struct(
-        F.bool_or("unclear").alias("any_unclear"),
+        F.bool_or("needs_blocks").alias("needs_blocks"),
         F.bool_or("is_html").alias("any_html"),
-        F.max("expected_fields").alias("widest"),
         F.min("expected_fields").alias("narrowest"),
         F.struct(*(F.min(name).alias(name) for name in columns)).alias("lowest_places"),
     )
     written, measured = materialize_measured(described, summary)
-    return written.drop("unclear", "is_html"), measured
+    return written.drop("needs_blocks", "is_html"), measured

@@ -10,6 +10,7 @@ from caderneta.functions.csv_text import MISSING_VALUE_TOKENS
 from caderneta.plans import load
 from caderneta.sources.csv_folders import UnusableExportError
 from caderneta.sources.tables import RAW_TABLES, TAB_COLUMNS
+from caderneta.sources.warehouse import Warehouse
 from tests import made_up
 from tests.plain_exports import Document
 from tests.support import assert_same_rows, rows, write_csv_folders
@@ -54,6 +55,24 @@ def test_records_and_cells_follow_the_export_rules(warehouse, tmp_path, start):
     assert_loaded_as_read_plainly(warehouse, files)
 
 
+def test_a_large_file_is_read_in_blocks_even_if_cells_span_several(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "600")
+    warehouse, random = Warehouse(session), Random(7)
+    notes = ['a,"' + 'x,""y""\n\n' * 200 + '",c', '"' + "z" * 2000 + '\r"', '"\n","\n","\n","\n"']
+    records = random.choices(TRICKY_RECORDS, k=500) + 3 * notes
+    random.shuffle(records)
+    files = {"vendas": ["".join(record + random.choice(["\n", "\r\n"]) for record in [HEADER, *records])]}
+    load.load_csv_folders(warehouse, write_csv_folders(tmp_path, **files))
+    assert_loaded_as_read_plainly(warehouse, files)
+    assert len(warehouse.read("raw_vendas").inputFiles()) > 1
+
+
+def test_a_carriage_return_that_ends_the_last_cell_survives(warehouse, tmp_path):
+    load.load_csv_folders(warehouse, write_csv_folders(tmp_path, vendas=[f'{HEADER}\na,b,"c\r"\nd,e,f\r\n']))
+    assert rows(warehouse.read("raw_vendas"), "telefone") == [("c\r",), ("f",)]
+
+
 def test_every_file_is_read_by_its_own_header(warehouse, tmp_path):
     random = Random(8)
     files = {
