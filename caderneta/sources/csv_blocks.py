@@ -20,12 +20,12 @@ _CASES = {"if_outside": False, "if_inside": True}
 def numbered_lines(text_files: DataFrame) -> DataFrame:
     """Each line's ``value`` with its ``file``, its ``block`` and a ``line`` id that ascends within the block.
 
-    ``block_share`` is the part of the file that the block covers.
+    ``file_blocks`` is the size of the file, counted in blocks as long as this one.
     """
     return text_files.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        (F.col("_metadata.file_block_length") / F.col("_metadata.file_size")).alias("block_share"),
+        (F.col("_metadata.file_size") / F.col("_metadata.file_block_length")).alias("file_blocks"),
         F.monotonically_increasing_id().alias("line"),
         "value",
     )

@@ -3,7 +3,7 @@
 Every file has its own header, so files may order and spell their columns differently. The headers
 are found first. Then Spark's CSV reader reads all files at once with an explicit all-text schema,
 and each row picks its cells by the header of its file. That reader gives each file to one task, so a
-folder with a very large file is read in blocks instead.
+folder in which one file would hold up the job is read in blocks instead.
 """
 
 from collections.abc import Sequence
@@ -19,8 +19,8 @@ from caderneta.operators.joins import lookup
 from caderneta.operators.lineage import materialize, materialize_measured
 from caderneta.sources.csv_blocks import numbered_lines, whole_records
 
-# Reading in blocks is several times the work, which pays from this many blocks per file on.
-MAX_BLOCKS_PER_TASK = 8
+# Reading in blocks is about this many times the work of Spark's CSV reader.
+BLOCK_READING_COST = 8
 
 # With a fixed line separator, and the quote as the only escape, the reader leaves cells as they are.
 # A record that has more or fewer fields than the schema also arrives whole in the extra column.
@@ -72,7 +72,7 @@ def open_folder(spark: SparkSession, path: str, columns: Sequence[str]) -> CsvFo
     lines = numbered_lines(_reader(spark).text(path, lineSep="\n"))
     headers, summary = _describe(_first_lines(lines), columns)
     in_blocks = None
-    if summary.needs_blocks and not summary.any_html:
+    if (summary.needs_blocks or _has_straggler(spark, summary)) and not summary.any_html:
         in_blocks, first_records = _split_off_headers(whole_records(lines))
         headers, summary = _describe(first_records, columns)
     if summary.any_html:
@@ -104,6 +104,12 @@ def _is_rejected() -> Column:
     return F.col("found_fields") > F.col("expected_fields")
 
 
+def _has_straggler(spark: SparkSession, summary: Row) -> bool:
+    """Whether one task would take longer for the largest file than all cores for the folder in blocks."""
+    blocks_per_core = max(summary.all_blocks / spark.sparkContext.defaultParallelism, 1)
+    return summary.most_blocks > BLOCK_READING_COST * blocks_per_core
+
+
 def _read_records(spark: SparkSession, path: str, width: int) -> DataFrame:
     """The data records from Spark's CSV reader. Those that do not have ``width`` fields come with their text."""
     names = [f"cell_{place}" for place in range(width)]
@@ -122,7 +128,7 @@ def _split_off_headers(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     place, first = ["file", "position"], F.min(F.struct("position", "record_text")).alias("first")
     firsts = materialize(records.groupBy("file").agg(first).select("file", "first.*"))
     data = _with_cells(lookup(records, firsts.select(*place), place, "left_anti"))
-    return data, firsts.withColumns({"file_key": _file_key(), "needs_blocks": F.lit(True)})
+    return data, firsts.withColumns({"file_key": _file_key(), "needs_blocks": F.lit(True), "file_blocks": F.lit(0)})
 
 
 def _with_cells(records: DataFrame, *if_no_text: Column) -> DataFrame:
@@ -132,21 +138,23 @@ def _with_cells(records: DataFrame, *if_no_text: Column) -> DataFrame:
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
-    """The first line of each file as its header, and whether the file ``needs_blocks``.
+    """The first line of each file as its header, with the file's size in blocks.
 
-    Large files do, and so do those that the CSV reader would get wrong: the first line is blank, a
-    single field or only part of the header, or a quoted cell ends in what looks like half a CRLF.
+    A file ``needs_blocks`` if the CSV reader would get it wrong: its first line is blank, a single
+    field or only part of the header, or a quoted cell ends in what looks like half a CRLF.
     """
     is_first_block, has_quoted_return = F.col("block") == 0, F.col("value").contains('\r"')
-    is_large = is_first_block & (F.col("block_share") < 1 / MAX_BLOCKS_PER_TASK)
-    first_line, header = F.min_by("value", F.when(is_first_block, F.col("line"))), F.col("record_text")
+    header = F.col("record_text")
     return (
         lines.where(is_first_block | has_quoted_return)
-        .withColumn("is_unfit", is_large | has_quoted_return)
         .groupBy(_file_key().alias("file_key"))
-        .agg(first_line.alias("value"), F.max("is_unfit").alias("is_unfit"))
+        .agg(
+            F.min_by("value", F.when(is_first_block, F.col("line"))).alias("value"),
+            F.min("file_blocks").alias("file_blocks"),
+            F.bool_or(has_quoted_return).alias("ambiguous"),
+        )
         .withColumn("record_text", csv_text.without_carriage_return(F.col("value")))
-        .withColumn("needs_blocks", F.col("is_unfit") | csv_text.ends_in_quotes(header) | (_width(header) == 1))
+        .withColumn("needs_blocks", F.col("ambiguous") | csv_text.ends_in_quotes(header) | (_width(header) == 1))
     )
 
 
@@ -160,15 +168,18 @@ def _describe(headers: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Ro
     described = headers.withColumn("names", csv_text.column_names(header)).select(
         "file_key",
         "needs_blocks",
+        "file_blocks",
         (csv_text.header_flaw(header) == "html").alias("is_html"),
         _width(header).alias("expected_fields"),
         *(csv_text.place_of(name, "names").alias(name) for name in columns),
     )
     summary = F.struct(
         F.bool_or("needs_blocks").alias("needs_blocks"),
+        F.zeroifnull(F.max("file_blocks")).alias("most_blocks"),
+        F.zeroifnull(F.sum("file_blocks")).alias("all_blocks"),
         F.bool_or("is_html").alias("any_html"),
         F.min("expected_fields").alias("narrowest"),
         F.struct(*(F.min(name).alias(name) for name in columns)).alias("lowest_places"),
     )
     written, measured = materialize_measured(described, summary)
-    return written.drop("needs_blocks", "is_html"), measured
+    return written.select("file_key", "expected_fields", *columns), measured

@@ -26,6 +26,11 @@ def test_load_build_and_report_hand_over_through_the_warehouse(spark, warehouse,
     assert subject == "Relatório diário: Tesoura de Ouro (03/01)" and "R$ 42.50" in body
 
 
+def test_all_businesses_can_be_run_before_the_first_export_arrives(spark, empty_dir, warehouse):
+    main(["daily-all", "--warehouse", warehouse.root, "--data", empty_dir], spark)
+    assert warehouse.read(report.EMAILS_TABLE).isEmpty() and warehouse.read("mart_dashboard").isEmpty()
+
+
 def test_a_query_takes_the_date_and_writes_its_result(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["query", "kpi_periodos", "--data", awkward_dir, "--date", "2020-01-01", "--output", output], spark)

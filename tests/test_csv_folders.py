@@ -55,7 +55,9 @@ def test_records_and_cells_follow_the_export_rules(warehouse, tmp_path, start):
     assert_loaded_as_read_plainly(warehouse, files)
 
 
-def test_a_large_file_is_read_in_blocks_even_if_cells_span_several(spark, tmp_path):
+def test_a_large_file_is_read_in_blocks_even_if_cells_span_several(spark, tmp_path, monkeypatch):
+    # At its true cost, reading in blocks pays only with more cores than a test has.
+    monkeypatch.setattr("caderneta.sources.csv_folders.BLOCK_READING_COST", 0.5)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "600")
     warehouse, random = Warehouse(session), Random(7)
