@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caderneta.business import DEFAULT_REPORT_DATE
 from caderneta.models import marts, staging
 from caderneta.models.books import Books
+from caderneta.operators.lineage import scratch_scope
 from caderneta.sources.warehouse import Warehouse
 
 
@@ -56,9 +57,10 @@ def mart_indicacoes(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 def mart_vendas_analitica(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The sale-line mart: every priced sale with its time of day and its client."""
-    books = Books.from_folder(spark, data_dir)
-    mart = marts.sale_lines(staging.number_sales(books.priced_sales), books.clients)
-    return Warehouse(spark, warehouse_dir).table("mart_vendas_analitica").replace(mart)
+    books, warehouse = Books.from_folder(spark, data_dir), Warehouse(spark, warehouse_dir)
+    with scratch_scope(spark):
+        mart = marts.sale_lines(staging.number_sales(books.priced_sales), books.clients)
+        return warehouse.table("mart_vendas_analitica").replace(mart)
 
 
 def clientes_unicos(spark: SparkSession, data_dir: str) -> DataFrame:
