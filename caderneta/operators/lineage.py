@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from caderneta.storage import Folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -26,13 +28,14 @@ def _scratch_root(context: SparkContext, shared_folder: str | None) -> str:
     return Folder(context, shared_folder).create_temporary_folder("caderneta")
 
 
-def _scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession) -> str:
+    """The application's own folder under ``spark.checkpoint.dir``. It is removed when the application ends."""
     return _scratch_root(spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None))
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir``. It lasts as long as the scope, if any, or the application."""
-    return f"{_scope_folder.get() or _scratch_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_scope_folder.get() or scratch_folder(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
@@ -41,7 +44,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Frames that read them must not be used after the block.
     """
-    with Folder(spark.sparkContext, _scratch_folder(spark)).temporary_folder("scope") as folder:
+    with Folder(spark.sparkContext, scratch_folder(spark)).temporary_folder("scope") as folder:
         outer = _scope_folder.set(folder)
         try:
             yield
@@ -49,6 +52,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each action in a block as soon as the action ends.
+
+    Otherwise they stay until the next garbage collection, although a written step never needs them again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared scratch folder and continue from the written table.
 
