@@ -9,7 +9,7 @@ from base64 import b64decode
 from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import duckdb
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caderneta.llm.arrays import from_binary, offsets_of, owners_of, run_starts, to_binary
-from caderneta.llm.tasks import Batches, text_or_empty, with_computed
+from caderneta.llm.columns import text_or_empty
+from caderneta.llm.tasks import Batches, with_computed
 from caderneta.llm.words import WordMemo, Words
 
 # The words within which the 50k byte-level vocabularies merge: contractions, letters, digits, other signs, spaces.
@@ -99,10 +100,9 @@ class Vocabulary:
     tokens: pa.Table
     merges: pa.Table
     byte_ids: np.ndarray
-    pattern: str
 
     @classmethod
-    def read(cls, rank_file: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
+    def read(cls, rank_file: str) -> "Vocabulary":
         """From a file with one token in Base64 and its rank per line, as BPE training produced them."""
         lines = map(bytes.split, Path(rank_file).read_bytes().splitlines())
         ranks = {b64decode(token): int(rank) for token, rank in filter(None, lines)}
@@ -116,7 +116,6 @@ class Vocabulary:
             pa.table({"token": pa.array(ranks.values(), pa.int32()), "digits": [token.hex() for token in ranks]}),
             pa.table(list(np.array(merges, np.int32).reshape(-1, 3).T), ["token", "next_token", "merged"]),
             np.array([ranks[bytes([byte])] for byte in range(256)], np.int32),
-            pattern,
         )
 
 
@@ -160,19 +159,26 @@ class _Codec:
         self._database.from_arrow(vocabulary.tokens).create("tokens")
         self._database.from_arrow(vocabulary.merges).create("merges")
         self._byte_ids = vocabulary.byte_ids
-        self._split = regex.compile(vocabulary.pattern).findall
-        self._spellings = WordMemo(self._merge)
+        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._phrase_ids, self._word_ids = WordMemo(self._split_and_merge), WordMemo(self._merge)
 
     def close(self) -> None:
         self._database.close()
-        del self._spellings
+        del self._phrase_ids, self._word_ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        matches = [pa.array(self._split(text), pa.string()) for text in texts.to_pylist()]
-        words = Words.encode(pa.concat_arrays(matches), offsets_of([len(found) for found in matches]))
-        return words.spell(self._spellings(words.vocabulary))
+        """The ids of all texts and their offsets."""
+        # No match holds a space after a visible sign. Cut there, texts are mostly phrases that were seen before.
+        data, offsets = from_binary(texts)
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+        cuts[offsets] = True
+        starts = np.flatnonzero(cuts)
+        phrases = Words.encode(to_binary(data, starts), np.searchsorted(starts, offsets))
+        return phrases.spell(self._phrase_ids(phrases.vocabulary))
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The bytes of each run of ids."""
         documents = owners_of(np.diff(offsets)).astype(np.int32)
         rows = pa.table({"document": documents, "place": np.arange(len(ids), dtype=np.int32), "token": ids})
         parts: list[list[bytes]] = [[] for _ in offsets[1:]]
@@ -182,6 +188,13 @@ class _Codec:
                 parts[document].append(decoded)
         return pa.array([b"".join(part) for part in parts], pa.binary())
 
+    def _split_and_merge(self, phrases: pa.Array) -> pa.ListArray:
+        matches = [self._split(phrase.decode(errors="replace")) for phrase in phrases.to_numpy(zero_copy_only=False)]
+        sizes = np.fromiter(map(len, matches), np.int64)
+        words = Words.encode(pa.array(list(chain.from_iterable(matches)), pa.string()), offsets_of(sizes))
+        ids, offsets = words.spell(self._word_ids(words.vocabulary))
+        return pa.ListArray.from_arrays(offsets, ids)
+
     def _merge(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word."""
         data, offsets = from_binary(words)

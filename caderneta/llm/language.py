@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caderneta.llm.arrays import from_binary, offsets_of
-from caderneta.llm.tasks import Batches, map_batches, text_or_empty, text_slices, with_computed
+from caderneta.llm.columns import text_or_empty
+from caderneta.llm.tasks import Batches, map_batches, text_slices, with_computed
 from caderneta.llm.words import Words
 
 UNDETERMINED = "und"

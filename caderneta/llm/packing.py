@@ -17,7 +17,8 @@ from tokenizers import Tokenizer
 
 from caderneta.llm.arrays import offsets_of, owners_of, ranges, to_binary
 from caderneta.llm.bins import pack_sizes
-from caderneta.llm.tasks import Batches, map_batches, map_groups, text_or_empty, text_slices, unused_name
+from caderneta.llm.columns import text_or_empty, unused_name
+from caderneta.llm.tasks import Batches, map_batches, map_groups, text_slices
 from caderneta.llm.words import WordMemo, Words
 from caderneta.operators.lineage import materialize_measured
 

@@ -5,7 +5,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caderneta.llm import bpe, language, packing, search, urls
+from caderneta.llm import bpe, language, language_model, near_duplicates, packing, search, secret_scan, toxicity, urls
+from caderneta.llm.starter_findings import starter_findings
 
 # Host, path prefix and verdict of the crawl's rules.
 URL_RULES = (
@@ -73,3 +74,36 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return bpe.encode(read(spark, data_dir, "documents"), vocabulary, round_trip=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by 85% of their three-word shingles, and the one of each group that stays."""
+    similarity = near_duplicates.Similarity(words=3, percent=85)
+    return near_duplicates.components(read(spark, data_dir, "documents"), similarity)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, and its text with them masked."""
+    scanned = secret_scan.scan(read(spark, data_dir, "documents"), secret_scan.train(starter_findings(spark)))
+    return scanned.select("doc_id", "n_candidates", F.size("secrets").alias("n_secrets"), "secrets", "redacted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity classifier, learned from the labelled documents that are not held out."""
+    labels = read(spark, data_dir, "labels").where(~held_out())
+    return toxicity.train(toxicity.label_sentences(read(spark, data_dir, "documents"), labels))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to hold an insult, plain or disguised."""
+    scored = toxicity.score(read(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", held_out(), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a trigram model of the corpus; junk and foreign text score low per token."""
+    documents = read(spark, data_dir, "documents")
+    model = language_model.train(documents.where(~held_out(1)))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    scored = language_model.score(documents, model)
+    return scored.select("doc_id", held_out(1), "n_tokens", "n_known", train_tokens, "base_score", "score")

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caderneta.llm.arrays import run_starts
+from caderneta.llm.columns import with_fields
+from caderneta.operators.frames import shuffle_partitions
 from caderneta.operators.lineage import scratch_folder
 from caderneta.storage import Folder
 
@@ -27,26 +29,6 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 3 << 20
 
 
-def text_or_empty(name: str = "text") -> Column:
-    """A text column in which null counts as the empty text."""
-    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
-
-
-def unused_name(frame: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with none of the frame's."""
-    taken = {column.lower() for column in frame.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
-def with_fields(frame: DataFrame, record: Column) -> DataFrame:
-    """Add the fields of a struct as columns, replacing those of the same names. It is computed once per row."""
-    name = unused_name(frame, "record")
-    extended = frame.withColumn(name, F.explode(F.array(record)))
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
-
-
 def with_computed(
     frame: DataFrame, source: Column, compute: Callable[[Iterator[pa.Array]], Batches], schema: str
 ) -> DataFrame:
@@ -73,17 +55,18 @@ def map_batches(frame: DataFrame, compute: Callable[[Batches], Batches], schema:
 def map_groups(
     frame: DataFrame, key: str, compute: Callable[[int, Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """Apply ``compute`` to each value of an integer ``key`` and a stream of its rows.
-
-    The number of tasks is fixed, since the work on a group is large compared with its bytes.
-    """
-    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Apply ``compute`` to each value of an integer ``key`` and a stream of its rows."""
 
     def each_group(batches: Batches) -> Batches:
         for value, rows in runs(batches, key):
             yield from compute(value, rows)
 
-    return map_batches(frame.repartition(tasks, key).sortWithinPartitions(key), each_group, schema)
+    return map_batches(gather(frame, key), each_group, schema)
+
+
+def gather(frame: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each key together. Tasks are not coalesced, since a key's work is large for its bytes."""
+    return frame.repartition(shuffle_partitions(frame), key).sortWithinPartitions(key)
 
 
 def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Batches]]:
@@ -98,6 +81,22 @@ def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Bat
     return ((value, map(itemgetter(1), run)) for value, run in groupby(pieces(), itemgetter(0)))
 
 
+def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """For rows that are sorted by an integer ``key``: tables of about a batch each that divide no value's rows."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_run = run_starts(batch[key].to_numpy())[-1]
+        if last_run:
+            yield pa.Table.from_batches([*waiting, batch[:last_run]])
+            waiting = []
+        elif waiting and waiting[0][key][0] != batch[key][0]:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+        waiting.append(batch[last_run:])
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Batches:
     """The same rows in batches of about ``SLICE_BYTES`` of ``text``. A longer text stays whole."""
     return (batch[rows] for batch in batches for rows in _bounded_rows(batch["text"]))

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caderneta.llm.tasks import Batches, map_batches, runs, unused_name, with_fields
+from caderneta.llm.columns import unused_name, with_fields
+from caderneta.llm.tasks import Batches, map_batches, runs
 from caderneta.operators.frames import shuffle_partitions, union_all
 from caderneta.operators.joins import lookup
 from caderneta.operators.lineage import materialize, materialize_measured
