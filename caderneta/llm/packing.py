@@ -3,7 +3,9 @@
 Token ids are held as binary values of little-endian unsigned 32-bit integers, as data loaders read them.
 """
 
+import os
 from collections.abc import Callable
+from functools import lru_cache, partial
 from itertools import chain
 from math import ceil
 from pathlib import Path
@@ -27,6 +29,9 @@ SEQUENCE_LENGTH = 4096
 # Shows whether a tokenizer's ids depend on the white space around a word.
 _SPACING_PROBE = " One  two,\tthree's\r\n4 \x0b5\x0c. "
 
+# Any sign with an id of its own will do. A group of words that holds it is encoded word by word.
+_DIVIDER = "\x07"
+
 
 def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Tokenize each ``text``, append ``end_id`` and cut the ids into pieces of ``length``; the last may be shorter.
@@ -38,7 +43,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, length: i
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Batches) -> Batches:
-        encode = _encoder(Tokenizer.from_str(definition.value))
+        encode = _encoder(_tokenizer(definition.value))
         for batch in text_slices(batches):
             ids, offsets = encode(batch["text"])
             sizes = np.diff(offsets).astype(np.int64) + 1
@@ -59,25 +64,50 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, length: i
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """Texts to ids and offsets. A tokenizer that drops white space sees each distinct word only once."""
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> Tokenizer:
+    """Loaded once per worker. It runs on one thread, as Spark gives a task one core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
+
+
+def _encode_texts(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids, and the offsets of the texts in them."""
+    ids = [np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32) for text in texts]
+    return np.concatenate([np.zeros(0, np.uint32), *ids]), offsets_of(list(map(len, ids)))
 
-    def id_lists(texts: pa.Array) -> pa.ListArray:
-        groups = (texts[start : start + 1024].to_pylist() for start in range(0, len(texts), 1024))
-        encodings = chain.from_iterable(tokenizer.encode_batch_fast(g, add_special_tokens=False) for g in groups)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """Each word's ids. A call costs more than a word, so words go in groups with a divider after each."""
+    divider, _ = _encode_texts(tokenizer, [_DIVIDER])
+    lists = [pa.array([], pa.list_(pa.uint32()))]
+    for start in range(0, len(words), 256):
+        group = words[start : start + 256].to_numpy(zero_copy_only=False).tolist()
+        ids, _ = _encode_texts(tokenizer, [f" {_DIVIDER} ".join([*group, ""])])
+        ends = np.flatnonzero(ids == divider[0]) if len(divider) == 1 else ()
+        if len(ends) == len(group):
+            ids, offsets = np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+        else:
+            ids, offsets = _encode_texts(tokenizer, group)
+        lists.append(pa.ListArray.from_arrays(offsets, ids))
+    return pa.concat_arrays(lists)
+
+
+def _encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """Texts to ids and offsets. A tokenizer that drops white space sees each distinct word only once."""
+    word_ids = WordMemo(partial(_encode_words, tokenizer))
 
     def by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        lists = id_lists(texts)
-        return lists.flatten().to_numpy(), lists.offsets.to_numpy()
+        return _encode_texts(tokenizer, texts.to_pylist())
 
     def by_word(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts.cast(pa.string()))
-        return words.spell(memo(words.vocabulary))
+        return words.spell(word_ids(words.vocabulary))
 
-    memo, probe = WordMemo(id_lists), pa.array([_SPACING_PROBE])
+    probe = pa.array([_SPACING_PROBE])
     return by_word if np.array_equal(by_word(probe)[0], by_text(probe)[0]) else by_text
 
 
