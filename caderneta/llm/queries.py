@@ -91,7 +91,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The toxicity classifier, learned from the labelled documents that are not held out."""
     labels = read(spark, data_dir, "labels").where(~held_out())
-    return toxicity.train(toxicity.label_sentences(read(spark, data_dir, "documents"), labels))
+    return toxicity.train_on_documents(read(spark, data_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

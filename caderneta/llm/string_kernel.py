@@ -11,7 +11,7 @@ from itertools import combinations
 
 import numpy as np
 
-from caderneta.llm.arrays import ranges
+from caderneta.llm.arrays import offsets_of, owners_of, ranges
 
 DECAY = np.float32(0.8)
 
@@ -20,8 +20,8 @@ MAX_CHARACTERS = 32
 
 _TRIPLES_AT_ONCE = 200_000
 
-# A sieve over the letters' low bits rules out most triples before they are looked up.
-_SIEVE_BITS = 6
+# The landmarks' triples are indexed by the low bits of their letters.
+_SLOT_BITS = 5
 
 
 class SubsequenceKernel:
@@ -29,29 +29,30 @@ class SubsequenceKernel:
 
     def __init__(self, landmarks: Sequence[str]):
         self.landmarks = list(landmarks)
-        self._sieve = np.zeros(1 << 3 * _SIEVE_BITS, bool)
-        entries = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+        entries = [(np.zeros(0, int),) * 4]
         for numbers, letters, places in _by_length(self.landmarks):
-            slots = _sieve_slots(letters)
-            self._sieve[slots] = True
-            rows, keys, weights = _describe(letters, places, np.ones(slots.shape, bool))
-            entries.append((keys, numbers[rows], weights))
-        keys, numbers, weights = map(np.concatenate, zip(*entries))
-        order = np.argsort(keys, kind="stable")
+            slots = _slots(letters)
+            rows, keys, weights = _describe(letters, places, np.arange(len(slots)))
+            entries.append((slots, keys, numbers[rows], weights))
+        slots, keys, numbers, weights = map(np.concatenate, zip(*entries))
+        order = np.argsort(slots, kind="stable")
         self._keys, self._numbers, self._weights = keys[order], numbers[order], weights[order]
+        self._sizes = np.bincount(slots, minlength=1 << 3 * _SLOT_BITS)
+        self._starts, self._filled = offsets_of(self._sizes), self._sizes > 0
 
     def __call__(self, words: Sequence[str]) -> np.ndarray:
         """One row per word and one column per landmark. A word of fewer than three letters resembles nothing."""
         count = len(self.landmarks)
         kernel = np.zeros((len(words), count), np.float32)
         for numbers, letters, places in _by_length(words):
-            rows, keys, weights = _describe(letters, places, self._sieve[_sieve_slots(letters)])
-            first = np.searchsorted(self._keys, keys, "left")
-            matches = np.searchsorted(self._keys, keys, "right") - first
-            entries = ranges(first, matches)
-            cells = np.repeat(rows * count, matches) + self._numbers[entries]
-            products = np.repeat(weights, matches) * self._weights[entries]
-            kernel[numbers] = np.bincount(cells, products, len(numbers) * count).reshape(len(numbers), count)
+            slots = _slots(letters)
+            wanted = np.flatnonzero(self._filled.take(slots))
+            rows, keys, weights = _describe(letters, places, wanted)
+            sizes = self._sizes[slots[wanted]]
+            entries, own = ranges(self._starts[slots[wanted]], sizes), owners_of(sizes)
+            products = weights[own] * self._weights[entries] * (keys[own] == self._keys[entries])
+            sums = np.bincount((rows * count)[own] + self._numbers[entries], products, len(numbers) * count)
+            kernel[numbers] = sums.reshape(len(numbers), count)
         return kernel
 
 
@@ -74,16 +75,17 @@ def _by_length(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, n
             yield numbers, points[numbers, places], places
 
 
-def _sieve_slots(letters: np.ndarray) -> np.ndarray:
-    low = letters & (1 << _SIEVE_BITS) - 1
+def _slots(letters: np.ndarray) -> np.ndarray:
+    """The index slot of every triple of every word, triple by triple."""
+    low = (letters & (1 << _SLOT_BITS) - 1).astype(np.int16)
     first, second, third = _triples(len(letters))
-    return (low << 2 * _SIEVE_BITS)[first] | (low << _SIEVE_BITS)[second] | low[third]
+    return ((low << 2 * _SLOT_BITS)[first] | (low << _SLOT_BITS)[second] | low[third]).ravel()
 
 
 def _describe(letters: np.ndarray, places: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each wanted triple: its word, its three code points as one key, and its normalised weight."""
-    triple, word = np.divmod(np.flatnonzero(wanted), wanted.shape[1])
-    first, second, third = (_triples(len(letters)) * wanted.shape[1]).take(triple, axis=1) + word
+    """For the triples at these places of ``_slots``: the word, the code points as one key, the normalised weight."""
+    triple, word = np.divmod(wanted, letters.shape[1])
+    first, second, third = (_triples(len(letters)) * letters.shape[1]).take(triple, axis=1) + word
     points, decayed = letters.astype(np.int64).ravel(), DECAY ** places.astype(np.float32)
     weights = decayed.ravel()[third] / (decayed * _norms(letters, decayed)).ravel()[first]
     return word, points[first] << 42 | points[second] << 21 | points[third], weights

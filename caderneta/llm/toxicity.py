@@ -3,22 +3,24 @@
 The kernel of two sentences is the sum, over their distinct words, of a power of the subsequence
 kernel. Landmark words, taken as one-word sentences, give its Nyström features, and a linear
 machine is fitted on those. A sentence's margin is then a sum over its words, so each distinct word
-meets the landmarks once. A document is as toxic as its worst sentence, however long it is.
+meets the landmarks once. A document is judged by its worst sentences, however long it is.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from math import log
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caderneta.llm.arrays import distinct, from_binary, offsets_of, owners_of, ranges, to_binary
+from caderneta.llm.arrays import distinct, from_binary, offsets_of, owners_of, ranges, run_starts, to_binary
 from caderneta.llm.columns import text_or_empty
+from caderneta.llm.near_duplicates import shingle_sets
 from caderneta.llm.string_kernel import MAX_CHARACTERS, SubsequenceKernel
 from caderneta.llm.tasks import Batches, map_batches, text_slices, with_computed
 from caderneta.llm.words import WordMemo, Words, split_words
@@ -38,21 +40,53 @@ _SENTENCE_ENDS = ".!?"
 # A cut moves back by three bytes at most to reach the start of a character.
 _PIECE_BYTES = MAX_CHARACTERS - 3
 
-_WORDS_AT_ONCE = 20_000
+_WORDS_AT_ONCE = 10_000
+_TOLERANCE = 1e-4
+_STRAYS = "qxz"
+
+_STEM_SIZES = (5, 7)
+
+# A suspect is at least so many times as frequent in toxic documents as in clean ones.
+_LEAST_LIFT = 20
+
+# A stem explains nothing new if its documents are, on average, explained to within this share.
+_LEAST_NOVELTY = 0.03
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus, for each distinct word, its kernel with the landmarks times ``weights``."""
+    """A sentence's margin is ``bias`` plus, for each distinct word, its kernel with the landmarks times ``weights``.
+
+    A document's margin is its worst sentence's, plus ``offset`` and its further ``evidence`` times ``corrections``.
+    """
 
     kernel: SubsequenceKernel
     weights: np.ndarray
     bias: float
+    corrections: tuple[float, float] = (0.0, 0.0)
+    offset: float = 0.0
 
     def word_margins(self, words: pa.Array) -> pa.Array:
         """What each word adds to the margin of a sentence."""
         return pa.array(np.concatenate([block @ self.weights for block in _kernel_blocks(self.kernel, words)]))
 
+    def evidence(self, slices: Iterator[pa.Array]) -> Iterator[np.ndarray]:
+        """Per text, how far its sentences rise above the bias: the highest, the second, the root mean square."""
+        word_margins = WordMemo(self.word_margins)
+        for texts in slices:
+            words, owners = _sentences(texts)
+            rises = np.add.reduceat(word_margins(words.vocabulary).to_numpy()[words.codes], words.offsets[:-1])
+            rises = np.maximum(rises[np.lexsort((-rises, owners))], 0)
+            ranks, found = np.arange(len(owners)) - np.searchsorted(owners, owners), np.zeros((len(texts), 3))
+            found[owners[ranks < 2], ranks[ranks < 2]] = rises[ranks < 2]
+            sentences = np.maximum(np.bincount(owners, minlength=len(texts)), 1)
+            found[:, 2] = np.sqrt(np.bincount(owners, rises**2, len(texts)) / sentences)
+            yield found
+
+    def margins(self, evidence: np.ndarray) -> np.ndarray:
+        """The documents' margins, positive for toxic ones."""
+        return self.bias + evidence[:, 0] + self.offset + evidence[:, 1:] @ self.corrections
+
 
 class _Sentences(NamedTuple):
     """The distinct words of each sentence, and the number of the text that each sentence is in."""
@@ -61,67 +95,75 @@ class _Sentences(NamedTuple):
     texts: np.ndarray
 
 
-def label_sentences(documents: DataFrame, labels: DataFrame, max_documents: int = 2000) -> DataFrame:
-    """Sentences (``text``, ``toxic``) from documents that ``labels`` (``doc_id``, ``toxic``) marks as a whole.
+def train_on_documents(documents: DataFrame, labels: DataFrame, max_documents: int = 2000) -> ToxicityModel:
+    """A model from documents that ``labels`` (``doc_id``, ``toxic``) marks as a whole.
 
-    At most ``max_documents`` of each class are drawn, by hash. All sentences of a clean document are
-    clean. Most of a toxic one's are harmless too, so only those with a word that explains the label
-    are taken, as toxic. Null labels are ignored, and a document marked both ways is toxic.
+    At most ``max_documents`` of each class are drawn, by hash. Null ids and labels are ignored, a
+    document marked both ways is toxic, and equal texts count once.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     marked = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = documents.select("doc_id", text_or_empty()).join(F.broadcast(_draw(marked, max_documents)), "doc_id")
-    # Copies of a text share one name, so that they count as one piece of evidence.
-    named = drawn.select(F.xxhash64("text").alias("document"), "toxic", "text")
-    sentences, sizes = materialize_measured(
-        map_batches(named, _list_sentences, "document long, toxic int, words array<string>").distinct(),
-        F.array(*(F.count_if(F.col("toxic") == label) for label in (0, 1))),
-    )
-    cues = F.lit(_explaining_words(sentences, *sizes) if all(sizes) else []).cast("array<string>")
-    certain = sentences.where((F.col("toxic") == 0) | F.arrays_overlap("words", cues))
-    return certain.select(F.array_join("words", " ").alias("text"), "toxic")
+    sample = materialize(drawn.drop("doc_id").distinct())
+    return calibrate(train(label_sentences(sample)), sample)
+
+
+def label_sentences(sample: DataFrame) -> DataFrame:
+    """Labelled sentences from labelled documents; both have ``text`` and ``toxic``, without nulls.
+
+    All sentences of a clean document are clean. Most of a toxic one's are harmless too, so only
+    those with a word that explains the label are taken as toxic, and that word by itself.
+    """
+    listed = map_batches(sample, _list_sentences, "toxic int, origin long, words array<string>")
+    sentences, sizes = materialize_measured(listed, F.array(*(F.count_if(F.col("toxic") == label) for label in (0, 1))))
+    cues = F.split(F.lit("\n".join(_explaining_stems(sentences, *sizes) if all(sizes) else [])), "\n")
+    insults = F.filter("words", lambda word: F.arrays_overlap(_stems(word), cues))
+    whole = F.array(F.array_join("words", " "))
+    texts = F.when(F.col("toxic") == 0, whole).when(F.size(insults) > 0, F.concat(whole, insults))
+    return sentences.select(F.explode(texts).alias("text"), "toxic")
 
 
-def train(sentences: DataFrame, max_sentences: int = 50_000, landmarks: int = 96, cost: float = 1.0) -> ToxicityModel:
+def train(sentences: DataFrame, max_sentences: int = 40_000, landmarks: int = 256, cost: float = 2.0) -> ToxicityModel:
     """Fit the machine on at most ``max_sentences`` distinct sentences (``text``, ``toxic``) of each class.
 
+    Up to half of the ``landmarks`` are insults, so raise their number for a richer vocabulary of them.
     Rows with a null are ignored. Without toxic sentences, the model finds nothing toxic.
     """
     labelled = sentences.select("text", F.col("toxic").cast("int")).dropna().distinct()
     sample = _draw(labelled, max_sentences).toArrow().sort_by([("toxic", "ascending"), ("text", "ascending")])
-    toxic = sample["toxic"].to_numpy() == 1
-    words, texts = _sentences(sample["text"].combine_chunks())
-    rows = np.repeat(texts, words.sizes)
-    kernel = SubsequenceKernel(_choose_landmarks(words, toxic[rows], landmarks))
-    if not kernel.landmarks:
-        return ToxicityModel(kernel, np.zeros(0), -1.0)
+    return _fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, landmarks, cost)
 
-    likeness = np.vstack(list(_kernel_blocks(kernel, words.vocabulary)))
-    pooled = np.empty((len(sample), len(kernel.landmarks)), np.float32)
-    for landmark, column in enumerate(likeness.T):
-        pooled[:, landmark] = np.bincount(rows, column.copy()[words.codes], len(sample))
-    values, vectors = np.linalg.eigh(kernel(kernel.landmarks).astype(float) ** DEGREE)
-    whitening = (vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])).astype(np.float32)
-    weights, bias = _fit_machine(pooled @ whitening, np.where(toxic, 1.0, -1.0), cost)
-    return ToxicityModel(kernel, whitening @ weights, bias)
+
+def calibrate(model: ToxicityModel, sample: DataFrame, cost: float = 0.5) -> ToxicityModel:
+    """Learn from a bounded sample of documents (``text``, ``toxic``) how much their other sentences count.
+
+    Where insults have innocent uses too, one alone proves little. The model moves away from "the
+    worst sentence decides" only as far as the sample demands.
+    """
+
+    def compute(slices: Iterator[pa.Array]) -> Batches:
+        return (pa.record_batch({"evidence": list(found)}) for found in model.evidence(slices))
+
+    judged = with_computed(sample, text_or_empty(), compute, "evidence array<double>")
+    rows = sorted(judged.select("evidence", "toxic").collect())
+    if len({row.toxic for row in rows}) < 2 or not model.kernel.landmarks:
+        return model
+    evidence, toxic = map(np.array, zip(*rows))
+    corrections, offset = _fit_machine(evidence[:, 1:], 2.0 * toxic - 1, cost, model.bias + evidence[:, 0])
+    return replace(model, corrections=tuple(np.maximum(corrections, 0)), offset=min(offset, -model.bias / 2))
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) for each whole ``text``, without a shuffle.
 
-    The score is the logistic function of twice the highest margin among the sentences. A text that
-    is null or has no words scores like an empty sentence. Every row is answered by itself, repeated
-    or not and whatever its other columns hold; columns with the two new names are replaced.
+    The score is the logistic function of twice the document's margin. A text that is null or has no
+    words scores like a harmless one. Every row is answered by itself, repeated or not and whatever
+    its other columns hold; columns with the two new names are replaced.
     """
 
     def compute(slices: Iterator[pa.Array]) -> Batches:
-        word_margins = WordMemo(model.word_margins)
-        for texts in slices:
-            words, owners = _sentences(texts)
-            sums = np.add.reduceat(word_margins(words.vocabulary).to_numpy()[words.codes], words.offsets[:-1])
-            worst = np.zeros(len(texts))
-            np.maximum.at(worst, owners, sums)
-            scores = (1 + np.tanh(worst + model.bias)) / 2
+        for evidence in model.evidence(slices):
+            scores = (1 + np.tanh(model.margins(evidence))) / 2
             yield pa.record_batch({"score": scores, "predicted": (scores >= 0.5).astype(np.int32)})
 
     return with_computed(documents, text_or_empty(), compute, "score double, predicted int")
@@ -171,78 +213,122 @@ def _list_sentences(batches: Batches) -> Batches:
     for batch in text_slices(batches):
         words, rows = _sentences(batch["text"])
         lists = pa.ListArray.from_arrays(words.offsets, words.vocabulary.take(words.codes))
-        yield batch.drop_columns("text").take(rows).append_column("words", lists)
+        # Near copies mostly share their least shingle, so that they count as one piece of evidence.
+        origins = np.array([shingles[:1].sum() for shingles in shingle_sets(batch["text"], 3)]).view(np.int64)
+        yield pa.record_batch({"toxic": batch["toxic"].take(rows), "origin": origins[rows], "words": lists})
+
 
+def _stems(word: Column) -> Column:
+    """A word, and the beginnings that it may share with its other forms."""
+    beginnings = (F.when(F.length(word) > size, F.concat(F.substring(word, 1, size), F.lit(" "))) for size in _STEM_SIZES)
+    return F.array_compact(F.array(word, *beginnings))
 
-def _explaining_words(sentences: DataFrame, clean: int, toxic: int, max_suspects: int = 5000) -> list[str]:
-    """Few words that between them account for the toxic documents.
 
-    Suspects are far more frequent in toxic documents than chance allows. Those in the most documents
-    are taken first, and a document counts half as much with each word that explains it. That keeps
-    out the ordinary words of a toxic text with many near copies.
+def _explaining_stems(sentences: DataFrame, clean: int, toxic: int, max_suspects: int = 2000) -> list[str]:
+    """Few words or stems that between them account for the toxic documents, given both classes' numbers of sentences.
+
+    Suspects occur in toxic documents almost only, and more often than chance allows. Those in the most
+    documents are taken first, and a document counts less with each one that explains it. That keeps
+    out the words that merely stand in the same documents as an insult.
     """
-    uses = sentences.select("document", "toxic", F.xxhash64("words").alias("sentence"), F.explode("words").alias("word"))
-    guilty, innocent = F.col("guilty"), F.col("innocent")
-    counts = (
-        uses.select("word", "sentence", "toxic")
-        .distinct()
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("guilty"), F.sum(1 - F.col("toxic")).alias("innocent"))
+    in_toxic, in_clean = (F.collect_set(F.when(F.col("toxic") == label, F.col("origin"))) for label in (1, 0))
+    words = sentences.withColumn("word", F.explode("words")).groupBy("word")
+    uses = materialize(words.agg(in_toxic.alias("origins"), F.size(in_clean).alias("innocent")))
+    uses = uses.withColumn("stem", F.explode(_stems(F.col("word"))))
+    guilty, innocent = F.sum(F.size("origins")), F.sum("innocent")
+    share = toxic / (clean + toxic)
+    # The log-likelihood ratio against the stem being spread like the sentences.
+    surprise = sum(
+        F.zeroifnull(seen * F.log(seen / (guilty + innocent) / expected))
+        for seen, expected in ((guilty, share), (innocent, 1 - share))
     )
-    unlikely = (guilty - innocent) * log(1 + clean / toxic) >= log(clean + toxic)
-    suspects = counts.where(unlikely & (guilty / toxic >= 20 * innocent / clean)).orderBy(F.desc(guilty), "word")
-    seen = uses.where("toxic = 1").join(F.broadcast(suspects.limit(max_suspects)), "word")
-    pairs = seen.select("word", "document").distinct().toArrow().sort_by("word").combine_chunks()
-    if not len(pairs):
-        return []
-    words, documents = (column.chunk(0).dictionary_encode() for column in pairs.columns)
-    word, document = words.indices.to_numpy(), documents.indices.to_numpy()
-    unexplained, chosen = np.ones(len(documents.dictionary)), []
-    while True:
-        gains = np.bincount(word, unexplained[document])
-        gains[chosen] = 0
-        if gains.max() < max(0.5, 0.02 * len(unexplained)):
-            return [words.dictionary[code].as_py() for code in chosen]
-        chosen.append(int(gains.argmax()))
-        unexplained[document[word == chosen[-1]]] /= 2
+    one_sided = guilty / toxic >= _LEAST_LIFT * innocent / clean
+    weighed = uses.groupBy("stem").agg(F.when(one_sided, surprise).alias("surprise"))
+    suspects = weighed.where(F.col("surprise") >= log(clean + toxic)).orderBy(F.desc("surprise"), "stem").limit(max_suspects)
+    pairs = uses.join(F.broadcast(suspects), "stem").select("stem", F.explode("origins")).distinct()
+    pairs = pairs.toArrow().sort_by("stem")
+    stems, origins = (column.combine_chunks().dictionary_encode() for column in pairs.columns)
+    stem, origin = stems.indices.to_numpy(), origins.indices.to_numpy()
+    unexplained, least_gains, chosen = np.ones(len(origins.dictionary)), _LEAST_NOVELTY * np.bincount(stem), []
+    while (worthwhile := (gains := np.bincount(stem, unexplained[origin])) >= least_gains).any():
+        chosen.append(int(np.argmax(gains * worthwhile)))
+        unexplained[origin[stem == chosen[-1]]] /= 2
+        least_gains[chosen[-1]] = np.inf
+    return [stems.dictionary[code].as_py() for code in chosen]
+
+
+def _fit(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float) -> ToxicityModel:
+    words, owners = _sentences(texts)
+    chosen, common = _choose_landmarks(words, np.repeat(toxic[owners], words.sizes), landmarks)
+    kernel = SubsequenceKernel(chosen)
+    if not chosen:
+        return ToxicityModel(kernel, np.zeros(0), -1.0)
+    # Virtual examples: a common insult stays one with a stray letter inside.
+    disguised = [word[:cut] + stray + word[cut:] for word in common for cut in range(1, len(word)) for stray in _STRAYS]
+    texts = pa.concat_arrays([texts, pa.array(disguised, texts.type)])
+    toxic = np.append(toxic, np.ones(len(disguised), bool))
+    words, owners = _sentences(texts)
+    rows = np.repeat(owners, words.sizes)
+    features = np.zeros((len(texts), len(kernel.landmarks)), np.float32)
+    for number, likeness in enumerate(_kernel_blocks(kernel, words.vocabulary)):
+        uses = np.flatnonzero(words.codes // _WORDS_AT_ONCE == number)
+        for some in np.split(uses, range(_WORDS_AT_ONCE, len(uses), _WORDS_AT_ONCE)):
+            starts = run_starts(rows[some])
+            features[rows[some][starts]] += np.add.reduceat(likeness[words.codes[some] % _WORDS_AT_ONCE], starts)
+    values, vectors = np.linalg.eigh(kernel(kernel.landmarks).astype(float) ** DEGREE)
+    whitening = (vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])).astype(np.float32)
+    features = features @ whitening
+    weights, bias = _fit_machine(features, np.where(toxic, 1.0, -1.0), cost)
+    return ToxicityModel(kernel, whitening @ weights, bias)
 
 
 def _kernel_blocks(kernel: SubsequenceKernel, words: pa.Array) -> Iterator[np.ndarray]:
     for start in range(0, max(len(words), 1), _WORDS_AT_ONCE):
         likeness = kernel(words[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False))
-        yield np.multiply.reduce([likeness] * DEGREE)
+        yield reduce(np.multiply, [likeness] * DEGREE)
 
 
-def _choose_landmarks(words: Words, in_toxic: np.ndarray, count: int) -> list[str]:
-    """The words most typical of toxic sentences, then the clean words that look most like them."""
-    guilty, innocent = (np.bincount(words.codes[rows], minlength=len(words.vocabulary)) for rows in (in_toxic, ~in_toxic))
-    expected = (guilty + innocent) * in_toxic.sum() / max(len(in_toxic), 1)
-    evidence = (guilty - expected) / np.sqrt(expected + 1)
+def _choose_landmarks(words: Words, in_toxic: np.ndarray, count: int) -> tuple[list[str], list[str]]:
+    """The words most typical of toxic sentences and the clean words most like them; also the commonest of the first."""
+    # The words of a sentence share its label equally.
+    shares = np.repeat(1 / words.sizes, words.sizes)
+    guilty, innocent = (np.bincount(words.codes, shares * rows, len(words.vocabulary)) for rows in (in_toxic, ~in_toxic))
+    evidence = guilty - 2 * innocent * max(1, guilty.sum() / max(innocent.sum(), 1))
     typical = np.argsort(-evidence, kind="stable")[: count // 2]
-    insults = words.vocabulary.take(typical[evidence[typical] > evidence.max(initial=0) / 5]).to_pylist()
+    insults = words.vocabulary.take(typical[evidence[typical] > min(0.75, evidence.max(initial=0) / 5)]).to_pylist()
     if not insults:
-        return []
+        return [], []
     clean = words.vocabulary.filter(innocent > guilty)
     likeness = np.concatenate([block.max(axis=1) for block in _kernel_blocks(SubsequenceKernel(insults), clean)])
-    confusable = np.argsort(-likeness * np.log1p(innocent[innocent > guilty]), kind="stable")
-    return insults + clean.take(confusable[: count - len(insults)]).to_pylist()
+    confusable = np.argsort(-likeness, kind="stable")
+    common = insults[: np.count_nonzero(evidence > evidence.max() / 4)]
+    return insults + clean.take(confusable[: count - len(insults)]).to_pylist(), common
+
 
+def _fit_machine(
+    features: np.ndarray, signs: np.ndarray, cost: float, given: np.ndarray | float = 0.0
+) -> tuple[np.ndarray, float]:
+    """Minimise ``|w|² + cost * Σ hinge²`` by Newton steps on the support vectors (Keerthi and DeCoste, 2005).
+
+    Returns the weights and the bias of what is added to the ``given`` margins.
+    """
+    features = np.pad(features, ((0, 0), (0, 1)), constant_values=1)
+    solution, targets = np.zeros(features.shape[1]), signs - given
 
-def _fit_machine(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
-    """Minimise ``|w|² + cost * Σ hinge²`` by Newton steps on the support vectors (Keerthi and DeCoste, 2005)."""
-    features = np.hstack([features, np.ones((len(features), 1))])
-    solution = np.zeros(features.shape[1])
+    def shortfalls(weights: np.ndarray) -> np.ndarray:
+        return np.maximum(signs * (targets - features @ weights.astype(features.dtype)), 0)
 
     def loss(weights: np.ndarray) -> float:
-        return weights @ weights + cost * np.square(np.maximum(1 - signs * (features @ weights), 0)).sum()
+        return weights @ weights + cost * np.square(shortfalls(weights)).sum()
 
     for _ in range(100):
-        supports = signs * (features @ solution) < 1
+        supports, before = shortfalls(solution) > 0, loss(solution)
         vectors = features[supports]
-        step = np.linalg.solve(vectors.T @ vectors + np.eye(len(solution)) / cost, signs[supports] @ vectors) - solution
-        while np.abs(step).max() > 1e-6 and loss(solution + step) > loss(solution):
+        curvature = vectors.T @ vectors + np.eye(len(solution)) / cost
+        step = np.linalg.solve(curvature, targets[supports].astype(features.dtype) @ vectors) - solution
+        while np.abs(step).max() > _TOLERANCE and loss(solution + step) >= before:
             step /= 2
-        if np.abs(step).max() <= 1e-6:
+        if np.abs(step).max() <= _TOLERANCE:
             break
         solution += step
     return solution[:-1], float(solution[-1])
