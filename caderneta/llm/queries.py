@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caderneta.llm import bpe, language, language_model, near_duplicates, packing, search, secret_scan, toxicity, urls
-from caderneta.llm.starter_findings import starter_findings
+from caderneta.llm.starter_findings import starter_forest
 
 # Host, path prefix and verdict of the crawl's rules.
 URL_RULES = (
@@ -84,7 +84,7 @@ def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, and its text with them masked."""
-    scanned = secret_scan.scan(read(spark, data_dir, "documents"), secret_scan.train(starter_findings(spark)))
+    scanned = secret_scan.scan(read(spark, data_dir, "documents"), starter_forest(spark))
     return scanned.select("doc_id", "n_candidates", F.size("secrets").alias("n_secrets"), "secrets", "redacted")
 
 

@@ -5,12 +5,14 @@ real credentials and of the harmless things that look like them.
 """
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caderneta.llm.secret_scan import DICTIONARY, HARMLESS_WORDS, SECRET_WORDS, STAND_IN_WORDS
+from caderneta.llm.secret_scan import DICTIONARY, HARMLESS_WORDS, SECRET_WORDS, STAND_IN_WORDS, Forest, train
 from caderneta.operators.frames import select_once
+from caderneta.operators.lineage import materialize
 
 _PROSE = ("", "as written in ", "and then ", "see also, ", "un texto con ", "(", "value: ", 'name = "', "- ")
 _ANNOUNCED = tuple(
@@ -23,6 +25,12 @@ _ANY_PATH = ("", "web", "forum/thread", "src/main.py", "config/app.yml", ".env",
 _SAMPLE_PATHS = ("docs/intro.md", "tests/data.json", "examples/client.js")
 
 
+@lru_cache(maxsize=1)
+def starter_forest(spark: SparkSession) -> Forest:
+    """The forest trained on ``starter_findings``. It depends on no data, so a session fits it once."""
+    return train(materialize(starter_findings(spark)))
+
+
 def starter_findings(spark: SparkSession, per_kind: int = 200) -> DataFrame:
     """``value``, ``before``, ``after``, ``path`` and ``secret``, the same on every call."""
     hexadecimal, mixed, signs, digits, letters = map(F.col, ("hexadecimal", "mixed", "signs", "digits", "letters"))
@@ -71,7 +79,8 @@ def starter_findings(spark: SparkSession, per_kind: int = 200) -> DataFrame:
     kinds = [*secrets, *harmless]
     kind = (F.col("id") % len(kinds)).cast("int")
     rows = _random_strings(spark.range(0, per_kind * len(kinds), numPartitions=1))
-    return rows.select(F.inline(F.slice(F.array(*kinds), kind + 1, 1)), (kind < len(secrets)).alias("secret"))
+    finding = F.coalesce(*(F.when(kind == number, one) for number, one in enumerate(kinds)))
+    return rows.select(F.inline(F.array(finding)), (kind < len(secrets)).alias("secret"))
 
 
 def _random_strings(numbers: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caderneta.llm import language, near_duplicates, queries, secret_scan, toxicity
-from caderneta.llm.starter_findings import starter_findings
+from caderneta.llm.starter_findings import starter_forest
 from caderneta.operators.lineage import releasing_shuffles, scratch_path, scratch_scope
 
 # The share of a document's words that must be in learned languages.
@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a mask and bring those documents' ``n_chars`` up to date. Every row stays."""
-    scanned = secret_scan.scan(_beside_row(docs, "source"), secret_scan.train(starter_findings(spark)))
+    scanned = secret_scan.scan(_beside_row(docs, "source"), starter_forest(spark))
     length = F.when(F.size("secrets") > 0, F.length("redacted")).otherwise(F.col("row.n_chars"))
     masked = F.col("row").withField("text", F.col("redacted")).withField("n_chars", length)
     return scanned.select(masked.alias("row")).select("row.*")
