@@ -56,7 +56,7 @@ def joined(parts: Iterator[np.ndarray], rows: int = _MERGE_ROWS) -> Iterator[np.
 
 
 def summed(parts: Iterator[np.ndarray], max_keys: float = float("inf")) -> Iterator[np.ndarray]:
-    """The other columns totalled by the first, in its order. Totals are handed on early when they reach ``max_keys``."""
+    """The other columns totalled by the first, in its order. Totals are handed on when they reach ``max_keys``."""
     totals: list[np.ndarray] = []
     for part in joined(parts):
         totals = [np.stack(sum_by_key(*np.hstack([*totals, part])))]

@@ -140,7 +140,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, round_trip: bool = Fals
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add, or replace, the bytes ``decoded`` from each row's ``ids``. Null counts as no ids; unknown ids give U+FFFD."""
+    """Add, or replace, the bytes ``decoded`` from each row's ``ids``. Null is no ids; unknown ids give U+FFFD."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def compute(slices: Iterator[pa.Array]) -> Batches:

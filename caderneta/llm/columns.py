@@ -18,7 +18,7 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 
 def with_step(frame: DataFrame, value: Column) -> tuple[DataFrame, str]:
-    """Add a working column and return its name. As a generator's output it is computed once, however often it is used."""
+    """Add a working column and return its name. A generator computes it once, however often it is used."""
     name = unused_name(frame, "step")
     return frame.withColumn(name, F.explode(F.array(value))), name
 

@@ -93,8 +93,8 @@ class LanguageModel:
         uses, tokens = (column.to_numpy() for column in spectrum.columns)
         rare = np.cumsum(tokens) > own_symbols
         shared = int(np.clip(tokens[rare].sum(), 1, SYMBOL_MASK + 1 - own_symbols))
-        symbols = _symbols(counts, int(uses[rare].max(initial=0)), shared, shard_tokens)
-        return cls(root.absolute_path(), counts, int(uses @ tokens), int(tokens.sum()), spark.sparkContext.broadcast(symbols))
+        symbols = spark.sparkContext.broadcast(_symbols(counts, int(uses[rare].max(initial=0)), shared, shard_tokens))
+        return cls(root.absolute_path(), counts, int(uses @ tokens), int(tokens.sum()), symbols)
 
 
 def train(

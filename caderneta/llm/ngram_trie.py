@@ -28,7 +28,7 @@ _PARTS = ("pointers", "symbols", "codes", "codebook")
 
 @dataclass(frozen=True)
 class Smoothing:
-    """Interpolated absolute discounting: every count gives up ``discount``, and the shorter context weighs ``strength`` more."""
+    """Interpolated absolute discounting: the shorter context gets ``strength`` plus each count's ``discount``."""
 
     discount: float = 0.9
     strength: float = 20.0

@@ -20,7 +20,9 @@ from caderneta.operators.lineage import materialize_measured
 MASK = "[SECRET]"
 
 # How well-known kinds of credentials start.
-KNOWN_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-", "eyJ", "-----BEGIN")
+KNOWN_PREFIXES = (
+    "AKIA", "ASIA", "AIza", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-", "eyJ", "-----BEGIN",
+)
 
 # Words that announce a credential, words that announce a harmless code, and words that mark a stand-in.
 SECRET_WORDS = ("password", "passwd", "pwd", "passphrase", "secret", "token", "key", "credential", "bearer", "auth")
@@ -97,7 +99,7 @@ def _tree_sql(lines: Iterator[str]) -> str:
 
 
 def candidates(documents: DataFrame, path: str = "source") -> DataFrame:
-    """What the patterns propose, for people to label: ``doc_id``, ``start``, ``value``, ``before``, ``after``, ``path``."""
+    """Proposals for people to label: ``doc_id``, ``start``, ``value``, ``before``, ``after``, ``path``."""
     found, name = _with_candidates(documents)
     return found.select("doc_id", F.inline(F.col(name)["found"]), _or_empty(path).alias("path"))
 
@@ -118,21 +120,20 @@ def scan(documents: DataFrame, forest: Forest, path: str = "source", threshold:
     )
     votes = f"({' + '.join(forest.trees)}) / {len(forest.trees)}"
     frame, scores = with_step(frame, F.expr(f"transform({features}, features -> {votes})"))
-    spans = F.zip_with(
-        found,
-        scores,
-        lambda one, score: F.struct(one["start"].alias("start"), F.length(one["value"]).alias("length"), score.alias("score")),
-    )
     shown = F.zip_with(found, scores, lambda one, score: F.when(score >= threshold, MASK).otherwise(one["value"]))
     redacted = F.array_join(F.zip_with(gaps, shown, lambda gap, value: F.concat_ws("", gap, value)), "")
     result = F.struct(
         F.size(found).alias("n_candidates"),
-        F.filter(spans, lambda span: span["score"] >= threshold).alias("secrets"),
+        F.filter(F.zip_with(found, scores, _span), lambda span: span["score"] >= threshold).alias("secrets"),
         F.when(F.col("text").isNotNull(), redacted).alias("redacted"),
     )
     return with_fields(frame, result).drop(split, features, scores)
 
 
+def _span(found: Column, score: Column) -> Column:
+    return F.struct(found["start"].alias("start"), F.length(found["value"]).alias("length"), score.alias("score"))
+
+
 def _or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 

@@ -32,11 +32,7 @@ def fingerprints(documents: DataFrame, keys: Sequence[str] = ("doc_id",)) -> Dat
     moves one row per document.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    # A term is a word's hash with its length in the lowest bits. Sorted, a word's uses stand together.
-    terms = F.transform(
-        F.split(F.lower(text), r"\s+"),
-        lambda word: F.shiftleft(F.xxhash64(word), MAX_LENGTH.bit_length()) + F.least(F.length(word), F.lit(MAX_LENGTH)),
-    )
+    terms = F.transform(F.split(F.lower(text), r"\s+"), _term)
     names = [f"key_{number}" for number in range(len(keys))]
     carried = (F.col(key).alias(name) for key, name in zip(keys, names))
     listed = select_once(documents, *carried, F.xxhash64(text).alias("text"), F.sort_array(terms).alias("terms"))
@@ -51,6 +47,11 @@ def fingerprints(documents: DataFrame, keys: Sequence[str] = ("doc_id",)) -> Dat
     return sums.select(*names, fingerprint).toDF(*keys, "fingerprint")
 
 
+def _term(word: Column) -> Column:
+    """A word's hash with its length in the lowest bits. Sorted, a word's uses stand together."""
+    return F.shiftleft(F.xxhash64(word), MAX_LENGTH.bit_length()) + F.least(F.length(word), F.lit(MAX_LENGTH))
+
+
 def distance(fingerprint: Column, other: Column) -> Column:
     """The number of bits in which two fingerprints differ."""
     return F.bit_count(fingerprint.bitwiseXOR(other))
@@ -112,7 +113,7 @@ def near_pairs(fingerprinted: DataFrame, radius: int = 3, blocks: int = 5) -> Da
 
 
 def with_links(fingerprinted: DataFrame, radius: int = 3, blocks: int = 5) -> DataFrame:
-    """Add ``class_id``, the lowest ``doc_id`` with the same fingerprint, and ``n_links``, the classes within the radius.
+    """Add ``class_id``, the lowest ``doc_id`` of a fingerprint, and ``n_links``, the classes within the radius.
 
     Columns of those names are replaced. Both are null for a null fingerprint.
     """

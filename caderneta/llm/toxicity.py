@@ -219,8 +219,8 @@ def _list_sentences(batches: Batches) -> Batches:
 
 
 def _stems(word: Column) -> Column:
-    """A word, and the beginnings that it may share with its other forms."""
-    beginnings = (F.when(F.length(word) > size, F.concat(F.substring(word, 1, size), F.lit(" "))) for size in _STEM_SIZES)
+    """A word, and the beginnings that it may share with its other forms, marked by a space."""
+    beginnings = (F.when(F.length(word) > size, F.concat(word.substr(1, size), F.lit(" "))) for size in _STEM_SIZES)
     return F.array_compact(F.array(word, *beginnings))
 
 
@@ -244,7 +244,8 @@ def _explaining_stems(sentences: DataFrame, clean: int, toxic: int, max_suspects
     )
     one_sided = guilty / toxic >= _LEAST_LIFT * innocent / clean
     weighed = uses.groupBy("stem").agg(F.when(one_sided, surprise).alias("surprise"))
-    suspects = weighed.where(F.col("surprise") >= log(clean + toxic)).orderBy(F.desc("surprise"), "stem").limit(max_suspects)
+    suspects = weighed.where(F.col("surprise") >= log(clean + toxic))
+    suspects = suspects.orderBy(F.desc("surprise"), "stem").limit(max_suspects)
     pairs = uses.join(F.broadcast(suspects), "stem").select("stem", F.explode("origins")).distinct()
     pairs = pairs.toArrow().sort_by("stem")
     stems, origins = (column.combine_chunks().dictionary_encode() for column in pairs.columns)
@@ -263,10 +264,11 @@ def _fit(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float) -> Tox
     kernel = SubsequenceKernel(chosen)
     if not chosen:
         return ToxicityModel(kernel, np.zeros(0), -1.0)
-    # Virtual examples: a common insult stays one with a stray letter inside.
+    # Virtual examples: a common insult stays one with a stray letter inside, and an empty sentence is harmless.
     disguised = [word[:cut] + stray + word[cut:] for word in common for cut in range(1, len(word)) for stray in _STRAYS]
-    texts = pa.concat_arrays([texts, pa.array(disguised, texts.type)])
-    toxic = np.append(toxic, np.ones(len(disguised), bool))
+    empty = [""] * (len(disguised) + int(toxic.sum()))
+    texts = pa.concat_arrays([texts, pa.array(disguised + empty, texts.type)])
+    toxic = np.append(toxic, np.repeat([True, False], [len(disguised), len(empty)]))
     words, owners = _sentences(texts)
     rows = np.repeat(owners, words.sizes)
     features = np.zeros((len(texts), len(kernel.landmarks)), np.float32)
@@ -292,7 +294,7 @@ def _choose_landmarks(words: Words, in_toxic: np.ndarray, count: int) -> tuple[l
     """The words most typical of toxic sentences and the clean words most like them; also the commonest of the first."""
     # The words of a sentence share its label equally.
     shares = np.repeat(1 / words.sizes, words.sizes)
-    guilty, innocent = (np.bincount(words.codes, shares * rows, len(words.vocabulary)) for rows in (in_toxic, ~in_toxic))
+    guilty, innocent = (np.bincount(words.codes, shares * rows) for rows in (in_toxic, ~in_toxic))
     evidence = guilty - 2 * innocent * max(1, guilty.sum() / max(innocent.sum(), 1))
     typical = np.argsort(-evidence, kind="stable")[: count // 2]
     insults = words.vocabulary.take(typical[evidence[typical] > min(0.75, evidence.max(initial=0) / 5)]).to_pylist()

@@ -25,7 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a toxic sentence. Null and empty texts stay."""
-    return toxicity.score(_beside_row(docs), queries.toxicity_model(spark, sf_dir)).where("predicted = 0").select("row.*")
+    scored = toxicity.score(_beside_row(docs), queries.toxicity_model(spark, sf_dir))
+    return scored.where("predicted = 0").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
