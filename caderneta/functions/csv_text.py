@@ -23,7 +23,8 @@ HTML_MARK = "<!DOCTYPE"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_IGNORED = rf"(?:{_BYTE_ORDER_MARK})?+(?:[ \t]*+\r?\n)*+(?![ \t]*+\z)"
+_BLANK_LINES = rf"(?:{_BYTE_ORDER_MARK})?+(?:[ \t]*+\r?\n)*+"
+_IGNORED = rf"{_BLANK_LINES}(?![ \t]*+\z)"
 _RECORD = rf"\G{_IGNORED}({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
@@ -43,6 +44,12 @@ def fields(record: Column) -> Column:
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
+def field_count(record: Column) -> Column:
+    """The number of fields of a record. One without quotes need not be split for that."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), F.size(fields(record))).otherwise(commas + 1).cast("long")
+
+
 def unquoted(field: Column) -> Column:
     """The text that a field stands for."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
@@ -69,9 +76,9 @@ def header_flaw(header: Column) -> Column:
     return F.when(header.isNull() | (header == ""), "no_header").when(fields(header)[0].contains(HTML_MARK), "html")
 
 
-def without_carriage_return(text: Column) -> Column:
-    """Text that was cut at a line feed, without the first half of a CRLF ending."""
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def bare_record(text: Column) -> Column:
+    """Text that was cut at a line feed, without the blank lines before its record and the first half of a CRLF."""
+    return F.regexp_replace(text, rf"\A{_BLANK_LINES}|\r\z", "")
 
 
 def is_blank(line: Column) -> Column:
@@ -79,8 +86,16 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"^[ \t\r\n]*+\z")
 
 
-def ends_in_quotes(line: Column, starts_in_quotes: bool = False) -> Column:
-    """Whether a line stops inside a quoted field, so that its record goes on."""
-    closed_field = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,'
-    opened = F.concat(F.lit('"'), line) if starts_in_quotes else line
-    return opened.rlike(rf'^(?:{closed_field})*+"{_QUOTED_TEXT}\z')
+def has_runaway_quote(record: Column) -> Column:
+    """Whether a quoted field never ends, or the record spans lines and has text right after a closing quote.
+
+    Both happen when a quote is left open: the field then runs on to the next quote or the end of the file.
+    """
+
+    def consists_of(field: str) -> Column:
+        return record.rlike(rf"\A(?:{field})(?:,(?:{field}))*+\z")
+
+    plain = r'(?!")[^,\n]*+'
+    is_sound = consists_of(f'"{_QUOTED_TEXT}"|{plain}')
+    is_harmless = ~record.contains("\n") & consists_of(f'"{_QUOTED_TEXT}"[^,]*+|{plain}')
+    return record.contains('"') & ~is_sound & ~is_harmless

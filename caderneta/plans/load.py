@@ -9,7 +9,7 @@ from caderneta import alerts
 from caderneta.business import BUSINESS
 from caderneta.ingest import sheets
 from caderneta.operators.frames import side_by_side, union_all
-from caderneta.operators.lineage import scratch_scope
+from caderneta.operators.lineage import materialize_measured, scratch_scope
 from caderneta.report import history
 from caderneta.session import run_for_each, run_together
 from caderneta.sources.csv_folders import CsvFolder, UnusableExportError, fingerprint, open_folder
@@ -24,9 +24,9 @@ REJECTED_TABLE = "rejected_records"
 def load_csv_folders(warehouse: Warehouse, folders: Mapping[str, str], require_columns: bool = False) -> None:
     """Replace the raw tables of one business from a folder of CSV files per tab.
 
-    All headers are checked before any table is touched. Records with too many fields go to
-    ``rejected_<tab>``. An empty input is loaded with a warning, and so is one that lacks a column
-    which the models need, unless ``require_columns`` makes that an error.
+    All files are checked before any table is touched. Records with too many fields go to
+    ``rejected_<tab>``, with a warning. An empty input is loaded with a warning too, and so is one that
+    lacks a column which the models need, unless ``require_columns`` makes that an error.
     """
     spark = warehouse.spark
     with alerts.on_failure(warehouse, "load"), scratch_scope(spark):
@@ -39,26 +39,29 @@ def load_csv_folders(warehouse: Warehouse, folders: Mapping[str, str], require_c
                 problem = f"files in {folders[tab]} lack the columns {', '.join(absent)}"
                 if require_columns:
                     raise UnusableExportError(problem)
-                alerts.record_one(warehouse, "load", alerts.WARNING, problem, batch)
+                alerts.record_one(warehouse, "load", alerts.INCOMPLETE, problem, batch, tab)
         _replace_from_folders(warehouse, opened, batch)
 
 
 def _replace_from_folders(warehouse: Warehouse, opened: Mapping[str, CsvFolder], batch: str) -> None:
-    """A tab's rejected records are written last, so their table tells that its load is complete."""
+    """A tab's rejected records are published last, so their table tells that its load and warnings are complete."""
 
-    def replace_rows(tab: str) -> dict:
-        seen = Observation()
-        warehouse.table(RAW_TABLES[tab]).replace(opened[tab].kept_rows(seen), batch)
-        return seen.get
+    def replace_rows(tab: str) -> tuple[int, DataFrame, int]:
+        kept = Observation()
+        rows = opened[tab].kept_rows().observe(kept, F.count("*").alias("rows"))
+        warehouse.table(RAW_TABLES[tab]).replace(rows, batch)
+        return kept.get["rows"], *materialize_measured(opened[tab].rejected_records(), F.count("*"))
 
     def replace_rejected(tab: str) -> None:
-        rejected = opened[tab].rejected_records(found[tab]["with_rejects"])
-        warehouse.table(_rejected_table(tab)).replace(rejected, batch)
+        warehouse.table(_rejected_table(tab)).replace(found[tab][1], batch)
 
     found = run_for_each(warehouse.spark, replace_rows, opened)
-    for tab in opened:
-        if not found[tab]["any_kept"]:
-            alerts.record_one(warehouse, "load", alerts.WARNING, f"{RAW_TABLES[tab]} is empty", batch)
+    for tab, (kept_count, _, rejected_count) in found.items():
+        if not kept_count:
+            alerts.record_one(warehouse, "load", alerts.EMPTY, f"{RAW_TABLES[tab]} is empty", batch, tab)
+        if rejected_count:
+            problem = f"records with too many fields were skipped: {rejected_count}, see {_rejected_table(tab)}"
+            alerts.record_one(warehouse, "load", alerts.SKIPPED_RECORDS, problem, batch, tab)
     run_for_each(warehouse.spark, replace_rejected, opened)
 
 

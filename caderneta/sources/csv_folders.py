@@ -1,15 +1,15 @@
 """Folders of CSV files, read by the same record and cell rules as sheet exports.
 
-Every file has its own header, so files may order and spell their columns differently. The headers
-are found first. Then Spark's CSV reader reads all files at once with an explicit all-text schema,
-and each row picks its cells by the header of its file. That reader gives each file to one task, so a
-folder in which one file would hold up the job is read in blocks instead.
+Spark's CSV reader goes through every file once, whatever its size, and finds the records. They are
+written to scratch space as they stand in the file, because their text is needed to tell broken
+quoting and to report a rejected record. Headers, kept rows and rejects all come from that table.
+Every file has its own header, so files may order and spell their columns differently.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -17,21 +17,22 @@ from caderneta.functions import csv_text
 from caderneta.operators.frames import select_once
 from caderneta.operators.joins import lookup
 from caderneta.operators.lineage import materialize, materialize_measured
-from caderneta.sources.csv_blocks import numbered_lines, whole_records
 
-# Reading in blocks is about this many times the work of Spark's CSV reader.
-BLOCK_READING_COST = 8
+# A file with a wider record fails the load.
+MAX_FIELDS = 500
+
+# The reader hands over the text of each record that does not fill the schema, so that has a column to spare.
+_SCHEMA = StructType(
+    [StructField(name, StringType()) for name in [*(f"cell_{place}" for place in range(MAX_FIELDS + 1)), "written"]]
+)
 
-# With a fixed line separator, and the quote as the only escape, the reader leaves cells as they are.
-# A record that has more or fewer fields than the schema also arrives whole in the extra column.
 _READER_OPTIONS = {
-    "header": True,
     "multiLine": True,
     "lineSep": "\n",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "irregular",
+    "columnNameOfCorruptRecord": "written",
 }
 
 
@@ -41,48 +42,51 @@ class UnusableExportError(ValueError):
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """The data records of a folder, each with its ``cells`` and the place of every column among them."""
+    """The data records of a folder, each with the place of every column among its fields."""
 
     records: DataFrame
     columns: Sequence[str]
     absent_columns: Sequence[str]
+    narrowest_header: int
 
-    def kept_rows(self, observation: Observation) -> DataFrame:
-        """The records that are not too long, as text columns.
-
-        An action on the result makes ``observation`` tell whether ``any_kept`` and which files are
-        ``with_rejects``, so that neither takes another pass over the folder.
-        """
-        observed = self.records.observe(
-            observation,
-            F.bool_or(~_is_rejected()).alias("any_kept"),
-            F.collect_set(F.when(_is_rejected(), F.col("file"))).alias("with_rejects"),
-        )
-        cells = (csv_text.cell(F.get("cells", F.col(name))).alias(name) for name in self.columns)
-        return observed.where(~_is_rejected()).select(*cells)
+    def kept_rows(self) -> DataFrame:
+        """The records that are not too long, as text columns."""
+        kept = self.records.where(F.col("found_fields") <= F.col("expected_fields"))
+        split = select_once(kept, csv_text.fields(F.col("record_text")).alias("fields"), keep=self.columns)
+        texts = split.select(*(csv_text.unquoted(F.get("fields", F.col(name))).alias(name) for name in self.columns))
+        return texts.select(*(csv_text.cell(F.col(name)).alias(name) for name in self.columns))
 
-    def rejected_records(self, files: Sequence[str]) -> DataFrame:
-        """The records with too many fields, as written. Only the given files are read."""
-        rejected = self.records.where(F.col("file").isin(list(files)) & _is_rejected())
-        return rejected.select("file", "expected_fields", "found_fields", "record_text")
+    def rejected_records(self) -> DataFrame:
+        """The records with too many fields, as written. Parquet's statistics skip the stretches without any."""
+        found = F.col("found_fields")
+        rejected = self.records.where((found > self.narrowest_header) & (found > F.col("expected_fields")))
+        return rejected.select("file", "expected_fields", found, "record_text")
 
 
 def open_folder(spark: SparkSession, path: str, columns: Sequence[str]) -> CsvFolder:
-    """Check the headers of a folder. Fails if a file is an HTML page or if no file has a header."""
-    lines = numbered_lines(_reader(spark).text(path, lineSep="\n"))
-    headers, summary = _describe(_first_lines(lines), columns)
-    in_blocks = None
-    if (summary.needs_blocks or _has_straggler(spark, summary)) and not summary.any_html:
-        in_blocks, first_records = _split_off_headers(whole_records(lines))
-        headers, summary = _describe(first_records, columns)
+    """Read and check a folder.
+
+    Fails if a file is an HTML page, if no file has a header, or if a quote is not properly closed
+    and so would swallow the records after it.
+    """
+    flawed = F.when(F.isnotnull("flaw"), F.struct("file", "position", "flaw", F.left("record_text", F.lit(80))))
+    records, first_flawed = materialize_measured(_read_records(spark, path), F.min(flawed))
+    summary = F.struct(
+        F.bool_or("is_html").alias("any_html"),
+        F.min("expected_fields").alias("narrowest"),
+        F.struct(*(F.min(name).alias(name) for name in columns)).alias("lowest_places"),
+    )
+    headers, summary = materialize_measured(_headers(records, columns), summary)
     if summary.any_html:
         raise UnusableExportError(f"{path} holds an HTML page in place of CSV")
+    if first_flawed:
+        file, _, flaw, start = first_flawed
+        raise UnusableExportError(f"{file} has {flaw} in the record that starts with {start!r}")
     if summary.narrowest is None:
         raise UnusableExportError(f"{path} holds no file with a header")
 
-    records = _read_records(spark, path, summary.narrowest) if in_blocks is None else in_blocks
-    placed = lookup(records.withColumn("file_key", _file_key()), headers, ["file_key"], "inner")
-    return CsvFolder(placed, columns, [name for name in columns if summary.lowest_places[name] < 0])
+    data = lookup(records, headers, ["file"], "inner").where(F.col("position") != F.col("header_position"))
+    return CsvFolder(data, columns, [name for name in columns if summary.lowest_places[name] < 0], summary.narrowest)
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -96,90 +100,36 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
 
 
-def _file_key() -> Column:
-    return F.xxhash64("file")
-
-
-def _is_rejected() -> Column:
-    return F.col("found_fields") > F.col("expected_fields")
-
-
-def _has_straggler(spark: SparkSession, summary: Row) -> bool:
-    """Whether one task would take longer for the largest file than all cores for the folder in blocks."""
-    blocks_per_core = max(summary.all_blocks / spark.sparkContext.defaultParallelism, 1)
-    return summary.most_blocks > BLOCK_READING_COST * blocks_per_core
-
-
-def _read_records(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """The data records from Spark's CSV reader. Those that do not have ``width`` fields come with their text."""
-    names = [f"cell_{place}" for place in range(width)]
-    schema = StructType([StructField(name, StringType()) for name in [*names, "irregular"]])
-    parsed = _reader(spark).schema(schema).options(**_READER_OPTIONS).csv(path)
-    records = parsed.select(
+def _read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every non-blank record with its ``file``, a ``position`` that ascends within it, its width and its ``flaw``."""
+    parsed = _reader(spark).schema(_SCHEMA).options(**_READER_OPTIONS).csv(path)
+    text, found = F.col("record_text"), F.col("found_fields")
+    records = select_once(
+        parsed,
         F.col("_metadata.file_path").alias("file"),
-        F.array(*names[:-1], csv_text.without_carriage_return(F.col(names[-1]))).alias("regular_cells"),
-        csv_text.header_record("irregular").alias("record_text"),
+        F.coalesce(csv_text.bare_record(F.col("written")), "cell_0", F.lit(",")).alias("record_text"),
+        F.isnull("written").alias("fills_schema"),
+    ).where(~csv_text.is_blank(text) | F.col("fills_schema"))
+    flaw = F.when(csv_text.has_runaway_quote(text), "an unclosed quote").when(
+        F.col("fills_schema") | (found > MAX_FIELDS), f"more than {MAX_FIELDS} fields"
+    )
+    return records.withColumn("found_fields", csv_text.field_count(text)).select(
+        "file", F.monotonically_increasing_id().alias("position"), text, found, flaw.alias("flaw")
     )
-    return _with_cells(records.where(~F.col("record_text").eqNullSafe("")), F.col("regular_cells"))
-
-
-def _split_off_headers(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``whole_records`` divided into the data records and the first record of each file."""
-    place, first = ["file", "position"], F.min(F.struct("position", "record_text")).alias("first")
-    firsts = materialize(records.groupBy("file").agg(first).select("file", "first.*"))
-    data = _with_cells(lookup(records, firsts.select(*place), place, "left_anti"))
-    return data, firsts.withColumns({"file_key": _file_key(), "needs_blocks": F.lit(True), "file_blocks": F.lit(0)})
-
-
-def _with_cells(records: DataFrame, *if_no_text: Column) -> DataFrame:
-    from_text = F.transform(csv_text.fields(F.col("record_text")), csv_text.unquoted)
-    split = select_once(records, F.coalesce(from_text, *if_no_text).alias("cells"), keep=["file", "record_text"])
-    return split.withColumn("found_fields", F.size("cells").cast("long"))
-
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    """The first line of each file as its header, with the file's size in blocks.
 
-    A file ``needs_blocks`` if the CSV reader would get it wrong: its first line is blank, a single
-    field or only part of the header, or a quoted cell ends in what looks like half a CRLF.
-    """
-    is_first_block, has_quoted_return = F.col("block") == 0, F.col("value").contains('\r"')
+def _headers(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per file: where its header stands, its ``expected_fields`` and the place of each column."""
+    firsts = materialize(records.groupBy("file").agg(F.min("position").alias("position")).drop("file"))
     header = F.col("record_text")
     return (
-        lines.where(is_first_block | has_quoted_return)
-        .groupBy(_file_key().alias("file_key"))
-        .agg(
-            F.min_by("value", F.when(is_first_block, F.col("line"))).alias("value"),
-            F.min("file_blocks").alias("file_blocks"),
-            F.bool_or(has_quoted_return).alias("ambiguous"),
+        records.join(firsts, "position", "left_semi")
+        .withColumn("names", csv_text.column_names(header))
+        .select(
+            "file",
+            F.col("position").alias("header_position"),
+            F.col("found_fields").alias("expected_fields"),
+            (csv_text.header_flaw(header) == "html").alias("is_html"),
+            *(csv_text.place_of(name, "names").alias(name) for name in columns),
         )
-        .withColumn("record_text", csv_text.without_carriage_return(F.col("value")))
-        .withColumn("needs_blocks", F.col("ambiguous") | csv_text.ends_in_quotes(header) | (_width(header) == 1))
-    )
-
-
-def _width(record: Column) -> Column:
-    return F.size(csv_text.fields(record)).cast("long")
-
-
-def _describe(headers: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Row]:
-    """Per file, its ``expected_fields`` and the place of each column; and one summary of all files."""
-    header = F.col("record_text")
-    described = headers.withColumn("names", csv_text.column_names(header)).select(
-        "file_key",
-        "needs_blocks",
-        "file_blocks",
-        (csv_text.header_flaw(header) == "html").alias("is_html"),
-        _width(header).alias("expected_fields"),
-        *(csv_text.place_of(name, "names").alias(name) for name in columns),
-    )
-    summary = F.struct(
-        F.bool_or("needs_blocks").alias("needs_blocks"),
-        F.zeroifnull(F.max("file_blocks")).alias("most_blocks"),
-        F.zeroifnull(F.sum("file_blocks")).alias("all_blocks"),
-        F.bool_or("is_html").alias("any_html"),
-        F.min("expected_fields").alias("narrowest"),
-        F.struct(*(F.min(name).alias(name) for name in columns)).alias("lowest_places"),
     )
-    written, measured = materialize_measured(described, summary)
-    return written.select("file_key", "expected_fields", *columns), measured

@@ -8,12 +8,13 @@ import pytest
 from caderneta import alerts
 from caderneta.functions.csv_text import MISSING_VALUE_TOKENS
 from caderneta.plans import load
+from caderneta.sources import csv_folders, exports
 from caderneta.sources.csv_folders import UnusableExportError
 from caderneta.sources.tables import RAW_TABLES, TAB_COLUMNS
 from caderneta.sources.warehouse import Warehouse
 from tests import made_up
 from tests.plain_exports import Document
-from tests.support import assert_same_rows, rows, write_csv_folders
+from tests.support import assert_same_rows, frame, rows, write_csv_folders
 
 HEADER = "data_hora,servico,telefone"
 TRICKY_RECORDS = [
@@ -55,19 +56,40 @@ def test_records_and_cells_follow_the_export_rules(warehouse, tmp_path, start):
     assert_loaded_as_read_plainly(warehouse, files)
 
 
-def test_a_large_file_is_read_in_blocks_even_if_cells_span_several(spark, tmp_path, monkeypatch):
-    # At its true cost, reading in blocks pays only with more cores than a test has.
-    monkeypatch.setattr("caderneta.sources.csv_folders.BLOCK_READING_COST", 0.5)
+def test_a_file_larger_than_a_split_is_read_whole(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "600")
     warehouse, random = Warehouse(session), Random(7)
     notes = ['a,"' + 'x,""y""\n\n' * 200 + '",c', '"' + "z" * 2000 + '\r"', '"\n","\n","\n","\n"']
-    records = random.choices(TRICKY_RECORDS, k=500) + 3 * notes
+    records = random.choices(TRICKY_RECORDS, k=100_000) + 300 * notes
     random.shuffle(records)
     files = {"vendas": ["".join(record + random.choice(["\n", "\r\n"]) for record in [HEADER, *records])]}
     load.load_csv_folders(warehouse, write_csv_folders(tmp_path, **files))
     assert_loaded_as_read_plainly(warehouse, files)
-    assert len(warehouse.read("raw_vendas").inputFiles()) > 1
+
+
+@pytest.mark.parametrize("stray", ['2,"corte,22', '2,corte,"22', '"2,corte,22'])
+@pytest.mark.parametrize("later", ["500,corte,5", '500,"corte",5'])
+def test_an_unclosed_quote_fails_the_load_instead_of_swallowing_records(warehouse, tmp_path, stray, later):
+    records = [f"{number},corte,{number}" for number in range(1000)]
+    records[1], records[500] = stray, later
+    with pytest.raises(UnusableExportError, match=f"export%200.csv has an unclosed quote .* '{stray}"):
+        load.load_csv_folders(warehouse, write_csv_folders(tmp_path, vendas=["\n".join([HEADER, *records])]))
+    assert not warehouse.table("raw_vendas").exists()
+
+
+def test_sloppy_quotes_within_a_line_are_read_as_in_a_sheet_export(spark, warehouse, tmp_path):
+    text = f'{HEADER}\n8,"corte" ,88\n9,"a"b"c",99\n'
+    load.load_csv_folders(warehouse, write_csv_folders(tmp_path, vendas=[text]))
+    from_export = exports.kept_rows(frame(spark, "conteudo string", [(text,)]), TAB_COLUMNS["vendas"])
+    assert rows(warehouse.read("raw_vendas")) == rows(from_export) == [("8", '"corte" ', "88"), ("9", 'a"b"c', "99")]
+
+
+@pytest.mark.parametrize("surplus", [1, 2])
+def test_an_absurdly_wide_record_fails_the_load(spark, tmp_path, surplus):
+    folders = write_csv_folders(tmp_path, vendas=[f"{HEADER}\n" + "," * (csv_folders.MAX_FIELDS + surplus - 1)])
+    with pytest.raises(UnusableExportError, match="more than 500 fields"):
+        csv_folders.open_folder(spark, folders["vendas"], TAB_COLUMNS["vendas"])
 
 
 def test_a_carriage_return_that_ends_the_last_cell_survives(warehouse, tmp_path):
@@ -93,6 +115,7 @@ def test_empty_inputs_and_missing_columns_are_loaded_with_a_warning(warehouse, t
         ("warning", f"files in {folders['precos']} lack the columns data_criacao"),
         ("warning", "raw_clientes is empty"),
         ("warning", "raw_metas is empty"),
+        ("warning", "records with too many fields were skipped: 1, see rejected_vendas"),
     ]
     report = rows(load.loaded_columns(warehouse))
     assert len(report) == 16 and warehouse.read("historico_ia").isEmpty()
