@@ -2,9 +2,10 @@
 
 Spark's own overwrite mode empties a table before it writes, so a failure in between loses it. Here
 every write goes to a new folder and becomes visible when a small manifest, which lists the table's
-current folders, is created next to it. The manifest's name carries the label of the batch that
-wrote it, which is how a batch that is delivered again is recognised. Nothing is overwritten or
-removed, and each table expects one writer at a time.
+current folders, is created next to it. The manifest carries the label of the batch that wrote it,
+and earlier labels are kept as empty files, which is how a batch that is delivered again is
+recognised. A commit lists no earlier ones, and its size does not grow with their number. Nothing is
+overwritten or removed, and each table expects one writer at a time.
 """
 
 import json
@@ -25,7 +26,7 @@ from caderneta.operators.joins import lookup
 from caderneta.operators.lineage import scratch_path
 from caderneta.storage import Folder
 
-# A partition, or an unpartitioned table with keys, is rewritten when it has piled up more writes than this.
+# The writes of a partition, or of a table without partitions, are merged when they are more than this.
 COMPACT_AFTER = 16
 
 _WRITE, _DELETED = "_write", "_deleted"
@@ -98,16 +99,21 @@ class Table:
 
     def manifest(self) -> Manifest:
         """The current version; version 0 if nothing has been published."""
-        name = self._folder.last_name("_manifest-*.json")
-        return Manifest(**json.loads(self._folder.read_text(name))) if name else self._unpublished
+        # Versions have no gaps, so the last one is found by doubling and then halving the step.
+        version, step = 0, 1
+        while self._folder.holds(_manifest_name(version + step)):
+            version, step = version + step, 2 * step
+        while step := step // 2:
+            version += step * self._folder.holds(_manifest_name(version + step))
+        return Manifest(**json.loads(self._folder.read_text(_manifest_name(version)))) if version else self._unpublished
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self._folder.last_name("_manifest-*.json") is not None
+        return self._folder.holds(_manifest_name(1))
 
     def has_batch(self, batch: str | None) -> bool:
         """Whether a write with this label has ever completed."""
-        return batch is not None and self._folder.last_name(f"_manifest-*-{_digest(batch)}.json") is not None
+        return batch is not None and (self._folder.holds(_label_name(batch)) or self.is_from(batch))
 
     def is_from(self, batch: str | None) -> bool:
         """Whether the latest write has this label."""
@@ -122,14 +128,12 @@ class Table:
         current = self.manifest()
         if not current.version:
             raise MissingTableError(f"table {self.name} has not been published in {self._warehouse.root}")
-        spark, schema = self._warehouse.spark, StructType.fromJson(current.schema)
+        schema = StructType.fromJson(current.schema)
         columns = [name for name in schema.names if name != _DELETED]
         # Whatever the latest write was, earlier ones may still hold deletions.
         if current.keys and _DELETED not in schema.names:
             schema.add(_DELETED, "boolean")
-        paths = [f"{self._folder.path}/{folder}" for folder in current.folders]
-        reader = spark.read.schema(schema).option("basePath", self._folder.path)
-        rows = reader.parquet(*paths) if paths else empty_frame(spark, schema)
+        rows = self._scan(current.folders, schema)
         if where is not None:
             rows = rows.where(where)
         if among is not None:
@@ -212,6 +216,22 @@ class Table:
                 self.replace_partitions(self.read(where=is_due), lambda value: value in due)
         elif current.keys and len(current.writes) > COMPACT_AFTER:
             self.compact()
+        elif len(current.writes) > COMPACT_AFTER:
+            self._merge_newest_writes(current)
+
+    def _merge_newest_writes(self, current: Manifest) -> None:
+        """Merge a log's newest folders, back to one that holds more commits than they do. Old rows rarely move."""
+        versions = [0, *map(_version_of, current.folders)]
+        kept = len(current.folders) - 2
+        while kept and versions[kept] - versions[kept - 1] <= versions[-1] - versions[kept]:
+            kept -= 1
+        rows = self._scan(current.folders[kept:], StructType.fromJson(current.schema)).drop(_WRITE)
+        self._commit(current, rows, current.batch, [*current.folders[:kept], *self._write(current, rows)])
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        spark, paths = self._warehouse.spark, [f"{self._folder.path}/{folder}" for folder in folders]
+        reader = spark.read.schema(schema).option("basePath", self._folder.path)
+        return reader.parquet(*paths) if paths else empty_frame(spark, schema)
 
     def _write(self, current: Manifest, rows: DataFrame) -> list[str]:
         folder = f"{_WRITE}=v{current.version + 1:010d}-{uuid4().hex[:8]}"
@@ -221,16 +241,25 @@ class Table:
         return [f"{folder}/{name}" for name in self._folder.names(f"{folder}/{current.partition_by}=*")]
 
     def _commit(self, current: Manifest, rows: DataFrame, batch: str | None, folders: list[str]) -> None:
-        if self._folder.last_name(f"_manifest-{current.version + 1:010d}-*.json"):
+        if self._folder.holds(_manifest_name(current.version + 1)):
             raise RuntimeError(f"another job has changed table {self.name} in the meantime")
+        if current.batch is not None and not self._folder.holds(_label_name(current.batch)):
+            self._folder.create_file(_label_name(current.batch), b"")
         new = Manifest(current.version + 1, batch, rows.schema.jsonValue(), folders, current.keys, current.partition_by)
-        label = "unlabelled" if batch is None else _digest(batch)
-        self._folder.create_text(f"_manifest-{new.version:010d}-{label}.json", json.dumps(asdict(new)))
+        self._folder.create_text(_manifest_name(new.version), json.dumps(asdict(new)))
         self.register()
 
 
-def _digest(batch: str) -> str:
-    return sha256(batch.encode()).hexdigest()[:32]
+def _manifest_name(version: int) -> str:
+    return f"_manifest-{version:010d}.json"
+
+
+def _label_name(batch: str) -> str:
+    return f"_batch-{sha256(batch.encode()).hexdigest()[:32]}"
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.removeprefix(f"{_WRITE}=v").partition("-")[0])
 
 
 def _partition_date(folder: str) -> date | None:

@@ -18,21 +18,17 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def _matches(self, pattern: str):
-        return self._file_system.globStatus(self._child(pattern)) or []
-
     def absolute_path(self) -> str:
         """The path with its file system, valid from any working directory."""
         return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
 
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern, in order."""
-        return [entry.getPath().getName() for entry in self._matches(pattern)]
+        return [entry.getPath().getName() for entry in self._file_system.globStatus(self._child(pattern)) or []]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern."""
-        entries = self._matches(pattern)
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+    def holds(self, name: str) -> bool:
+        """Whether an entry exists, without listing the folder."""
+        return self._file_system.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

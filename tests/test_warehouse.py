@@ -5,10 +5,12 @@ from itertools import product
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from caderneta.sources import warehouse as warehouse_module
 from caderneta.sources.warehouse import MissingTableError, Warehouse
+from caderneta.storage import Folder
 from tests.support import assert_same_rows, frame, rows, stopped_before_publishing
 
 APRIL, MAY, JUNE = (date(2026, month, 1) for month in (4, 5, 6))
@@ -45,6 +47,18 @@ def test_a_batch_is_appended_once(warehouse, pairs):
     assert rows(table.read()) == [(1, "a"), (1, "b"), (1, None), (1, None)]
 
 
+def test_a_commit_does_not_grow_with_the_number_of_batches(warehouse, pairs, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "COMPACT_AFTER", 4)
+    monkeypatch.setattr(Folder, "names", lambda *_: pytest.fail("a commit must not list the table's folder"))
+    table = warehouse.table("t")
+    for number in [*range(24), 0, 23]:
+        table.append(pairs((number, "")), str(number))
+        assert len(table.manifest().folders) <= 4
+    assert rows(table.read(), "key") == list(zip(range(24)))
+    written = sum(pq.read_metadata(file).num_rows for file in Path(warehouse.root).rglob("*.parquet"))
+    assert written <= 4 * 24
+
+
 def test_replacing_groups_keeps_the_others(warehouse, pairs):
     table = warehouse.table("t")
     table.replace(pairs((1, "old"), (2, "old"), (3, "old")))
