@@ -14,14 +14,15 @@ MODEL_TABLE = "churn_model"
 RECENT_DAYS = 90
 
 
-def _recent_buyers(timeline: DataFrame, cutoff: date) -> DataFrame:
-    recent = snapshots(timeline, [cutoff], MISSING_AFTER_DAYS).where(F.col("days_away") < RECENT_DAYS)
+def _recent_buyers(timeline: DataFrame, *cutoffs: date) -> DataFrame:
+    recent = snapshots(timeline, cutoffs, MISSING_AFTER_DAYS).where(F.col("days_away") < RECENT_DAYS)
     return recent.withColumn("went_missing", F.col("later_visits") == 0)
 
 
-def train(timeline: DataFrame, cutoff: date) -> HabitModel:
-    """A logistic regression on the latest period whose outcome is known by ``cutoff``."""
-    examples = _recent_buyers(timeline, cutoff - timedelta(days=MISSING_AFTER_DAYS))
+def train(timeline: DataFrame, cutoff: date, periods: int = 1) -> HabitModel:
+    """A logistic regression on a bounded sample: the latest 30-day ``periods`` whose outcome is known by ``cutoff``."""
+    starts = (cutoff - timedelta(days=MISSING_AFTER_DAYS * back) for back in range(1, periods + 1))
+    examples = _recent_buyers(timeline, *starts)
     return HabitModel.fit(examples, F.col("went_missing").cast("double"), "binomial")
 
 

@@ -1,16 +1,15 @@
 """Each service's daily revenue four weeks ahead.
 
-One service's days are noisy, so the trend and the weekly pattern are learned from all services
-together and then divided among them by their recent shares.
+Every service gets its own line through all of its weekly totals, fitted by least squares in which
+recent weeks weigh most. Its slope is followed only as far as it stands out from the noise. One
+service's days are too noisy for a weekly pattern, so that is learned from all services together.
 """
 
 from datetime import date
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caderneta.functions.columns import number_array
 from caderneta.functions.dates import date_literal, days_before
 from caderneta.functions.money import money_or_zero
 from caderneta.operators.frames import select_once
@@ -20,10 +19,13 @@ from caderneta.operators.lineage import materialize
 WEEK = 7
 FORECAST_WEEKS = 4
 BASELINE_WEEKS = 4
-TRAINING_WEEKS = 12
 
-# The part of the recent weekly growth that is expected to go on.
-TREND_DAMPING = 0.5
+# After so many weeks a week weighs half as much: in a service's line, and in the weekly pattern.
+TREND_HALF_LIFE = 4
+PATTERN_HALF_LIFE = 26
+
+# Half of a slope is believed when it is this many standard errors from none.
+SLOPE_EVIDENCE = 2.0
 
 
 def service_forecast(priced_sales: DataFrame, prices: DataFrame, cutoff: date) -> DataFrame:
@@ -32,46 +34,63 @@ def service_forecast(priced_sales: DataFrame, prices: DataFrame, cutoff: date) -
     sales = select_once(priced_sales, "servico", days_before("data_venda", cutoff).alias("age"), "valor_faturamento")
     totals = sales.dropna().groupBy("servico", age).agg(F.sum("valor_faturamento").alias("revenue"))
     daily = materialize(lookup(totals, prices.select("servico"), ["servico"], "left_semi"))
+    past = daily.where(age >= 0)
 
-    def revenue_when(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("revenue")))).cast("double")
-
-    by_weekday = [revenue_when(age.isin(*range(day, BASELINE_WEEKS * WEEK, WEEK))) for day in range(WEEK)]
-    services = (
-        daily.where(age >= 0)
-        .groupBy("servico")
-        .agg(revenue_when(age < TRAINING_WEEKS * WEEK).alias("recent"), F.array(*by_weekday).alias("by_weekday"))
+    recent = _by_weekday(F.when(age < BASELINE_WEEKS * WEEK, F.col("revenue")))
+    services = past.groupBy("servico").agg((F.max(age) + 1).alias("days_known"), recent.alias("by_weekday"))
+    days = (
+        services.join(_lines(past, services), "servico")
+        .withColumn("pattern", _weekly_pattern(past).scalar())
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(FORECAST_WEEKS * WEEK))))
         .withColumn("age", -ahead.cast("long"))
     )
-    factor = F.get(number_array(_day_factors(daily), "double"), ahead - 1)
-    return services.join(daily, ["servico", "age"], "left").select(
+    # Weeks are counted backwards, and week 0 has its middle three days before the cutoff.
+    weekly = F.col("level") + F.col("slope") * ((age - WEEK // 2) / WEEK - F.col("centre"))
+    weekday = F.pmod(-ahead, WEEK)
+    return days.join(daily, ["servico", "age"], "left").select(
         "servico",
         F.date_add(date_literal(cutoff), ahead).alias("forecast_date"),
         money_or_zero("revenue").alias("actual"),
-        (F.get("by_weekday", F.pmod(-ahead, WEEK)) / BASELINE_WEEKS).alias("baseline"),
-        (F.greatest("recent", F.lit(0)) * factor).alias("forecast"),
+        (F.get("by_weekday", weekday) / BASELINE_WEEKS).alias("baseline"),
+        (F.greatest(weekly, F.lit(0)) * F.get("pattern", weekday)).alias("forecast"),
     )
 
 
-def _day_factors(daily: DataFrame) -> list[float]:
-    """Each coming day's revenue as a multiple of the training weeks' total. Collects one row per training day."""
-    training_days = TRAINING_WEEKS * WEEK
-    known = daily.where(F.col("age") >= 0).groupBy(F.least("age", F.lit(training_days)))
-    totals = dict(known.sum("revenue").collect())
-    # A young business is judged by its complete weeks only.
-    weeks = min(max((max(totals, default=0) + 1) // WEEK, 1), TRAINING_WEEKS)
-    revenue = np.array([float(totals.get(age, 0)) for age in reversed(range(training_days))]).clip(min=0)
-    history = revenue.reshape(TRAINING_WEEKS, WEEK)[-weeks:]
-    if not history.any():
-        return [0.0] * (FORECAST_WEEKS * WEEK)
-    weekday_shares = history.sum(axis=0) / history.sum()
-    return (np.outer(_coming_weeks(history.sum(axis=1)), weekday_shares) / revenue.sum()).ravel().tolist()
-
-
-def _coming_weeks(past_weeks: np.ndarray) -> np.ndarray:
-    """Weekly totals continued along their damped trend, or at their mean if they are too few to show one."""
-    if len(past_weeks) < 3:
-        return np.full(FORECAST_WEEKS, past_weeks.mean())
-    growth, level = np.polyfit(np.arange(1 - len(past_weeks), 1), past_weeks, deg=1)
-    return (level + TREND_DAMPING * growth * np.arange(1, FORECAST_WEEKS + 1)).clip(min=0)
+def _by_weekday(amount: Column) -> Column:
+    """Aggregate: seven totals, for the cutoff's weekday and the six before it."""
+    totals = (F.sum(F.when(F.col("age") % WEEK == day, amount)) for day in range(WEEK))
+    return F.array(*(F.zeroifnull(total).cast("double") for total in totals))
+
+
+def _weekly_pattern(past: DataFrame) -> DataFrame:
+    """One row with each weekday's share of the revenue."""
+    weighted = F.greatest("revenue", F.lit(0)) * F.pow(F.lit(0.5), F.floor(F.col("age") / WEEK) / PATTERN_HALF_LIFE)
+    totals = past.agg(_by_weekday(weighted).alias("days"), F.sum(weighted).alias("week"))
+    return totals.select(F.transform("days", lambda day: F.zeroifnull(F.try_divide(day, "week"))))
+
+
+def _lines(past: DataFrame, services: DataFrame) -> DataFrame:
+    """Per service, the weekly revenue ``level`` at week ``centre`` and the believed ``slope`` per week back in time.
+
+    All weeks since the first sale count, those without sales as 0. The first may be incomplete and weighs less.
+    """
+    week, known, weight, rate = F.col("week"), F.col("days_known"), F.col("weight"), F.col("rate")
+    sold = past.groupBy("servico", F.floor(F.col("age") / WEEK).alias("week")).agg(F.sum("revenue").alias("revenue"))
+    weeks = services.withColumn("week", F.explode(F.sequence(F.lit(0), F.floor((known - 1) / WEEK))))
+    covered = F.least(known / WEEK - week, F.lit(1.0))
+    points = weeks.join(sold, ["servico", "week"], "left").withColumns(
+        {"rate": F.zeroifnull("revenue") / covered, "weight": covered**2 * F.pow(F.lit(0.5), week / TREND_HALF_LIFE)}
+    )
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    def covariance(one: Column, other: Column) -> Column:
+        return mean(one * other) - mean(one) * mean(other)
+
+    slope = F.try_divide(covariance(week, rate), covariance(week, week))
+    explained = slope * covariance(week, rate)
+    signal = explained * F.greatest(F.sum(weight) / mean(weight) - 2, F.lit(0))
+    noise = SLOPE_EVIDENCE**2 * F.greatest(covariance(rate, rate) - explained, F.lit(0))
+    believed = F.zeroifnull(slope * F.try_divide(signal, signal + noise))
+    return points.groupBy("servico").agg(mean(rate).alias("level"), mean(week).alias("centre"), believed.alias("slope"))

@@ -114,18 +114,22 @@ class HabitModel:
     coefficients: dict[str, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, label: Column, family: str, offset: Column | None = None) -> "HabitModel":
+    def fit(
+        cls, examples: DataFrame, label: Column, family: str, offset: Column | float = 0.0, weight: Column | float = 1.0
+    ) -> "HabitModel":
         """Fit a 'binomial' or 'poisson' model to all snapshots.
 
         Clients with equal habits become one weighted example, so the calendar bounds the size of
         what the solver iterates over.
         """
         features = _features()
-        grouped = examples.groupBy(*_HABIT_COLUMNS).agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
+        grouped = examples.groupBy(*_HABIT_COLUMNS).agg(
+            (F.sum(label * weight) / F.sum(F.lit(weight))).alias("label"), F.sum(F.lit(weight)).alias("weight")
+        )
         observed = grouped.select(
             "label",
             "weight",
-            (F.lit(0.0) if offset is None else offset).alias("offset"),
+            F.lit(offset).alias("offset"),
             F.array(*features.values()).alias("features"),
         )
         training = materialize(observed.unionByName(_prior(examples.sparkSession, len(features))))

@@ -33,11 +33,11 @@ def _timeline(spark: SparkSession, data_dir: str, until: date) -> DataFrame:
 
 
 def churn_risk(
-    spark: SparkSession, data_dir: str, cutoff: date = CHURN_CUTOFF, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, cutoff: date = CHURN_CUTOFF, warehouse_dir: str | None = None, periods: int = 1
 ) -> DataFrame:
-    """Train and save the churn model, and give each recent buyer's risk of going missing."""
+    """Train the churn model on the latest 30-day ``periods``, save it, and give each recent buyer's risk."""
     timeline = _timeline(spark, data_dir, cutoff + timedelta(days=MISSING_AFTER_DAYS))
-    model = churn.train(timeline, cutoff)
+    model = churn.train(timeline, cutoff, periods)
     model.save(Warehouse(spark, warehouse_dir), churn.MODEL_TABLE)
     return churn.score(timeline, model, cutoff)
 

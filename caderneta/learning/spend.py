@@ -1,18 +1,21 @@
 """What each client will spend in the next 90 days: the expected visits times the client's own ticket."""
 
+from collections import Counter
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caderneta.functions.columns import number_array
+from caderneta.functions.dates import days_before
 from caderneta.learning.habits import HabitModel, snapshots, usual_gap
 
 MODEL_TABLE = "spend_model"
 
 HORIZON_DAYS = 90
 
-# Four periods cover a year, so that no season sets the level of the predictions.
-TRAINING_PERIODS = 4
+# So many horizons make a year.
+_SEASONS = 4
 
 
 def _log_usual_visits() -> Column:
@@ -20,13 +23,19 @@ def _log_usual_visits() -> Column:
 
 
 def train(timeline: DataFrame, cutoff: date) -> HabitModel:
-    """A Poisson regression of how much of their usual pace clients kept up in the periods before ``cutoff``.
+    """A Poisson regression of how much of their usual pace clients kept up in every period before ``cutoff``.
 
-    It learns visits, not amounts, so a shared phone's revenue cannot dominate the fit.
+    It learns visits, not amounts, so a shared phone's revenue cannot dominate the fit. Periods at the
+    same time of year share one weight, so that no season sets the level of the predictions.
     """
-    earlier = [cutoff - timedelta(days=HORIZON_DAYS * back) for back in range(1, TRAINING_PERIODS + 1)]
-    examples = snapshots(timeline, earlier, HORIZON_DAYS)
-    return HabitModel.fit(examples, F.col("later_visits"), "poisson", offset=_log_usual_visits())
+    # Each period that follows one with visits is an example. The calendar bounds their number.
+    back = F.floor(days_before("day", cutoff) / HORIZON_DAYS)
+    periods = sorted(period for (period,) in timeline.where(back > 0).select(back).distinct().collect()) or [1]
+    per_season = Counter(period % _SEASONS for period in periods)
+    weights = number_array((1 / max(per_season[season], 1) for season in range(_SEASONS)), "double")
+    weight = F.get(weights, (days_before("cutoff", cutoff) / HORIZON_DAYS).cast("int") % _SEASONS)
+    examples = snapshots(timeline, [cutoff - timedelta(days=HORIZON_DAYS * period) for period in periods], HORIZON_DAYS)
+    return HabitModel.fit(examples, F.col("later_visits"), "poisson", offset=_log_usual_visits(), weight=weight)
 
 
 def score(timeline: DataFrame, model: HabitModel, cutoff: date) -> DataFrame:

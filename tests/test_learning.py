@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ import pytest
 from caderneta.learning import churn, queries, spend
 from caderneta.learning.habits import HabitModel
 from tests import plain_exports
-from tests.support import assert_same_rows, defined, in_order, rows, start_selected, table_rows, write_tables
+from tests.support import assert_same_rows, defined, frame, in_order, rows, start_selected, table_rows, write_tables
 
 # Each predictive query with its cutoff and the columns that must not depend on anything after it.
 PREDICTIONS = {
@@ -158,6 +159,30 @@ def test_forecast_beats_the_same_weekday_mean(on_sample, sample_dir):
     assert forecast.sum() == pytest.approx(actual.sum(), rel=0.1)
 
 
+def test_each_service_follows_its_own_trend(spark, tmp_path):
+    cutoff = PREDICTIONS["revenue_forecast"][0]
+    sold = [
+        (f"{cutoff + timedelta(day):%d/%m/%Y} 10:00:00", service, "1")
+        for day in range(-200, 29)
+        for service, count in (("sobe", 60 + day // 4), ("desce", 20 - day // 4), ("parado", int(day < -100)))
+        for _ in range(count)
+    ]
+    prices = [(service, None, "10") for service in ("sobe", "desce", "parado")]
+    found = queries.revenue_forecast(spark, write_tables(tmp_path, raw_vendas=sold, raw_precos=prices))
+    totals = rows(found.groupBy("servico").sum("actual", "baseline", "forecast"))
+    for service, actual, baseline, forecast in totals:
+        assert abs(forecast - float(actual)) <= (10 if service == "parado" else abs(baseline - float(actual)) / 5)
+
+
+def test_the_spend_model_learns_from_every_period_of_the_history(spark):
+    cutoff = PREDICTIONS["future_spend"][0]
+    visits = [("1", cutoff - timedelta(age), 10, None) for age in range(0, 700, 20)]
+    timeline = frame(spark, "cliente_id string, day date, spend long, signup_day date", visits)
+    with patch.object(spend, "snapshots", wraps=spend.snapshots) as taken:
+        spend.train(timeline, cutoff)
+    assert taken.call_args.args[1] == [cutoff - timedelta(age) for age in range(90, 700, 90)]
+
+
 def test_recommendations_beat_popularity(on_sample, sample_dir):
     check_service_recommendations(on_sample("service_recommendations"), sample_dir)
     tried = tried_services(sample_dir)
