@@ -125,7 +125,7 @@ def bought_together(sales: DataFrame) -> DataFrame:
     pairs = baskets.pair_counts(sets).toDF("servico_a", "servico_b", "baskets_both")
     for side in "ab":
         pairs = lookup(pairs, singles.toDF(f"servico_{side}", f"baskets_{side}"), [f"servico_{side}"], costly=True)
-    lift = ratio("baskets_both", "baskets_a") * ratio(sets.agg(F.sum("baskets")).scalar(), "baskets_b")
+    lift = ratio("baskets_both", "baskets_a") * ratio(baskets.basket_count(sets).scalar(), "baskets_b")
     return pairs.select("servico_a", "servico_b", "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))
 
 

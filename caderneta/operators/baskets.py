@@ -1,4 +1,4 @@
-"""Counting which items share a basket."""
+"""Counting which items share a basket, without ever holding a large basket in one row."""
 
 from collections.abc import Sequence
 
@@ -6,20 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caderneta.operators.frames import shuffle_partitions
+from caderneta.operators.joins import lookup
 from caderneta.operators.lineage import materialize
 
-SLICE_ITEMS = 64
+PIECE_ITEMS = 64
 
 
-def combinations(items: DataFrame, basket: Sequence[str]) -> DataFrame:
-    """Each distinct set of ``items`` with the number of ``baskets`` that hold exactly it.
+def combinations(items: DataFrame, basket: Sequence[str], piece_items: int = PIECE_ITEMS) -> DataFrame:
+    """Lists of distinct ``items``, each with the number of ``baskets`` that hold exactly it.
 
-    Repeats collapse before the shuffle, so a basket with a third of all rows costs no more than its
-    distinct items. Those are few whenever the result can be stored, since it has a row for every two
-    of them. Later work depends on the distinct sets, not on the number of baskets.
+    Equal small baskets become one row. A basket of more than ``piece_items`` is cut by hash into
+    ``pieces`` of about that size; its rows carry their ``piece`` and the ``large_basket`` they belong to.
     """
-    sets = items.groupBy(*basket).agg(F.sort_array(F.collect_set("item")).alias("items"))
-    return materialize(sets.groupBy("items").agg(F.count("*").alias("baskets")))
+    held = materialize(items.select(F.struct(*basket).alias("basket"), "item").distinct())
+    sizes = held.groupBy("basket").agg(F.ceil(F.count("*") / piece_items).alias("pieces"))
+    pieces = F.col("pieces")
+    lists = (
+        lookup(held, materialize(sizes.where(pieces > 1)), ["basket"])
+        .groupBy("basket", pieces, F.pmod(F.xxhash64("item"), pieces).alias("piece"))
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+    )
+    alike = lists.groupBy(F.when(pieces > 1, F.col("basket")).alias("large_basket"), pieces, "piece", "items")
+    return materialize(alike.agg(F.count("*").alias("baskets")))
+
+
+def basket_count(sets: DataFrame) -> DataFrame:
+    """One row with the number of all baskets."""
+    small = F.sum(F.when(F.isnull("large_basket"), F.col("baskets")).otherwise(0))
+    return sets.agg(small + F.count_distinct("large_basket"))
 
 
 def item_counts(sets: DataFrame) -> DataFrame:
@@ -27,16 +41,21 @@ def item_counts(sets: DataFrame) -> DataFrame:
     return sets.withColumn("item", F.explode("items")).groupBy("item").agg(F.sum("baskets").alias("baskets"))
 
 
-def pair_counts(sets: DataFrame, slice_items: int = SLICE_ITEMS) -> DataFrame:
+def pair_counts(sets: DataFrame) -> DataFrame:
     """The number of ``baskets`` that hold both ``item`` and the greater ``partner``.
 
-    A large set is cut into slices, whose pairs are counted by different tasks.
+    Every two pieces of a large basket meet in a task of their own.
     """
+    meeting = ["large_basket", "piece", "other_piece"]
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("other_piece")
+    copies = sets.select("large_basket", "piece", every_piece, "items", "baskets")
+    mirrored = copies.drop("baskets").toDF("large_basket", "other_piece", "piece", "partners")
+    large = copies.repartition(shuffle_partitions(sets), *meeting).join(mirrored, meeting)
+    small = sets.where(F.isnull("large_basket")).select("items", F.col("items").alias("partners"), "baskets")
     return (
-        sets.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(slice_items))))
-        .repartition(shuffle_partitions(sets), "items", "start")
-        .withColumn("item", F.explode(F.slice("items", "start", slice_items)))
-        .select("item", F.explode("items").alias("partner"), "baskets")
+        small.unionByName(large.drop(*meeting))
+        .withColumn("item", F.explode("items"))
+        .select("item", F.explode("partners").alias("partner"), "baskets")
         .where(F.col("item") < F.col("partner"))
         .groupBy("item", "partner")
         .agg(F.sum("baskets").alias("baskets"))

@@ -10,12 +10,12 @@ from caderneta.functions.columns import number_array
 from caderneta.operators.frames import shuffle_partitions
 from caderneta.operators.lineage import materialize, materialize_measured
 
-# A key is hot from this share of the rows on, so there are at most 1,000 hot keys.
-HOT_SHARE = 0.001
-
-# A hot key is cut into slices of about a quarter of an average shuffle partition.
+# A key is hot, and cut into slices, if it has more rows than a quarter of an average shuffle partition.
 SLICES_PER_PARTITION = 4
 
+# The least and the most keys that the sketch of frequent ones follows; the latter is Spark's limit.
+_TRACKED_KEYS = (10_000, 1_000_000)
+
 # A stream cannot be searched for hot keys in advance, so each of its keys gets this many slices.
 STREAM_SLICES = 32
 
@@ -44,10 +44,11 @@ def key_slices(facts: DataFrame, on: Sequence[str]) -> Column | None:
         return F.lit(STREAM_SLICES)
     if fits_broadcast(facts):
         return None
-    key = F.xxhash64(*on)
-    frequent, rows = facts.agg(F.call_function("approx_top_k", key, F.lit(round(1 / HOT_SHARE))), F.count("*")).first()
-    slice_rows = rows / (SLICES_PER_PARTITION * shuffle_partitions(facts))
-    hot = {item: ceil(count / slice_rows) for item, count in frequent if count > max(HOT_SHARE * rows, slice_rows)}
+    key, all_slices = F.xxhash64(*on), SLICES_PER_PARTITION * shuffle_partitions(facts)
+    tracked = sorted([*_TRACKED_KEYS, 10 * all_slices])[1]
+    sketch = F.call_function("approx_top_k", key, F.lit(min(all_slices, tracked)), F.lit(tracked))
+    frequent, rows = facts.agg(sketch, F.count("*")).first()
+    hot = {item: ceil(count * all_slices / rows) for item, count in frequent if count * all_slices > rows}
     if not hot:
         return None
     slices = F.map_from_arrays(number_array(hot, "long"), number_array(hot.values(), "int"))

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from caderneta.operators.frames import union_all
 from caderneta.operators.graphs import shortest_paths
 from caderneta.operators.joins import lookup
-from caderneta.operators.lineage import materialize
+from caderneta.operators.lineage import materialize, materialize_measured
 
-# A junction is a hub from this many ways in and out on. Beyond the largest hubs, pairs are listed again.
-HUB_DEGREE = 1000
-MAX_HUBS = 32
+# A junction is a hub from this many ways in and out on. Any other adds 2,500 listed pairs at most.
+HUB_DEGREE = 100
 
 PATH_COLUMNS = ("node", "junction", "distance")
 _SUMMED = ("size", "weight")
@@ -28,21 +27,20 @@ def reached_trees(exits: DataFrame, subtrees: DataFrame, hub_degree: int = HUB_D
     a null junction may stand for many trees behind hubs, but never for the node's own.
     """
     trees = subtrees.where(F.col("depth") == 0).select(F.col("node").alias("junction"), "size", "weight", "height")
-    junctions = materialize(
+    is_hub = F.col("degree") >= hub_degree
+    junctions, any_hub = materialize_measured(
         exits.unpivot([], ["node", "junction"], "end", "node")
         .groupBy("node")
         .agg(F.count("*").alias("degree"), F.bool_or(F.col("end") == "junction").alias("is_junction"))
-        .where("is_junction")
+        .where("is_junction"),
+        F.bool_or(is_hub),
     )
-    largest = junctions.where(F.col("degree") >= hub_degree).orderBy(F.desc("degree"), "node")
-    hubs = [row.node for row in largest.take(MAX_HUBS)]
-
-    bridges = lookup(exits, junctions.where(~F.col("node").isin(hubs)).select("node"), ["node"], "left_semi")
+    bridges = lookup(exits, junctions.where(~is_hub).select("node"), ["node"], "left_semi")
     listed = _shortest(exits, _continued(exits, _closure(bridges)))
-    if not hubs:
+    if not any_hub:
         return lookup(listed, trees, ["junction"], "inner", costly=True)
 
-    listed = materialize(listed)
+    listed, hubs = materialize(listed), materialize(junctions.where(is_hub).select("node"))
     entrances = materialize(_entrances(listed, hubs))
     behind = materialize(lookup(_behind_hubs(listed, entrances, hubs), trees, ["junction"], "inner", costly=True))
     own_roots = subtrees.join(entrances, "node", "left_semi").select("node", F.col("root").alias("junction"))
@@ -68,20 +66,24 @@ def _shortest(*paths: DataFrame) -> DataFrame:
     return union_all(*paths).groupBy("node", "junction").agg(F.min("distance").alias("distance"))
 
 
-def _entrances(listed: DataFrame, hubs: list) -> DataFrame:
+def _at_hubs(paths: DataFrame, end: str, hubs: DataFrame) -> DataFrame:
+    return lookup(paths, hubs.toDF(end), [end], "left_semi").select(*paths.columns)
+
+
+def _entrances(listed: DataFrame, hubs: DataFrame) -> DataFrame:
     """Per node that reaches hubs: its ``offset`` to the nearest, and as its ``route`` how much further each is."""
     hub_distances = F.sort_array(F.collect_list(F.struct("junction", "distance")))
-    nodes = listed.where(F.col("junction").isin(hubs)).groupBy("node")
+    nodes = _at_hubs(listed, "junction", hubs).groupBy("node")
     return nodes.agg(F.min("distance").alias("offset"), hub_distances.alias("route")).withColumn(
         "route", F.transform("route", lambda hub: hub.withField("distance", hub["distance"] - F.col("offset")))
     )
 
 
-def _behind_hubs(listed: DataFrame, entrances: DataFrame, hubs: list) -> DataFrame:
+def _behind_hubs(listed: DataFrame, entrances: DataFrame, hubs: DataFrame) -> DataFrame:
     """The shortest ``distance`` from each distinct ``route`` to each ``junction`` behind its hubs."""
-    from_hubs = listed.where(F.col("node").isin(hubs))
+    from_hubs = _at_hubs(listed, "node", hubs)
     entered = entrances.select("route").distinct().select(F.col("route").alias("node"), F.inline("route"))
-    passed = _shortest(entered, _continued(entered, _closure(from_hubs.where(F.col("junction").isin(hubs)))))
+    passed = _shortest(entered, _continued(entered, _closure(_at_hubs(from_hubs, "junction", hubs))))
     return (
         lookup(from_hubs, materialize(passed.toDF("route", "node", "to_hub")), ["node"], "inner")
         .groupBy("route", "junction")

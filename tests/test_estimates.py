@@ -7,7 +7,7 @@ import pytest
 
 from caderneta.analytics import queries
 from caderneta.business import DEFAULT_REPORT_DATE
-from tests.support import defined, rows
+from tests.support import assert_same_rows, defined, rows
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -63,9 +63,16 @@ def test_shared_phones_stand_out_among_more_phones_than_the_sketch_holds(spark,
     assert_shared_phones(rows(queries.approx_shared_phones(spark, str(tmp_path))), exact)
 
 
-def test_influence_covers_the_network_and_adds_up_to_one(spark, data_dir):
+def test_influence_equals_twenty_plain_iterations(spark, data_dir):
     pairs = defined("referral_pairs", data_dir).fetchall()
-    referred = Counter(referrer for _, referrer in pairs)
-    found = rows(queries.referral_influence(spark, data_dir))
-    assert [row[:2] for row in found] == sorted({(phone, referred[phone]) for pair in pairs for phone in pair})
-    assert sum(score for *_, score in found) == pytest.approx(1 if pairs else 0)
+    phones = {phone for pair in pairs for phone in pair}
+    referrers, referred = (Counter(pair[end] for pair in pairs) for end in (0, 1))
+    scores = {phone: 1 / len(phones) for phone in phones}
+    for _ in range(20):
+        unreferred = sum(score for phone, score in scores.items() if not referrers[phone])
+        received = {phone: unreferred / len(phones) for phone in phones}
+        for client, referrer in pairs:
+            received[referrer] += scores[client] / referrers[client]
+        scores = {phone: 0.15 / len(phones) + 0.85 * received[phone] for phone in phones}
+    expected = [(phone, referred[phone], score) for phone, score in scores.items()]
+    assert_same_rows(rows(queries.referral_influence(spark, data_dir)), expected)

@@ -4,8 +4,9 @@ from collections import Counter, defaultdict
 from random import Random
 from unittest.mock import patch
 
-from caderneta.operators import graphs
+from caderneta.operators import graphs, junctions
 from caderneta.operators.descendants import descendant_totals
+from caderneta.operators.lineage import materialize
 from tests.support import assert_same_rows, frame, rows
 
 
@@ -72,6 +73,22 @@ def test_descendant_totals_stay_exact_behind_hubs(either_spark):
     assert_totals_equal_a_search(either_spark, edges, hub_degree=3)
 
 
+def test_any_number_of_hubs_is_shared_instead_of_listed(spark):
+    edges, written = set(), []
+    for hub in range(0, 10_000, 100):
+        edges |= {(hub, hub + n) for n in range(1, 21)}
+        edges |= {(hub + n, parent) for n in range(21, 41) for parent in (hub, hub + n + 20)}
+
+    def counting(table):
+        table = materialize(table)
+        written.append(table.count())
+        return table
+
+    with patch.object(junctions, "materialize", counting):
+        assert_totals_equal_a_search(spark, edges, hub_degree=30)
+    assert max(written) <= 2 * len(edges)
+
+
 def test_components_are_named_by_their_lowest_node(either_spark):
     edges, neighbours = {(max(edge), min(edge)) for edge in tangle(3, extra_edges=1)}, defaultdict(set)
     for one, other in edges:

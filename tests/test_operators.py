@@ -153,10 +153,18 @@ def test_basket_pairs_are_exact_when_large_sets_are_sliced(spark):
     random = Random(5)
     bought = [sorted(random.sample(range(20), random.choice([1, 2, 2, 3, 18]))) for _ in range(90)]
     items = frame(spark, "basket int, item int", 2 * [(n, item) for n, held in enumerate(bought) for item in held])
-    sets = baskets.combinations(items, ["basket"])
+    sets = baskets.combinations(items, ["basket"], piece_items=4)
     pairs = Counter(pair for held in bought for pair in combinations(held, 2))
-    assert_same_rows(rows(baskets.pair_counts(sets, slice_items=4)), [(*pair, n) for pair, n in pairs.items()])
+    assert_same_rows(rows(baskets.pair_counts(sets)), [(*pair, n) for pair, n in pairs.items()])
     assert_same_rows(rows(baskets.item_counts(sets)), Counter(item for held in bought for item in held).items())
+    assert rows(baskets.basket_count(sets)) == [(90,)]
+
+
+def test_no_row_holds_a_basket_of_thousands(spark):
+    items = spark.range(2002).selectExpr("id DIV 2000 AS basket", "id % 2000 AS item")
+    sets = baskets.combinations(items, ["basket"])
+    assert sets.where(f"size(items) > {2 * baskets.PIECE_ITEMS}").isEmpty()
+    assert rows(baskets.pair_counts(sets).groupBy("baskets").count()) == [(1, 2000 * 1999 // 2 - 1), (2, 1)]
 
 
 @cache
