@@ -1,13 +1,14 @@
-"""Warnings and errors as rows of one table, from which a notifier can pass them on."""
+"""Warnings and errors as rows of one table, from which the notifier passes them on."""
 
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caderneta.business import BUSINESS, business_key
+from caderneta.business import BUSINESS
 from caderneta.functions.text import filled
 from caderneta.operators.frames import single_row
 from caderneta.operators.joins import lookup
@@ -17,30 +18,55 @@ from caderneta.sources.warehouse import Warehouse
 TABLE = "alerts"
 WARNING, ERROR = "warning", "error"
 
+# What can happen. Only a failure is an error.
+FAILED, EMPTY, SKIPPED_RECORDS, INCOMPLETE = "failed", "empty", "skipped_records", "incomplete"
+
+# How the chat announces each level, and a failed report.
+_CHAT_LEVELS = {WARNING: "⚠️ ATENÇÃO", ERROR: "🚨 FALHA CRÍTICA"}
+_FAILED_REPORT = "Erro SQL: {}"
+
 _log = logging.getLogger(__name__)
 
 
-def from_rows(rows: DataFrame, stage: str, is_error: Column, message: Column) -> DataFrame:
-    """One alert for each of the rows that has a ``message``."""
-    business = F.col(BUSINESS) if business_key(rows) else F.lit(None).cast("long")
+def from_rows(rows: DataFrame, stage: str, event: Column, message: Column, occasion: Column) -> DataFrame:
+    """One alert for each of the rows that has a ``message``, about the row's business and tab if it has them.
+
+    ``occasion`` names the input that the alert is about. The same event on the same occasion has the same ``alert_id``.
+    """
+    business, tab = (
+        F.col(name) if name in rows.columns else F.lit(None).cast(kind).alias(name)
+        for name, kind in ((BUSINESS, "long"), ("aba", "string"))
+    )
+    subject = business, F.lit(stage).alias("stage"), tab, event.alias("event")
     return rows.select(
-        business.alias(BUSINESS),
-        F.lit(stage).alias("stage"),
-        F.when(is_error, ERROR).otherwise(WARNING).alias("level"),
+        F.sha2(F.to_json(F.struct(*subject, occasion.alias("occasion"))), 256).alias("alert_id"),
+        *subject,
+        F.when(event == FAILED, ERROR).otherwise(WARNING).alias("level"),
         message.alias("message"),
     ).where(F.isnotnull("message"))
 
 
-def record(warehouse: Warehouse, alerts: DataFrame, batch: str | None = None, table: str = TABLE) -> None:
-    """Store alerts with the current time, once per batch."""
-    warehouse.table(table).append(alerts.withColumn("raised_at", F.localtimestamp()), batch)
+def stamped(alerts: DataFrame) -> DataFrame:
+    """Alerts with the current time, as they are stored."""
+    return alerts.withColumn("raised_at", F.localtimestamp())
+
+
+def record(warehouse: Warehouse, alerts: DataFrame, batch: str) -> None:
+    """Store those alerts that are not stored yet, even if an earlier batch with other inputs raised them."""
+    table = warehouse.table(TABLE)
+    unseen = alerts.join(table.read(), "alert_id", "left_anti") if table.exists() else alerts
+    table.append(stamped(unseen), batch)
 
 
-def record_one(warehouse: Warehouse, stage: str, level: str, message: str, batch: str | None = None) -> None:
-    """Log and store a single alert that concerns no business in particular."""
-    _log.log(logging.ERROR if level == ERROR else logging.WARNING, "%s: %s", stage, message)
-    alert = from_rows(single_row(warehouse.spark), stage, F.lit(level == ERROR), F.lit(message))
-    record(warehouse, alert, batch and f"{batch}/{message}")
+def record_one(
+    warehouse: Warehouse, stage: str, event: str, message: str, batch: str | None = None, tab: str | None = None
+) -> None:
+    """Log and store a single alert that concerns no business in particular: once per batch, or always without one."""
+    _log.log(logging.ERROR if event == FAILED else logging.WARNING, "%s: %s", stage, message)
+    occasion = f"{batch or uuid4()}/{message}"
+    row = single_row(warehouse.spark).withColumn("aba", F.lit(tab).cast("string"))
+    alert = from_rows(row, stage, F.lit(event), F.lit(message), F.lit(occasion))
+    warehouse.table(TABLE).append(stamped(alert), occasion)
 
 
 @contextmanager
@@ -49,7 +75,7 @@ def on_failure(warehouse: Warehouse, stage: str) -> Iterator[None]:
     try:
         yield
     except Exception as error:
-        record_one(warehouse, stage, ERROR, describe(error))
+        record_one(warehouse, stage, FAILED, describe(error))
         raise
 
 
@@ -60,7 +86,15 @@ def describe(error: Exception) -> str:
 
 
 def chat_messages(alerts: DataFrame, settings: DataFrame) -> DataFrame:
-    """Alerts with a ``text`` that names the business and the severity, ready for a chat channel."""
-    severity = F.when(F.col("level") == ERROR, "Erro").otherwise("Aviso")
-    text = filled("[{}] {}: {}", severity, display_name(), "message").alias("text")
-    return lookup(alerts, settings.select(BUSINESS, "nome_empresa"), [BUSINESS]).select(*alerts.columns, text)
+    """Alerts with a ``heading`` that names the severity and the business, and their whole ``chat_text``.
+
+    ``settings`` has a row per business, or just one if the alerts are all of one business.
+    """
+    if BUSINESS in settings.columns:
+        named = lookup(alerts, settings.select(BUSINESS, "nome_empresa"), [BUSINESS], costly=True)
+    else:
+        named = alerts.withColumn("nome_empresa", settings.select("nome_empresa").scalar())
+    is_error, message = F.col("level") == ERROR, F.col("message")
+    heading = filled("*{}: {}*", F.when(is_error, _CHAT_LEVELS[ERROR]).otherwise(_CHAT_LEVELS[WARNING]), display_name())
+    body = F.when(is_error & (F.col("stage") == "report"), filled(_FAILED_REPORT, message)).otherwise(message)
+    return named.select(*alerts.columns, heading.alias("heading"), filled("{}\n\n{}", heading, body).alias("chat_text"))

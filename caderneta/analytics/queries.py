@@ -4,10 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caderneta.analytics import audits, identity, loyalty, referrals, services, value
+from caderneta.analytics import audits, identity, loyalty, peers, referrals, services, value
 from caderneta.business import DEFAULT_REPORT_DATE
+from caderneta.ingest.sheets import latest_sheets
 from caderneta.models.books import Books
 from caderneta.models.staging import value_sales
+from caderneta.sources.exports import read_exports
+from caderneta.sources.settings import read_settings
 from caderneta.sources.warehouse import Warehouse
 
 
@@ -149,3 +152,9 @@ def double_submitted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_shared_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phones with an outsized share of sales, such as the counter's, which distort client rankings."""
     return audits.shared_phones(Books.from_folder(spark, data_dir).sales)
+
+
+def peer_benchmark(spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Every reported business against the others of its trade: mean ticket, month's revenue and missing clients."""
+    books = latest_sheets(read_exports(spark, data_dir)).books()
+    return peers.benchmark(peers.business_figures(books, read_settings(spark, data_dir), report_date))

@@ -9,7 +9,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from caderneta.models.books import Books
-from caderneta.plans import build, daily, load
+from caderneta.plans import build, daily, load, notify
 from caderneta.plans.report import ReportOptions, publish_report
 from caderneta.report.hints import write_hints
 from caderneta.session import create_session
@@ -81,6 +81,15 @@ def _daily_all(warehouse: Warehouse, arguments: Namespace) -> DataFrame:
     return daily.businesses_summary(warehouse, settings)
 
 
+def _notify(warehouse: Warehouse, arguments: Namespace) -> DataFrame:
+    """Queue the stored alerts as chat texts, named by --data for many businesses or by --settings for one."""
+    if arguments.data:
+        return notify.queue_alerts(warehouse, read_settings(warehouse.spark, arguments.data))
+    if arguments.settings:
+        return notify.queue_alerts(warehouse, read_settings_file(warehouse.spark, arguments.settings))
+    raise SystemExit("notify needs --data or --settings")
+
+
 def _query(warehouse: Warehouse, arguments: Namespace) -> DataFrame:
     """Run one query, analysis, learned model or stream."""
     function = query_functions()[arguments.name]
@@ -111,6 +120,7 @@ _COMMANDS = {
     "report": (_report, ("warehouse",), ("date", "settings", "database")),
     "daily": (_daily, ("warehouse", "csv"), ("date", "settings", "database")),
     "daily-all": (_daily_all, ("warehouse", "data"), ("date", "database")),
+    "notify": (_notify, ("warehouse",), ("data", "settings", "database")),
     "query": (_query, ("data",), ("date", "warehouse", "interval")),
 }
 

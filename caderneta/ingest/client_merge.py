@@ -2,6 +2,9 @@
 
 A client's stored state is a minimum and a maximum over the exports that held the phone. Merging
 is therefore idempotent and indifferent to order: a repeated or late export does no harm.
+
+A live client's last export is its business's newest, which the ledger knows. It is not stored with
+the client, so a merge writes only the phones that are new, changed, gone or back.
 """
 
 from pyspark.sql import DataFrame
@@ -9,8 +12,9 @@ from pyspark.sql import functions as F
 
 from caderneta.business import BUSINESS
 from caderneta.models.staging import clean_clients, identified
+from caderneta.operators.frames import union_all
 from caderneta.operators.joins import lookup
-from caderneta.operators.lineage import materialize_measured
+from caderneta.operators.lineage import materialize, materialize_measured, scratch_scope
 from caderneta.sources.exports import export_order, kept_rows, of_tab, usable
 from caderneta.sources.tables import REQUIRED_COLUMNS
 from caderneta.sources.warehouse import Warehouse
@@ -18,8 +22,8 @@ from caderneta.sources.warehouse import Warehouse
 CLIENTS_TABLE = "current_clients"
 LEDGER_TABLE = "merged_client_exports"
 
-# In a longer backlog the oldest days are merged together, since every merge rewrites the table.
-MAX_MERGES = 7
+_KEY = (BUSINESS, "cliente_id")
+_STATE = ("first_export", "nome", "bairro", "deleted_after")
 
 
 def merge_new_exports(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
@@ -29,12 +33,11 @@ def merge_new_exports(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
         pending = pending.join(ledger.read().select("export_id"), "export_id", "left_anti")
     day = F.unix_date(F.to_date("baixado_em"))
     pending, days = materialize_measured(usable(pending).select(*exports.columns), F.collect_set(day))
-    days = sorted(days)[-MAX_MERGES:]
-    for number in days:
-        _merge(warehouse, pending.where(day <= number if number == days[0] else day == number))
+    for number in sorted(days):
+        _merge(warehouse, pending.where(day == number))
     if not ledger.exists():
         _merge(warehouse, pending)
-    return warehouse.read(CLIENTS_TABLE).select(
+    return _with_last_export(warehouse.read(CLIENTS_TABLE), _newest(ledger.read())).select(
         BUSINESS,
         "cliente_id",
         "nome",
@@ -45,23 +48,37 @@ def merge_new_exports(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
     )
 
 
+def _newest(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(BUSINESS).agg(F.max(export_order()).alias("newest"))
+
+
+def _with_last_export(stored: DataFrame, newest: DataFrame) -> DataFrame:
+    resolved = {"last_export": F.coalesce("deleted_after", "newest"), "is_deleted": F.isnotnull("deleted_after")}
+    return lookup(stored, newest, [BUSINESS], costly=True).withColumns(resolved)
+
+
 def _merge(warehouse: Warehouse, exports: DataFrame) -> None:
-    """The ledger is written last, so a stop before it only leads to the same merge again."""
-    clients, ledger = warehouse.table(CLIENTS_TABLE), warehouse.table(LEDGER_TABLE)
-    cleaned = clean_clients(kept_rows(exports, REQUIRED_COLUMNS["clientes"]), export_order().alias("last_export"))
-    seen = identified(cleaned, BUSINESS, "nome", "bairro", "last_export", F.col("last_export").alias("first_export"))
-    if clients.exists():
-        seen = seen.unionByName(clients.read().drop("is_deleted"))
-    latest_record = F.max(F.struct("last_export", "nome", "bairro"))
-    merged = (
-        seen.groupBy(BUSINESS, "cliente_id")
-        .agg(F.min("first_export").alias("first_export"), latest_record.alias("latest"))
-        .select(BUSINESS, "cliente_id", "first_export", "latest.*")
-    )
+    """Only these exports' businesses are read. The ledger is written last, so a stop leads to the same merge again."""
+    clients, ledger = warehouse.table(CLIENTS_TABLE, keys=_KEY), warehouse.table(LEDGER_TABLE)
+    state, last = F.struct(*_STATE), F.col("last_export")
+    with scratch_scope(warehouse.spark):
+        entries = materialize(exports.select("export_id", BUSINESS, "baixado_em"))
+        businesses = entries.select(BUSINESS).distinct()
+        applied = ledger.read(among=businesses) if ledger.exists() else entries.limit(0)
 
-    entries = exports.select("export_id", BUSINESS, "baixado_em")
-    applied = entries.unionByName(ledger.read()) if ledger.exists() else entries
-    newest = applied.groupBy(BUSINESS).agg(F.max(export_order()).alias("newest"))
-    is_deleted = (F.col("last_export") < F.col("newest")).alias("is_deleted")
-    clients.replace(lookup(merged, newest, [BUSINESS], costly=True).select(*merged.columns, is_deleted))
-    ledger.append(entries)
+        cleaned = clean_clients(kept_rows(exports, REQUIRED_COLUMNS["clientes"]), export_order().alias("last_export"))
+        seen = identified(cleaned, BUSINESS, "nome", "bairro", last, last.alias("first_export"))
+        none_yet = seen.withColumnRenamed("last_export", "deleted_after").limit(0)
+        stored = _with_last_export(clients.read(among=businesses) if clients.exists() else none_yet, _newest(applied))
+        merged = union_all(seen, stored.select(*seen.columns, state.alias("stored"))).groupBy(*_KEY).agg(
+            F.min("first_export").alias("first_export"),
+            F.max(F.struct("last_export", "nome", "bairro")).alias("latest"),
+            F.max("stored").alias("stored"),
+        )
+        current = (
+            lookup(merged, _newest(entries.unionByName(applied)), [BUSINESS], costly=True)
+            .select("*", "latest.*")
+            .withColumn("deleted_after", F.when(last < F.col("newest"), last))
+        )
+        clients.upsert(current.where(~state.eqNullSafe(F.col("stored"))).select(*_KEY, *_STATE))
+        ledger.append(entries)

@@ -70,8 +70,6 @@ def business_config(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each business must fix in its latest exports to get a full report, as chat messages."""
-    latest = sheets.latest_sheets(read_exports(spark, data_dir))
-    outcomes = sheets.business_outcomes(latest.tabs, materialize(latest.rows("vendas").drop("servico", "telefone")))
-    found = sheets.load_alerts(latest.tabs).unionByName(sheets.build_alerts(outcomes))
-    return alerts.chat_messages(found, read_settings(spark, data_dir))
+    """Everything that each business must fix in its latest exports, as one chat message per fault."""
+    faults = sheets.latest_sheets(read_exports(spark, data_dir)).faults()
+    return alerts.chat_messages(faults, read_settings(spark, data_dir))

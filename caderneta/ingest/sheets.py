@@ -1,6 +1,7 @@
 """Which of each business's latest exports can be loaded, and which businesses can be reported on."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from caderneta.business import BUSINESS
 from caderneta.functions.parsing import try_time
 from caderneta.functions.text import filled, joined_in_order
 from caderneta.models.books import Books
-from caderneta.operators.frames import side_by_side
+from caderneta.operators.frames import side_by_side, union_all
 from caderneta.operators.lineage import materialize, materialize_measured
 from caderneta.session import run_for_each
 from caderneta.sources import exports as sheet_exports
@@ -25,7 +26,8 @@ class LatestSheets:
     """The latest export of every sheet, judged.
 
     ``tabs`` has one row per business and tab, with a ``status``: 'loaded', 'empty', 'failed' or,
-    after a failed tab, 'skipped'. ``fingerprint`` changes whenever another export becomes the latest.
+    after a failed tab, 'skipped'. Its ``source`` lists the ids of the business's own latest exports.
+    ``fingerprint`` changes whenever another export of any business becomes the latest.
     """
 
     documents: DataFrame
@@ -51,6 +53,16 @@ class LatestSheets:
         tables = {RAW_TABLES[tab]: table for tab, table in rows.items()}
         return Books(tables.get, reportable(business_outcomes(self.tabs, tables["raw_vendas"])))
 
+    def faults(self) -> DataFrame:
+        """One alert per fault of the latest exports, also for those that the jobs do not get as far as."""
+        usable = self.tabs.where(F.col("verdict").isin("ok", "empty"))
+        lacking = usable.withColumn("missing", F.explode(F.transform("missing", lambda name: F.array(name))))
+        sales = sheet_exports.of_tab(self.documents.select(*sheet_exports.EXPORT_COLUMNS, "conteudo"), "vendas")
+        times = _bad_times(sheet_exports.kept_rows(sales, ["data_hora"])).withColumn("aba", F.lit("vendas"))
+        problem = F.coalesce(_lacks(), "bad_times")
+        in_build = alerts.from_rows(union_all(lacking, times), "build", F.lit(alerts.FAILED), problem, problem)
+        return union_all(_tab_alerts(self.tabs), in_build).drop("alert_id")
+
     def _documents_of(self, tabs: DataFrame) -> DataFrame:
         documents = self.documents.select(*sheet_exports.EXPORT_COLUMNS, "conteudo")
         return documents.join(tabs.select("export_id"), "export_id", "left_semi")
@@ -76,7 +88,9 @@ def _tab_status(documents: DataFrame) -> DataFrame:
         .otherwise("loaded")
     )
     tabs = documents.select(BUSINESS).distinct().select(BUSINESS, every_tab)
-    return tabs.join(verdicts, list(sheet_exports.SHEET), "left").withColumn("status", status)
+    own_ids = F.sort_array(F.collect_list("export_id").over(Window.partitionBy(BUSINESS)))
+    source = F.array_join(own_ids.cast("array<string>"), ",")
+    return tabs.join(verdicts, list(sheet_exports.SHEET), "left").withColumns({"status": status, "source": source})
 
 
 def is_accepted() -> Column:
@@ -84,8 +98,8 @@ def is_accepted() -> Column:
     return F.col("status").isin("loaded", "empty")
 
 
-def verdict_message() -> Column:
-    """What is wrong with the export of ``aba`` that has this ``verdict``; null if nothing is."""
+def verdict_alerts(judged: DataFrame, occasion: Column) -> DataFrame:
+    """An error per tab whose export is absent or unusable, and a warning per empty one."""
     verdict = F.col("verdict")
     trouble = (
         F.when(verdict.isNull(), "não foi exportada")
@@ -93,39 +107,52 @@ def verdict_message() -> Column:
         .when(verdict == "no_header", "veio sem cabeçalho")
         .when(verdict == "empty", "está sem linhas")
     )
-    return filled("A aba {} {}.", "aba", trouble)
+    event = F.when(verdict == "empty", alerts.EMPTY).otherwise(alerts.FAILED)
+    return alerts.from_rows(judged, "load", event, filled("A aba {} {}.", "aba", trouble), occasion)
 
 
 def load_alerts(tabs: DataFrame) -> DataFrame:
-    """An error per failed tab and a warning per empty one."""
-    status = F.col("status")
-    return alerts.from_rows(tabs.where(status != "skipped"), "load", status == "failed", verdict_message())
+    """An error per failed tab, and a warning per loaded one that is empty or loses records."""
+    return _tab_alerts(tabs.where(F.col("status") != "skipped"))
+
+
+def _tab_alerts(tabs: DataFrame) -> DataFrame:
+    skipped = filled("Linhas da aba {} ignoradas por terem campos demais: {}.", "aba", F.nullifzero("rejected_rows"))
+    lost = alerts.from_rows(tabs, "load", F.lit(alerts.SKIPPED_RECORDS), skipped, F.col("source"))
+    return verdict_alerts(tabs, F.col("source")).union(lost)
+
+
+def _lacks() -> Column:
+    return F.when(F.array_size("missing") > 0, filled("Na aba {} falta: {}.", "aba", F.array_join("missing", ", ")))
+
+
+def _bad_times(raw_vendas: DataFrame) -> DataFrame:
+    unreadable = raw_vendas.where(F.isnotnull("data_hora") & try_time("data_hora").isNull())
+    message = filled("Vendas com data_hora ilegível: {}, por exemplo '{}'.", F.count("*"), F.min("data_hora"))
+    return unreadable.groupBy(BUSINESS).agg(message.alias("bad_times"))
 
 
 def business_outcomes(tabs: DataFrame, raw_vendas: DataFrame) -> DataFrame:
-    """Each business's ``status`` for the day, and the ``problem`` that would fail its models.
+    """Each business's ``status`` for the day, the ``problem`` that would fail its models, and its ``source``.
 
     Finding such businesses beforehand lets all others be built in one job.
     """
-    lacks = F.when(F.array_size("missing") > 0, filled("Na aba {} falta: {}.", "aba", F.array_join("missing", ", ")))
-    loads = tabs.groupBy(BUSINESS).agg(
-        F.bool_or(F.col("status") == "failed").alias("load_failed"), joined_in_order(lacks, "turn", " ").alias("lacks")
-    )
-    unreadable = raw_vendas.where(F.isnotnull("data_hora") & try_time("data_hora").isNull())
-    bad_times = unreadable.groupBy(BUSINESS).agg(
-        filled("Vendas com data ilegível: {}, por exemplo '{}'.", F.count("*"), F.min("data_hora")).alias("bad_times")
+    loads = tabs.groupBy(BUSINESS, "source").agg(
+        F.bool_or(F.col("status") == "failed").alias("load_failed"),
+        joined_in_order(_lacks(), "turn", " ").alias("lacks"),
     )
     problem = F.when(~F.col("load_failed"), F.coalesce(F.nullif("lacks", F.lit("")), "bad_times"))
     status = F.when(F.col("load_failed"), "ingest_failed").when(problem.isNotNull(), "build_failed").otherwise(REPORTED)
-    outcomes = side_by_side([loads, bad_times], [BUSINESS]).where(F.isnotnull("load_failed"))
-    return materialize(outcomes.select(BUSINESS, status.alias("status"), problem.alias("problem")))
+    outcomes = side_by_side([loads, _bad_times(raw_vendas)], [BUSINESS]).where(F.isnotnull("load_failed"))
+    return materialize(outcomes.select(BUSINESS, status.alias("status"), problem.alias("problem"), "source"))
 
 
-def build_alerts(outcomes: DataFrame) -> DataFrame:
-    """An error per business whose models cannot be built."""
-    return alerts.from_rows(outcomes, "build", F.lit(True), F.col("problem"))
+def build_alerts(outcomes: DataFrame, report_date: date) -> DataFrame:
+    """An error per business whose models cannot be built for that day."""
+    occasion = F.concat(F.lit(f"{report_date}/"), "source")
+    return alerts.from_rows(outcomes, "build", F.lit(alerts.FAILED), F.col("problem"), occasion)
 
 
-def reportable(outcomes: DataFrame) -> DataFrame:
-    """The ids of the businesses that have nothing in the way of their report."""
-    return outcomes.where(F.col("status") == REPORTED).select(BUSINESS)
+def reportable(outcomes: DataFrame, *columns: str) -> DataFrame:
+    """The ids, and any further columns, of the businesses that have nothing in the way of their report."""
+    return outcomes.where(F.col("status") == REPORTED).select(BUSINESS, *columns)

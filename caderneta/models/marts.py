@@ -50,12 +50,17 @@ def phone_totals(priced_sales: DataFrame) -> DataFrame:
 
 def dashboard(clients: DataFrame, priced_sales: DataFrame, report_date: date) -> DataFrame:
     """Frequency, lifetime value, last visit, recency and age of every client profile."""
+    return dashboard_from_totals(clients, phone_totals(priced_sales), report_date)
+
+
+def dashboard_from_totals(clients: DataFrame, totals: DataFrame, report_date: date) -> DataFrame:
+    """``dashboard`` for sales that have been reduced to ``phone_totals``."""
     key = [*business_key(clients), "cliente_id"]
-    return dashboard_on(lookup(client_profiles(clients), phone_totals(priced_sales), key, costly=True), report_date)
+    return dashboard_on(lookup(client_profiles(clients), totals, key, costly=True), report_date)
 
 
-def dashboard_on(profiles: DataFrame, report_date: date) -> DataFrame:
-    """The client mart on a date, from ``client_profiles`` that carry their ``phone_totals``, if any."""
+def dashboard_on(profiles: DataFrame, report_date: date, *further: str) -> DataFrame:
+    """The client mart on a date, and ``further`` columns, from ``client_profiles`` with their ``phone_totals``."""
     registrations = F.col("registrations")
     return profiles.select(
         *business_key(profiles),
@@ -67,6 +72,7 @@ def dashboard_on(profiles: DataFrame, report_date: date) -> DataFrame:
         F.col("last_sale").alias("ultima_visita"),
         days_before("last_sale", report_date).alias("dias_desde_ultima_visita"),
         age_in("data_nascimento", report_date).alias("idade"),
+        *further,
     )
 
 

@@ -40,16 +40,17 @@ def run_all_businesses(warehouse: Warehouse, exports: DataFrame, options: Report
     """Run the day of every business from its latest sheet exports.
 
     All businesses pass through the same Spark jobs, keyed by their id. One whose exports are unfit
-    gets an alert and keeps its earlier models; the others do not notice it.
+    gets an alert and keeps its earlier models; the others do not notice it. Alerts and log rows are
+    tied to a business's own exports, so another's new export does not repeat them.
     """
     tabs = load.load_sheets(warehouse, exports)
     batch = _build_label(warehouse, options.report_date)
     with alerts.on_failure(warehouse, "build"):
         outcomes = sheets.business_outcomes(tabs, warehouse.read("raw_vendas"))
-        alerts.record(warehouse, sheets.build_alerts(outcomes), batch)
+        alerts.record(warehouse, sheets.build_alerts(outcomes, options.report_date), batch)
     businesses = sheets.reportable(outcomes)
     build(Books(warehouse.read, businesses), warehouse, options.report_date, batch=batch)
-    publish_report(warehouse, options, businesses)
+    publish_report(warehouse, options, sheets.reportable(outcomes, "source"))
     warehouse.table(OUTCOMES_TABLE).replace(outcomes, batch)
 
 

@@ -24,7 +24,8 @@ class RunningDashboard:
     Recency and age change every day for every client, so they are worked out on reading and a batch
     has to write only the clients that it concerns. A phone that buys before it is registered is
     stored with no registrations, so that its sales count once it has one. A batch whose label has
-    been merged before changes nothing.
+    been merged before changes nothing. Each client row remembers the lowest numbered batch that
+    registered it; the initial one is 0.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -37,7 +38,7 @@ class RunningDashboard:
             return
         with scratch_scope(self._spark):
             profiles, totals = run_together(
-                self._spark, lambda: materialize(marts.client_profiles(clients)), lambda: _totals(priced_sales)
+                self._spark, lambda: _profiles(clients, 0), lambda: _totals(priced_sales)
             )
             strangers = totals.join(profiles.select(_PHONE).distinct(), _PHONE, "left_anti")
             self._table.replace(union_all(lookup(profiles, totals, [_PHONE]), strangers))
@@ -56,26 +57,35 @@ class RunningDashboard:
             buyers = pair_up(added, self._table.read(among=added.select(_PHONE)), [_PHONE])
             self._table.upsert(buyers.withColumns(new_totals).drop("added"), batch)
 
-    def merge_clients(self, clients: DataFrame, batch: str) -> None:
-        """Add a batch of registrations. Each takes over what its phone has bought so far."""
+    def merge_clients(self, clients: DataFrame, number: int) -> None:
+        """Add a numbered batch of registrations. Each takes over what its phone has bought so far."""
+        batch = f"registrations/{number}"
         if self._table.has_batch(batch):
             return
         with scratch_scope(self._spark):
-            added = materialize(marts.client_profiles(clients))
+            added = _profiles(clients, number)
             same_phone = materialize(self._table.read(among=added.select(_PHONE).distinct()))
             totals = same_phone.select(_PHONE, *_TOTALS).distinct()
             profiles = (
                 union_all(added.withColumn("is_new", F.lit(True)), same_phone, self._table.read(where=F.isnull(_PHONE)))
                 .groupBy(*marts.PROFILE_COLUMNS)
-                .agg(F.sum("registrations").alias("registrations"), F.bool_or("is_new").alias("is_new"))
+                .agg(
+                    F.sum("registrations").alias("registrations"),
+                    F.min("first_batch").alias("first_batch"),
+                    F.bool_or("is_new").alias("is_new"),
+                )
                 .where("is_new")
                 .drop("is_new")
             )
             self._table.upsert(lookup(profiles, totals, [_PHONE], costly=True), batch)
 
-    def read(self, report_date: date) -> DataFrame:
-        """The mart as of a date."""
-        return marts.dashboard_on(self._table.read().where(F.isnotnull("registrations")), report_date)
+    def read(self, report_date: date, *further: str) -> DataFrame:
+        """The mart as of a date, followed by any of ``data_nascimento``, ``registrations`` and ``first_batch``."""
+        return marts.dashboard_on(self._table.read().where(F.isnotnull("registrations")), report_date, *further)
+
+
+def _profiles(clients: DataFrame, batch_number: int) -> DataFrame:
+    return materialize(marts.client_profiles(clients).withColumn("first_batch", F.lit(batch_number)))
 
 
 def _totals(priced_sales: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from caderneta.business import DEFAULT_REPORT_DATE
 from caderneta.ingest.sheets import latest_sheets
 from caderneta.models.books import Books, of_businesses
-from caderneta.plans import build, daily, load
+from caderneta.operators.frames import union_all
+from caderneta.plans import build, daily, load, notify
 from caderneta.plans.report import ReportOptions, publish_report
 from caderneta.report import audience, briefing, emails, figures, hints, history
 from caderneta.report.periods import PERIOD_COLUMNS
@@ -87,12 +88,31 @@ def report_email_bodies(
 def hint_prompts(
     spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Each business's whole request to an outside hint writer, in its own tone. Publishes nothing."""
+    """Each business's whole request to an outside hint writer, in its own tone. Publishes nothing.
+
+    The hints not to repeat come from the folder's log of all businesses and from the warehouse's.
+    """
     books = latest_sheets(read_exports(spark, data_dir)).books()
     report, _ = figures.from_books(books, report_date)
-    lines = briefing.lines(report, _recent_hints(Warehouse(spark, warehouse_dir), books))
-    return briefing.prompts(lines, read_settings(spark, data_dir))
+    earlier = read_table(spark, data_dir, history.BUSINESSES_TABLE)
+    recent = _recent_hints(Warehouse(spark, warehouse_dir), books, earlier)
+    public = audience.summary(books.clients, report_date)
+    return briefing.prompts(briefing.lines(report, recent), public, read_settings(spark, data_dir))
+
+
+def notifier_outbox(
+    spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Run the day for every business, queue each of its failures and warnings once as a chat text, and list them.
+
+    The notifier takes a second look, for alerts that were stored while it was busy with the first.
+    """
+    warehouse, settings = Warehouse(spark, warehouse_dir), read_settings(spark, data_dir)
+    daily.run_all_businesses(warehouse, read_exports(spark, data_dir), ReportOptions(report_date))
+    notify.queue_alerts(warehouse, settings)
+    return notify.queue_alerts(warehouse, settings).drop("alert_id", "raised_at")
 
 
-def _recent_hints(warehouse: Warehouse, books: Books) -> DataFrame:
-    return history.recent(of_businesses(history.read(warehouse, per_business=True), books.businesses))
+def _recent_hints(warehouse: Warehouse, books: Books, *other_logs: DataFrame) -> DataFrame:
+    log = union_all(history.read(warehouse, per_business=True), *other_logs)
+    return history.recent(of_businesses(log, books.businesses))

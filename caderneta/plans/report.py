@@ -6,13 +6,16 @@ from datetime import date, datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caderneta import alerts
+from caderneta.business import BUSINESS
+from caderneta.functions.dates import date_literal
 from caderneta.functions.money import AMOUNT
 from caderneta.models.books import of_businesses
 from caderneta.operators.frames import single_row
+from caderneta.operators.joins import lookup
 from caderneta.operators.lineage import materialize, scratch_scope
 from caderneta.plans.build import MODELS
 from caderneta.report import audience, briefing, emails, figures, goals, history, leaders, periods
@@ -24,6 +27,9 @@ VIPS_TABLE = "report_vips"
 BRIEFING_TABLE = "report_briefing"
 EMAILS_TABLE = "report_emails"
 
+# The history as an incomplete report saw it, kept for the run that completes it.
+_EARLIER_HINTS_TABLE = "report_earlier_hints"
+
 # Takes the figures, the audience summary and the recent hints; returns the figures with ``insight_gerado``.
 HintWriter = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
@@ -42,53 +48,80 @@ class ReportOptions:
     settings: DataFrame | None = None
 
 
-def publish_report(warehouse: Warehouse, options: ReportOptions, businesses: DataFrame | None = None) -> DataFrame:
-    """Write the report of one business, or of the listed ones, and return its figures.
+def publish_report(warehouse: Warehouse, options: ReportOptions, sources: DataFrame | None = None) -> DataFrame:
+    """Write the report of one business, or of those that ``sources`` lists, and return its figures.
 
-    The figures and the log row are written once per report date and state of the models. The log
-    row comes last, so the hint and the briefing see the history from before this run.
+    ``sources`` has ``empresa_id`` and a ``source`` that changes with that business's inputs. A log row
+    is written once per report date and source; for a single business, per state of the models. The
+    hint and the briefing see the history from before that row. A report that had to do without a
+    model is published too, and the next run tries to complete it.
     """
     batch = f"report/{options.report_date}/{warehouse.versions(list(MODELS))}"
+    businesses = None if sources is None else sources.select(BUSINESS)
     with alerts.on_failure(warehouse, "report"), scratch_scope(warehouse.spark):
-        recent = history.recent(of_businesses(history.read(warehouse, businesses is not None), businesses))
+        recent = _earlier_hints(warehouse, options.report_date, sources, batch)
         if not warehouse.table(FIGURES_TABLE).is_from(batch):
             _publish_figures(warehouse, options, businesses, recent, batch)
-        report = warehouse.read(FIGURES_TABLE)
-        if not warehouse.table(BRIEFING_TABLE).is_from(batch):
-            warehouse.table(BRIEFING_TABLE).replace(briefing.lines(report, recent), batch)
+        report, label = warehouse.read(FIGURES_TABLE), warehouse.table(FIGURES_TABLE).manifest().batch
+        if not warehouse.table(BRIEFING_TABLE).is_from(label):
+            warehouse.table(BRIEFING_TABLE).replace(briefing.lines(report, recent), label)
         if options.settings is not None:
             rendered = emails.render(report, warehouse.read(VIPS_TABLE), options.settings)
-            warehouse.table(EMAILS_TABLE).replace(rendered, batch)
+            warehouse.table(EMAILS_TABLE).replace(rendered, label)
         entries = history.entries(report, options.logged_at or history.due_time(options.report_date))
+        if sources is not None:
+            logged = history.read(warehouse, per_business=True).where(_is_of(options.report_date))
+            entries = entries.join(sources, BUSINESS).join(logged, sources.columns, "left_anti").select(*logged.columns)
         warehouse.table(history.TABLE).append(entries, batch)
     return report
 
 
+def _is_of(report_date: date) -> Column:
+    return F.col("data_referencia") == date_literal(report_date)
+
+
+def _earlier_hints(warehouse: Warehouse, report_date: date, sources: DataFrame | None, batch: str) -> DataFrame:
+    """The recent hints, without those that an earlier attempt at this report has logged."""
+    if warehouse.table(_EARLIER_HINTS_TABLE).is_from(batch):
+        return warehouse.read(_EARLIER_HINTS_TABLE)
+    log = history.read(warehouse, sources is not None)
+    if sources is not None:
+        log = lookup(log, sources.withColumnRenamed("source", "current"), [BUSINESS], "inner")
+        log = log.where(~(_is_of(report_date) & F.col("source").eqNullSafe(F.col("current"))))
+    return history.recent(log)
+
+
 def _publish_figures(
     warehouse: Warehouse, options: ReportOptions, businesses: DataFrame | None, recent_hints: DataFrame, batch: str
 ) -> None:
-    """Write the VIP list and then the figures with their hint."""
+    """Write the VIP list and then the figures with their hint. Only complete figures get the batch's label."""
 
     def model(name: str) -> DataFrame:
         return of_businesses(warehouse.read(name), businesses)
 
     day, sales, dashboard = options.report_date, model("stg_vendas"), model("mart_dashboard")
-    vips, totals, extras = run_together(
+    vips, totals, (extras, problems) = run_together(
         warehouse.spark,
         lambda: warehouse.table(VIPS_TABLE).replace(leaders.vips(dashboard), batch),
         lambda: materialize(periods.period_totals(sales, day)),
         lambda: _dispensable_parts(warehouse, day, businesses),
     )
+    for problem in problems:
+        alerts.record_one(warehouse, "report", alerts.INCOMPLETE, problem, batch)
+    if problems:
+        warehouse.table(_EARLIER_HINTS_TABLE).replace(recent_hints, batch)
     report = figures.combine(day, vips, [totals, leaders.best_neighbourhood(dashboard), *extras], businesses)
     if options.hint_writer:
         report = options.hint_writer(report, audience.summary(model("stg_clientes"), day), recent_hints)
     else:
         report = report.withColumn("insight_gerado", F.lit(history.NO_HINT))
-    warehouse.table(FIGURES_TABLE).replace(report, batch)
+    warehouse.table(FIGURES_TABLE).replace(report, None if problems else batch)
 
 
-def _dispensable_parts(warehouse: Warehouse, report_date: date, businesses: DataFrame | None) -> list[DataFrame]:
-    """The goal, the peak slot and the best referrer. One that cannot be read is a warning, not a failure."""
+def _dispensable_parts(
+    warehouse: Warehouse, report_date: date, businesses: DataFrame | None
+) -> tuple[list[DataFrame], list[str]]:
+    """The goal, the peak slot and the best referrer, with a stand-in and a problem for each that cannot be read."""
     unavailable = F.lit(leaders.UNAVAILABLE)
     no_goal = {"goal_unreadable": F.lit(True), "meta": F.lit(None).cast(AMOUNT)}
     parts = {
@@ -107,7 +140,4 @@ def _dispensable_parts(warehouse: Warehouse, report_date: date, businesses: Data
             problems.append(f"reporting without {name}: {alerts.describe(error)}")
             return everyone.withColumns(stand_in)
 
-    computed = run_for_each(warehouse.spark, compute, parts)
-    for problem in problems:
-        alerts.record_one(warehouse, "report", alerts.WARNING, problem)
-    return list(computed.values())
+    return list(run_for_each(warehouse.spark, compute, parts).values()), problems

@@ -20,6 +20,7 @@ FIGURE_LINES = len(PERIODS) + len(LEADER_HEADINGS) + 2
 
 _SETTING_HEADINGS = {"tipo_negocio": "Ramo", "foco_estrategico": "Prioridade", "tom_de_voz": "Tom"}
 _REQUEST = "Sugira uma única ação para hoje, em até três linhas, que aproxime o negócio da meta do mês."
+_BIRTHDAYS_FIRST = "Dê prioridade aos aniversariantes."
 
 
 def goal_line() -> Column:
@@ -55,8 +56,8 @@ def lines(figures: DataFrame, recent_hints: DataFrame) -> DataFrame:
     return today.withColumn("line_no", F.col("line_no") + 1).unionByName(earlier)
 
 
-def prompts(numbered_lines: DataFrame, settings: DataFrame) -> DataFrame:
-    """One complete ``prompt`` per business: who it is, its ``lines``, and what is asked for."""
+def prompts(numbered_lines: DataFrame, audience: DataFrame, settings: DataFrame) -> DataFrame:
+    """One complete ``prompt`` per business: who it is, its ``lines``, its audience summary, and what is asked for."""
     by = business_key(numbered_lines)
     is_figure, line = F.col("line_no") <= FIGURE_LINES, F.col("line")
     blocks = numbered_lines.groupBy(*by).agg(
@@ -72,7 +73,13 @@ def prompts(numbered_lines: DataFrame, settings: DataFrame) -> DataFrame:
         filled("Negócio: {}", display_name()),
         *(unless_blank(heading + ": {}", one_line(name)) for name, heading in _SETTING_HEADINGS.items()),
         filled("\nNúmeros do dia:\n{}", "today"),
+        filled("\nClientes: {}", F.zeroifnull("total_clientes")),
+        filled("Idade média: {} anos", F.round("idade_media").cast("long")),
+        filled("Faixa principal: {}", "faixa_principal"),
+        filled("Aniversariantes do mês: {}", F.zeroifnull("aniversariantes")),
         unless_blank("\nSugestões recentes, que não devem voltar:\n{}", F.col("earlier")),
         F.lit("\n" + _REQUEST),
+        F.when(F.col("aniversariantes") > 0, _BIRTHDAYS_FIRST),
     )
-    return side_by_side([blocks, settings], by).where(F.isnotnull("today")).select(*by, prompt.alias("prompt"))
+    together = side_by_side([blocks, audience, settings], by)
+    return together.where(F.isnotnull("today")).select(*by, prompt.alias("prompt"))

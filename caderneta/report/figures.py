@@ -11,7 +11,7 @@ from caderneta.functions.dates import date_literal
 from caderneta.functions.money import money_sum
 from caderneta.models import marts
 from caderneta.models.books import Books
-from caderneta.operators.frames import side_by_side
+from caderneta.operators.frames import select_once, side_by_side
 from caderneta.operators.lineage import materialize
 from caderneta.report import goals, leaders, periods
 from caderneta.session import run_together
@@ -47,18 +47,29 @@ def combine(report_date: date, vips: DataFrame, parts: Sequence[DataFrame], busi
 
 
 def from_books(books: Books, report_date: date) -> tuple[DataFrame, DataFrame]:
-    """The figures and the VIP list straight from raw tables, without publishing any model."""
-    spark = books.clients.sparkSession
-    clients, sales = run_together(
-        spark, lambda: materialize(books.clients), lambda: materialize(books.priced_sales.drop("servico"))
+    """The figures and the VIP list straight from raw tables, without publishing any model.
+
+    The sales are read once and totalled by phone and slot; every figure follows from those totals.
+    """
+    spark, phone = books.clients.sparkSession, [*business_key(books.clients), "cliente_id"]
+    by_slot = (
+        select_once(books.priced_sales, *phone, "data_venda", "valor_faturamento")
+        .groupBy(*phone, *leaders.slot_columns())
+        .agg(F.max("data_venda").alias("last_sale"), *periods.period_measures(report_date))
+    )
+    clients, slots = run_together(spark, lambda: materialize(books.clients), lambda: materialize(by_slot))
+    phones = slots.groupBy(*phone).agg(
+        F.sum("total_vendas").alias("qtd"),
+        money_sum("faturamento_total").alias("revenue"),
+        F.max("last_sale").alias("last_sale"),
     )
     dashboard, slot = run_together(
         spark,
-        lambda: materialize(marts.dashboard(clients, sales, report_date)),
-        lambda: leaders.best_slot_from_sales(sales, clients),
+        lambda: materialize(marts.dashboard_from_totals(clients, phones, report_date)),
+        lambda: leaders.best_slot_from_totals(slots, clients),
     )
     parts = [
-        periods.period_totals(sales, report_date),
+        periods.rolled_up(slots),
         goals.current_goal(books.goals, report_date),
         leaders.best_neighbourhood(dashboard),
         leaders.best_referrer(marts.referrers(clients, dashboard)),

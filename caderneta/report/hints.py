@@ -24,13 +24,17 @@ GENERAL_TACTICS = {
 
 
 def _tactics() -> dict[str, Column]:
-    """Each tactic's advice, or null where it makes no sense, from the most specific to the most general."""
+    """Each tactic's advice, or null where it makes no sense. The first always has priority; the rest take turns."""
 
     def leader(name: str) -> Column:
         placeholders = ["", leaders.NO_NEIGHBOURHOOD, leaders.NO_DATA, leaders.NO_REFERRER, leaders.UNAVAILABLE]
         return F.when(~F.col(name).isin(placeholders), F.col(name))
 
     return {
+        "birthday_coupon": filled(
+            "Envie um cupom válido até o fim do mês aos aniversariantes ({} no cadastro).",
+            F.nullifzero("aniversariantes"),
+        ),
         "win_back_vips": filled(
             "Ligue hoje para {} dos seus melhores clientes, ausentes há mais de {} dias, e reserve um horário.",
             F.nullifzero("vips_sumidos"),
@@ -42,10 +46,6 @@ def _tactics() -> dict[str, Column]:
         "reward_referrer": filled(
             "Agradeça a {} com uma cortesia e peça mais duas indicações nesta semana.", leader("top_indicador")
         ),
-        "birthday_coupon": filled(
-            "Envie um cupom válido até o fim do mês aos aniversariantes ({} no cadastro).",
-            F.nullifzero("aniversariantes"),
-        ),
         "local_campaign": filled(
             "Concentre a divulgação em {}, o bairro que mais rende, com uma oferta para vizinhos.", leader("top_bairro")
         ),
@@ -73,8 +73,9 @@ def _words(text: ColumnOrName) -> Column:
 def write_hints(figures: DataFrame, audience: DataFrame, recent_hints: DataFrame) -> DataFrame:
     """The figures with a ``tactic`` and its two-line text in ``insight_gerado``.
 
-    The first line says where the goal stands. The second is the first tactic that applies and is
-    not repeated; words are compared without numbers, so new figures do not make old advice new.
+    The first line says where the goal stands. The second is a tactic that applies and is not
+    repeated: birthdays if possible, else the next in a rotation that moves on every day. Words are
+    compared without numbers, so new figures do not make old advice new.
     """
     by = business_key(figures)
     earlier = recent_hints.groupBy(*by).agg(F.collect_list(_words("insight_gerado")).alias("earlier_words"))
@@ -89,4 +90,6 @@ def write_hints(figures: DataFrame, audience: DataFrame, recent_hints: DataFrame
         .withColumn("repetition", F.zeroifnull(F.array_max(F.filter(shares, lambda share: share >= REPEAT_SHARE))))
     )
     hint = F.concat_ws("\n", _situation(), one_line("option.advice")).alias("insight_gerado")
-    return best_row(candidates, ["repetition", "rank"], by).select(*figures.columns, "option.tactic", hint)
+    rank = F.col("rank")
+    turn = F.when(rank == 0, -1).otherwise(F.pmod(rank - F.unix_date("data_referencia"), len(options) - 1))
+    return best_row(candidates, ["repetition", turn], by).select(*figures.columns, "option.tactic", hint)

@@ -6,10 +6,11 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caderneta.business import BUSINESS, business_key
+from caderneta.business import business_key
+from caderneta.functions.columns import ColumnOrName
 from caderneta.functions.money import MONEY, money_text
 from caderneta.functions.text import filled
-from caderneta.operators.frames import empty_frame
+from caderneta.operators.frames import empty_frame, union_all
 from caderneta.operators.ordering import top_rows
 from caderneta.report.periods import PERIODS
 from caderneta.sources.tables import SCHEMAS
@@ -17,6 +18,9 @@ from caderneta.sources.warehouse import Warehouse
 
 TABLE = "historico_ia"
 
+# The input table that holds the earlier runs of many businesses.
+BUSINESSES_TABLE = "historico_empresas"
+
 # Logged in place of a hint when no hint writer is used.
 NO_HINT = "IA indisponível."
 
@@ -34,7 +38,8 @@ def create_if_missing(warehouse: Warehouse, per_business: bool = False, earlier:
     """Start the log, empty or from ``earlier`` rows. An existing log stays as it is."""
     table = warehouse.table(TABLE)
     if not table.exists():
-        table.append(_empty(warehouse, per_business) if earlier is None else earlier)
+        empty = _empty(warehouse, per_business if earlier is None else bool(business_key(earlier)))
+        table.append(empty if earlier is None else union_all(empty, earlier))
 
 
 def read(warehouse: Warehouse, per_business: bool = False) -> DataFrame:
@@ -44,13 +49,20 @@ def read(warehouse: Warehouse, per_business: bool = False) -> DataFrame:
 
 
 def _empty(warehouse: Warehouse, per_business: bool) -> DataFrame:
-    return empty_frame(warehouse.spark, (f"{BUSINESS} BIGINT, " if per_business else "") + SCHEMAS[TABLE])
+    """The log of many businesses also names the exports that each row was computed from."""
+    schema = f"{SCHEMAS[BUSINESSES_TABLE]}, source STRING" if per_business else SCHEMAS[TABLE]
+    return empty_frame(warehouse.spark, schema)
+
+
+def newest_first() -> list[ColumnOrName]:
+    """The order of one business's log rows."""
+    return [F.desc("data_referencia"), F.desc("criado_em"), "insight_gerado"]
 
 
 def recent(log: DataFrame, count: int = REMEMBERED_HINTS) -> DataFrame:
     """The latest hints, newest first, which today's hint must not repeat."""
     by = business_key(log)
-    latest = top_rows(log, [F.desc("data_referencia"), F.desc("criado_em"), "insight_gerado"], count, by)
+    latest = top_rows(log, newest_first(), count, by)
     return latest.select(*by, "posicao", "data_referencia", "insight_gerado")
 
 

@@ -44,19 +44,36 @@ def best_slot(sale_lines: DataFrame) -> DataFrame:
     return _busiest(sale_lines.groupBy(*business_key(sale_lines), "dia_da_semana", "periodo_dia").count())
 
 
+def slot_columns() -> list[Column]:
+    """The weekday and the period of a sale's time."""
+    weekday, hour = F.dayofweek("data_venda"), F.hour("data_venda")
+    return [weekday_name(weekday).alias("dia_da_semana"), day_period(hour).alias("periodo_dia")]
+
+
 def best_slot_from_sales(priced_sales: DataFrame, clients: DataFrame) -> DataFrame:
     """``best_slot`` without building the sale lines: a sale weighs as much as its phone has registrations."""
     by = business_key(priced_sales)
-    repeated = materialize(registration_counts(clients).where(F.col("registrations") > 1))
     hours = (
-        lookup(priced_sales, repeated, [*by, "cliente_id"])
+        _with_registrations(priced_sales, clients)
         .groupBy(*by, F.dayofweek("data_venda").alias("weekday"), F.hour("data_venda").alias("hour"))
-        .agg(F.sum(F.coalesce("registrations", F.lit(1))).alias("count"))
+        .agg(F.sum("registrations").alias("count"))
     )
     labels = {"dia_da_semana": weekday_name(F.col("weekday")), "periodo_dia": day_period(F.col("hour"))}
     return _busiest(hours.withColumns(labels))
 
 
+def best_slot_from_totals(slot_totals: DataFrame, clients: DataFrame) -> DataFrame:
+    """``best_slot`` from each phone's ``total_vendas`` by ``slot_columns``."""
+    lines = F.col("total_vendas") * F.col("registrations")
+    return _busiest(_with_registrations(slot_totals, clients).withColumn("count", lines))
+
+
+def _with_registrations(sales: DataFrame, clients: DataFrame) -> DataFrame:
+    """Add the number of sale lines that a sale of the row's phone makes."""
+    repeated = materialize(registration_counts(clients).where(F.col("registrations") > 1))
+    return lookup(sales, repeated, [*business_key(sales), "cliente_id"]).fillna(1, "registrations")
+
+
 def _busiest(counts: DataFrame) -> DataFrame:
     by = business_key(counts)
     slot = filled("{} - {}", "dia_da_semana", "periodo_dia").alias("slot")

@@ -9,6 +9,8 @@ from caderneta.business import business_key
 from caderneta.functions.dates import date_literal, is_midnight, month_of
 from caderneta.functions.money import money, money_or_zero, money_sum, ratio, rounded_ratio
 from caderneta.operators.frames import fill_calendar, select_once
+from caderneta.operators.joins import lookup
+from caderneta.operators.lineage import materialize
 
 # Column suffix and label of each period, in the order of the report.
 PERIODS = {"ontem": "Ontem", "semana": "Semana Atual", "mes": "Mês Atual"}
@@ -16,7 +18,23 @@ PERIOD_COLUMNS = tuple(f"{measure}_{period}" for period in PERIODS for measure i
 
 
 def period_totals(priced_sales: DataFrame, report_date: date) -> DataFrame:
-    """``total_vendas``, ``faturamento_total`` and each period's value and count, in one pass.
+    """The ``period_measures`` of each business, in one pass."""
+    by = business_key(priced_sales)
+    sales = select_once(priced_sales, "data_venda", "valor_faturamento", keep=by)
+    return sales.groupBy(*by).agg(*period_measures(report_date))
+
+
+def rolled_up(parts: DataFrame) -> DataFrame:
+    """``period_totals`` from ``period_measures`` that were taken over smaller groups."""
+    amounts = ["faturamento_total", *(f"valor_{period}" for period in PERIODS)]
+    counts = ["total_vendas", *(f"qtd_{period}" for period in PERIODS)]
+    return parts.groupBy(*business_key(parts)).agg(
+        *(money_sum(name).alias(name) for name in amounts), *(F.zeroifnull(F.sum(name)).alias(name) for name in counts)
+    )
+
+
+def period_measures(report_date: date) -> list[Column]:
+    """Aggregates over priced sales: ``total_vendas``, ``faturamento_total`` and each period's value and count.
 
     "Yesterday" is the instant of yesterday's midnight, not the whole day: it counts the sales that
     were entered with a date only. ``backfill`` shows the whole day beside it. Weeks start on
@@ -33,8 +51,7 @@ def period_totals(priced_sales: DataFrame, report_date: date) -> DataFrame:
     for period, condition in within.items():
         measures.append(money_sum(F.when(condition, value).otherwise(0)).alias(f"valor_{period}"))
         measures.append(F.count_if(condition).alias(f"qtd_{period}"))
-    by = business_key(priced_sales)
-    return select_once(priced_sales, time, value, keep=by).groupBy(*by).agg(*measures)
+    return measures
 
 
 def rounded_ticket() -> Column:
@@ -78,6 +95,27 @@ def daily_totals(priced_sales: DataFrame) -> DataFrame:
     )
 
 
+def restated(log: DataFrame, priced_sales: DataFrame) -> DataFrame:
+    """Add to each row the ``restated_`` period figures that a report on its ``data_referencia`` would show now.
+
+    They follow the rules of ``period_measures``, so they differ from the logged ones only if the sales have changed.
+    """
+    days, reported = materialize(daily_totals(priced_sales)), F.col("data_referencia")
+    periods = {
+        "ontem": (F.date_sub(reported, 1), F.col("day"), "midnight_"),
+        "semana": (F.trunc(reported, "week"), F.trunc("day", "week"), ""),
+        "mes": (F.trunc(reported, "month"), F.trunc("day", "month"), ""),
+    }
+    for period, (logged_start, start, part) in periods.items():
+        totals = days.groupBy(start.alias("start")).agg(*(F.sum(part + name).alias(name) for name in ("valor", "qtd")))
+        log = lookup(log.withColumn("start", logged_start), totals, ["start"]).select(
+            *log.columns,
+            money_or_zero("valor").alias(f"restated_valor_{period}"),
+            F.zeroifnull("qtd").alias(f"restated_qtd_{period}"),
+        )
+    return log
+
+
 def backfill(priced_sales: DataFrame, report_date: date) -> DataFrame:
     """The period figures of every morning up to ``report_date``, from the sales dated before it.
 

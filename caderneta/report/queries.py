@@ -10,7 +10,7 @@ from caderneta.functions.dates import date_literal
 from caderneta.models import marts
 from caderneta.models.books import Books
 from caderneta.operators.frames import side_by_side
-from caderneta.report import audience, briefing, figures, goals, hints, history, leaders, periods
+from caderneta.report import audience, briefing, figures, goals, hints, history, leaders, log_audit, periods
 from caderneta.sources.tables import read_table
 from caderneta.sources.warehouse import Warehouse
 
@@ -92,12 +92,15 @@ def historico_recente(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.recent(read_table(spark, data_dir, history.TABLE))
 
 
-def historico_metricas(spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE) -> DataFrame:
-    """What every logged report said, beside that morning's figures restated with the entries made since."""
-    mornings = kpi_backfill(spark, data_dir, report_date)
-    restated = [F.col(name).alias(f"restated_{name}") for name in periods.PERIOD_COLUMNS]
+def historico_metricas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every logged report said, beside the same figures restated with the entries made since."""
     logged = history.logged_metrics(read_table(spark, data_dir, history.TABLE))
-    return logged.join(mornings.select("data_referencia", *restated), "data_referencia", "left")
+    return periods.restated(logged, Books.from_folder(spark, data_dir).priced_sales)
+
+
+def report_log_audit(spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """The failures that raise no alert, per business: days without a run, double runs, and flawed hints."""
+    return log_audit.audit(read_table(spark, data_dir, history.BUSINESSES_TABLE), report_date)
 
 
 def _log_entry(spark: SparkSession, data_dir: str, report_date: date) -> DataFrame:

@@ -17,9 +17,12 @@ REQUIRED_COLUMNS = {**TAB_COLUMNS, "clientes": TAB_COLUMNS["clientes"][1:]}
 
 RAW_TABLES = {tab: f"raw_{tab}" for tab in TAB_COLUMNS}
 
+_LOG_SCHEMA = "data_referencia DATE, insight_gerado STRING, metricas_json STRING, criado_em TIMESTAMP_NTZ"
+
 SCHEMAS = {
     **{RAW_TABLES[tab]: ", ".join(f"{name} STRING" for name in names) for tab, names in TAB_COLUMNS.items()},
-    "historico_ia": "data_referencia DATE, insight_gerado STRING, metricas_json STRING, criado_em TIMESTAMP_NTZ",
+    "historico_ia": _LOG_SCHEMA,
+    "historico_empresas": f"empresa_id BIGINT, {_LOG_SCHEMA}",
     "sheet_exports": "export_id BIGINT, empresa_id BIGINT, aba STRING, baixado_em TIMESTAMP_NTZ, conteudo STRING",
     "config_empresas": "empresa_id BIGINT, config_json STRING",
 }

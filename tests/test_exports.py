@@ -4,13 +4,14 @@ import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from caderneta.cli import query_functions
 from caderneta.functions.text import UNICODE_SPACES
 from caderneta.ingest import client_merge, queries
 from caderneta.sources.tables import REQUIRED_COLUMNS
-from tests import plain_exports
+from tests import made_up, plain_exports
 from tests.support import assert_same_rows, rows, start_selected, stopped_before_publishing, write_tables
 
 
@@ -139,7 +140,7 @@ def test_client_merge_survives_a_backlog_a_stop_and_a_late_export(spark, tmp_pat
         text = "telefone,nome\n" + "".join(f"{phone},dia {day}\n" for phone in phones)
         return 100 - day, 1, "clientes", datetime(2026, 6, 1) + timedelta(day), text
 
-    backlog = [export(day, "12" if day % 2 else "13") for day in range(1, client_merge.MAX_MERGES + 3)]
+    backlog = [export(day, "12" if day % 2 else "13") for day in range(1, 4)]
     data_dir = write_tables(tmp_path, sheet_exports=backlog)
     with stopped_before_publishing(client_merge.LEDGER_TABLE):
         queries.merge_client_exports(spark, data_dir, warehouse.root)
@@ -152,11 +153,37 @@ def test_client_merge_survives_a_backlog_a_stop_and_a_late_export(spark, tmp_pat
     assert warehouse.table(client_merge.CLIENTS_TABLE).manifest().version == merges + 1
 
 
+def test_a_long_backlog_is_merged_day_by_day_and_only_changes_are_written(spark, tmp_path, warehouse):
+    def export(day: int) -> tuple:
+        regulars = "".join(f"{phone},Ana\n" for phone in range(100, 150))
+        return day, 1, "clientes", datetime(2026, 6, day), f"telefone,nome\n{regulars}{day},Visita\n"
+
+    data_dir = write_tables(tmp_path, sheet_exports=map(export, range(1, 11)))
+    merged = queries.merge_client_exports(spark, data_dir, warehouse.root)
+    assert_as_read_plainly(merged, "merge_client_exports", data_dir)
+    table = f"{warehouse.root}/{client_merge.CLIENTS_TABLE}"
+    writes = warehouse.table(client_merge.CLIENTS_TABLE).manifest().folders
+    assert [len(pq.read_table(f"{table}/{folder}")) for folder in writes] == [51] + 9 * [2]
+
+
 def test_alert_messages_name_each_business_and_its_trouble(spark, awkward_dir):
-    found = rows(queries.alert_messages(spark, awkward_dir), "empresa_id", "stage", "level", "text")
-    assert Counter(row[:3] for row in found) == {
-        **{(business, "load", "error"): 1 for business in (5, 8, 10, 11)},
-        **{(business, "build", "error"): 1 for business in (6, 7)},
-        (9, "load", "warning"): 4,
-    }
-    assert (7, "build", "error", "[Erro] Seu negócio: Na aba metas falta: meta.") in found
+    found = queries.alert_messages(spark, awkward_dir)
+    assert rows(found.where("level = 'error'").select("empresa_id").distinct()) == list(zip((5, 6, 7, 8, 10, 11)))
+    assert found.where("empresa_id = 9 AND event = 'empty' AND level = 'warning'").count() == 4
+    text = "*🚨 FALHA CRÍTICA: Seu negócio*\n\nNa aba metas falta: meta."
+    assert (7, "build", text) in rows(found, "empresa_id", "stage", "chat_text")
+
+
+def test_no_fault_hides_behind_another(spark, tmp_path):
+    tabs = {"clientes": made_up.HTML_PAGE, "vendas": "data_hora\nontem\na,b", "precos": "servico,data_criacao,valor"}
+    exports = [(number, 1, tab, datetime(2026, 6, 17), text) for number, (tab, text) in enumerate(tabs.items())]
+    found = queries.alert_messages(spark, write_tables(tmp_path, sheet_exports=exports))
+    assert rows(found, "aba", "level", "message") == [
+        ("clientes", "error", "A aba clientes veio como página HTML; confira o link e o compartilhamento."),
+        ("metas", "error", "A aba metas não foi exportada."),
+        ("precos", "warning", "A aba precos está sem linhas."),
+        ("vendas", "error", "Na aba vendas falta: servico."),
+        ("vendas", "error", "Na aba vendas falta: telefone."),
+        ("vendas", "error", "Vendas com data_hora ilegível: 1, por exemplo 'ontem'."),
+        ("vendas", "warning", "Linhas da aba vendas ignoradas por terem campos demais: 1."),
+    ]

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from caderneta import alerts
 from caderneta.business import DEFAULT_REPORT_DATE as TODAY
 from caderneta.models.books import Books
-from caderneta.plans import build, daily, report
+from caderneta.plans import build, daily, notify, report
 from caderneta.plans.incremental import MonthlySales, RunningDashboard
 from caderneta.plans.report import ReportOptions
-from caderneta.report import hints, history
+from caderneta.report import hints, history, leaders
 from caderneta.sources.csv_folders import UnusableExportError
 from caderneta.sources.exports import read_exports
 from caderneta.sources.settings import read_settings
@@ -25,6 +26,7 @@ from tests.support import (
     assert_as_defined,
     assert_same_rows,
     defined,
+    frame,
     rows,
     stopped_before_publishing,
     write_csv_folders,
@@ -117,6 +119,52 @@ def test_the_report_needs_sales_and_dashboard_but_nothing_else(spark, warehouse,
     assert rows(history.read(warehouse), "insight_gerado", "criado_em") == [(history.NO_HINT, logged_at)]
 
 
+def test_a_second_run_completes_a_report_that_could_not_read_a_mart(spark, warehouse, small_dir):
+    build.build(Books.from_folder(spark, small_dir), warehouse, TODAY)
+    # The passing read error is made up for the test.
+    with patch.object(leaders, "best_slot", side_effect=MissingTableError("storage is away")):
+        assert rows(report.publish_report(warehouse, ReportOptions(TODAY)), "top_horario") == [("N/A",)]
+    assert rows(report.publish_report(warehouse, ReportOptions(TODAY)), "top_horario") == [("Terça - Manhã",)]
+    assert_as_defined(warehouse.read(report.BRIEFING_TABLE), "contexto_relatorio", small_dir)
+    assert history.read(warehouse).count() == 1
+
+
+def test_a_failed_report_is_queued_with_its_cause(spark, warehouse):
+    settings = frame(spark, "nome_empresa string", [("Navalha",)])
+    assert notify.queue_alerts(warehouse, settings).isEmpty()
+    with pytest.raises(MissingTableError):
+        report.publish_report(warehouse, ReportOptions(TODAY))
+    [(text,)] = rows(notify.queue_alerts(warehouse, settings), "chat_text")
+    assert text.startswith("*🚨 FALHA CRÍTICA: Navalha*\n\nErro SQL: MissingTableError: table stg_vendas")
+
+
+def test_one_business_s_new_export_doubles_nothing_of_the_others(spark, warehouse, tmp_path):
+    def exports(business: int, **changed: str) -> list[tuple]:
+        texts = {tab: ",".join(names) + "\n1/1/2026 1:00:00" for tab, names in TAB_COLUMNS.items()}
+        tabs = enumerate((texts | changed).items(), start=10 * business)
+        return [(number, business, tab, datetime(2026, 6, 17), text) for number, (tab, text) in tabs]
+
+    def run(arrived: list[tuple]) -> None:
+        data_dir = write_tables(tmp_path, sheet_exports=arrived)
+        daily.run_all_businesses(warehouse, read_exports(spark, data_dir), ReportOptions(TODAY))
+
+    def queue() -> list[tuple]:
+        return rows(notify.queue_alerts(warehouse, read_settings(spark, str(tmp_path))), "empresa_id", "aba", "event")
+
+    flawed = [*exports(2, precos=""), *exports(3, metas="mes,ano,meta\n1,2,3,4"), *exports(4, metas="mes\n1")]
+    with stopped_before_publishing(daily.OUTCOMES_TABLE):
+        run([*exports(1), *flawed])
+    first = [(2, "precos", "failed"), (3, "metas", "empty"), (3, "metas", "skipped_records"), (4, None, "failed")]
+    assert queue() == first
+
+    run([(99, 2, "precos", datetime(2026, 6, 17, 9), "servico,data_criacao,valor")])
+    assert rows(history.read(warehouse), "empresa_id") == [(1,), (2,), (3,)]
+    assert warehouse.read(report.BRIEFING_TABLE).where(F.col("line").contains(history.NO_HINT)).isEmpty()
+    with stopped_before_publishing(notify.OUTBOX_TABLE):
+        queue()
+    assert queue() == queue() == [(2, "precos", "empty"), *first]
+
+
 def expected_outcome(exports: list[plain_exports.Export], folder: Path) -> tuple[str, str | None]:
     """One business's status, and the folder of its raw tables if it can be reported on."""
     if any(status == "failed" for *_, status, _ in plain_exports.load_statuses(exports)):
@@ -158,7 +206,7 @@ def test_businesses_are_kept_apart_and_a_failing_one_keeps_its_models(shuffling_
     statuses = assert_each_business_is_reported_as_if_alone(warehouse, data_dir, tmp_path)
     assert statuses == ["build_failed", "ingest_failed", "reported"]
     assert rows(history.read(warehouse), "empresa_id") == [(1,), (2,), (3,), (4,), (9,)]
-    assert warehouse.read(alerts.TABLE).count() == 10
+    assert warehouse.read(alerts.TABLE).where(F.col("event") != alerts.SKIPPED_RECORDS).count() == 10
 
     def second_business() -> list:
         return [rows(warehouse.read(name).where("empresa_id = 2")) for name in ["raw_vendas", "raw_metas", *MARTS]]
@@ -183,7 +231,7 @@ def test_running_dashboard_equals_a_rebuild_after_stops_and_repeats(either_spark
     for number in (1, 0, 1):
         mart.start(regulars, first)
         mart.merge_sales(later[number], f"sales {number}")
-        mart.merge_clients(newcomers, "newcomers")
+        mart.merge_clients(newcomers, 1)
     assert_as_defined(mart.read(TODAY), "mart_dashboard", awkward_dir)
 
 

@@ -3,16 +3,18 @@
 import json
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from unittest.mock import patch
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
 from caderneta.business import DEFAULT_REPORT_DATE as TODAY
 from caderneta.models import queries as models
 from caderneta.models.books import Books
 from caderneta.operators.lineage import materialize
 from caderneta.plans import queries as jobs
-from caderneta.report import audience, figures, hints, history, queries
+from caderneta.report import audience, figures, hints, history, periods, queries
 from caderneta.sources.tables import SCHEMAS
 from tests.support import frame, rows, write_tables
 
@@ -108,6 +110,57 @@ def test_the_hint_states_what_is_missing_per_day(spark, tmp_path):
     assert hint.startswith("Faltam R$ 1400.00 para a meta: R$ 100.00 por dia.\nO pico é Terça - Tarde")
 
 
+def test_birthdays_come_first_and_the_other_tactics_take_turns(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        raw_clientes=[(None, "Ana", "1", "01/06/1990", "Sé", "Sim", "2")],
+        raw_vendas=[("06/01/2026 13:00:00", "Corte", "1")],
+    )
+    books, days = Books.from_folder(spark, data_dir), F.explode(F.sequence(F.lit(0), F.lit(8)))
+    # Nine businesses stand for the same one on nine days.
+    report = figures.from_books(books, TODAY)[0].withColumn("empresa_id", days)
+    report = materialize(report.withColumn("data_referencia", F.date_add("data_referencia", "empresa_id")))
+    public = audience.summary(books.clients, TODAY).withColumn("empresa_id", days)
+    no_hints = history.recent(frame(spark, SCHEMAS[history.BUSINESSES_TABLE], []))
+    assert set(rows(hints.write_hints(report, public, no_hints), "tactic")) == {("birthday_coupon",)}
+
+    others = hints.write_hints(report, public.withColumn("aniversariantes", F.lit(0)), no_hints)
+    by_tactic = dict(rows(others, "tactic", "insight_gerado"))
+    assert len(by_tactic) == 9 and "O pico é Terça - Tarde" in by_tactic["use_peak_slot"]
+
+
+def test_restated_figures_differ_from_logged_ones_by_exactly_the_late_sales(spark, tmp_path):
+    def differences() -> list[tuple]:
+        changes = [F.col(f"restated_{name}") - F.col(name) for name in periods.PERIOD_COLUMNS]
+        return rows(queries.historico_metricas(spark, str(tmp_path)).select(changes))
+
+    times = ["01/06/2026 09:00:00", "16/06/2026 00:00:00", "17/06/2026 09:00:00", "20/06/2026 09:00:00"]
+    sales = [(time, "Corte", "1") for time in times]
+    data_dir = write_tables(tmp_path, raw_vendas=sales, raw_precos=[("Corte", None, "40")])
+    write_tables(tmp_path, historico_ia=rows(queries.historico_append(spark, data_dir)))
+    assert differences() == [(0, 0, 0, 0, 0, 0)]
+    write_tables(tmp_path, raw_vendas=sales[:2])
+    assert differences() == [(40, 1, 40, 1, 80, 2)]
+
+
+def test_the_figures_are_computed_without_storing_the_sales(spark, tmp_path):
+    data_dir = write_tables(tmp_path, raw_vendas=[(f"16/06/2026 13:{minute}:00", "Corte", "1") for minute in range(60)])
+    with patch.object(figures, "materialize", wraps=materialize) as stored:
+        figures.from_books(Books.from_folder(spark, data_dir), TODAY)
+    assert max(call.args[0].count() for call in stored.call_args_list) == 1
+
+
+def test_the_log_audit_counts_gaps_double_runs_and_flawed_hints(spark, tmp_path):
+    logged = [(8, "A"), (9, None), (10, "1\n2\n\n3"), (11, "A"), (11, "A"), (13, "1\n2\n3\n ")]
+    logged += [(14, "Dica não gerada."), (15, "a"), (17, "A")]
+    log = [(1, date(2026, 6, day), hint, None, datetime(2026, 6, day)) for day, hint in logged]
+    log.append((2, date(2026, 6, 18), "A", None, datetime(2026, 6, 18)))
+    assert rows(queries.report_log_audit(spark, write_tables(tmp_path, historico_empresas=log))) == [
+        (1, 9, date(2026, 6, 8), TODAY, 2, 1, 2, 1, 2),
+        (2, 1, date(2026, 6, 18), date(2026, 6, 18), 0, 0, 0, 0, 0),
+    ]
+
+
 def test_emails_are_well_formed_and_escape_spreadsheet_text(spark, awkward_dir):
     emails = {business: rest for business, _, *rest in rows(jobs.report_email_bodies(spark, awkward_dir))}
     assert set(emails) == {1, 2, 3, 4, 9}
@@ -127,3 +180,5 @@ def test_prompts_carry_each_business_its_own_settings_and_hints(spark, awkward_d
     assert set(prompts) == {1, 2, 3, 4, 9}
     assert prompts[1].startswith('Negócio: Navalha & <Cia>\nRamo: Salão\nTom: "Leve"\n\nNúmeros do dia:\n- Ontem: R$ ')
     assert [business for business, prompt in prompts.items() if "- Abra mais cedo." in prompt] == [1]
+    assert "\nClientes: 0\nAniversariantes do mês: 0\n" in prompts[9] and "prioridade aos" not in prompts[9]
+    assert all(heading in prompts[1] for heading in ("Idade média: ", "Faixa principal: "))
