@@ -1,9 +1,9 @@
 """Which new registrations are followed by a sale within a week, whichever of the two arrives first."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caderneta.functions.dates import DAY_SECONDS, month_of
+from caderneta.functions.dates import DAY_SECONDS, is_among, month_of
 from caderneta.models.staging import identified
 from caderneta.operators.lineage import materialize_measured
 from caderneta.operators.timelines import events_after
@@ -18,8 +18,8 @@ CONVERSION_DAYS = 7
 def keep_conversions(runner: StreamRunner, registrations: DataFrame, sales: DataFrame) -> DataFrame:
     """Keep and return, per phone and time of registration, the number of sales in its week and the first one.
 
-    Both streams go into one stored timeline. A batch recounts the registrations of its own phones
-    from a week before its earliest event on.
+    Both streams go into one stored timeline. A batch reads its own phones in the months within a week
+    of its events, and recounts the registrations whose whole week lies in those months.
     """
     conversions = runner.warehouse.table(TABLE, keys=["cliente_id", "signup_time"])
     timeline = runner.warehouse.table(EVENTS_TABLE, partition_by="month_start")
@@ -28,16 +28,20 @@ def keep_conversions(runner: StreamRunner, registrations: DataFrame, sales: Data
     def events(rows: DataFrame, column: str, signup: bool) -> DataFrame:
         return identified(rows, F.col(column).alias("time"), F.lit(signup).alias("is_signup")).dropna()
 
+    def month_after(days: int) -> Column:
+        return month_of(F.date_add(F.to_date(time), days))
+
     def recount(batch: DataFrame, label: str) -> None:
         counted = batch.groupBy("cliente_id", time, is_signup).agg(F.count("*").alias("events"))
-        first_day = F.date_sub(F.to_date(F.min(time)), CONVERSION_DAYS)
-        arrived, since = materialize_measured(counted, first_day.cast("string"))
+        reached = F.array(month_after(-CONVERSION_DAYS), month_after(CONVERSION_DAYS)).cast("array<string>")
+        arrived, months = materialize_measured(counted, F.array_distinct(F.flatten(F.collect_set(reached))))
         has_past = timeline.exists()
         timeline.append(arrived.withColumn("month_start", month_of(time)), label)
 
-        is_recent = (F.col("month_start") >= month_of(F.lit(since))) & (F.to_date(time) >= since)
-        nearby = timeline.read(where=is_recent, among=arrived.select("cliente_id").distinct()) if has_past else arrived
-        signups = nearby.where(is_signup).select("cliente_id", time.alias("anchor")).distinct()
+        phones = arrived.select("cliente_id").distinct()
+        nearby = timeline.read(where=is_among("month_start", months), among=phones) if has_past else arrived
+        is_covered = is_among(month_after(CONVERSION_DAYS), months)
+        signups = nearby.where(is_signup & is_covered).select("cliente_id", time.alias("anchor")).distinct()
         weeks = events_after(signups, nearby.where(~is_signup), "cliente_id", CONVERSION_DAYS * DAY_SECONDS)
         conversions.upsert(weeks.toDF("cliente_id", "signup_time", "qtd", "first_sale"), label)
 

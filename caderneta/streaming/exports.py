@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caderneta import alerts
-from caderneta.ingest.sheets import verdict_message
+from caderneta.ingest.sheets import verdict_alerts
 from caderneta.operators.frames import union_all
 from caderneta.operators.lineage import materialize
 from caderneta.session import run_for_each, run_together
@@ -15,6 +15,7 @@ from caderneta.sources.warehouse import Warehouse
 from caderneta.streaming.runner import StreamRunner
 
 LOG_TABLE = "live_export_log"
+CURRENT_TABLE = "live_current_exports"
 ALERTS_TABLE = "live_export_alerts"
 
 # The records of tabs without known columns are kept as written, in a table of their own.
@@ -41,16 +42,21 @@ def keep_current_exports(runner: StreamRunner, exports: DataFrame) -> DataFrame:
 
 
 def _ingest(warehouse: Warehouse, exports: DataFrame, label: str) -> None:
-    log, judged = warehouse.table(LOG_TABLE), materialize(sheet_exports.judge(exports))
-    raised = alerts.from_rows(judged, "load", F.isnotnull("flaw"), verdict_message())
-    run_together(
+    """The logs are only appended to. A batch competes with the one current export of each of its sheets."""
+    current, judged = warehouse.table(CURRENT_TABLE, keys=SHEET), materialize(sheet_exports.judge(exports))
+    logged = judged.select(*EXPORT_COLUMNS, "flaw", "verdict", "kept_rows", "rejected_rows")
+    raised = alerts.stamped(verdict_alerts(judged, F.col("export_id")))
+    rivals = judged.where(F.isnull("flaw")).select(*EXPORT_COLUMNS)
+    if current.exists():
+        rivals = rivals.unionByName(current.read(among=judged.select(*SHEET).distinct()))
+    winners = judged.join(sheet_exports.latest_ids(rivals), "export_id", "left_semi")
+    newest, *_ = run_together(
         warehouse.spark,
-        lambda: log.append(judged.select(*EXPORT_COLUMNS, "flaw", "verdict", "kept_rows", "rejected_rows"), label),
-        lambda: alerts.record(warehouse, raised, label, ALERTS_TABLE),
+        lambda: materialize(winners.select(*exports.columns)),
+        lambda: warehouse.table(LOG_TABLE).append(logged, label),
+        lambda: warehouse.table(ALERTS_TABLE).append(raised, label),
     )
-    rivals = log.read(among=judged.select(*SHEET).distinct()).where(F.isnull("flaw"))
-    winners = judged.join(sheet_exports.latest_ids(rivals), "export_id", "left_semi")
-    newest = materialize(winners.select(*exports.columns))
+    current.upsert(newest.select(*EXPORT_COLUMNS), label)
 
     def replace_rows(tab: str) -> None:
         if tab == _OTHER_TABS:

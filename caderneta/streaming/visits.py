@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caderneta.functions.dates import month_of
+from caderneta.functions.dates import is_among, month_of
 from caderneta.functions.money import money_sum
 from caderneta.models.staging import identified
 from caderneta.operators.lineage import materialize, materialize_measured
@@ -12,6 +12,7 @@ from caderneta.sources.warehouse import Table
 from caderneta.streaming.runner import StreamRunner
 
 TABLE = "live_visits"
+_KEY = ("cliente_id", "visit_end", "month")
 
 # Sales of one phone belong to one visit while each follows the one before within this time.
 VISIT_GAP_SECONDS = 30 * 60
@@ -20,12 +21,13 @@ VISIT_GAP_SECONDS = 30 * 60
 def keep_visits(runner: StreamRunner, priced_sales: DataFrame) -> DataFrame:
     """Keep and return every phone's visits, with their first and last sale, size and value.
 
-    Visits are stored by their end: a sale can only change those that do not end well before it.
+    A visit is stored in every month that it touches, so a batch finds all that it can change in the
+    months around its own sales, however long a visit lasts.
     """
-    table = runner.warehouse.table(TABLE, keys=["cliente_id", "visit_end"], partition_by="end_month")
+    table = runner.warehouse.table(TABLE, keys=_KEY, partition_by="month")
     dated = identified(priced_sales, "data_venda", "valor_faturamento").dropna()
     runner.run(table.name, dated, lambda batch, label: _merge(table, batch, label))
-    return table.read().drop("end_month")
+    return table.read(where=F.col("month") == month_of("visit_end")).drop("month")
 
 
 def _merge(table: Table, sales: DataFrame, label: str) -> None:
@@ -37,11 +39,13 @@ def _merge(table: Table, sales: DataFrame, label: str) -> None:
         table.upsert(_visits(with_session_start(spans, "cliente_id", VISIT_GAP_SECONDS)), label)
         return
 
-    reach = month_of(F.min("span_start") - F.make_dt_interval(secs=F.lit(VISIT_GAP_SECONDS)))
-    spans, first_month = materialize_measured(spans, reach.cast("string"))
+    gap = F.make_dt_interval(secs=F.lit(VISIT_GAP_SECONDS))
+    reached = F.array(month_of(F.col("span_start") - gap), month_of(F.col("span_end") + gap)).cast("array<string>")
+    spans, months = materialize_measured(spans, F.array_distinct(F.flatten(F.collect_set(reached))))
     stored = (
-        table.read(where=F.col("end_month") >= first_month, among=spans.select("cliente_id").distinct())
-        .drop("end_month")
+        table.read(where=is_among("month", months), among=spans.select("cliente_id").distinct())
+        .drop("month")
+        .distinct()
         .withColumnsRenamed({"visit_start": "span_start", "visit_end": "span_end"})
     )
     is_stored = F.col("is_stored")
@@ -51,13 +55,17 @@ def _merge(table: Table, sales: DataFrame, label: str) -> None:
         .withColumn("has_news", F.bool_or(~is_stored).over(Window.partitionBy("cliente_id", "session_start")))
         .where("has_news")
     )
-    absorbed = changed.where(is_stored).select("cliente_id", F.col("span_end").alias("visit_end"))
-    table.upsert(_visits(changed), label, deleted=absorbed.withColumn("end_month", month_of("visit_end")))
+    absorbed = changed.where(is_stored).withColumnsRenamed({"span_start": "visit_start", "span_end": "visit_end"})
+    table.upsert(_visits(changed), label, deleted=_in_each_month(absorbed).select(*_KEY))
 
 
 def _visits(spans: DataFrame) -> DataFrame:
-    return (
-        spans.groupBy("cliente_id", F.col("session_start").alias("visit_start"))
-        .agg(F.max("span_end").alias("visit_end"), F.sum("qtd").alias("qtd"), money_sum("revenue").alias("revenue"))
-        .withColumn("end_month", month_of("visit_end"))
-    )
+    sessions = spans.groupBy("cliente_id", F.col("session_start").alias("visit_start"))
+    totals = F.max("span_end").alias("visit_end"), F.sum("qtd").alias("qtd"), money_sum("revenue").alias("revenue")
+    return _in_each_month(sessions.agg(*totals))
+
+
+def _in_each_month(visits: DataFrame) -> DataFrame:
+    first = month_of("visit_start")
+    later = F.explode(F.sequence(F.lit(0), F.months_between(month_of("visit_end"), first).cast("int")))
+    return visits.withColumn("month", later).withColumn("month", F.add_months(first, "month"))

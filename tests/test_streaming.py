@@ -1,11 +1,13 @@
 """However its rows are cut into batches and wherever it is stopped, a stream ends with the batch result."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 from random import Random
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from caderneta.cli import query_functions
 from caderneta.sources.warehouse import Warehouse
@@ -72,6 +74,34 @@ def test_a_late_sale_joins_two_visits_across_a_month_end(spark, tmp_path, wareho
     assert deliver(20) == [(datetime(2026, 5, 31, 23, 20), datetime(2026, 6, 1, 0, 50), 4)]
 
 
+def test_a_late_sale_finds_a_visit_that_ends_months_later(spark, tmp_path, warehouse):
+    start = datetime(2026, 1, 20)
+    for minutes in (range(0, 100_000, 30), [7]):
+        sold = [(made_up.written(start + timedelta(minutes=minute)), "Corte", "1") for minute in minutes]
+        visits = queries.stream_visits(spark, write_tables(tmp_path, raw_vendas=sold), warehouse.root)
+    assert rows(visits, "visit_start", "visit_end", "qtd") == [(start, start + timedelta(minutes=99_990), 3335)]
+
+
+@pytest.mark.parametrize("name", ["stream_visits", "stream_signup_conversion"])
+def test_an_old_row_does_not_read_the_later_months(spark, tmp_path, warehouse, name):
+    def deliver(*months: int) -> DataFrame:
+        times = [made_up.written(datetime(2026, month, 15)) for month in months]
+        sold, signed = [(time, "Corte", "1") for time in times], [(time, "Ana", "1", *[None] * 4) for time in times]
+        data_dir = write_tables(tmp_path, raw_vendas=sold, raw_clientes=signed)
+        return STREAMS[name](spark, data_dir, warehouse_dir=warehouse.root)
+
+    deliver(1, 3, 5)
+    march = {file: file.read_bytes() for file in Path(warehouse.root).rglob("*=2026-03-01/*.parquet")}
+    # The damage is made up for the test: a batch that read March would fail.
+    for file in march:
+        file.write_bytes(b"damaged")
+    deliver(1, 5)
+    for file, content in march.items():
+        file.write_bytes(content)
+    assert march
+    assert_as_defined(deliver(), name, str(tmp_path))
+
+
 def test_feeding_the_sales_twice_stores_them_once(spark, tmp_path, warehouse):
     sold = made_up.sales(Random(9), 200)
     for delivery in (sold, [], sold):
