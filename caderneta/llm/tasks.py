@@ -65,8 +65,12 @@ def map_groups(
 
 
 def gather(frame: DataFrame, key: str) -> DataFrame:
-    """Bring the rows of each key together. Tasks are not coalesced, since a key's work is large for its bytes."""
-    return frame.repartition(shuffle_partitions(frame), key).sortWithinPartitions(key)
+    """Bring the rows of each integer key together, dealing consecutive keys out in turn.
+
+    Tasks are not coalesced, since a key's work is large for its bytes.
+    """
+    tasks = shuffle_partitions(frame)
+    return frame.repartitionById(tasks, F.pmod(key, F.lit(tasks)).cast("int")).sortWithinPartitions(key)
 
 
 def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Batches]]:

@@ -4,7 +4,7 @@ Every stage takes all that the one before kept, and all but the last return the
 Stages accept nulls, empty texts, repeated rows, further columns and empty tables.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caderneta.llm import language, near_duplicates, queries, secret_scan, toxicity
@@ -20,13 +20,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     profiles = language.train(queries.read(spark, sf_dir, "documents").where(~queries.held_out()))
     known = F.filter("languages", lambda one: one["lang"] != language.UNDETERMINED)
     known_share = F.aggregate(known, F.lit(0.0), lambda total, one: total + one["share"])
-    return language.identify(_beside_row(docs), profiles).where(known_share >= LEAST_KNOWN_SHARE).select("row.*")
+    return _restored(language.identify(_set_aside(docs), profiles).where(known_share >= LEAST_KNOWN_SHARE), docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a toxic sentence. Null and empty texts stay."""
-    scored = toxicity.score(_beside_row(docs), queries.toxicity_model(spark, sf_dir))
-    return scored.where("predicted = 0").select("row.*")
+    scored = toxicity.score(_set_aside(docs), queries.toxicity_model(spark, sf_dir))
+    return _restored(scored.where("predicted = 0"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,10 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a mask and bring those documents' ``n_chars`` up to date. Every row stays."""
-    scanned = secret_scan.scan(_beside_row(docs, "source"), starter_forest(spark))
-    length = F.when(F.size("secrets") > 0, F.length("redacted")).otherwise(F.col("row.n_chars"))
-    masked = F.col("row").withField("text", F.col("redacted")).withField("n_chars", length)
-    return scanned.select(masked.alias("row")).select("row.*")
+    scanned = secret_scan.scan(_set_aside(docs, "source", "n_chars"), starter_forest(spark))
+    length = F.when(F.size("secrets") > 0, F.length("redacted")).otherwise(F.col("n_chars"))
+    return _restored(scanned, docs, text=F.col("redacted"), n_chars=length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,6 +66,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _beside_row(docs: DataFrame, *needed: str) -> DataFrame:
-    """What an operator reads, beside the whole ``row``, whose columns its results then cannot replace."""
-    return docs.select("text", *needed, F.struct("*").alias("row"))
+def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
+    """What an operator reads, beside all columns under numbered names, which its results cannot replace."""
+    numbered = (docs[number].alias(f"column_{number}") for number in range(len(docs.columns)))
+    return docs.select("text", *needed, *numbered)
+
+
+def _restored(result: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns that were set aside, under their own names again."""
+    columns = (changed.get(name, F.col(f"column_{number}")) for number, name in enumerate(docs.columns))
+    return result.select(*columns).toDF(*docs.columns)
