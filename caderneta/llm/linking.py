@@ -1,9 +1,10 @@
 """Which members of candidate groups are connected by a pairwise test, without listing the pairs.
 
 A task keeps a label per row and tests a row only against rows that still have another label, so
-it hands on one link per member at most. A group too large for one task is cut into blocks that
-all get a copy of its leader. Members that connect to the leader are settled, so a mass of near
-copies costs linear work. Only the others then meet every block, and no link is lost.
+it hands on one link per member at most. A group too large for one task is cut into blocks, which
+are connected within themselves first. Then a few envoys from the largest connected set visit every
+block, and what links with them is the group's core, so a mass of near copies costs linear work.
+Only the members outside the core still meet every block, and no link is lost.
 """
 
 from collections.abc import Callable
@@ -17,45 +18,61 @@ from pyspark.sql import functions as F
 from caderneta.llm.tasks import Batches, gather, map_batches, whole_runs
 from caderneta.operators.joins import lookup
 from caderneta.operators.lineage import materialize, materialize_measured
+from caderneta.operators.ordering import best_row, top_rows
 
 # Given some rows, a function that says which of the ``others`` among them are linked with one ``row``.
 PairTest = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
 
+ENVOYS = 16
+
+# Lower than any node, so that it spreads to all that an envoy is connected to.
+_REACHED = -(2**63)
+
 
 def spanning_links(members: DataFrame, pair_test: PairTest) -> DataFrame:
     """Links ``(node, other)``, with ``node > other``, that connect what the test connects within each group.
 
-    ``members`` has ``group``, ``node``, the group's lowest node as ``leader``, the number of ``blocks``
-    to cut it into, and what the test reads. In groups that were not ``split``, ``other`` is the
-    lowest node of those connected.
+    ``members`` has ``group``, ``node``, the number of ``blocks`` to cut the group into, and what the
+    test reads. In groups that were not ``split``, ``other`` is the lowest node of those connected.
     """
-    node, label, leader, blocks = map(F.col, ("node", "label", "leader", "blocks"))
-    own_block = F.pmod(F.xxhash64(node), blocks)
-    placed = members.withColumns({"label": node, "asks": F.lit(True), "answers": F.lit(True)}).withColumn(
-        "block", F.explode(F.when(node == leader, _all_below(blocks)).otherwise(F.array(own_block)))
+    node, label, split = F.col("node"), F.col("label"), F.col("blocks") > 1
+    placed = members.withColumns(
+        {"label": node, "block": F.pmod(F.xxhash64(node), F.col("blocks")), "asks": F.lit(True), "answers": F.lit(True)}
     )
-    unsettled = (blocks > 1) & (label != leader)
-    connected = _connect_tiles(placed, ["block"], pair_test).where((label != node) | (blocks > 1))
-    labelled, any_unsettled = materialize_measured(connected, F.bool_or(unsettled))
-
-    if any_unsettled:
-        large = labelled.where((blocks > 1) & (node != leader))
-        sides = large.groupBy("group").agg(F.ceil(F.avg(unsettled.cast("int") * blocks)).alias("sides"))
-        large = lookup(large, materialize(sides.where(F.col("sides") > 0)), ["group"], "inner")
-        asking = large.where(unsettled).withColumns(
-            {
-                "answers": F.lit(False),
-                "side": F.pmod(F.xxhash64(node), F.col("sides")),
-                "block": F.explode(_all_below(blocks)),
-            }
-        )
-        answering = large.withColumns(
-            {"asks": F.lit(False), "side": F.explode(_all_below(F.col("sides"))), "block": own_block}
-        )
-        across = _connect_tiles(asking.unionByName(answering).withColumn("node", label), ["side", "block"], pair_test)
-        further = across.where(label != node).select(node, label, blocks).distinct()
-        labelled = labelled.select(node, label, blocks).unionByName(materialize(further))
-    return labelled.where(label != node).select(node, label.alias("other"), (blocks > 1).alias("split"))
+    within = _connect_tiles(placed, ["block"], pair_test).where((label != node) | split)
+    within, any_split = materialize_measured(within, F.bool_or(split))
+    links = within.select(node, label, split.alias("split"))
+    if any_split:
+        links = links.union(_links_across_blocks(within.where(split), pair_test).withColumn("split", F.lit(True)))
+    ends = F.greatest(node, label).alias("node"), F.least(node, label).alias("other")
+    return links.where(label != node).select(*ends, "split")
+
+
+def _links_across_blocks(rows: DataFrame, pair_test: PairTest) -> DataFrame:
+    """Pairs of labels that belong together."""
+    label, core, sides = F.col("label"), F.col("core"), F.col("sides")
+    every_block, outside = F.explode(_all_below(F.col("blocks"))), label != core
+    largest = best_row(rows.groupBy("group", label.alias("core")).count(), [F.desc("count"), "core"], ["group"])
+    rows = lookup(rows, materialize(largest.drop("count")), ["group"]).withColumn("before", label)
+    envoys = top_rows(rows.where(~outside), [F.hash("node"), "node"], ENVOYS, ["group"]).select(*rows.columns)
+    visited = _meet(envoys.withColumns({"label": F.lit(_REACHED), "block": every_block}), rows, ["block"], pair_test)
+    visited = visited.where("answers").withColumn("label", F.when(label == _REACHED, core).otherwise(label))
+    rows, any_outside = materialize_measured(visited, F.bool_or(outside))
+    links = rows.select("before", label)
+    if any_outside:
+        # Those outside the core are cut into sides, each about as large as a block.
+        counts = rows.groupBy("group").agg(F.ceil(F.avg(outside.cast("int") * F.col("blocks"))).alias("sides"))
+        rows = lookup(rows, materialize(counts.where(sides > 0)), ["group"], "inner").withColumn("before", label)
+        asking = rows.where(outside).withColumns({"side": F.pmod(F.xxhash64("node"), sides), "block": every_block})
+        met = _meet(asking, rows.withColumn("side", F.explode(_all_below(sides))), ["side", "block"], pair_test)
+        links = links.union(met.select("before", label))
+    return materialize(links.where(F.col("before") != label).distinct())
+
+
+def _meet(asking: DataFrame, answering: DataFrame, position: list[str], pair_test: PairTest) -> DataFrame:
+    """``_connect_tiles`` in which only pairs of an asking and an answering row are tested."""
+    both = asking.withColumn("asks", F.lit(True)).unionByName(answering.withColumn("asks", F.lit(False)))
+    return _connect_tiles(both.withColumn("answers", ~F.col("asks")), position, pair_test)
 
 
 def _all_below(count: Column) -> Column:
@@ -64,7 +81,7 @@ def _all_below(count: Column) -> Column:
 
 def _connect_tiles(rows: DataFrame, position: list[str], pair_test: PairTest) -> DataFrame:
     """The same rows, each with the lowest ``label`` that it is connected to among those of its group and position."""
-    tiles = rows.withColumn("tile", F.xxhash64("group", *position)).drop(*position)
+    tiles = rows.withColumn("tile", F.xxhash64("group", *position))
     return map_batches(gather(tiles, "tile"), partial(_connect, pair_test=pair_test), tiles.schema).drop("tile")
 
 

@@ -122,29 +122,28 @@ def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     bands = numbered.select("node", band.alias("band"))
     buckets = (
         bands.groupBy("band")
-        .agg(F.count("*").alias("size"), F.min("node").alias("leader"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
+        .agg(F.count("*").alias("size"), F.min("node").alias("lowest"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
         .where(F.col("size") > 1)
         .select(
             "band",
-            F.xxhash64("size", "leader", "nodes").alias("group"),
-            "leader",
+            F.xxhash64("size", "lowest", "nodes").alias("group"),
             F.ceil(F.col("size") / similarity.sketches_per_block).alias("blocks"),
         )
     )
     members = lookup(bands, materialize(buckets), ["band"], "inner")
-    groups = members.groupBy("node").agg(F.collect_set(F.struct("group", "leader", "blocks")).alias("groups"))
+    groups = members.groupBy("node").agg(F.collect_set(F.struct("group", "blocks")).alias("groups"))
     return groups.join(sets, "node").select("node", "n_shingles", "registers", F.inline("groups"))
 
 
 def _cluster_members(clusters: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The texts of each cluster of suspected duplicates."""
-    leaders = clusters.select("component", "component").distinct()
-    members = clusters.union(leaders).toDF("node", "group").join(sets.select("node", "n_shingles"), "node")
+    roots = clusters.select("component", "component").distinct()
+    members = clusters.union(roots).toDF("node", "group").join(sets.select("node", "n_shingles"), "node")
     members = materialize(members)
     blocks = F.least(F.ceil(F.sum("n_shingles") / similarity.shingles_per_block), F.count("*") - 1)
     sized = lookup(members, materialize(members.groupBy("group").agg(blocks.alias("blocks"))), ["group"])
     with_texts = sized.join(texts.withColumnRenamed("doc_id", "node"), "node")
-    return with_texts.select("node", "group", F.col("group").alias("leader"), "blocks", "text").distinct()
+    return with_texts.select("node", "group", "blocks", "text").distinct()
 
 
 def _estimate_test(rows: pa.Table, similarity: Similarity) -> Callable[[int, np.ndarray], np.ndarray]:

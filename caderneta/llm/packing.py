@@ -118,9 +118,9 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pieces_per_instance:
     mix of lengths, so that dealing costs about one partly filled sequence per instance. In each,
     dominant sets are fixed first and the rest is placed by best fit.
 
-    Needs ``doc_id``, ``piece`` and ``length`` (at most the sequence's). Other columns are carried
-    along, and earlier placements are replaced. Equal lengths are placed in order of id and piece;
-    repeated rows are all placed.
+    Needs ``doc_id``, ``piece`` and ``length``; a null length counts as 0, and one above the sequence's
+    is an error. Other columns are carried along, and earlier placements are replaced. Equal lengths
+    are placed in order of id and piece, repeated rows are all placed, and no rows give no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     key = unused_name(pieces, "instance")
@@ -130,8 +130,8 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pieces_per_instance:
 
     def place(instance: int, batches: Batches) -> Batches:
         rows = pa.Table.from_batches(batches).drop_columns(key)
-        rows = rows.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
-        sequence, offset = _placements(rows["length"].to_pylist(), length)
+        rows = rows.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")], null_placement="at_start")
+        sequence, offset = _placements(rows["length"].fill_null(0).to_pylist(), length)
         rows = rows.append_column("sequence_id", [(instance << 32) + sequence]).append_column("offset", [offset])
         yield from rows.to_batches(max_chunksize=2048)
 
@@ -141,6 +141,8 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pieces_per_instance:
 
 def _placements(ascending_sizes: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each item and the total size of the items before it there."""
+    if ascending_sizes[-1] > capacity:
+        raise ValueError(f"a piece of {ascending_sizes[-1]} tokens does not fit a sequence of {capacity}")
     bins = pack_sizes(ascending_sizes, capacity)
     counts = np.array([len(items) for items in bins])
     sizes = np.fromiter(chain.from_iterable(bins), np.int64)

@@ -55,12 +55,18 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_a_mass_of_near_copies_costs_one_link_each_and_is_never_in_one_task(spark):
-    def all_linked(table):
-        assert np.unique(table["tile"], return_counts=True)[1].max() < 200
-        return lambda row, others: np.ones(len(others), bool)
+    tested = spark.sparkContext.accumulator(0)
 
-    members = spark.range(5000).selectExpr("0L AS group", "id AS node", "0L AS leader", "50L AS blocks")
-    assert rows(spanning_links(members, all_linked)) == [(node, 0, True) for node in range(1, 5000)]
+    def all_but_the_first(table):
+        assert np.unique(table["tile"], return_counts=True)[1].max() < 200
+        tested.add(len(table))
+        nodes = table["node"].to_numpy()
+        return lambda row, others: (nodes[others] > 0) & (nodes[row] > 0)
+
+    members = spark.range(5000).selectExpr("0L AS group", "id AS node", "50L AS blocks")
+    links = rows(spanning_links(members, all_but_the_first), "node", "other")
+    assert lowest_reachable(range(5000), links) == {node: min(node, 1) for node in range(5000)}
+    assert len(links) == 4998 and tested.value < 4 * 5000
 
 
 @pytest.mark.parametrize("size", [20, 500, 20_000])

@@ -59,13 +59,14 @@ def test_pieces_hold_the_tokenizer_s_ids(spark, vocabulary):
 def test_sequences_are_gapless_and_nearly_full(spark):
     random = Random(2)
     content = [(n, 0, min(100, ceil(random.expovariate(0.03)))) for n in range(3000)] + [(None, 0, 7)] * 50
+    content.append((1, None, None))
     pieces = with_clashes(frame(spark, "doc_id long, piece int, length long", content))
     pieces = pieces.selectExpr("*", "'old' AS offset")
     placed, filled = packing.pack(pieces, 100, pieces_per_instance=800), defaultdict(int)
     found = rows(placed, "sequence_id", "offset", "doc_id", "piece", "length", "instance")
     for sequence, offset, _, _, length, carried in found:
         assert (offset, carried) == (filled[sequence], "clash")
-        filled[sequence] += length
+        filled[sequence] += length or 0
     assert_same_rows([row[2:5] for row in found], content)
     assert max(filled.values()) == 100 and len(filled) <= sum(filled.values()) / 100 + 4
 
