@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from caderneta.llm.arrays import distinct, from_binary, offsets_of, owners_of, ranges, run_starts, to_binary
 from caderneta.llm.columns import text_or_empty
@@ -40,10 +41,14 @@ _SENTENCE_ENDS = ".!?"
 # A cut moves back by three bytes at most to reach the start of a character.
 _PIECE_BYTES = MAX_CHARACTERS - 3
 
-_WORDS_AT_ONCE = 10_000
+_WORDS_AT_ONCE = 5000
 _TOLERANCE = 1e-4
+
+# Letters to slip into insults, for examples of disguises.
 _STRAYS = "qxz"
 
+_FITTED = pa.schema({"landmarks": pa.list_(pa.string()), "weights": pa.list_(pa.float64()), "bias": pa.float64()})
+
 _STEM_SIZES = (5, 7)
 
 # A suspect is at least so many times as frequent in toxic documents as in clean ones.
@@ -130,8 +135,17 @@ def train(sentences: DataFrame, max_sentences: int = 40_000, landmarks: int = 25
     Rows with a null are ignored. Without toxic sentences, the model finds nothing toxic.
     """
     labelled = sentences.select("text", F.col("toxic").cast("int")).dropna().distinct()
-    sample = _draw(labelled, max_sentences).toArrow().sort_by([("toxic", "ascending"), ("text", "ascending")])
-    return _fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, landmarks, cost)
+
+    def fit(batches: Batches) -> Batches:
+        if batches := list(batches):
+            sample = pa.Table.from_batches(batches).sort_by([("toxic", "ascending"), ("text", "ascending")])
+            model = _fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, landmarks, cost)
+            yield pa.record_batch([[model.kernel.landmarks], [model.weights], [model.bias]], _FITTED)
+
+    # The sample is bounded, so one task fits it, and the application's own process needs no room for it.
+    fitted = map_batches(_draw(labelled, max_sentences).repartition(1), fit, from_arrow_schema(_FITTED)).collect()
+    chosen, weights, bias = fitted[0] if fitted else ([], [], -1.0)
+    return ToxicityModel(SubsequenceKernel(chosen), np.array(weights), bias)
 
 
 def calibrate(model: ToxicityModel, sample: DataFrame, cost: float = 0.5) -> ToxicityModel:
@@ -274,16 +288,21 @@ def _fit(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float) -> Tox
     features = np.zeros((len(texts), len(kernel.landmarks)), np.float32)
     for number, likeness in enumerate(_kernel_blocks(kernel, words.vocabulary)):
         uses = np.flatnonzero(words.codes // _WORDS_AT_ONCE == number)
-        for some in np.split(uses, range(_WORDS_AT_ONCE, len(uses), _WORDS_AT_ONCE)):
+        for some in _in_parts(uses):
             starts = run_starts(rows[some])
             features[rows[some][starts]] += np.add.reduceat(likeness[words.codes[some] % _WORDS_AT_ONCE], starts)
     values, vectors = np.linalg.eigh(kernel(kernel.landmarks).astype(float) ** DEGREE)
     whitening = (vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])).astype(np.float32)
-    features = features @ whitening
-    weights, bias = _fit_machine(features, np.where(toxic, 1.0, -1.0), cost)
+    for part in _in_parts(features):
+        part[:, : whitening.shape[1]] = part @ whitening
+    weights, bias = _fit_machine(features[:, : whitening.shape[1]], np.where(toxic, 1.0, -1.0), cost)
     return ToxicityModel(kernel, whitening @ weights, bias)
 
 
+def _in_parts(rows: np.ndarray) -> list[np.ndarray]:
+    return np.split(rows, range(_WORDS_AT_ONCE, len(rows), _WORDS_AT_ONCE))
+
+
 def _kernel_blocks(kernel: SubsequenceKernel, words: pa.Array) -> Iterator[np.ndarray]:
     for start in range(0, max(len(words), 1), _WORDS_AT_ONCE):
         likeness = kernel(words[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False))
@@ -314,20 +333,21 @@ def _fit_machine(
 
     Returns the weights and the bias of what is added to the ``given`` margins.
     """
-    features = np.pad(features, ((0, 0), (0, 1)), constant_values=1)
-    solution, targets = np.zeros(features.shape[1]), signs - given
+    solution, targets = np.zeros(features.shape[1] + 1), signs - given
 
     def shortfalls(weights: np.ndarray) -> np.ndarray:
-        return np.maximum(signs * (targets - features @ weights.astype(features.dtype)), 0)
+        return np.maximum(signs * (targets - features @ weights[:-1].astype(features.dtype) - weights[-1]), 0)
 
     def loss(weights: np.ndarray) -> float:
         return weights @ weights + cost * np.square(shortfalls(weights)).sum()
 
     for _ in range(100):
-        supports, before = shortfalls(solution) > 0, loss(solution)
-        vectors = features[supports]
-        curvature = vectors.T @ vectors + np.eye(len(solution)) / cost
-        step = np.linalg.solve(curvature, targets[supports].astype(features.dtype) @ vectors) - solution
+        curvature, pull, before = np.eye(len(solution)) / cost, np.zeros(len(solution)), loss(solution)
+        for supports in _in_parts(np.flatnonzero(shortfalls(solution))):
+            vectors = np.column_stack([features[supports], np.ones(len(supports))])
+            curvature += vectors.T @ vectors
+            pull += targets[supports] @ vectors
+        step = np.linalg.solve(curvature, pull) - solution
         while np.abs(step).max() > _TOLERANCE and loss(solution + step) >= before:
             step /= 2
         if np.abs(step).max() <= _TOLERANCE:
