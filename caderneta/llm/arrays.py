@@ -20,6 +20,11 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def in_parts(rows: np.ndarray, size: int = 5000) -> list[np.ndarray]:
+    """Views of so many rows each, to keep temporary arrays small."""
+    return np.split(rows, range(size, len(rows), size))
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts."""
     starts = np.ones(len(values), bool)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 
 def text_or_empty(name: str = "text") -> Column:
-    """A text column in which null counts as the empty text."""
-    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+    """A text column in which null counts as the empty text, and bytes that are no UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
 def unused_name(frame: DataFrame, name: str) -> str:

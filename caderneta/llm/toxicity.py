@@ -9,55 +9,34 @@ meets the landmarks once. A document is judged by its worst sentences, however l
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
-from math import log
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from caderneta.llm.arrays import distinct, from_binary, offsets_of, owners_of, ranges, run_starts, to_binary
+from caderneta.llm import svm
+from caderneta.llm.arrays import in_parts, run_starts
 from caderneta.llm.columns import text_or_empty
-from caderneta.llm.near_duplicates import shingle_sets
-from caderneta.llm.string_kernel import MAX_CHARACTERS, SubsequenceKernel
-from caderneta.llm.tasks import Batches, map_batches, text_slices, with_computed
-from caderneta.llm.words import WordMemo, Words, split_words
+from caderneta.llm.sentence_labels import label_sentences
+from caderneta.llm.sentences import split_sentences
+from caderneta.llm.string_kernel import SubsequenceKernel
+from caderneta.llm.tasks import Batches, map_batches, with_computed
+from caderneta.llm.words import WordMemo, Words
 from caderneta.operators.frames import union_all
-from caderneta.operators.lineage import materialize, materialize_measured
-
-# A longer sentence is judged in parts, so that faint likenesses cannot pile up.
-SENTENCE_WORDS = 16
+from caderneta.operators.lineage import materialize
 
 # The power of the word kernel. A higher one is less tolerant of disguises and of innocent look-alikes.
 DEGREE = 3
 
-_SEPARATORS = b',;:|/()[]"'
-_TO_SPACES = np.frombuffer(bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)), np.uint8)
-_SENTENCE_ENDS = ".!?"
-
-# A cut moves back by three bytes at most to reach the start of a character.
-_PIECE_BYTES = MAX_CHARACTERS - 3
-
 _WORDS_AT_ONCE = 5000
-_TOLERANCE = 1e-4
 
 # Letters to slip into insults, for examples of disguises.
 _STRAYS = "qxz"
 
 _FITTED = pa.schema({"landmarks": pa.list_(pa.string()), "weights": pa.list_(pa.float64()), "bias": pa.float64()})
 
-_STEM_SIZES = (5, 7)
-
-# A suspect is at least so many times as frequent in toxic documents as in clean ones.
-_LEAST_LIFT = 20
-
-# A stem explains nothing new if its documents are, on average, explained to within this share.
-_LEAST_NOVELTY = 0.03
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """A sentence's margin is ``bias`` plus, for each distinct word, its kernel with the landmarks times ``weights``.
@@ -79,7 +58,7 @@ class ToxicityModel:
         """Per text, how far its sentences rise above the bias: the highest, the second, the root mean square."""
         word_margins = WordMemo(self.word_margins)
         for texts in slices:
-            words, owners = _sentences(texts)
+            words, owners = split_sentences(texts)
             rises = np.add.reduceat(word_margins(words.vocabulary).to_numpy()[words.codes], words.offsets[:-1])
             rises = np.maximum(rises[np.lexsort((-rises, owners))], 0)
             ranks, found = np.arange(len(owners)) - np.searchsorted(owners, owners), np.zeros((len(texts), 3))
@@ -93,13 +72,6 @@ class ToxicityModel:
         return self.bias + evidence[:, 0] + self.offset + evidence[:, 1:] @ self.corrections
 
 
-class _Sentences(NamedTuple):
-    """The distinct words of each sentence, and the number of the text that each sentence is in."""
-
-    words: Words
-    texts: np.ndarray
-
-
 def train_on_documents(documents: DataFrame, labels: DataFrame, max_documents: int = 2000) -> ToxicityModel:
     """A model from documents that ``labels`` (``doc_id``, ``toxic``) marks as a whole.
 
@@ -113,21 +85,6 @@ def train_on_documents(documents: DataFrame, labels: DataFrame, max_documents: i
     return calibrate(train(label_sentences(sample)), sample)
 
 
-def label_sentences(sample: DataFrame) -> DataFrame:
-    """Labelled sentences from labelled documents; both have ``text`` and ``toxic``, without nulls.
-
-    All sentences of a clean document are clean. Most of a toxic one's are harmless too, so only
-    those with a word that explains the label are taken as toxic, and that word by itself.
-    """
-    listed = map_batches(sample, _list_sentences, "toxic int, origin long, words array<string>")
-    sentences, sizes = materialize_measured(listed, F.array(*(F.count_if(F.col("toxic") == label) for label in (0, 1))))
-    cues = F.split(F.lit("\n".join(_explaining_stems(sentences, *sizes) if all(sizes) else [])), "\n")
-    insults = F.filter("words", lambda word: F.arrays_overlap(_stems(word), cues))
-    whole = F.array(F.array_join("words", " "))
-    texts = F.when(F.col("toxic") == 0, whole).when(F.size(insults) > 0, F.concat(whole, insults))
-    return sentences.select(F.explode(texts).alias("text"), "toxic")
-
-
 def train(sentences: DataFrame, max_sentences: int = 40_000, landmarks: int = 256, cost: float = 2.0) -> ToxicityModel:
     """Fit the machine on at most ``max_sentences`` distinct sentences (``text``, ``toxic``) of each class.
 
@@ -163,7 +120,8 @@ def calibrate(model: ToxicityModel, sample: DataFrame, cost: float = 0.5) -> Tox
     if len({row.toxic for row in rows}) < 2 or not model.kernel.landmarks:
         return model
     evidence, toxic = map(np.array, zip(*rows))
-    corrections, offset = _fit_machine(evidence[:, 1:], 2.0 * toxic - 1, cost, model.bias + evidence[:, 0])
+    corrections, offset = svm.fit(evidence[:, 1:], 2.0 * toxic - 1, cost, model.bias + evidence[:, 0])
+    # More evidence must never clear a text, and a text without any must stay harmless.
     return replace(model, corrections=tuple(np.maximum(corrections, 0)), offset=min(offset, -model.bias / 2))
 
 
@@ -188,92 +146,8 @@ def _draw(labelled: DataFrame, count: int) -> DataFrame:
     return union_all(*(labelled.where(F.col("toxic") == label).orderBy(order).limit(count) for label in (0, 1)))
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of all lower-cased words, the words' offsets in them, and the texts' offsets among the words.
-
-    Three or more single letters in a row are one spaced-out word. Very long words are cut into pieces.
-    """
-    data, offsets = from_binary(pc.utf8_lower(texts))
-    tokens, text_offsets = split_words(to_binary(_TO_SPACES[data], offsets).view(pa.string()))
-    data, offsets = from_binary(tokens)
-    single = np.diff(offsets) - _ends_sentence(data, offsets) == 1
-    follows = np.zeros(len(offsets), bool)
-    follows[1:-1] = single[1:] & single[:-1]
-    follows[text_offsets] = False
-    starts = offsets[~(follows & (np.roll(follows, 1) | np.roll(follows, -1)))]
-    pieces = -(-np.diff(starts) // _PIECE_BYTES)
-    cuts = np.repeat(starts[:-1], pieces) + _PIECE_BYTES * ranges(np.zeros_like(pieces), pieces)
-    while (inside_character := data[cuts] & 0xC0 == 0x80).any():
-        cuts -= inside_character
-    cuts = np.append(cuts, len(data))
-    return data, cuts, np.searchsorted(cuts, offsets[text_offsets])
-
-
-def _ends_sentence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return np.isin(data[offsets[1:] - 1], list(_SENTENCE_ENDS.encode()))
-
-
-def _sentences(texts: pa.Array) -> _Sentences:
-    data, offsets, text_offsets = _words(texts)
-    starts = distinct(np.concatenate([text_offsets, np.flatnonzero(_ends_sentence(data, offsets)) + 1]))
-    opens = ranges(np.zeros(len(starts) - 1, int), np.diff(starts)) % SENTENCE_WORDS == 0
-    encoded = pc.ascii_rtrim(to_binary(data, offsets).view(pa.string()), _SENTENCE_ENDS).dictionary_encode()
-    uses = distinct(np.cumsum(opens) - 1 << 32 | encoded.indices.to_numpy())
-    words = Words(encoded.dictionary, uses & 0xFFFFFFFF, offsets_of(np.bincount(uses >> 32)))
-    return _Sentences(words, owners_of(np.diff(text_offsets))[opens])
-
-
-def _list_sentences(batches: Batches) -> Batches:
-    for batch in text_slices(batches):
-        words, rows = _sentences(batch["text"])
-        lists = pa.ListArray.from_arrays(words.offsets, words.vocabulary.take(words.codes))
-        # Near copies mostly share their least shingle, so that they count as one piece of evidence.
-        origins = np.array([shingles[:1].sum() for shingles in shingle_sets(batch["text"], 3)]).view(np.int64)
-        yield pa.record_batch({"toxic": batch["toxic"].take(rows), "origin": origins[rows], "words": lists})
-
-
-def _stems(word: Column) -> Column:
-    """A word, and the beginnings that it may share with its other forms, marked by a space."""
-    beginnings = (F.when(F.length(word) > size, F.concat(word.substr(1, size), F.lit(" "))) for size in _STEM_SIZES)
-    return F.array_compact(F.array(word, *beginnings))
-
-
-def _explaining_stems(sentences: DataFrame, clean: int, toxic: int, max_suspects: int = 2000) -> list[str]:
-    """Few words or stems that between them account for the toxic documents, given both classes' numbers of sentences.
-
-    Suspects occur in toxic documents almost only, and more often than chance allows. Those in the most
-    documents are taken first, and a document counts less with each one that explains it. That keeps
-    out the words that merely stand in the same documents as an insult.
-    """
-    in_toxic, in_clean = (F.collect_set(F.when(F.col("toxic") == label, F.col("origin"))) for label in (1, 0))
-    words = sentences.withColumn("word", F.explode("words")).groupBy("word")
-    uses = materialize(words.agg(in_toxic.alias("origins"), F.size(in_clean).alias("innocent")))
-    uses = uses.withColumn("stem", F.explode(_stems(F.col("word"))))
-    guilty, innocent = F.sum(F.size("origins")), F.sum("innocent")
-    share = toxic / (clean + toxic)
-    # The log-likelihood ratio against the stem being spread like the sentences.
-    surprise = sum(
-        F.zeroifnull(seen * F.log(seen / (guilty + innocent) / expected))
-        for seen, expected in ((guilty, share), (innocent, 1 - share))
-    )
-    one_sided = guilty / toxic >= _LEAST_LIFT * innocent / clean
-    weighed = uses.groupBy("stem").agg(F.when(one_sided, surprise).alias("surprise"))
-    suspects = weighed.where(F.col("surprise") >= log(clean + toxic))
-    suspects = suspects.orderBy(F.desc("surprise"), "stem").limit(max_suspects)
-    pairs = uses.join(F.broadcast(suspects), "stem").select("stem", F.explode("origins")).distinct()
-    pairs = pairs.toArrow().sort_by("stem")
-    stems, origins = (column.combine_chunks().dictionary_encode() for column in pairs.columns)
-    stem, origin = stems.indices.to_numpy(), origins.indices.to_numpy()
-    unexplained, least_gains, chosen = np.ones(len(origins.dictionary)), _LEAST_NOVELTY * np.bincount(stem), []
-    while (worthwhile := (gains := np.bincount(stem, unexplained[origin])) >= least_gains).any():
-        chosen.append(int(np.argmax(gains * worthwhile)))
-        unexplained[origin[stem == chosen[-1]]] /= 2
-        least_gains[chosen[-1]] = np.inf
-    return [stems.dictionary[code].as_py() for code in chosen]
-
-
 def _fit(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float) -> ToxicityModel:
-    words, owners = _sentences(texts)
+    words, owners = split_sentences(texts)
     chosen, common = _choose_landmarks(words, np.repeat(toxic[owners], words.sizes), landmarks)
     kernel = SubsequenceKernel(chosen)
     if not chosen:
@@ -283,24 +157,24 @@ def _fit(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float) -> Tox
     empty = [""] * (len(disguised) + int(toxic.sum()))
     texts = pa.concat_arrays([texts, pa.array(disguised + empty, texts.type)])
     toxic = np.append(toxic, np.repeat([True, False], [len(disguised), len(empty)]))
-    words, owners = _sentences(texts)
-    rows = np.repeat(owners, words.sizes)
-    features = np.zeros((len(texts), len(kernel.landmarks)), np.float32)
-    for number, likeness in enumerate(_kernel_blocks(kernel, words.vocabulary)):
-        uses = np.flatnonzero(words.codes // _WORDS_AT_ONCE == number)
-        for some in _in_parts(uses):
-            starts = run_starts(rows[some])
-            features[rows[some][starts]] += np.add.reduceat(likeness[words.codes[some] % _WORDS_AT_ONCE], starts)
+    features = _sentence_kernels(texts, kernel)
     values, vectors = np.linalg.eigh(kernel(kernel.landmarks).astype(float) ** DEGREE)
     whitening = (vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])).astype(np.float32)
-    for part in _in_parts(features):
+    for part in in_parts(features):
         part[:, : whitening.shape[1]] = part @ whitening
-    weights, bias = _fit_machine(features[:, : whitening.shape[1]], np.where(toxic, 1.0, -1.0), cost)
+    weights, bias = svm.fit(features[:, : whitening.shape[1]], np.where(toxic, 1.0, -1.0), cost)
     return ToxicityModel(kernel, whitening @ weights, bias)
 
 
-def _in_parts(rows: np.ndarray) -> list[np.ndarray]:
-    return np.split(rows, range(_WORDS_AT_ONCE, len(rows), _WORDS_AT_ONCE))
+def _sentence_kernels(texts: pa.Array, kernel: SubsequenceKernel) -> np.ndarray:
+    """One row per text and one column per landmark."""
+    words, owners = split_sentences(texts)
+    rows, sums = np.repeat(owners, words.sizes), np.zeros((len(texts), len(kernel.landmarks)), np.float32)
+    for number, likeness in enumerate(_kernel_blocks(kernel, words.vocabulary)):
+        for uses in in_parts(np.flatnonzero(words.codes // _WORDS_AT_ONCE == number)):
+            starts = run_starts(rows[uses])
+            sums[rows[uses][starts]] += np.add.reduceat(likeness[words.codes[uses] % _WORDS_AT_ONCE], starts)
+    return sums
 
 
 def _kernel_blocks(kernel: SubsequenceKernel, words: pa.Array) -> Iterator[np.ndarray]:
@@ -324,33 +198,3 @@ def _choose_landmarks(words: Words, in_toxic: np.ndarray, count: int) -> tuple[l
     confusable = np.argsort(-likeness, kind="stable")
     common = insults[: np.count_nonzero(evidence > evidence.max() / 4)]
     return insults + clean.take(confusable[: count - len(insults)]).to_pylist(), common
-
-
-def _fit_machine(
-    features: np.ndarray, signs: np.ndarray, cost: float, given: np.ndarray | float = 0.0
-) -> tuple[np.ndarray, float]:
-    """Minimise ``|w|² + cost * Σ hinge²`` by Newton steps on the support vectors (Keerthi and DeCoste, 2005).
-
-    Returns the weights and the bias of what is added to the ``given`` margins.
-    """
-    solution, targets = np.zeros(features.shape[1] + 1), signs - given
-
-    def shortfalls(weights: np.ndarray) -> np.ndarray:
-        return np.maximum(signs * (targets - features @ weights[:-1].astype(features.dtype) - weights[-1]), 0)
-
-    def loss(weights: np.ndarray) -> float:
-        return weights @ weights + cost * np.square(shortfalls(weights)).sum()
-
-    for _ in range(100):
-        curvature, pull, before = np.eye(len(solution)) / cost, np.zeros(len(solution)), loss(solution)
-        for supports in _in_parts(np.flatnonzero(shortfalls(solution))):
-            vectors = np.column_stack([features[supports], np.ones(len(supports))])
-            curvature += vectors.T @ vectors
-            pull += targets[supports] @ vectors
-        step = np.linalg.solve(curvature, pull) - solution
-        while np.abs(step).max() > _TOLERANCE and loss(solution + step) >= before:
-            step /= 2
-        if np.abs(step).max() <= _TOLERANCE:
-            break
-        solution += step
-    return solution[:-1], float(solution[-1])
