@@ -38,6 +38,7 @@ PRICES = [
     ("Luzes", "01/08/2026", "1.250,00"), ("Estorno", "01/01/2026", "-15,00"), ("Franja", "01/01/2026", "0"),
     ("Tintura", "01/01/2026", "90"), ("💈 vi", None, " 70 "), (None, "01/01/2026", "19"), (None, None, None),
 ]
+HINTS = [None, "", "Dica não gerada.", "Abra cedo.", "Abra cedo. ", "a\nb\n\nc", "a\nb\nc\nd"]
 GOALS = [
     ("6", "2026", "90000"), ("06", "2026.0", "85000.005"), ("5", "2026", "100"), ("1", "2026", "0"),
     ("3", "2026", "6200,50"), ("13", "2026", "5"), ("9.0", "2026", "7e3"), ("junho", None, "1"),
@@ -146,6 +147,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             (date(2026, 6, 15), "De anteontem", metrics, logged + timedelta(days=1)),
         ],
         "sheet_exports": sheet_exports(random),
+        "historico_empresas": [
+            (random.choice([2, 2, 3, 99]), date(2026, 6, random.randint(5, 18)), random.choice(HINTS), None, logged)
+            for _ in range(60)
+        ],
         "config_empresas": [
             (1, '{"nome_empresa": "Navalha & <Cia>", "tipo_negocio": "Salão",\n'
                 ' "foco_estrategico": "", "tom_de_voz": "\\"Leve\\""}'),

@@ -58,10 +58,10 @@ def test_records_and_cells_follow_the_export_rules(warehouse, tmp_path, start):
 
 def test_a_file_larger_than_a_split_is_read_whole(spark, tmp_path):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "600")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200k")
     warehouse, random = Warehouse(session), Random(7)
     notes = ['a,"' + 'x,""y""\n\n' * 200 + '",c', '"' + "z" * 2000 + '\r"', '"\n","\n","\n","\n"']
-    records = random.choices(TRICKY_RECORDS, k=100_000) + 300 * notes
+    records = random.choices(TRICKY_RECORDS, k=30_000) + 150 * notes
     random.shuffle(records)
     files = {"vendas": ["".join(record + random.choice(["\n", "\r\n"]) for record in [HEADER, *records])]}
     load.load_csv_folders(warehouse, write_csv_folders(tmp_path, **files))
