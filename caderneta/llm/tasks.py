@@ -9,15 +9,14 @@ from operator import itemgetter
 from pathlib import Path
 from uuid import uuid4
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caderneta.llm.arrays import run_starts
+from caderneta.llm.arrays import offsets_of, run_starts
 from caderneta.llm.columns import with_fields
 from caderneta.operators.frames import shuffle_partitions
 from caderneta.operators.lineage import scratch_folder
@@ -28,6 +27,9 @@ Batches = Iterator[pa.RecordBatch]
 # Working arrays take some tens of times the size of the text they describe.
 SLICE_BYTES = 3 << 20
 
+# By default Spark sends thousands of documents at once, and both sides keep buffers of that size.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def with_computed(
     frame: DataFrame, source: Column, compute: Callable[[Iterator[pa.Array]], Batches], schema: str
@@ -36,7 +38,7 @@ def with_computed(
 
     Only that column travels to Python, and nothing is shuffled.
     """
-    _ship_library(frame)
+    _prepare(frame.sparkSession)
 
     @F.arrow_udf(StructType.fromDDL(schema))
     def computed(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -48,7 +50,7 @@ def with_computed(
 
 def map_batches(frame: DataFrame, compute: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for functions of this library."""
-    _ship_library(frame)
+    _prepare(frame.sparkSession)
     return frame.mapInArrow(compute, schema)
 
 
@@ -107,12 +109,16 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Batches:
 
 
 def _bounded_rows(values: pa.Array) -> Iterator[slice]:
-    ends = np.cumsum(pc.binary_length(values).to_numpy())
-    return (slice(start, end) for start, end in pairwise([*run_starts(ends // SLICE_BYTES), len(ends)]))
+    offsets = offsets_of(pc.binary_length(values).to_numpy())
+    numbers = offsets[:-1] * round(offsets[-1] / SLICE_BYTES) // (offsets[-1] + 1)
+    return (slice(start, end) for start, end in pairwise([*run_starts(numbers), len(numbers)]))
 
 
-def _ship_library(frame: DataFrame) -> None:
-    _add_archive(frame.sparkSession.sparkContext, scratch_folder(frame.sparkSession))
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and limit the session's Arrow batches to a few slices unless it has a limit of its own."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 3 * SLICE_BYTES)
+    _add_archive(spark.sparkContext, scratch_folder(spark))
 
 
 @cache
