@@ -92,7 +92,8 @@ def _probes(addresses: DataFrame, depths: list[int]) -> DataFrame:
 def _sweep_join(intervals: DataFrame, probes: DataFrame) -> DataFrame:
     """The ``host`` and ``path`` of each probe that lies in an interval, with the innermost one's ``rule``."""
     events, tasks = union_all(intervals, probes), shuffle_partitions(probes)
-    sample = events.orderBy(F.xxhash64("key", "host")).limit(_SAMPLES_PER_RANGE * tasks)
+    wanted = _SAMPLES_PER_RANGE * tasks
+    sample = events.where(F.xxhash64("key", "host") % (events.count() // wanted + 1) == 0).limit(2 * wanted)
     keys = sample.select(F.substring("key", 1, _BOUND_BYTES), F.xxhash64("host")).collect()
     bounds = sorted((bytes(key), spread) for key, spread in keys)[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
