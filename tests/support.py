@@ -21,6 +21,9 @@ from caderneta.storage import Folder
 
 _ARROW_TYPES = {"STRING": pa.string(), "BIGINT": pa.int64(), "DATE": pa.date32(), "TIMESTAMP_NTZ": pa.timestamp("us")}
 
+# DuckDB's types that Spark names otherwise. Its sums of integers are wider than Spark's.
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "hugeint": "bigint", "timestamp": "timestamp_ntz"}
+
 
 def _arrow_table(schema: pa.Schema, content: Iterable[Sequence]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in content], schema)
@@ -96,7 +99,8 @@ def assert_same_rows(found: Iterable[tuple], expected: Iterable[tuple]) -> None:
 
 def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
     expected = defined(name, data_dir)
-    assert result.columns == expected.columns
+    types = (str(kind).lower() for kind in expected.types)
+    assert result.dtypes == [(column, _SPARK_TYPES.get(kind, kind)) for column, kind in zip(expected.columns, types)]
     assert_same_rows(rows(result), expected.fetchall())
 
 
