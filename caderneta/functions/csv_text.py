@@ -78,12 +78,13 @@ def header_flaw(header: Column) -> Column:
 
 def bare_record(text: Column) -> Column:
     """Text that was cut at a line feed, without the blank lines before its record and the first half of a CRLF."""
-    return F.regexp_replace(text, rf"\A{_BLANK_LINES}|\r\z", "")
+    has_margin = F.ascii(text).isin([ord(sign) for sign in "\ufeff \t\r\n"]) | text.endswith("\r")
+    return F.when(has_margin, F.regexp_replace(text, rf"\A{_BLANK_LINES}|\r\z", "")).otherwise(text)
 
 
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but spaces, tabs and line endings."""
-    return line.rlike(r"^[ \t\r\n]*+\z")
+    return F.btrim(line, F.lit(" \t\r\n")) == ""
 
 
 def has_runaway_quote(record: Column) -> Column:

@@ -85,7 +85,7 @@ def open_folder(spark: SparkSession, path: str, columns: Sequence[str]) -> CsvFo
     if summary.narrowest is None:
         raise UnusableExportError(f"{path} holds no file with a header")
 
-    data = lookup(records, headers, ["file"], "inner").where(F.col("position") != F.col("header_position"))
+    data = lookup(records, headers, ["file_key"], "inner").where(F.col("position") != F.col("header_position"))
     return CsvFolder(data, columns, [name for name in columns if summary.lowest_places[name] < 0], summary.narrowest)
 
 
@@ -114,19 +114,24 @@ def _read_records(spark: SparkSession, path: str) -> DataFrame:
         F.col("fills_schema") | (found > MAX_FIELDS), f"more than {MAX_FIELDS} fields"
     )
     return records.withColumn("found_fields", csv_text.field_count(text)).select(
-        "file", F.monotonically_increasing_id().alias("position"), text, found, flaw.alias("flaw")
+        "file",
+        F.xxhash64("file").alias("file_key"),
+        F.monotonically_increasing_id().alias("position"),
+        text,
+        found,
+        flaw.alias("flaw"),
     )
 
 
 def _headers(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per file: where its header stands, its ``expected_fields`` and the place of each column."""
-    firsts = materialize(records.groupBy("file").agg(F.min("position").alias("position")).drop("file"))
+    firsts = materialize(records.groupBy("file_key").agg(F.min("position").alias("position")).drop("file_key"))
     header = F.col("record_text")
     return (
         records.join(firsts, "position", "left_semi")
         .withColumn("names", csv_text.column_names(header))
         .select(
-            "file",
+            "file_key",
             F.col("position").alias("header_position"),
             F.col("found_fields").alias("expected_fields"),
             (csv_text.header_flaw(header) == "html").alias("is_html"),
