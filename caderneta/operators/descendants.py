@@ -12,20 +12,23 @@ from pyspark.sql import functions as F
 from caderneta.operators.frames import union_all
 from caderneta.operators.graphs import ancestor_levels, trace_roots
 from caderneta.operators.joins import lookup
-from caderneta.operators.junctions import HUB_DEGREE, PATH_COLUMNS, reached_trees
+from caderneta.operators.junctions import HUB_DEGREE, PATH_COLUMNS, reached_trees, whole_trees
 from caderneta.operators.lineage import materialize
+from caderneta.operators.meshes import MESH_DEPTH, deep_bands, trees_in_bands
 from caderneta.operators.ordering import top_rows
 from caderneta.session import run_together
 
 Levels = list[tuple[int, DataFrame]]
 
 
-def descendant_totals(edges: DataFrame, weights: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
+def descendant_totals(
+    edges: DataFrame, weights: DataFrame, hub_degree: int = HUB_DEGREE, mesh_depth: int = MESH_DEPTH
+) -> DataFrame:
     """For each parent in distinct ``(node, parent)`` edges, totals over its descendants.
 
     Returns ``node``, ``children``, ``descendants``, ``levels`` (the longest of the shortest paths
     to them) and the sum of their ``weight`` from ``weights``. Each descendant counts once, and a
-    node on a ring is not its own descendant.
+    node on a ring is not its own descendant. ``hub_degree`` and ``mesh_depth`` only affect the plan.
     """
     (levels, cut_edges), nodes = run_together(
         edges.sparkSession, lambda: _cut_into_trees(edges), lambda: _own_totals(edges, weights)
@@ -34,7 +37,7 @@ def descendant_totals(edges: DataFrame, weights: DataFrame, hub_degree: int = HU
     exits = cut_edges.select(F.col("parent").alias("node"), F.col("node").alias("junction"), _one().alias("distance"))
     folded = materialize(_fold_upward(union_all(nodes, exits), levels))
     subtrees = _with_roots(folded.where(F.isnull("junction")).drop("junction", "distance"), levels)
-    reached = reached_trees(folded.select(*PATH_COLUMNS).dropna(), subtrees, hub_degree)
+    reached = _trees_beyond(folded.select(*PATH_COLUMNS).dropna(), subtrees, hub_degree, mesh_depth)
     beyond = materialize(_totals_beyond(reached, subtrees))
 
     def total(measure: str) -> Column:
@@ -113,6 +116,20 @@ def _with_roots(nodes: DataFrame, levels: Levels) -> DataFrame:
     return materialize(climbed)
 
 
+def _trees_beyond(exits: DataFrame, subtrees: DataFrame, hub_degree: int, mesh_depth: int) -> DataFrame:
+    """The trees that each node reaches. No path leads from a deep mesh to another junction, or back."""
+    bands = deep_bands(exits, mesh_depth)
+    if bands is None:
+        return reached_trees(exits, subtrees, hub_degree)
+    others = lookup(exits, bands.toDF("junction", "band"), ["junction"], "left_anti").select(*PATH_COLUMNS)
+    shallow, deep = run_together(
+        exits.sparkSession,
+        lambda: reached_trees(materialize(others), subtrees, hub_degree),
+        lambda: trees_in_bands(exits, bands, whole_trees(subtrees)),
+    )
+    return union_all(shallow, deep)
+
+
 def _totals_beyond(reached: DataFrame, subtrees: DataFrame) -> DataFrame:
     """Per node, totals over the trees of the junctions it reaches, and its distance to its own root."""
     is_own_root, distance = F.col("junction").eqNullSafe(F.col("root")), F.col("distance")

@@ -26,17 +26,10 @@ def reached_trees(exits: DataFrame, subtrees: DataFrame, hub_degree: int = HUB_D
     ``exits`` holds the paths from each node to the junctions right below its subtree. One row with
     a null junction may stand for many trees behind hubs, but never for the node's own.
     """
-    trees = subtrees.where(F.col("depth") == 0).select(F.col("node").alias("junction"), "size", "weight", "height")
-    is_hub = F.col("degree") >= hub_degree
-    junctions, any_hub = materialize_measured(
-        exits.unpivot([], ["node", "junction"], "end", "node")
-        .groupBy("node")
-        .agg(F.count("*").alias("degree"), F.bool_or(F.col("end") == "junction").alias("is_junction"))
-        .where("is_junction"),
-        F.bool_or(is_hub),
-    )
+    trees, is_hub = whole_trees(subtrees), F.col("degree") >= hub_degree
+    junctions, any_hub = materialize_measured(junction_degrees(exits), F.bool_or(is_hub))
     bridges = lookup(exits, junctions.where(~is_hub).select("node"), ["node"], "left_semi")
-    listed = _shortest(exits, _continued(exits, _closure(bridges)))
+    listed = shortest(exits, continued(exits, closure(bridges)))
     if not any_hub:
         return lookup(listed, trees, ["junction"], "inner", costly=True)
 
@@ -44,25 +37,43 @@ def reached_trees(exits: DataFrame, subtrees: DataFrame, hub_degree: int = HUB_D
     entrances = materialize(_entrances(listed, hubs))
     behind = materialize(lookup(_behind_hubs(listed, entrances, hubs), trees, ["junction"], "inner", costly=True))
     own_roots = subtrees.join(entrances, "node", "left_semi").select("node", F.col("root").alias("junction"))
-    compared = _with_hub_distances(_shortest(listed, own_roots), entrances, behind)
+    compared = _with_hub_distances(shortest(listed, own_roots), entrances, behind)
     return union_all(
         lookup(compared.select(*PATH_COLUMNS).dropna(), trees, ["junction"], "inner"),
         _unlisted_trees(compared.where(F.isnotnull("shared")).select("node", "route", "shared.*"), entrances, behind),
     )
 
 
-def _closure(paths: DataFrame) -> DataFrame:
+def whole_trees(subtrees: DataFrame) -> DataFrame:
+    """The ``size``, ``weight`` and ``height`` of the tree that starts at each ``junction``."""
+    return subtrees.where(F.col("depth") == 0).select(F.col("node").alias("junction"), "size", "weight", "height")
+
+
+def junction_degrees(exits: DataFrame) -> DataFrame:
+    """Each junction (``node``) with its number of ways in and out as ``degree``."""
+    return (
+        exits.unpivot([], ["node", "junction"], "end", "node")
+        .groupBy("node")
+        .agg(F.count("*").alias("degree"), F.bool_or(F.col("end") == "junction").alias("is_junction"))
+        .where("is_junction")
+        .drop("is_junction")
+    )
+
+
+def closure(paths: DataFrame) -> DataFrame:
+    """The shortest way for every pair that one or more of the paths connect."""
     edges = paths.select(*PATH_COLUMNS).toDF("source", "target", "distance")
     return shortest_paths(materialize(edges)).toDF(*PATH_COLUMNS)
 
 
-def _continued(paths: DataFrame, onward: DataFrame) -> DataFrame:
+def continued(paths: DataFrame, onward: DataFrame) -> DataFrame:
     """Each path followed by each of the ``onward`` paths that start at its junction."""
     joined = lookup(paths, onward.toDF("junction", "target", "further"), ["junction"], "inner")
     return joined.select("node", "target", F.col("distance") + F.col("further")).toDF(*PATH_COLUMNS)
 
 
-def _shortest(*paths: DataFrame) -> DataFrame:
+def shortest(*paths: DataFrame) -> DataFrame:
+    """Of all paths between the same ends, the shortest."""
     return union_all(*paths).groupBy("node", "junction").agg(F.min("distance").alias("distance"))
 
 
@@ -83,7 +94,7 @@ def _behind_hubs(listed: DataFrame, entrances: DataFrame, hubs: DataFrame) -> Da
     """The shortest ``distance`` from each distinct ``route`` to each ``junction`` behind its hubs."""
     from_hubs = _at_hubs(listed, "node", hubs)
     entered = entrances.select("route").distinct().select(F.col("route").alias("node"), F.inline("route"))
-    passed = _shortest(entered, _continued(entered, _closure(_at_hubs(from_hubs, "junction", hubs))))
+    passed = shortest(entered, continued(entered, closure(_at_hubs(from_hubs, "junction", hubs))))
     return (
         lookup(from_hubs, materialize(passed.toDF("route", "node", "to_hub")), ["node"], "inner")
         .groupBy("route", "junction")

@@ -1,10 +1,13 @@
 """The graph operators against plain walks over graphs with chains, rings, hubs and shortcuts."""
 
 from collections import Counter, defaultdict
+from math import log2
 from random import Random
 from unittest.mock import patch
 
-from caderneta.operators import graphs, junctions
+from pyarrow.dataset import dataset
+
+from caderneta.operators import graphs, junctions, lineage
 from caderneta.operators.descendants import descendant_totals
 from caderneta.operators.lineage import materialize
 from tests.support import assert_same_rows, frame, rows
@@ -89,6 +92,36 @@ def test_any_number_of_hubs_is_shared_instead_of_listed(spark):
     assert max(written) <= 2 * len(edges)
 
 
+def ladder(nodes: list[int]) -> set[tuple[int, int]]:
+    """Each node has the two before it as parents."""
+    return set(zip(nodes[1:], nodes)) | set(zip(nodes[2:], nodes))
+
+
+def test_a_deep_mesh_takes_logarithmically_many_rows_per_node(spark):
+    written, scratch_path = [], lineage.scratch_path
+
+    def recording(session, label):
+        path = scratch_path(session, label)
+        written.append(path)
+        return path
+
+    with patch.object(lineage, "scratch_path", recording):
+        shuffled = Random(6).sample(range(500, 1000), 500)
+        assert_totals_equal_a_search(spark, ladder(list(range(500))) | ladder(shuffled))
+    assert max(dataset(path).count_rows() for path in written) <= 1000 * log2(1000)
+
+
+def test_deep_meshes_stay_exact_with_rings_shortcuts_and_side_branches(spark):
+    random, edges = Random(7), tangle(7, extra_edges=6)
+    for base in range(1000, 2000, 100):
+        nodes = random.sample(range(base, base + 100), 60)
+        for place in range(4, 60):
+            edges |= {(nodes[place], parent) for parent in random.choices(nodes[place - 4 : place], k=3)}
+        edges |= {(nodes[place], nodes[place + 2]) for place in random.sample(range(58), 3)}
+        edges |= {(nodes[50], nodes[10]), (nodes[30], 501), (random.randrange(480), nodes[20])}
+    assert_totals_equal_a_search(spark, edges | ladder([*range(850, 890), 850, 851]), mesh_depth=2)
+
+
 def test_components_are_named_by_their_lowest_node(either_spark):
     edges, neighbours = {(max(edge), min(edge)) for edge in tangle(3, extra_edges=1)}, defaultdict(set)
     for one, other in edges:
