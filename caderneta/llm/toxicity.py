@@ -37,6 +37,7 @@ _STRAYS = "qxz"
 
 _FITTED = pa.schema({"landmarks": pa.list_(pa.string()), "weights": pa.list_(pa.float64()), "bias": pa.float64()})
 
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A sentence's margin is ``bias`` plus, for each distinct word, its kernel with the landmarks times ``weights``.
