@@ -46,6 +46,30 @@ def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]
     return keys[starts], *(np.add.reduceat(column[order], starts) for column in columns)
 
 
+def row_keys(columns: np.ndarray) -> np.ndarray:
+    """One key per row of 64-bit columns. Keys compare as the rows do, with their values taken as unsigned."""
+    keys = np.zeros(columns.shape[1], np.int64)
+    for column in columns:
+        column, wide = column.copy(), column >> 24 != 0
+        ranks = np.unique(column[wide].view(np.uint64), return_inverse=True)[1]
+        column[wide] = 0
+        column[wide] = column.max(initial=0) + 1 + ranks
+        span = int(column.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * span >> 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * span + column
+    return keys
+
+
+def sum_by_row(columns: np.ndarray, width: int) -> np.ndarray:
+    """The distinct rows of the first ``width`` columns in the order of ``row_keys``, with the sums of the others."""
+    keys = row_keys(columns[:width]) if width > 1 else columns[0].view(np.uint64)
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    sums = np.add.reduceat(columns[width:].take(order, axis=1), starts, axis=1)
+    return np.vstack([columns[:width].take(order[starts], axis=1), sums])
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit integers in which every bit depends on all others (the SplitMix64 finaliser)."""
     values = values.astype(np.uint64, copy=False)

@@ -7,39 +7,58 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from caderneta.llm.arrays import run_starts, sum_by_key
+from caderneta.llm.arrays import run_starts, sum_by_row
 from caderneta.llm.tasks import Batches
 
 SCHEMA = "shard long, block binary"
 
 _MERGE_ROWS = 500_000
 
+# Codes for a wide value, such as a hash: the next in the block's list of them, or the one before it again.
+_NEXT_WIDE, _SAME_WIDE, _MARKS = range(3)
+
 
 def deal(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """One block per shard, with its rows of the columns in their given order."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    shards, rows = shards[order], np.stack([column[order] for column in columns], axis=1).astype("<i8", copy=False)
+    shards, columns = shards[order], np.stack([column[order] for column in columns]).astype("<i8", copy=False)
     starts, compressor = run_starts(shards), zstandard.ZstdCompressor(level=1)
-    blocks = [_compress(rows[start:end], compressor) for start, end in pairwise([*starts, len(shards)])]
+    blocks = [_compress(columns[:, start:end], compressor) for start, end in pairwise([*starts, len(shards)])]
     return pa.record_batch({"shard": shards[starts].astype(np.int64), "block": pa.array(blocks, pa.binary())})
 
 
-def _compress(rows: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Bytes of the same column and significance are alike, so each such plane is coded by itself."""
-    stream, parts = compressor.compressobj(rows.nbytes), []
-    for plane in rows.view(np.uint8).T.copy():
+def _compress(columns: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+    """Bytes of the same column and significance are alike, so each such plane is coded by itself.
+
+    Wide values would spoil the planes of the small ones around them, and follow in a list of their own.
+    """
+    values = columns.ravel()
+    wide = np.flatnonzero((values >= 1 << 30) | (values < -1 << 30))
+    listed = wide[run_starts(values[wide])]
+    codes = values.astype("<i4")
+    codes += np.int32(_MARKS) * (codes >= 0)
+    codes[wide], codes[listed] = _SAME_WIDE, _NEXT_WIDE
+    planes = codes.view(np.uint8).reshape(*columns.shape, 4).transpose(0, 2, 1).copy().reshape(-1, columns.shape[1])
+    stream, parts = compressor.compressobj(codes.nbytes + 8 * len(listed)), []
+    for plane in (*planes, values[listed].tobytes()):
         parts += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return bytes([rows.shape[1]]) + b"".join(parts) + stream.flush()
+    return np.array(columns.shape, "<u4").tobytes() + b"".join(parts) + stream.flush()
 
 
 def read(batches: Batches) -> Iterator[np.ndarray]:
     """The columns of each block, as the rows of an array."""
     decompressor = zstandard.ZstdDecompressor()
-    for batch in batches:
-        for value in batch["block"]:
-            block = value.as_py()
-            planes = np.frombuffer(decompressor.decompress(block[1:]), np.uint8).reshape(8 * block[0], -1)
-            yield planes.T.copy().view("<i8").T
+    return (_decompress(value.as_py(), decompressor) for batch in batches for value in batch["block"])
+
+
+def _decompress(block: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
+    (width, rows), content = np.frombuffer(block, "<u4", 2).tolist(), decompressor.decompress(block[8:])
+    planes = np.frombuffer(content, np.uint8, 4 * width * rows).reshape(width, 4, rows)
+    codes = planes.transpose(0, 2, 1).copy().view("<i4").ravel()
+    values = (codes - np.int32(_MARKS) * (codes >= 0)).astype(np.int64)
+    wide = np.flatnonzero((codes == _NEXT_WIDE) | (codes == _SAME_WIDE))
+    values[wide] = np.frombuffer(content[planes.size :], "<i8")[np.cumsum(codes[wide] == _NEXT_WIDE) - 1]
+    return values.reshape(width, rows)
 
 
 def joined(parts: Iterator[np.ndarray], rows: int = _MERGE_ROWS) -> Iterator[np.ndarray]:
@@ -55,11 +74,11 @@ def joined(parts: Iterator[np.ndarray], rows: int = _MERGE_ROWS) -> Iterator[np.
         yield np.hstack(waiting)
 
 
-def summed(parts: Iterator[np.ndarray], max_keys: float = float("inf")) -> Iterator[np.ndarray]:
-    """The other columns totalled by the first, in its order. Totals are handed on when they reach ``max_keys``."""
+def summed(parts: Iterator[np.ndarray], max_keys: float = float("inf"), width: int = 1) -> Iterator[np.ndarray]:
+    """The other columns totalled by the first ``width``, in their order. Totals are handed on at ``max_keys``."""
     totals: list[np.ndarray] = []
     for part in joined(parts):
-        totals = [np.stack(sum_by_key(*np.hstack([*totals, part])))]
+        totals = [sum_by_row(np.hstack([*totals, part]), width)]
         if totals[0].shape[1] >= max_keys:
             yield totals.pop()
     yield from totals

@@ -1,8 +1,8 @@
 """Scoring texts with a smoothed trigram model of the whole corpus, stored as shards of an Elias-Fano trie.
 
 Tokens are the words between ASCII white space, with A-Z lowered, and one end token per text. They
-are known by their 64-bit hashes. N-grams are made of symbols: a frequent token has its own, and
-rare ones share symbols within which their exact counts tell them apart, as in a class-based model.
+are known by their 64-bit hashes. N-grams are made of symbols, and every token has its own: a frequent
+one goes by its rank, which is shorter to send, and any other by its hash.
 Every n-gram is counted and none is pruned.
 
 The model grows with the corpus and never comes together in one place. A context belongs to one
@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caderneta.llm import blocks, ngram_trie
-from caderneta.llm.arrays import offsets_of, ranges, scramble, sum_by_key
+from caderneta.llm.arrays import offsets_of, ranges, run_starts, scramble, sum_by_key, sum_by_row
 from caderneta.llm.columns import text_or_empty
-from caderneta.llm.ngram_trie import SYMBOL_BITS, SYMBOL_MASK, Smoothing, Trie
+from caderneta.llm.ngram_trie import Smoothing, Trie, is_rare
 from caderneta.llm.tasks import Batches, map_batches, map_groups, runs, text_slices
 from caderneta.llm.words import Words
 from caderneta.operators.frames import shuffle_partitions, union_all
@@ -35,7 +35,8 @@ from caderneta.storage import Folder
 # Added to the count of every token, and of the unknown one.
 PRIOR_COUNT = 0.5
 
-_END = 0
+# The end token's hash, which must not look like a rank.
+_END = -1
 
 # Log probabilities are added as whole multiples of this, so that their order does not matter.
 _LOG_UNIT = 2.0**-16
@@ -43,33 +44,38 @@ _LOG_UNIT = 2.0**-16
 # What a task totals in memory before it hands it on.
 _TASK_KEYS = 1_000_000
 
-# Pairs travel with the triples, and this bit sorts their keys last.
-_PAIR_MARK = 1 << 3 * SYMBOL_BITS
-
 
 @dataclass(frozen=True)
 class Symbols:
-    """What every task knows of the vocabulary. Its size is bounded by the 2 ** 20 symbols."""
+    """What every task knows of the vocabulary: the frequent tokens. The last range of shards is for all others."""
 
     frequent: np.ndarray
     frequent_symbols: np.ndarray
     masses: np.ndarray
+    total_mass: float
     first_shards: np.ndarray
     shard_counts: np.ndarray
 
     def of(self, tokens: np.ndarray) -> np.ndarray:
-        """Each token's symbol: its rank if it is frequent, else one of the shared ones after those."""
-        own = len(self.frequent)
-        symbols = own + tokens % (len(self.masses) - own)
-        if own:
-            places = np.minimum(np.searchsorted(self.frequent, tokens), own - 1)
-            symbols = np.where(self.frequent[places] == tokens, self.frequent_symbols[places], symbols)
-        return symbols
-
-    def shard(self, keys: np.ndarray) -> np.ndarray:
-        """The shard of two-symbol keys. A very frequent first symbol has several, and the second picks among them."""
-        first = keys >> SYMBOL_BITS
-        return self.first_shards[first] + (scramble(keys & SYMBOL_MASK) >> 33).view(np.int64) % self.shard_counts[first]
+        """Each token's symbol: its rank if it is frequent, else its hash."""
+        if not len(self.frequent):
+            return tokens
+        places = np.minimum(np.searchsorted(self.frequent, tokens), len(self.frequent) - 1)
+        return np.where(self.frequent[places] == tokens, self.frequent_symbols[places], tokens)
+
+    def shards(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first shard of each symbol and how many it has. Only a very frequent one has several."""
+        rare = is_rare(symbols, len(self.frequent))
+        places = np.where(rare, len(self.frequent), symbols)
+        firsts, counts = self.first_shards[places], self.shard_counts[places]
+        firsts[rare] += _pick(symbols[rare], self.shard_counts[-1])
+        counts[rare] = 1
+        return firsts, counts
+
+    def shard(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The shard of two symbols: the second picks among those of the first."""
+        firsts, counts = self.shards(first)
+        return firsts + _pick(second, counts)
 
 
 @dataclass(frozen=True)
@@ -91,10 +97,10 @@ class LanguageModel:
         # N tokens have fewer than sqrt(2 N) different counts.
         spectrum = counts.groupBy("count").agg(F.count("*")).toArrow().sort_by([("count", "descending")])
         uses, tokens = (column.to_numpy() for column in spectrum.columns)
-        rare = np.cumsum(tokens) > own_symbols
-        shared = int(np.clip(tokens[rare].sum(), 1, SYMBOL_MASK + 1 - own_symbols))
-        symbols = spark.sparkContext.broadcast(_symbols(counts, int(uses[rare].max(initial=0)), shared, shard_tokens))
-        return cls(root.absolute_path(), counts, int(uses @ tokens), int(tokens.sum()), symbols)
+        rare, train_tokens, distinct_tokens = np.cumsum(tokens) > own_symbols, int(uses @ tokens), int(tokens.sum())
+        frequent = counts.where(F.col("count") > int(uses[rare].max(initial=0)))
+        symbols = spark.sparkContext.broadcast(_symbols(frequent, train_tokens, distinct_tokens, shard_tokens))
+        return cls(root.absolute_path(), counts, train_tokens, distinct_tokens, symbols)
 
 
 def train(
@@ -107,8 +113,9 @@ def train(
     """Count every whole ``text`` and write the model to a new shared ``folder``, by default a scratch one.
 
     A null text counts as an empty one, and repeated rows count each time. Up to ``own_symbols`` tokens
-    have a symbol to themselves. Building a shard takes about 200 bytes for each of its ``shard_tokens``;
-    raise that as far as memory allows on a large corpus, since fewer shards mean fuller blocks.
+    are ranked in a broadcast table, which saves shuffling and leaves the counts as they are. The memory for
+    building a shard grows with ``shard_tokens``; raise that as far as memory allows on a large corpus,
+    since fewer shards mean fuller blocks.
     """
     spark, texts = documents.sparkSession, documents.select(text_or_empty())
     folder = folder or scratch_path(spark, "language-model")
@@ -122,6 +129,7 @@ def train(
             map_batches(texts, partial(_count_windows, symbols=symbols, order=order), blocks.SCHEMA) for order in (2, 3)
         )
         pairs = map_groups(pairs, "shard", partial(_share_pairs, symbols=symbols), blocks.SCHEMA)
+        pairs, triples = pairs.withColumn("is_pair", F.lit(True)), triples.withColumn("is_pair", F.lit(False))
         shards = spark.range(int((symbols.value.first_shards + symbols.value.shard_counts).max())).toDF("shard")
         build = partial(_build_shard, symbols=symbols, smoothing=smoothing, folder=model.folder)
         built = map_groups(union_all(pairs, triples, shards), "shard", build, "shard long, ngrams long, bytes long")
@@ -139,7 +147,7 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty())
     texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
     with releasing_shuffles(documents.sparkSession):
-        schema = "doc_id long, key long, n_tokens long, frequent_log double, symbol_log double, rare array<long>"
+        schema = "doc_id long, key long, n_tokens long, frequent_log double, rare array<long>"
         described = materialize(map_batches(texts, partial(_describe, symbols=model.symbols), schema))
         # Means per token stay the same when a repeated row is counted several times.
         rare = lookup(described.select("key", F.explode("rare").alias("token")), model.counts, ["token"])
@@ -150,33 +158,35 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
         described = materialize(described.withColumn("rare", F.size("rare")).join(rare, "key", "left"))
         in_context = materialize(_window_means(texts, model))
     tokens, counts_log = F.col("n_tokens"), F.col("frequent_log") + F.zeroifnull(F.col("rare") * F.col("rare_log"))
-    total = model.train_tokens + PRIOR_COUNT * (model.distinct_tokens + 1)
+    base_score = counts_log - tokens * log10(model.symbols.value.total_mass)
     return described.join(in_context, "key").select(
         "doc_id",
         tokens,
         (tokens - F.zeroifnull(F.round(F.col("rare") * F.col("unknown")).cast("long"))).alias("n_known"),
-        (counts_log - tokens * log10(total)).alias("base_score"),
-        (tokens * F.col("window_log") + counts_log - F.col("symbol_log")).alias("score"),
+        base_score.alias("base_score"),
+        (base_score + tokens * F.col("window_log")).alias("score"),
     )
 
 
-def _symbols(counts: DataFrame, rare_up_to: int, shared: int, shard_tokens: int) -> Symbols:
-    own = counts.where(F.col("count") > rare_up_to).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
-    classes = counts.where(F.col("count") <= rare_up_to).groupBy(F.pmod("token", F.lit(shared)))
-    number, uses, tokens = (column.to_numpy() for column in classes.agg(F.sum("count"), F.count("*")).toArrow().columns)
-    uses = np.concatenate([own["count"].to_numpy(), np.bincount(number, uses, shared).astype(np.int64)])
-    # Each shared symbol also stands for one unknown token.
-    members = np.concatenate([np.ones(len(own)), np.bincount(number, tokens, shared) + 1])
-    order = np.argsort(own["token"].to_numpy())
+def _symbols(frequent: DataFrame, train_tokens: int, distinct_tokens: int, shard_tokens: int) -> Symbols:
+    own = frequent.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    uses, order = own["count"].to_numpy(), np.argsort(own["token"].to_numpy())
+    firsts = np.append(offsets_of(uses)[:-1] // shard_tokens, np.ceil(uses.sum() / shard_tokens))
+    counts = np.append(np.rint(uses / shard_tokens), np.ceil((train_tokens - uses.sum()) / shard_tokens))
     return Symbols(
         own["token"].to_numpy()[order],
         order.astype(np.int32),
-        uses + PRIOR_COUNT * members,
-        (offsets_of(uses)[:-1] // shard_tokens).astype(np.int32),
-        np.maximum(np.rint(uses / shard_tokens), 1).astype(np.int32),
+        uses + PRIOR_COUNT,
+        train_tokens + PRIOR_COUNT * (distinct_tokens + 1),
+        firsts.astype(np.int32),
+        np.maximum(counts, 1).astype(np.int32),
     )
 
 
+def _pick(symbols: np.ndarray, choices: np.ndarray) -> np.ndarray:
+    return (scramble(symbols) >> 33).view(np.int64) % choices
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct tokens, the texts as indexes into them, and the texts' offsets."""
     words = Words.of(pc.ascii_lower(texts))
@@ -185,12 +195,12 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _windows(texts: pa.Array, symbols: Symbols) -> tuple[np.ndarray, np.ndarray]:
-    """A ``last, earlier, next`` key per token, and the texts' offsets. End tokens stand in before a text's start."""
+    """Columns of ``last, earlier, next`` symbols, and the texts' offsets. End tokens stand before a text's start."""
     tokens, codes, offsets = _tokens(texts)
     following = symbols.of(tokens)[codes]
     last, earlier = np.roll(following, 1), np.roll(following, 2)
     earlier[offsets[:-1]] = following[-1]
-    return (last << SYMBOL_BITS | earlier) << SYMBOL_BITS | following, offsets
+    return np.stack([last, earlier, following]), offsets
 
 
 def _count_tokens(batches: Batches) -> Batches:
@@ -201,18 +211,23 @@ def _count_tokens(batches: Batches) -> Batches:
 
 def _count_windows(batches: Batches, symbols: Broadcast, order: int) -> Batches:
     for batch in text_slices(batches):
-        keys, _ = _windows(batch["text"], symbols.value)
-        keys, counts = np.unique(keys if order == 3 else ngram_trie.shortened(keys), return_counts=True)
-        yield blocks.deal(symbols.value.shard(keys >> (order - 2) * SYMBOL_BITS), keys, counts)
+        (last, earlier, following), _ = _windows(batch["text"], symbols.value)
+        ngrams = (last, earlier, following) if order == 3 else (following, last)
+        counted = sum_by_row(np.stack([*ngrams, np.ones_like(last)]), order)
+        yield blocks.deal(symbols.value.shard(*counted[:2]), *counted)
 
 
 def _share_pairs(_: int, batches: Batches, symbols: Broadcast) -> Batches:
-    """Total the pairs and send them to every shard of their first word, where triples back off to them."""
-    for keys, counts in blocks.summed(blocks.read(batches)):
-        word = keys >> SYMBOL_BITS
-        copies = symbols.value.shard_counts[word]
-        shards = ranges(symbols.value.first_shards[word], copies)
-        yield blocks.deal(shards, np.repeat(keys | _PAIR_MARK, copies), np.repeat(counts, copies))
+    """Total the pairs and send them to every shard of their first word, where triples back off to them.
+
+    All pairs that end in one rare token meet here, so their sum is its count, which they take along.
+    """
+    for following, last, counts in blocks.summed(blocks.read(batches), width=2):
+        starts = run_starts(following)
+        uses = np.repeat(np.add.reduceat(counts, starts), np.diff(starts, append=len(counts)))
+        uses *= is_rare(following, len(symbols.value.frequent))
+        firsts, copies = symbols.value.shards(last)
+        yield blocks.deal(ranges(firsts, copies), *(np.repeat(one, copies) for one in (last, following, counts, uses)))
 
 
 def _shard_file(folder: str, shard: int) -> str:
@@ -220,35 +235,41 @@ def _shard_file(folder: str, shard: int) -> str:
 
 
 def _build_shard(shard: int, batches: Batches, symbols: Broadcast, smoothing: Smoothing, folder: str) -> Batches:
-    filled = (batch.drop_null() for batch in batches)
-    keys, counts = next(blocks.summed(blocks.read(filled)), np.zeros((2, 0), np.int64))
-    cut, masses = np.searchsorted(keys, _PAIR_MARK), symbols.value.masses
-    pairs, triples = (keys[cut:] - _PAIR_MARK, counts[cut:]), (keys[:cut], counts[:cut])
-    levels = ngram_trie.build(pairs, triples, masses / masses.sum(), smoothing)
+    pair_batches = []
+
+    def triple_batches() -> Batches:
+        for batch in batches:
+            pair_batches.append(batch.filter(batch["is_pair"]))
+            yield batch.filter(pc.invert(batch["is_pair"]))
+
+    nothing, total = np.zeros((4, 0), np.int64), symbols.value.total_mass
+    triples = next(blocks.summed(blocks.read(triple_batches()), width=3), nothing)
+    *pairs, uses = sum_by_row(np.hstack([nothing, *blocks.read(pair_batches)]), 2)
+    levels = ngram_trie.build((*pairs, (uses + PRIOR_COUNT) / total), triples, symbols.value.masses / total, smoothing)
     ngram_trie.save(levels, _shard_file(folder, shard))
-    yield pa.record_batch({"shard": [shard], "ngrams": [len(keys)], "bytes": [levels.nbytes]})
+    yield pa.record_batch({"shard": [shard], "ngrams": [len(uses) + triples.shape[1]], "bytes": [levels.nbytes]})
 
 
 def _describe(batches: Batches, symbols: Broadcast) -> Batches:
-    """Per text: the summed log counts of its frequent tokens and of all its symbols, and its other tokens."""
+    """Per text: the summed log counts of its frequent tokens, and its other tokens."""
+    logs = np.append(np.log10(symbols.value.masses), 0)
     for batch in text_slices(batches):
         tokens, codes, offsets = _tokens(batch["text"])
-        symbol = symbols.value.of(tokens)
-        logs, rare = np.log10(symbols.value.masses[symbol])[codes], (symbol >= len(symbols.value.frequent))[codes]
+        symbol = symbols.value.of(tokens)[codes]
+        rare = is_rare(symbol, len(symbols.value.frequent))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "key": batch["key"],
                 "n_tokens": np.diff(offsets),
-                "frequent_log": np.add.reduceat(logs * ~rare, offsets[:-1]),
-                "symbol_log": np.add.reduceat(logs, offsets[:-1]),
+                "frequent_log": np.add.reduceat(logs[np.where(rare, -1, symbol)], offsets[:-1]),
                 "rare": pa.ListArray.from_arrays(offsets_of(rare)[offsets], tokens[codes[rare]]),
             }
         )
 
 
 def _window_means(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per ``key``, the mean log probability of its symbols in their contexts."""
+    """Per ``key``, the mean of what their contexts add to the log probabilities of its tokens."""
     questions = map_batches(texts, partial(_ask, symbols=model.symbols), blocks.SCHEMA)
     # Any task can map any shard, so Spark is free to divide the questions to a very popular one.
     spread = questions.hint("rebalance", shuffle_partitions(texts), F.col("shard")).sortWithinPartitions("shard")
@@ -260,23 +281,22 @@ def _ask(batches: Batches, symbols: Broadcast) -> Batches:
     for batch in text_slices(batches):
         windows, offsets = _windows(batch["text"], symbols.value)
         owners = np.repeat(batch["key"].to_numpy(), np.diff(offsets))
-        yield blocks.deal(symbols.value.shard(windows >> SYMBOL_BITS), windows, owners)
+        yield blocks.deal(symbols.value.shard(*windows[:2]), *windows, owners)
 
 
 def _answer(batches: Batches, symbols: Broadcast, folder: str, buckets: int) -> Batches:
-    unigrams = symbols.value.masses / symbols.value.masses.sum()
+    unigrams = symbols.value.masses / symbols.value.total_mass
 
     def by_text() -> Iterator[np.ndarray]:
         for shard, questions in runs(batches, "shard"):
-            trie = Trie(_shard_file(folder, shard))
-            for windows, owners in blocks.joined(blocks.read(questions), 100_000):
-                asked, places = np.unique(windows, return_inverse=True)
-                units = np.rint(-trie.log_probabilities(asked, unigrams) / _LOG_UNIT).astype(np.int64)
-                yield np.stack(sum_by_key(owners, units[places], np.ones_like(owners)))
+            trie = Trie(_shard_file(folder, shard), unigrams)
+            for asked in blocks.joined(blocks.read(questions), 100_000):
+                units, owners = np.rint(trie.log_gains(asked[:3]) / _LOG_UNIT).astype(np.int64), asked[3]
+                yield np.stack(sum_by_key(owners, units, np.ones_like(owners)))
 
     return (blocks.deal(totals[0] % buckets, *totals) for totals in blocks.summed(by_text(), _TASK_KEYS))
 
 
 def _average(_: int, batches: Batches) -> Batches:
     for keys, units, tokens in blocks.summed(blocks.read(batches)):
-        yield pa.record_batch({"key": keys, "window_log": -_LOG_UNIT * units / tokens})
+        yield pa.record_batch({"key": keys, "window_log": _LOG_UNIT * units / tokens})

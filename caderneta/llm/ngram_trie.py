@@ -7,6 +7,9 @@ For a window ``earlier, last, next`` of symbols, contexts are stored from their
 
 A level holds one monotone sequence of pointers, one of symbols, and a byte per node that names one
 of 256 quantised log values. The file is mapped into memory and queried without being decoded.
+
+Tokens arrive as 64-bit symbols: the rank of a frequent one, or the hash of a rare one. A shard lists
+the rare tokens that it holds and numbers them after the frequent ones, so no two share a node.
 """
 
 from dataclasses import dataclass
@@ -17,10 +20,11 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
 from caderneta.llm import elias_fano
-from caderneta.llm.arrays import offsets_of, owners_of, run_starts
+from caderneta.llm.arrays import distinct, offsets_of, owners_of, row_keys, run_starts
 
-SYMBOL_BITS = 20
-SYMBOL_MASK = (1 << SYMBOL_BITS) - 1
+# A node's key is its parent's number followed by its token's, both counted within the shard.
+_NUMBER_BITS = 32
+_NUMBER_MASK = (1 << _NUMBER_BITS) - 1
 
 _LEVELS = ("words", "pairs", "contexts", "triples")
 _PARTS = ("pointers", "symbols", "codes", "codebook")
@@ -34,48 +38,69 @@ class Smoothing:
     strength: float = 20.0
 
 
-def shortened(keys: np.ndarray) -> np.ndarray:
-    """The ``last, next`` keys for ``last, earlier, next`` keys."""
-    return keys >> 2 * SYMBOL_BITS << SYMBOL_BITS | keys & SYMBOL_MASK
+def is_rare(symbols: np.ndarray, frequent: int) -> np.ndarray:
+    """Which symbols are hashes, and not the ranks of so many frequent tokens."""
+    return symbols.view(np.uint64) >= frequent
+
+
+def _numbered(symbols: np.ndarray, frequent: int, rare: np.ndarray) -> np.ndarray:
+    """The symbols' numbers in a shard with these ``rare`` tokens. One that it lacks gets a number no node has."""
+    numbers, asked = symbols.copy(), np.flatnonzero(is_rare(symbols, frequent))
+    hashes = symbols[asked].view(np.uint64)
+    places = np.searchsorted(rare, hashes)
+    if len(rare):
+        places[rare.take(places, mode="clip") != hashes] = len(rare)
+    numbers[asked] = frequent + places
+    return numbers
 
 
 def build(
     pairs: tuple[np.ndarray, ...], triples: tuple[np.ndarray, ...], unigrams: np.ndarray, smoothing: Smoothing
 ) -> pa.RecordBatch:
-    """The levels for sorted keys and counts of ``last, next`` pairs and ``last, earlier, next`` triples.
+    """The levels for sorted ``last, next, count, unigram`` pairs and ``last, earlier, next, count`` triples.
 
-    ``pairs`` is complete for each of its last words, and ``triples`` for each of its contexts.
+    ``pairs`` is complete for each of its last words, and ``triples`` for each of its contexts. ``unigrams``
+    has the probabilities of the frequent tokens, and a pair brings that of its next token if that is rare.
     """
-    (pair_keys, pair_counts), (triple_keys, triple_counts) = pairs, triples
-    words, word_backoffs, pair_parents, pair_odds = _smooth(
-        pair_keys, pair_counts, unigrams[pair_keys & SYMBOL_MASK], smoothing
-    )
-    contexts, context_backoffs, triple_parents, triple_odds = _smooth(
-        triple_keys, triple_counts, pair_odds[np.searchsorted(pair_keys, shortened(triple_keys))], smoothing
+    (*pairs, pair_counts, pair_unigrams), (*triples, triple_counts), frequent = pairs, triples, len(unigrams)
+    rare = distinct(np.concatenate([one[is_rare(one, frequent)] for one in (*pairs, triples[1])]).view(np.uint64))
+    pair_last, pair_next, last, earlier, following = (_numbered(one, frequent, rare) for one in (*pairs, *triples))
+    unigrams = np.concatenate([unigrams, np.ones(len(rare))])
+    unigrams[pair_next[pair_next >= frequent]] = pair_unigrams[pair_next >= frequent]
+
+    pair_keys, context_keys = pair_last << _NUMBER_BITS | pair_next, last << _NUMBER_BITS | earlier
+    contexts = context_keys[run_starts(context_keys)]
+    triple_keys = np.searchsorted(contexts, context_keys) << _NUMBER_BITS | following
+    words, word_backoffs, pair_parents, pair_odds = _smooth(pair_keys, pair_counts, unigrams[pair_next], smoothing)
+    _, context_backoffs, triple_parents, triple_odds = _smooth(
+        triple_keys, triple_counts, pair_odds[np.searchsorted(pair_keys, last << _NUMBER_BITS | following)], smoothing
     )
+    del pair_last, pair_next, last, earlier, following, context_keys
     parts = [
         *_encode_level(1, np.zeros(len(words), int), words, word_backoffs),
         *_encode_level(len(words), pair_parents, pair_keys, pair_odds),
-        *_encode_level(len(words), np.searchsorted(words, contexts >> SYMBOL_BITS), contexts, context_backoffs),
+        *_encode_level(len(words), np.searchsorted(words, contexts >> _NUMBER_BITS), contexts, context_backoffs),
         *_encode_level(len(contexts), triple_parents, triple_keys, triple_odds),
+        rare,
+        unigrams[frequent:].astype(np.float32),
     ]
-    names = [f"{level}.{part}" for level in _LEVELS for part in _PARTS]
+    names = [*(f"{level}.{part}" for level in _LEVELS for part in _PARTS), "rare.tokens", "rare.unigrams"]
     return pa.record_batch([pa.LargeListArray.from_arrays([0, len(part)], part) for part in parts], names)
 
 
 def _smooth(keys: np.ndarray, counts: np.ndarray, shorter: np.ndarray, smoothing: Smoothing) -> tuple[np.ndarray, ...]:
     """The distinct contexts and their back-off weights; each n-gram's context number and probability."""
-    starts = run_starts(keys >> SYMBOL_BITS)
+    starts = run_starts(keys >> _NUMBER_BITS)
     kinds = np.diff(starts, append=len(keys))
     totals, parents = np.add.reduceat(counts, starts) + smoothing.strength, owners_of(kinds)
     backoffs = (smoothing.strength + smoothing.discount * kinds) / totals
     probabilities = (counts - smoothing.discount) / totals[parents] + backoffs[parents] * shorter
-    return keys[starts] >> SYMBOL_BITS, backoffs, parents, probabilities
+    return keys[starts] >> _NUMBER_BITS, backoffs, parents, probabilities
 
 
 def _encode_level(parent_count: int, parents: np.ndarray, keys: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
     """Each parent's symbols continue from the last value of the parent before, so the whole level ascends."""
-    symbols, firsts = (keys & SYMBOL_MASK) + 1, run_starts(parents)
+    symbols, firsts = (keys & _NUMBER_MASK) + 1, run_starts(parents)
     gaps = np.diff(symbols, prepend=0)
     gaps[firsts] = symbols[firsts]
     pointers = offsets_of(np.bincount(parents, minlength=parent_count))
@@ -124,20 +149,30 @@ class _Level:
 class Trie:
     """A saved shard. It is mapped from a mounted file system, and read whole from any other store."""
 
-    def __init__(self, uri: str):
+    def __init__(self, uri: str, unigrams: np.ndarray):
         files, path = _locate(uri)
         with files.open_input_file(path) as source:
             levels = pa.ipc.open_file(source).get_batch(0)
         self._words, self._pairs, self._contexts, self._triples = (
             _Level(*(levels[f"{level}.{part}"].values.to_numpy() for part in _PARTS)) for level in _LEVELS
         )
-
-    def log_probabilities(self, keys: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
-        """The log10 probability of the next symbol for ``last, earlier, next`` keys, backing off as far as needed."""
-        following = keys & SYMBOL_MASK
-        word, word_backoff = self._words.find(np.zeros(len(keys), int), keys >> 2 * SYMBOL_BITS)
-        context, context_backoff = self._contexts.find(word, keys >> SYMBOL_BITS & SYMBOL_MASK)
+        self._frequent, self._rare = len(unigrams), levels["rare.tokens"].values.to_numpy()
+        self._unigrams = np.concatenate([unigrams, levels["rare.unigrams"].values.to_numpy(), [1]])
+
+    def log_gains(self, windows: np.ndarray) -> np.ndarray:
+        """For ``last, earlier, next`` symbols: what the context adds to the next one's log10 probability.
+
+        Backing off all the way adds only the weights, so the shard need not know a token that it has no pair for.
+        """
+        numbers = np.stack([_numbered(symbols, self._frequent, self._rare) for symbols in windows])
+        keys, places = np.unique(row_keys(numbers), return_inverse=True)
+        asked = np.empty(len(keys), int)
+        asked[places] = np.arange(len(places))
+        last, earlier, following = numbers.take(asked, axis=1)
+        word, word_backoff = self._words.find(np.zeros(len(keys), int), last)
+        context, context_backoff = self._contexts.find(word, earlier)
         triple, by_triple = self._triples.find(context, following)
         pair, by_pair = self._pairs.find(np.where(triple < 0, word, -1), following)
-        shorter = np.where(pair < 0, word_backoff + np.log10(unigrams[following]), by_pair)
-        return np.where(triple < 0, context_backoff + shorter, by_triple)
+        alone = np.log10(self._unigrams[following])
+        shorter = np.where(pair < 0, word_backoff, by_pair - alone)
+        return np.where(triple < 0, context_backoff + shorter, by_triple - alone)[places]

@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings, strategies
 
-from caderneta.llm import elias_fano, language_model
+from caderneta.llm import blocks, elias_fano, language_model
+from caderneta.llm.arrays import sum_by_row
 from caderneta.llm.ngram_trie import Smoothing
 from tests.llm.corpus import ODD_ROWS, documents, plain_words, prose
 from tests.support import in_order, rows
 
 NUMBERS = strategies.integers(0, 50) | strategies.integers(0, 5000) | strategies.integers(0, 2**50)
+SYMBOLS = strategies.sampled_from([-1, 0, 1, 2, 2**24 - 1, 2**30 - 1, 2**30]) | strategies.integers(-(2**63), 2**63 - 1)
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -70,7 +72,7 @@ def test_scores_equal_the_plain_model_however_it_is_sharded(spark, tmp_path):
         assert ours[4] == pytest.approx(theirs[4], abs=0.02 + 0.003 * ours[1])
 
 
-def test_shared_symbols_keep_counts_exact_and_word_order_helps_on_unseen_texts(shuffling_spark):
+def test_rare_tokens_keep_counts_exact_and_word_order_helps_on_unseen_texts(shuffling_spark):
     random = Random(2)
     phrases = [prose(random, 5) for _ in range(60)]
     content = [(n, " ".join(random.choices(phrases, k=12)) + f" own{n}") for n in range(120)]
@@ -80,6 +82,29 @@ def test_shared_symbols_keep_counts_exact_and_word_order_helps_on_unseen_texts(s
         assert ours[:4] == pytest.approx(theirs[:4]) and ours[3] < ours[4] < 0
 
 
+@pytest.mark.parametrize("own_symbols", [0, 50])
+def test_scores_equal_the_plain_model_when_the_vocabulary_exceeds_the_broadcast_table(spark, own_symbols):
+    random = Random(3)
+    phrases = [f"of the rare{n} next{n % 70} " + prose(random, 3) for n in range(200)]
+    content = [(n, " ".join(random.choices(phrases, k=12)) + f" own{n} of the") for n in range(120)]
+    model = language_model.train(documents(spark, content[:100]), own_symbols=own_symbols, shard_tokens=500)
+    assert model.distinct_tokens > 5 * own_symbols
+    found = rows(language_model.score(documents(spark, content), model))
+    for ours, theirs in zip(found, scored_plainly(content[:100], content), strict=True):
+        assert ours[:4] == pytest.approx(theirs[:4])
+        assert ours[4] == pytest.approx(theirs[4], abs=0.02 + 0.003 * ours[1])
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(strategies.lists(strategies.tuples(*[SYMBOLS] * 3), min_size=1, max_size=50))
+def test_rows_of_ranks_and_hashes_are_sent_and_counted_without_loss(windows):
+    columns = np.array([(*window, 1) for window in windows + windows[::2]]).T
+    [received] = blocks.read([blocks.deal(np.zeros(columns.shape[1], int), *columns)])
+    assert received.tolist() == columns.tolist()
+    counted = [[*window, count] for window, count in Counter(windows + windows[::2]).items()]
+    assert sum_by_row(received, 3).T.tolist() == sorted(counted, key=lambda row: [value % 2**64 for value in row])
+
+
 def test_empty_tables(spark):
     model = language_model.train(documents(spark, []))
     assert rows(language_model.score(documents(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0, 0)]
