@@ -50,15 +50,30 @@ _PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
     r"(?:[\s\S]{0,20000}?-----END [A-Z ]{0,40}-----|[A-Za-z0-9+/=\r\n]*+)"
 )
-_ASSIGNED_VALUE = (
-    rf"""(?<=[=:"']|[=:] )(?<=(?i:{"|".join(SECRET_WORDS)})["']? ?[=:] ?["']?)[^\s"',;]{{6,}}+"""
-)
-_URL_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{1,40}:)[^\s/@]++(?=@)"
+_ASSIGNED_VALUE = r"""[^\s"',;]{6,}+"""
+_URL_PASSWORD = r"[^\s/@]++(?=@)"
 _LONG_TOKEN = (
-    rf"(?={_TOKEN_SIGN}{{16}})(?=[A-Za-z_+/-]*+[0-9]|.[a-z_+/-]*+[A-Z])"
+    rf"(?<!{_TOKEN_SIGN})(?={_TOKEN_SIGN}{{16}})(?=[A-Za-z_+/-]*+[0-9]|.[a-z_+/-]*+[A-Z])"
     rf"(?:eyJ[\w-]++\.[\w-]++\.)?{_TOKEN_SIGN}++(?:==?+(?![\w\"']))?"
 )
-CANDIDATE = f"(?<!{_TOKEN_SIGN})(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
+
+# A head leads up to a value and may have any length. A keyword can end the candidate before, which may
+# also have taken the sign. A value can stand on a later line, unless that line is a setting itself.
+_KEYWORD = f"(?i:{'|'.join(SECRET_WORDS)})"
+_SETTING_HEAD = (
+    rf"""(?:(?<=\w)(?=["']?\s*+[=:])(?<={_KEYWORD})["']?\s*+[=:]|\G(?<={_KEYWORD}[=:]))"""
+    r"""(?:[ \t]*+(?!\s)|\s++(?!["']?[\w.-]++["']?[ \t]*+[=:]))["']?"""
+)
+# A user name can hold a candidate of its own. The head is then the rest of the name after that one.
+_USER_SIGN = rf"""(?!{_LONG_TOKEN}|["'=](?<={_KEYWORD}.))[^\s:/@]"""
+_URL_HEAD = rf"""(?::(?!{_LONG_TOKEN})//(?:{_USER_SIGN})*+|\G(?!\A)(?:(?!["',;]){_USER_SIGN})*+):(?={_URL_PASSWORD})"""
+
+# The empty groups tell which kind of head was matched.
+CANDIDATE = (
+    rf"((?:\G|(?!\w))(?:{_URL_HEAD}(?<url>)|{_SETTING_HEAD}(?<setting>))|(?<!{_TOKEN_SIGN}))"
+    rf"({_PRIVATE_KEY}|\k<url>{_URL_PASSWORD}|\k<setting>{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
+)
+_HEAD_GROUP, _VALUE_GROUP = 1, 4
 
 # Neighbouring words are looked for within so many characters on the same line.
 _REACH = 40
@@ -141,22 +156,34 @@ def _or_empty(name: str) -> Column:
 def _with_candidates(documents: DataFrame) -> tuple[DataFrame, str]:
     """Add a working column that holds the candidates ``found`` in the text and the ``gaps`` around them."""
     text = _or_empty("text")
-    frame, values = with_step(documents, F.regexp_extract_all(text, F.lit(CANDIDATE), 0))
-    frame, gaps = with_step(frame, F.when(F.size(values) > 0, F.split(text, CANDIDATE)).otherwise(F.array(text)))
+    frame, values = with_step(documents, F.regexp_extract_all(text, F.lit(CANDIDATE), _VALUE_GROUP))
+    any_found, all_heads = F.size(values) > 0, F.regexp_extract_all(text, F.lit(CANDIDATE), _HEAD_GROUP)
+    frame, heads = with_step(frame, F.when(any_found, all_heads).otherwise(F.col(values)))
+    frame, unmatched = with_step(frame, F.when(any_found, F.split(text, CANDIDATE)).otherwise(F.array(text)))
+    frame, gaps = with_step(frame, F.zip_with(unmatched, heads, lambda gap, head: F.concat_ws("", gap, head)))
     strides = F.transform(values, lambda value, place: F.length(F.get(gaps, place)) + F.length(value))
 
     def describe(end: Column, place: Column) -> Column:
-        value = F.get(values, place)
+        value, following = F.get(values, place), F.get(gaps, place + 1)
+        before = F.concat(F.get(unmatched, place), _shortened(F.get(heads, place), following))
         return F.struct(
             (end - F.length(value)).alias("start"),
             value.alias("value"),
-            F.substring_index(F.right(F.get(gaps, place), F.lit(_REACH)), "\n", -1).alias("before"),
-            F.substring_index(F.left(F.get(gaps, place + 1), F.lit(_REACH)), "\n", 1).alias("after"),
+            F.substring_index(F.right(before, F.lit(_REACH)), "\n", -1).alias("before"),
+            F.substring_index(F.left(following, F.lit(_REACH)), "\n", 1).alias("after"),
         )
 
     found = F.transform(_running_totals(strides), describe)
     frame, split = with_step(frame, F.struct(found.alias("found"), F.col(gaps).alias("gaps")))
-    return frame.drop(values, gaps), split
+    return frame.drop(values, heads, unmatched, gaps), split
+
+
+def _shortened(head: Column, after_value: Column) -> Column:
+    """A head as the forest sees it: neither padding nor a long user name pushes the keyword or ``://`` out of reach."""
+    in_url = F.concat(F.lit("://"), F.right(F.regexp_replace(head, "^://", ""), F.lit(_REACH - len("://"))))
+    return F.when(head.endswith(":") & after_value.startswith("@"), in_url).otherwise(
+        F.regexp_replace(head, r"\s++", " ")
+    )
 
 
 def _running_totals(numbers: Column) -> Column:
@@ -191,7 +218,7 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> Col
     ]
     of_path = [path.rlike(_SAMPLE_PATH), path.rlike(_SETTINGS_PATH)]
     of_neighbours = [
-        before.rlike(rf"{any_of(SECRET_WORDS)}\W*+(?:\w++\W*+)?$|://\S+:$"),
+        before.rlike(rf"{any_of(SECRET_WORDS)}\W*+(?:\w++\W*+)?$|://\S*:$"),
         before.rlike(rf"(?<![A-Za-z]){any_of(HARMLESS_WORDS)}\W*+$"),
         before.rlike(r"""[=:] ?["']?$"""),
         F.concat(before, F.lit(" "), after).rlike(rf"(?<![\w.@-]){any_of(STAND_IN_WORDS)}(?![\w.])"),
