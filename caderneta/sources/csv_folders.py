@@ -3,13 +3,16 @@
 Spark's CSV reader goes through every file once, whatever its size, and finds the records. They are
 written to scratch space as they stand in the file, because their text is needed to tell broken
 quoting and to report a rejected record. Headers, kept rows and rejects all come from that table.
-Every file has its own header, so files may order and spell their columns differently.
+Every file has its own header, so files may order and spell their columns differently. Records may
+have any width; a folder is read again if one of them does not suit the reader's settings.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -18,13 +21,11 @@ from caderneta.operators.frames import select_once
 from caderneta.operators.joins import lookup
 from caderneta.operators.lineage import materialize, materialize_measured
 
-# A file with a wider record fails the load.
-MAX_FIELDS = 500
+# The reader hands over the text of each record that has fewer or more fields than its schema.
+_UNLIKELY_WIDTH = 501
 
-# The reader hands over the text of each record that does not fill the schema, so that has a column to spare.
-_SCHEMA = StructType(
-    [StructField(name, StringType()) for name in [*(f"cell_{place}" for place in range(MAX_FIELDS + 1)), "written"]]
-)
+# The parser reserves room for a number of fields in advance. This is Spark's default.
+_USUAL_ROOM = 20_480
 
 _READER_OPTIONS = {
     "multiLine": True,
@@ -69,8 +70,7 @@ def open_folder(spark: SparkSession, path: str, columns: Sequence[str]) -> CsvFo
     Fails if a file is an HTML page, if no file has a header, or if a quote is not properly closed
     and so would swallow the records after it.
     """
-    flawed = F.when(F.isnotnull("flaw"), F.struct("file", "position", "flaw", F.left("record_text", F.lit(80))))
-    records, first_flawed = materialize_measured(_read_records(spark, path), F.min(flawed))
+    records, first_unclosed = _stored_records(spark, path)
     summary = F.struct(
         F.bool_or("is_html").alias("any_html"),
         F.min("expected_fields").alias("narrowest"),
@@ -79,9 +79,9 @@ def open_folder(spark: SparkSession, path: str, columns: Sequence[str]) -> CsvFo
     headers, summary = materialize_measured(_headers(records, columns), summary)
     if summary.any_html:
         raise UnusableExportError(f"{path} holds an HTML page in place of CSV")
-    if first_flawed:
-        file, _, flaw, start = first_flawed
-        raise UnusableExportError(f"{file} has {flaw} in the record that starts with {start!r}")
+    if first_unclosed:
+        file, _, start = first_unclosed
+        raise UnusableExportError(f"{file} has an unclosed quote in the record that starts with {start!r}")
     if summary.narrowest is None:
         raise UnusableExportError(f"{path} holds no file with a header")
 
@@ -100,26 +100,53 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
 
 
-def _read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every non-blank record with its ``file``, a ``position`` that ascends within it, its width and its ``flaw``."""
-    parsed = _reader(spark).schema(_SCHEMA).options(**_READER_OPTIONS).csv(path)
-    text, found = F.col("record_text"), F.col("found_fields")
+def _stored_records(spark: SparkSession, path: str) -> tuple[DataFrame, Row | None]:
+    """All records in scratch space, and the file, position and start of the first with an unclosed quote."""
+    unclosed = F.when(F.col("is_unclosed"), F.struct("file", "position", F.left("record_text", F.lit(80))))
+    measure = F.struct(F.min(unclosed).alias("unclosed"), F.bool_or("fills_schema").alias("lacks_text"))
+    width, room = _UNLIKELY_WIDTH, _USUAL_ROOM
+    while True:
+        try:
+            records, seen = materialize_measured(_read_records(spark, path, width, room), measure)
+        except (Py4JJavaError, PySparkException) as error:
+            if f"out of bounds for length {room}" not in str(error):
+                raise
+            room *= 8
+            continue
+        if not seen.lacks_text:
+            return records, seen.unclosed
+        width = _unused_width(records, width)
+
+
+def _unused_width(records: DataFrame, used: int) -> int:
+    """The least number of fields above ``used`` that no record has."""
+    widths = records.select(F.greatest("found_fields", F.lit(used)).alias("width"))
+    return widths.select((F.col("width") + 1).alias("width")).subtract(widths).agg(F.min("width")).first()[0]
+
+
+def _read_records(spark: SparkSession, path: str, width: int, room: int) -> DataFrame:
+    """Every non-blank record with its ``file``, a ``position`` that ascends within it and its number of fields.
+
+    One of exactly ``width`` fields ``fills_schema`` and lacks its text. One of more than ``room`` fails the read.
+    """
+    names = [*(f"cell_{place}" for place in range(width)), "written"]
+    schema = StructType([StructField(name, StringType()) for name in names])
+    parsed = _reader(spark).schema(schema).options(**_READER_OPTIONS, maxColumns=room).csv(path)
+    text = F.col("record_text")
     records = select_once(
         parsed,
         F.col("_metadata.file_path").alias("file"),
         F.coalesce(csv_text.bare_record(F.col("written")), "cell_0", F.lit(",")).alias("record_text"),
         F.isnull("written").alias("fills_schema"),
     ).where(~csv_text.is_blank(text) | F.col("fills_schema"))
-    flaw = F.when(csv_text.has_runaway_quote(text), "an unclosed quote").when(
-        F.col("fills_schema") | (found > MAX_FIELDS), f"more than {MAX_FIELDS} fields"
-    )
-    return records.withColumn("found_fields", csv_text.field_count(text)).select(
+    return records.select(
         "file",
         F.xxhash64("file").alias("file_key"),
         F.monotonically_increasing_id().alias("position"),
         text,
-        found,
-        flaw.alias("flaw"),
+        csv_text.field_count(text).alias("found_fields"),
+        "fills_schema",
+        csv_text.has_runaway_quote(text).alias("is_unclosed"),
     )
 
 

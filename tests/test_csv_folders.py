@@ -8,7 +8,7 @@ import pytest
 from caderneta import alerts
 from caderneta.functions.csv_text import MISSING_VALUE_TOKENS
 from caderneta.plans import load
-from caderneta.sources import csv_folders, exports
+from caderneta.sources import exports
 from caderneta.sources.csv_folders import UnusableExportError
 from caderneta.sources.tables import RAW_TABLES, TAB_COLUMNS
 from caderneta.sources.warehouse import Warehouse
@@ -85,11 +85,20 @@ def test_sloppy_quotes_within_a_line_are_read_as_in_a_sheet_export(spark, wareho
     assert rows(warehouse.read("raw_vendas")) == rows(from_export) == [("8", '"corte" ', "88"), ("9", 'a"b"c', "99")]
 
 
-@pytest.mark.parametrize("surplus", [1, 2])
-def test_an_absurdly_wide_record_fails_the_load(spark, tmp_path, surplus):
-    folders = write_csv_folders(tmp_path, vendas=[f"{HEADER}\n" + "," * (csv_folders.MAX_FIELDS + surplus - 1)])
-    with pytest.raises(UnusableExportError, match="more than 500 fields"):
-        csv_folders.open_folder(spark, folders["vendas"], TAB_COLUMNS["vendas"])
+@pytest.mark.parametrize("widths", [[502], [501, 502, 503, 505], [501, 20_481, 200_000]], ids=str)
+def test_a_record_of_any_width_is_rejected_and_the_others_are_loaded(warehouse, tmp_path, widths):
+    wide = [start + "," * (width - 1) for width in widths for start in ("", '"a,\n""b"')]
+    files = {"vendas": ["\n".join([HEADER, "1,2,3", *wide, "4,5,6"]), f"{HEADER}\n7,8,9"]}
+    load.load_csv_folders(warehouse, write_csv_folders(tmp_path, **files))
+    assert rows(warehouse.read("raw_vendas")) == [("1", "2", "3"), ("4", "5", "6"), ("7", "8", "9")]
+    rejected = [(3, width, record) for width, record in zip(sorted(2 * widths), wide)]
+    assert_same_rows(rows(warehouse.read("rejected_vendas").drop("file")), rejected)
+
+
+def test_a_header_may_have_any_width(warehouse, tmp_path):
+    text = "".join(f"extra{place}," for place in range(498)) + HEADER + "\n" + "," * 498 + "1,2,3"
+    load.load_csv_folders(warehouse, write_csv_folders(tmp_path, vendas=[text]))
+    assert rows(warehouse.read("raw_vendas")) == [("1", "2", "3")]
 
 
 def test_a_carriage_return_that_ends_the_last_cell_survives(warehouse, tmp_path):
