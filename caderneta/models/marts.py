@@ -15,7 +15,7 @@ from caderneta.functions.columns import most_common
 from caderneta.functions.dates import age_in, day_period, days_before, weekday_name
 from caderneta.functions.money import money, money_sum, ratio
 from caderneta.operators.frames import select_once, union_all
-from caderneta.operators.joins import lookup, pair_up
+from caderneta.operators.joins import lookup_totals, pair_up
 
 PROFILE_COLUMNS = ("cliente_id", "nome", "bairro", "data_nascimento")
 
@@ -56,7 +56,7 @@ def dashboard(clients: DataFrame, priced_sales: DataFrame, report_date: date) ->
 def dashboard_from_totals(clients: DataFrame, totals: DataFrame, report_date: date) -> DataFrame:
     """``dashboard`` for sales that have been reduced to ``phone_totals``."""
     key = [*business_key(clients), "cliente_id"]
-    return dashboard_on(lookup(client_profiles(clients), totals, key, costly=True), report_date)
+    return dashboard_on(lookup_totals(client_profiles(clients), totals, key), report_date)
 
 
 def dashboard_on(profiles: DataFrame, report_date: date, *further: str) -> DataFrame:
@@ -108,7 +108,7 @@ def referrers(clients: DataFrame, client_mart: DataFrame) -> DataFrame:
     )
     values = client_mart.groupBy(*key).agg(F.count("*").alias("profiles"), F.sum("total_gasto_ltv").alias("spend"))
     totals = (
-        lookup(referrals, values, key, costly=True)
+        lookup_totals(referrals, values, key)
         .groupBy(*referrer)
         .agg(
             F.zeroifnull(F.sum(registrations * F.col("profiles"))).alias("total_indicados"),

@@ -1,13 +1,15 @@
 """Joins that broadcast only after a size check and otherwise spread hot keys over many tasks."""
 
 from collections.abc import Sequence
+from functools import reduce
 from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caderneta.functions.columns import number_array
-from caderneta.operators.frames import shuffle_partitions
+from caderneta.operators.frames import shuffle_partitions, union_all
 from caderneta.operators.lineage import materialize, materialize_measured
 
 # A key is hot, and cut into slices, if it has more rows than a quarter of an average shuffle partition.
@@ -99,6 +101,17 @@ def lookup(
     return salted_join(facts, dimension, on, key_slices(facts, on), how, condition)
 
 
+def lookup_totals(facts: DataFrame, totals: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` of costly facts in totals that are grouped by the key.
+
+    Facts with a null key match nothing and pass the join by. Salting for their sake would shuffle the totals twice.
+    """
+    if fits_broadcast(totals) or fits_broadcast(facts):
+        return lookup(facts, totals, on)
+    facts, lacks_key = materialize(facts), reduce(or_, map(F.isnull, on))
+    return union_all(lookup(facts.where(~lacks_key), totals, on), facts.where(lacks_key))
+
+
 def pair_up(
     left: DataFrame, right: DataFrame, on: Sequence[str], costly: bool = False, per_piece: int = ROWS_PER_PIECE
 ) -> DataFrame:

@@ -15,7 +15,11 @@ from caderneta.storage import Folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Parquet's second version stores ascending numbers and times as differences, and texts without a repeated start.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_scope_is_compact: ContextVar[bool] = ContextVar("scope_is_compact", default=False)
 
 
 @cache
@@ -39,17 +43,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession, compact: bool = False) -> Iterator[None]:
     """Remove the intermediate tables of a block when it ends, so that a long job does not pile them up.
 
-    Frames that read them must not be used after the block.
+    Frames that read them must not be used after the block. With ``compact`` they are compressed
+    like published tables, which pays where they are copies of a whole input.
     """
     with Folder(spark.sparkContext, scratch_folder(spark)).temporary_folder("scope") as folder:
-        outer = _scope_folder.set(folder)
+        outer, outer_is_compact = _scope_folder.set(folder), _scope_is_compact.set(compact)
         try:
             yield
         finally:
             _scope_folder.reset(outer)
+            _scope_is_compact.reset(outer_is_compact)
 
 
 @contextmanager
@@ -74,7 +80,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "step")
-    frame.write.parquet(path)
+    frame.write.options(**COMPACT_PARQUET if _scope_is_compact.get() else {}).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -72,7 +72,7 @@ def build(
     def publish(name: str) -> DataFrame:
         table = warehouse.table(name)
         if not table.is_from(batch):
-            with scratch_scope(warehouse.spark):
+            with scratch_scope(warehouse.spark, compact=True):
                 table.replace_groups(definitions[name](), books.businesses, batch)
         return of_businesses(table.read(), books.businesses)
 

@@ -29,7 +29,7 @@ def load_csv_folders(warehouse: Warehouse, folders: Mapping[str, str], require_c
     lacks a column which the models need, unless ``require_columns`` makes that an error.
     """
     spark = warehouse.spark
-    with alerts.on_failure(warehouse, "load"), scratch_scope(spark):
+    with alerts.on_failure(warehouse, "load"), scratch_scope(spark, compact=True):
         history.create_if_missing(warehouse)
         batch = fingerprint(spark, [folders[tab] for tab in TAB_COLUMNS])
         pending = [tab for tab in TAB_COLUMNS if not warehouse.table(_rejected_table(tab)).is_from(batch)]

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from caderneta.functions.dates import is_among
 from caderneta.operators.frames import empty_frame, union_all
 from caderneta.operators.joins import lookup
-from caderneta.operators.lineage import scratch_path
+from caderneta.operators.lineage import COMPACT_PARQUET, scratch_path
 from caderneta.storage import Folder
 
 # The writes of a partition, or of a table without partitions, are merged when they are more than this.
@@ -235,7 +235,7 @@ class Table:
 
     def _write(self, current: Manifest, rows: DataFrame) -> list[str]:
         folder = f"{_WRITE}=v{current.version + 1:010d}-{uuid4().hex[:8]}"
-        rows.write.parquet(f"{self._folder.path}/{folder}", partitionBy=current.partition_by)
+        rows.write.options(**COMPACT_PARQUET).parquet(f"{self._folder.path}/{folder}", partitionBy=current.partition_by)
         if current.partition_by is None:
             return [folder]
         return [f"{folder}/{name}" for name in self._folder.names(f"{folder}/{current.partition_by}=*")]

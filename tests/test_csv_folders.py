@@ -1,15 +1,17 @@
 """Loading folders of CSV files. The damaged files here are made up for the tests."""
 
+import gzip
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from caderneta import alerts
 from caderneta.functions.csv_text import MISSING_VALUE_TOKENS
 from caderneta.plans import load
 from caderneta.sources import exports
-from caderneta.sources.csv_folders import UnusableExportError
+from caderneta.sources.csv_folders import UnusableExportError, open_folder
 from caderneta.sources.tables import RAW_TABLES, TAB_COLUMNS
 from caderneta.sources.warehouse import Warehouse
 from tests import made_up
@@ -95,6 +97,24 @@ def test_a_record_of_any_width_is_rejected_and_the_others_are_loaded(warehouse,
     assert_same_rows(rows(warehouse.read("rejected_vendas").drop("file")), rejected)
 
 
+def test_a_load_keeps_its_copies_of_a_zipped_export_compressed(warehouse, tmp_path, monkeypatch):
+    def codecs(table) -> set[str]:
+        footers = [pq.read_metadata(file) for file in table.inputFiles()]
+        return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+    def recording(*arguments):
+        folder = open_folder(*arguments)
+        in_scratch.update(codecs(folder.records))
+        return folder
+
+    text, folders, in_scratch = "\n".join([HEADER, *TRICKY_RECORDS]), write_csv_folders(tmp_path), set()
+    Path(folders["vendas"], "zipped.csv.gz").write_bytes(gzip.compress(text.encode()))
+    monkeypatch.setattr(load, "open_folder", recording)
+    load.load_csv_folders(warehouse, folders)
+    assert_loaded_as_read_plainly(warehouse, {"vendas": [text]})
+    assert in_scratch == codecs(warehouse.read("raw_vendas")) == {"ZSTD"}
+
+
 def test_a_header_may_have_any_width(warehouse, tmp_path):
     text = "".join(f"extra{place}," for place in range(498)) + HEADER + "\n" + "," * 498 + "1,2,3"
     load.load_csv_folders(warehouse, write_csv_folders(tmp_path, vendas=[text]))

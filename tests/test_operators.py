@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from caderneta.operators import baskets, lineage
 from caderneta.operators.frames import fill_calendar, repeat_rows
-from caderneta.operators.joins import lookup, pair_up
+from caderneta.operators.joins import lookup, lookup_totals, pair_up
 from caderneta.operators.ordering import number_rows, running_total, top_rows, with_previous
 from caderneta.operators.similarity import nearest_names
 from caderneta.operators.timelines import close_followers, events_after, validity_periods
@@ -49,6 +49,14 @@ def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(shuffling_spark):
     assert largest_partition_share(lookup(facts, dimension, ["key"], "inner")) < 0.6
 
 
+def test_null_keys_do_not_cost_the_totals_a_second_shuffle(shuffling_spark):
+    facts = shuffling_spark.range(600).selectExpr("IF(id % 2 = 0, id, NULL) AS key", "id AS fact")
+    totals = shuffling_spark.range(900).groupBy((F.col("id") % 400).alias("key")).count()
+    found = lookup_totals(facts, totals, ["key"])
+    assert plan_of(found).count("Exchange hashpartitioning") == 2
+    assert rows(found) == rows(facts.join(totals, "key", "left"))
+
+
 def test_pair_up_equals_a_plain_join_with_a_hot_key_on_both_sides(shuffling_spark):
     left = skewed(shuffling_spark, 150, "left")
     right = skewed(shuffling_spark, 120, "right").withColumn("right", F.col("right") % 2).coalesce(1)

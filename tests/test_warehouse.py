@@ -129,6 +129,13 @@ def test_random_upserts_and_repeats_behave_like_a_dictionary(spark, warehouse, m
         assert_same_rows(rows(table.read()), [(*key, value) for key, value in expected.items()])
 
 
+def test_ascending_numbers_and_times_take_under_a_byte_a_row(spark, warehouse):
+    time = "CAST(timestamp_seconds(7 * id) AS TIMESTAMP_NTZ) AS time"
+    numbered = spark.range(0, 100_000, numPartitions=1).selectExpr("id", time)
+    assert warehouse.table("t").replace(numbered).intersect(numbered).count() == 100_000
+    assert sum(file.stat().st_size for file in Path(warehouse.root).rglob("*.parquet")) < 100_000
+
+
 def test_tables_can_be_queried_by_name_in_a_catalog_database(spark, tmp_path, pairs):
     table = Warehouse(spark, str(tmp_path), database="salon").table("t")
     table.replace(pairs((1, "old")))
