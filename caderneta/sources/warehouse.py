@@ -22,13 +22,16 @@ from pyspark.sql.types import StructType
 
 from caderneta.functions.dates import is_among
 from caderneta.operators.frames import empty_frame, union_all
-from caderneta.operators.joins import lookup
+from caderneta.operators.joins import fits_broadcast, lookup
 from caderneta.operators.lineage import COMPACT_PARQUET, scratch_path
 from caderneta.storage import Folder
 
 # The writes of a partition, or of a table without partitions, are merged when they are more than this.
 COMPACT_AFTER = 16
 
+# Spark cannot divide what one task sends to another, so the rows of a partition are sent in this many slices.
+WRITE_SLICES = 8
+
 _WRITE, _DELETED = "_write", "_deleted"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -235,6 +238,8 @@ class Table:
 
     def _write(self, current: Manifest, rows: DataFrame) -> list[str]:
         folder = f"{_WRITE}=v{current.version + 1:010d}-{uuid4().hex[:8]}"
+        if current.partition_by and not fits_broadcast(rows):
+            rows = _in_even_tasks(rows, current.partition_by)
         rows.write.options(**COMPACT_PARQUET).parquet(f"{self._folder.path}/{folder}", partitionBy=current.partition_by)
         if current.partition_by is None:
             return [folder]
@@ -250,6 +255,13 @@ class Table:
         self.register()
 
 
+def _in_even_tasks(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Deal rows out to tasks of the session's advisory size, since a task sorts all it writes by partition."""
+    hashable = [rows[f"`{name}`"] for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*hashable), WRITE_SLICES))
+    return sliced.hint("rebalance", partition_by, "_slice").drop("_slice")
+
+
 def _manifest_name(version: int) -> str:
     return f"_manifest-{version:010d}.json"
 

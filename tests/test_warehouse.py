@@ -93,6 +93,18 @@ def test_replacing_partitions_touches_no_other_file(spark, warehouse):
     assert len(before & set(table.read().inputFiles())) == 2
 
 
+def test_no_task_sorts_a_whole_input_split_to_write_it_by_month(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    one_split = session.range(0, 100_000, numPartitions=1).selectExpr("id", "DATE '2026-05-01' AS month", "map(1, 2) m")
+    published = Warehouse(session).table("t", partition_by="month").replace(one_split)
+    assert rows(published, "id", "month") == [(number, MAY) for number in range(100_000)]
+    assert max(pq.read_metadata(file).num_rows for file in published.inputFiles()) < 30_000
+
+
 def test_only_partitions_with_many_writes_are_compacted(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "COMPACT_AFTER", 2)
     table = warehouse.table("t", keys=["month"], partition_by="month")
