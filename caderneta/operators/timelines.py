@@ -2,7 +2,7 @@
 
 A window over one key would put a shared phone's whole history into one task. These operators first
 reduce the rows to one per key and second (or per longer slot) and then cut the timeline into
-blocks, so the clock bounds the size of every window partition.
+blocks, so the clock bounds what an input partition adds to a window partition.
 """
 
 from collections.abc import Sequence
@@ -10,20 +10,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caderneta.functions.dates import DAY_SECONDS, epoch_seconds
+from caderneta.functions.dates import epoch_seconds
 from caderneta.operators.frames import repeat_rows, union_all
 
 _EARLIER = (Window.unboundedPreceding, -1)
+_BLOCK_SECONDS = 3600
 
 
 def close_followers(events: DataFrame, keys: Sequence[str], time: str, seconds: int) -> DataFrame:
     """The events at most ``seconds`` after the previous one of their key, with ``seconds_after``."""
-    second, block_seconds = epoch_seconds(time), max(DAY_SECONDS, seconds)
+    second, block_seconds = epoch_seconds(time), max(_BLOCK_SECONDS, seconds)
     own_block = F.floor(second / block_seconds)
     follows, repeats = F.col("gap") <= seconds, F.col("events") - 1
     instants = (
-        events.groupBy(*keys, time)
-        .agg(F.count("*").alias("events"))
+        _counted_copies(events.select(time, *keys), "events")
         # An instant near the end of its block is also lent to the next one, as a possible predecessor.
         .withColumn("block", F.explode(F.sequence(own_block, F.floor((second + seconds) / block_seconds))))
         .withColumn("gap", second - F.lag(second).over(Window.partitionBy(*keys, "block").orderBy(time)))
@@ -36,6 +36,21 @@ def close_followers(events: DataFrame, keys: Sequence[str], time: str, seconds:
     return repeat_rows(instants.select(*keys, time, F.inline(first_and_repeats)), "followers")
 
 
+def _counted_copies(rows: DataFrame, name: str) -> DataFrame:
+    """The distinct rows of each input partition, with their number of copies there as ``name``.
+
+    ``groupBy`` would hold all distinct rows of an input split in memory, and nearly all are distinct.
+    Here they are counted after the shuffle, in which the input partition divides a mass of copies.
+    """
+    copies = Window.partitionBy(*rows.columns, "_source").orderBy("_source")
+    return (
+        rows.withColumn("_source", F.spark_partition_id())
+        .withColumns({name: F.row_number().over(copies).cast("long"), "_next": F.lead("_source").over(copies)})
+        .where(F.isnull("_next"))
+        .select(*rows.columns, name)
+    )
+
+
 def validity_periods(states: DataFrame, key: str, time: str, state: str) -> DataFrame:
     """Runs of equal ``state`` in rows that are unique per key and second.
 

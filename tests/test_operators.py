@@ -3,7 +3,7 @@
 from collections import Counter
 from datetime import date, datetime, timedelta
 from functools import cache
-from itertools import accumulate, combinations, groupby
+from itertools import accumulate, combinations, groupby, pairwise
 from pathlib import Path
 from random import Random
 from unittest.mock import Mock
@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caderneta.operators import baskets, lineage
-from caderneta.operators.frames import fill_calendar, repeat_rows
+from caderneta.operators.frames import fill_calendar, repeat_rows, union_all
 from caderneta.operators.joins import lookup, lookup_totals, pair_up
 from caderneta.operators.ordering import number_rows, running_total, top_rows, with_previous
 from caderneta.operators.similarity import nearest_names
@@ -131,6 +131,15 @@ def test_close_followers_are_found_across_midnight(spark):
     ]
 
 
+def test_close_followers_count_copies_from_all_input_partitions(shuffling_spark):
+    seconds = Random(9).choices(range(-7200, 7200, 61), k=400)
+    parts = [[(1, MIDNIGHT + timedelta(seconds=s)) for s in seconds[start::3]] for start in range(3)]
+    events = union_all(*(frame(shuffling_spark, "key int, time timestamp_ntz", part) for part in parts))
+    steps = [(later, later - earlier) for earlier, later in pairwise(sorted(seconds))]
+    expected = [(1, MIDNIGHT + timedelta(seconds=s), gap) for s, gap in steps if gap <= 120]
+    assert_same_rows(rows(close_followers(events, ["key"], "time", 120)), expected)
+
+
 def test_validity_periods_are_the_runs_of_equal_states(spark):
     random, content, expected = Random(3), [], []
     for key in range(6):

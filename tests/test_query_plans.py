@@ -39,6 +39,11 @@ def test_sales_are_parsed_once_and_totalled_before_their_only_shuffle(spark, awk
     assert "partial_sum" in before_shuffle and "Join" not in after_shuffle
 
 
+def test_the_search_for_double_sales_holds_no_input_split_in_memory(spark, awkward_dir):
+    *_, reading = re.split(r"\bExchange ", plan_of(query_functions()["double_submitted_sales"](spark, awkward_dir)))
+    assert "FileScan" in reading and not re.search("Aggregate|Sort|Window", reading)
+
+
 def test_the_financial_mart_reads_one_column_of_the_sales(spark, awkward_dir):
     plan = plan_of(marts.finance(Books.from_folder(spark, awkward_dir).priced_sales))
     assert sorted(re.findall(r"ReadSchema: struct<(.*?)>", plan)) == ["servico:string", "servico:string,valor:string"]
