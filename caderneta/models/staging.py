@@ -16,6 +16,9 @@ from caderneta.operators.ordering import number_rows
 
 SALE_COLUMNS = ("cliente_id", "data_venda", "servico")
 
+# A phone key as two digits a byte, filled up with a zero, and its length. They match and sort as the key does.
+PACKED_PHONE = ("phone_bytes", "phone_length")
+
 # Per raw table: each cleaned column with the function that reads it and the raw column it is read from.
 _CLEANING = {
     "clients": {
@@ -102,6 +105,17 @@ def value_sales(sales: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def with_packed_phone(rows: DataFrame) -> DataFrame:
+    """Replace ``cliente_id`` by ``PACKED_PHONE``, which makes a shuffle of the rows smaller.
+
+    Phones hardly compress. They come last, so as not to interrupt the columns that do.
+    """
+    length = F.octet_length("cliente_id")
+    packed = F.unhex(F.rpad("cliente_id", length + length % 2, "0"))
+    others = rows.drop("cliente_id").columns
+    return select_once(rows, packed.alias("phone_bytes"), length.alias("phone_length"), keep=others)
+
+
 def number_sales(priced_sales: DataFrame) -> DataFrame:
     """Number priced sales from 1 in time order.
 
@@ -109,8 +123,9 @@ def number_sales(priced_sales: DataFrame) -> DataFrame:
     gives the same table.
     """
     by = business_key(priced_sales)
-    order = ["data_venda", "cliente_id", "servico", "valor_faturamento"]
-    numbered = number_rows(priced_sales, order, "venda_id", within=by)
+    order = ["data_venda", *PACKED_PHONE, "servico", "valor_faturamento"]
+    numbered = number_rows(with_packed_phone(priced_sales), order, "venda_id", within=by)
+    numbered = numbered.withColumn("cliente_id", F.left(F.hex("phone_bytes"), "phone_length"))
     return numbered.select(*by, "venda_id", *SALE_COLUMNS, "valor_faturamento")
 
 

@@ -1,6 +1,8 @@
 """Properties of the physical plans that matter once the tables are large."""
 
 import re
+from itertools import product
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,7 +12,20 @@ from caderneta.cli import query_functions
 from caderneta.models import marts, staging
 from caderneta.models.books import Books
 from caderneta.operators import lineage, ordering
-from tests.support import plan_of
+from tests.support import assert_as_defined, plan_of, write_tables
+
+
+@pytest.fixture
+def similar_phones(tmp_path) -> str:
+    # The phones are made up for the test. Many differ only by zeros at either end.
+    short = ["".join(digits) for length in range(5) for digits in product("019", repeat=length)]
+    phones = [*short, "9" * 41, "9" * 41 + "0", None]
+    return write_tables(
+        tmp_path,
+        raw_clientes=[(None, f"Ana {phone}", phone, None, None, None, None) for phone in phones],
+        raw_vendas=[("16/06/2026 10:00:00", service, phone) for phone in phones for service in ("Corte", "Barba")],
+        raw_precos=[("Corte", None, "40"), ("Corte", None, "45")],
+    )
 
 
 @pytest.mark.parametrize(
@@ -32,6 +47,13 @@ def test_numbering_the_sales_never_gathers_them_in_one_task(spark, awkward_dir,
     assert re.findall(r"\bExchange (\w+)", "".join(plans)) == ["rangepartitioning"]
 
 
+def test_sales_are_sorted_by_packed_phones_in_the_order_of_their_digits(shuffling_spark, similar_phones):
+    with patch.object(ordering, "materialize", wraps=lineage.materialize) as step:
+        numbered = staging.number_sales(Books.from_folder(shuffling_spark, similar_phones).priced_sales)
+    assert_as_defined(numbered, "stg_vendas", similar_phones)
+    assert re.search(r"Exchange rangepartitioning\(.*phone_bytes", plan_of(step.call_args.args[0]))
+
+
 def test_sales_are_parsed_once_and_totalled_before_their_only_shuffle(spark, awkward_dir):
     books = Books.from_folder(spark, awkward_dir)
     assert plan_of(books.dashboard(DEFAULT_REPORT_DATE)).count("unreadable sale time") == 1
