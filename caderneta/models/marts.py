@@ -7,7 +7,7 @@ counts, so only ``sale_lines``, whose rows are those pairs, ever lists them.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caderneta.business import business_key
@@ -22,6 +22,8 @@ PROFILE_COLUMNS = ("cliente_id", "nome", "bairro", "data_nascimento")
 # The name of a referrer who is not registered under any name.
 UNKNOWN_REFERRER = "Desconhecido"
 
+_LONG_DIGITS = 18
+
 
 def client_profiles(clients: DataFrame) -> DataFrame:
     """One row per distinct phone, name, neighbourhood and birth date, with its ``registrations``."""
@@ -131,11 +133,13 @@ def referrers_without_sales(clients: DataFrame) -> DataFrame:
 
 def sale_lines(priced_sales: DataFrame, clients: DataFrame) -> DataFrame:
     """Every priced sale with its weekday, hour and period, once per registration of its phone."""
-    by = business_key(priced_sales)
-    key, hour = [*by, "cliente_id"], F.hour("data_venda")
-    return pair_up(priced_sales, clients.select(*key, "nome", "bairro", "indicacao"), key).select(
+    by, hour = business_key(priced_sales), F.hour("data_venda")
+    sale_id = ["venda_id"] if "venda_id" in priced_sales.columns else []
+    sold = priced_sales.select(*by, *sale_id, "data_venda", *_numeric_phone(), "servico", "valor_faturamento")
+    registered = select_once(clients, *_numeric_phone(), keep=[*by, "indicacao", "bairro", "nome"])
+    return pair_up(sold, registered, [*by, "phone_number", "phone_rest"]).select(
         *by,
-        *(["venda_id"] if "venda_id" in priced_sales.columns else []),
+        *sale_id,
         "data_venda",
         weekday_name(F.dayofweek("data_venda")).alias("dia_da_semana"),
         hour.cast("long").alias("hora_do_dia"),
@@ -148,6 +152,15 @@ def sale_lines(priced_sales: DataFrame, clients: DataFrame) -> DataFrame:
     )
 
 
+def _numeric_phone() -> list[Column]:
+    """The phone key as a number, which shuffles smaller than text, and the digits for which that has no room.
+
+    A 1 in front keeps leading zeros.
+    """
+    number = F.concat(F.lit("1"), F.left("cliente_id", F.lit(_LONG_DIGITS))).cast("long")
+    return [number.alias("phone_number"), F.substr("cliente_id", F.lit(_LONG_DIGITS + 1)).alias("phone_rest")]
+
+
 def unique_clients(clients: DataFrame) -> DataFrame:
     """One registration per phone, the one with the greatest name, with counts of rows and profiles."""
     by = business_key(clients)

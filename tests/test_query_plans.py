@@ -54,6 +54,13 @@ def test_sales_are_sorted_by_packed_phones_in_the_order_of_their_digits(shufflin
     assert re.search(r"Exchange rangepartitioning\(.*phone_bytes", plan_of(step.call_args.args[0]))
 
 
+def test_sales_meet_their_own_clients_by_numeric_phones(shuffling_spark, similar_phones):
+    books = Books.from_folder(shuffling_spark, similar_phones)
+    lines = marts.sale_lines(staging.number_sales(books.priced_sales), books.clients)
+    assert len(re.findall(r"Exchange hashpartitioning\(phone_number", plan_of(lines))) == 2
+    assert_as_defined(lines, "mart_vendas_analitica", similar_phones)
+
+
 def test_sales_are_parsed_once_and_totalled_before_their_only_shuffle(spark, awkward_dir):
     books = Books.from_folder(spark, awkward_dir)
     assert plan_of(books.dashboard(DEFAULT_REPORT_DATE)).count("unreadable sale time") == 1
